@@ -1,0 +1,82 @@
+"""The bibliography as it stood in earlier years, and random walks over it.
+
+A forecaster learns from an older snapshot, whose future is known, and is applied to the newest.
+Both snapshots travel in one DataFrame, told apart by ``as_of``.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillrank.learning.logistic import LogisticModel, fit_logistic
+from quillrank.operators.graph import coauthor_links
+from quillrank.operators.numbering import first_per_group
+from quillrank.workspace import materialize
+
+
+@dataclass(frozen=True)
+class Forecast:
+    """How to look back from ``last_year``.
+
+    A model is trained on what followed a snapshot taken ``lead_years`` earlier. A record loses half
+    its weight every ``half_life`` years. Walk probabilities are resolved down to ``resolution``:
+    anything smaller counts as zero, which keeps a member's features sparse beside the largest hub.
+    """
+
+    last_year: int = 2020
+    lead_years: int = 4
+    half_life: float = 8.0
+    resolution: float = 1e-3
+
+    def snapshots(self, credits: DataFrame) -> DataFrame:
+        """The credits known at each snapshot, with ``as_of`` and their ``weight`` then."""
+        known = credits.withColumn("as_of", F.explode(F.lit([self.last_year - self.lead_years, self.last_year])))
+        age = F.col("as_of") - F.col("pub_year")
+        return known.where(age >= 0).withColumn("weight", F.pow(0.5, age / self.half_life))
+
+    def steps(self, links: DataFrame) -> DataFrame:
+        """``as_of, src, dst, chance``: where one step along weighted links leads."""
+        weights = materialize(links.groupBy("as_of", "src", "dst").agg(F.sum("weight").alias("weight")))
+        totals = materialize(weights.groupBy("as_of", "src").agg(F.sum("weight").alias("total")))
+        chances = weights.join(totals, ["as_of", "src"]).selectExpr("as_of", "src", "dst", "weight / total AS chance")
+        return materialize(chances.where(F.col("chance") >= self.resolution))
+
+    def coauthor_steps(self, snapshots: DataFrame) -> DataFrame:
+        """A step picks one of the member's joint records by weight, then one of its other members."""
+        teams = snapshots.where(F.size("members") > 1)
+        return self.steps(coauthor_links(teams.selectExpr("as_of", "members", "weight / (size(members) - 1) AS weight")))
+
+    def walk_on(self, walks: DataFrame, steps: DataFrame) -> DataFrame:
+        """``walks`` continued by one of ``steps``, in the same shape."""
+        onward = steps.selectExpr("as_of", "src AS dst", "dst AS next", "chance AS next_chance")
+        paths = walks.join(onward, ["as_of", "dst"]).selectExpr("as_of", "src", "next AS dst", "chance * next_chance AS chance")
+        likely = paths.where(F.col("chance") >= self.resolution)
+        return likely.groupBy("as_of", "src", "dst").agg(F.sum("chance").alias("chance"))
+
+    def choose(self, candidates: DataFrame, first_years: DataFrame, untrained: LogisticModel, places: int) -> DataFrame:
+        """``src, place, dst, score``: the likeliest new links, by a model of the older snapshot.
+
+        ``candidates`` holds ``as_of, src, dst`` and the features. ``first_years`` holds ``src, dst,
+        first_year`` for the links that exist; years after ``last_year`` are never looked at.
+        """
+        known = first_years.where(F.col("first_year") <= self.last_year)
+        unlinked = candidates.join(known, ["src", "dst"], "left").where("coalesce(first_year > as_of, true)")
+        unlinked = materialize(unlinked.withColumn("label", F.col("first_year").isNotNull()))
+        is_newest = F.col("as_of") == self.last_year
+        model = fit_logistic(unlinked.where(~is_newest), untrained)
+        scored = unlinked.where(is_newest).select("src", "dst", model.probability().alias("score"))
+        best = first_per_group(scored, ["src"], [F.desc("score"), "dst"], places)
+        return materialize(best.select("src", "place", "dst", "score"))
+
+
+def side_by_side(**walks: DataFrame) -> DataFrame:
+    """``as_of, src, dst`` reached by any of the walks, with each walk's chance under its name."""
+    stacked = reduce(
+        DataFrame.union, (walk.select("as_of", "src", "dst", "chance", F.lit(name).alias("walk")) for name, walk in walks.items())
+    )
+    chances = (F.sum(F.when(F.col("walk") == name, F.col("chance")).otherwise(0.0)).alias(name) for name in walks)
+    return stacked.groupBy("as_of", "src", "dst").agg(*chances)

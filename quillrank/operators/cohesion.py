@@ -1,0 +1,107 @@
+"""How tightly a symmetric graph of distinct ``src, dst`` links is knit: triangles, cores, communities."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quillrank.operators.components import lowest_ancestors, name_components
+from quillrank.operators.network import Network
+from quillrank.operators.numbering import with_endpoint_ids, with_ids
+from quillrank.workspace import checkpoint, materialize, shuffle_partitions
+
+_CORE_ROUNDS_PER_CHECK = 4
+_SETTLED_SHARE = 0.01
+_SITTING_OUT_ONE_IN = 5
+
+
+def count_triangles(links: DataFrame) -> DataFrame:
+    """``node, degree, triangles, clustering``.
+
+    Every link points to its better-connected end. No node then points to more than the square root
+    of the number of links, however large its degree, and each triangle is found once, by
+    intersecting two such lists.
+    """
+    nodes = _numbered_nodes(links)
+    upward = (
+        links.join(nodes.selectExpr("node AS src", "struct(degree, id) AS lower"), "src")
+        .join(nodes.selectExpr("node AS dst", "struct(degree, id) AS higher"), "dst")
+        .where("lower < higher")
+    )
+    lists = materialize(upward.groupBy("lower.id").agg(F.collect_list("higher.id").alias("above")))
+    closed = (
+        lists.repartition(shuffle_partitions(links.sparkSession), "id")
+        .withColumn("middle", F.explode("above"))
+        .join(lists.toDF("middle", "above_middle"), "middle")
+        .select("id", "middle", F.array_intersect("above", "above_middle").alias("tops"))
+    )
+    corners = closed.select(F.size("tops").alias("found"), F.posexplode(F.concat(F.array("id", "middle"), "tops")))
+    per_node = corners.groupBy(F.col("col").alias("id")).agg(F.expr("sum(if(pos < 2, found, 1)) AS triangles"))
+    counted = nodes.join(per_node, "id", "left").fillna({"triangles": 0})
+    clustering = F.expr("if(degree > 1, 2D * triangles / degree / (degree - 1), 0D) AS clustering")
+    return counted.select("node", "degree", "triangles", clustering)
+
+
+def core_numbers(links: DataFrame) -> DataFrame:
+    """``node, degree, core``: the largest k such that the node lies in a subgraph of minimum degree k.
+
+    Starting from the degrees, every node repeatedly takes the h-index of its neighbours' values
+    (Montresor, De Pellegrini and Miorandi 2013). The index is read off a histogram, which stays short
+    for a hub. Values only fall, so an unchanged total means that they are final.
+    """
+    nodes = _numbered_nodes(links)
+    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core")))
+    with Network(materialize(with_endpoint_ids(links, nodes))) as network:
+        cores, total, total_before = nodes.selectExpr("id", "degree AS core"), 0, -1
+        while total != total_before:
+            for _ in range(_CORE_ROUNDS_PER_CHECK):
+                histogram = network.send(cores).groupBy("dst", "core").count()
+                supported = histogram.select(F.col("dst").alias("id"), F.least("core", at_least).alias("core"))
+                cores = supported.groupBy("id").agg(F.max("core").alias("core"))
+            cores = checkpoint(cores)
+            total_before, total = total, cores.agg(F.sum("core")).first()[0]
+        cores = network.store(cores)
+    return nodes.join(cores, "id").select("node", "degree", F.col("core").cast("int"))
+
+
+def find_communities(links: DataFrame, max_sweeps: int = 12) -> DataFrame:
+    """``node, community``: connected groups of high modularity, each named after its smallest node.
+
+    Nodes start with a random neighbour and then move, all at once, to the neighbouring community
+    that raises modularity most. Unlike plain label propagation this resists hubs, since joining a
+    community that is already large is penalised. Communities that fell apart are split at the end.
+    """
+    nodes = _numbered_nodes(links, scrambled=True)
+    node_count, link_ends = nodes.agg(F.count("*"), F.sum("degree")).first()
+    degrees = nodes.select("id", "degree")
+    closed = with_endpoint_ids(links, nodes).union(nodes.select("id", "id"))
+    closed = materialize(closed.join(degrees.toDF("dst", "degree"), "dst"))
+    with Network(closed) as network:
+        labels = network.store(network.spread(nodes.select("id"), ["min(src) AS label, max(degree) AS own_volume"]))
+        for sweep in range(max_sweeps):
+            volumes = materialize(labels.groupBy("label").agg(F.sum("own_volume").alias("volume")))
+            offers = network.send(materialize(labels.join(volumes, "label").select("id", "label", "volume")))
+            labels = network.store(_best_moves(offers, link_ends or 1, sweep))
+            if labels.where("moved").count() <= _SETTLED_SHARE * node_count:
+                break
+    inside = closed.join(labels.selectExpr("id AS src", "label"), "src").join(
+        labels.selectExpr("id AS dst", "label"), ["dst", "label"]
+    )
+    return name_components(nodes.join(lowest_ancestors(inside), "id")).selectExpr("node", "component AS community")
+
+
+def _numbered_nodes(links: DataFrame, scrambled: bool = False) -> DataFrame:
+    return with_ids(links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")), scrambled)
+
+
+def _best_moves(offers: DataFrame, link_ends: int, sweep: int) -> DataFrame:
+    """Some nodes sit each sweep out, or two neighbours would swap communities for ever."""
+    options = offers.groupBy("dst", "degree", "label", "volume").agg(
+        F.expr("count_if(src <> dst) AS ties"), F.expr("bool_or(src = dst) AS is_own")
+    )
+    may_move = F.pmod(F.xxhash64("dst", F.lit(sweep)), F.lit(_SITTING_OUT_ONE_IN)) > 0
+    gain = F.expr(f"ties - degree / {link_ends} * (volume - if(is_own, degree, 0)) AS gain")
+    chosen = options.where(F.col("is_own") | may_move).groupBy("dst", "degree")
+    return chosen.agg(F.max(F.struct(gain, "is_own", "label")).alias("best")).selectExpr(
+        "dst AS id", "best.label", "degree AS own_volume", "NOT best.is_own AS moved"
+    )

@@ -1,0 +1,81 @@
+"""Ranking with an eye on every round: when ranks settle, and how they get there."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import closing
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillrank.operators.flow import Flow
+from quillrank.operators.graph import Graph
+from quillrank.operators.network import ROUNDS_PER_CHECKPOINT, Network
+from quillrank.operators.ranking import damped_sum
+from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
+
+
+def rank_until_settled(
+    graph: Graph, tolerance: float = 1e-4, max_rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING
+) -> DataFrame:
+    """``node, rank, rounds, converged`` after the first settled round, or else after ``max_rounds``.
+
+    A round is settled if no node vanishes and no rank changes by more than ``tolerance`` of itself.
+    """
+    unsettled = F.col("rank").isNull() | (F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("previous"))
+    with closing(_history(graph, max_rounds, damping)) as history:
+        for rounds, steps in history:
+            restless = steps.where(unsettled).agg(F.collect_set("round_no")).first()[0]
+            if settled := set(rounds) - set(restless):
+                break
+    last = min(settled, default=max_rounds)
+    ranked = steps.where((F.col("round_no") == last) & F.col("rank").isNotNull())
+    return ranked.select("node", "rank", F.lit(last).alias("rounds"), F.lit(bool(settled)).alias("converged"))
+
+
+def trace_rounds(
+    graph: Graph, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING, moving_above: float = 1e-6
+) -> DataFrame:
+    """Per ``round_no``: how many nodes are ranked, vanished and still moving, and where the rank sits."""
+    steps = reduce(DataFrame.unionByName, (steps for _, steps in _history(graph, rounds, damping)))
+    rank = F.col("rank")
+    totals = steps.groupBy("round_no").agg(
+        F.count(rank).alias("nodes"),
+        F.count_if(rank.isNull()).alias("vanished"),
+        F.count_if(F.abs(rank - F.col("previous")) > moving_above).alias("moving"),
+        F.sum(rank).alias("total_rank"),
+        F.sum(F.when(~F.col("has_links"), rank)).alias("sink_rank"),
+    )
+    every_round = steps.sparkSession.range(1, rounds + 1).select(F.col("id").cast("int").alias("round_no"))
+    return every_round.join(totals, "round_no", "left").fillna(0)
+
+
+def _history(graph: Graph, rounds: int, damping: float) -> Iterator[tuple[range, DataFrame]]:
+    """Runs of rounds, each with ``node, has_links, round_no, previous, rank``; null rank is a vanishing.
+
+    Every node mails its earlier ranks to itself along a link without a share, so a whole run of
+    rounds is one job, and nothing has to be stored or compared in between.
+    """
+    if rounds < 1:
+        raise ValueError("at least one round is needed")
+    flow = Flow.of(graph)
+    ids = flow.nodes.select("id")
+    keepers = ids if flow.payouts is None else ids.union(flow.payouts.select("pool").distinct())
+    links = flow.links().select("src", "dst", "share").union(keepers.selectExpr("id", "id", "NULL"))
+    state = ids.withColumn("r0", F.lit(1.0))
+    with Network(links) as network:
+        for done in range(0, rounds, ROUNDS_PER_CHECKPOINT):
+            run = range(1, min(ROUNDS_PER_CHECKPOINT, rounds - done) + 1)
+            stored = network.store(network.spread(state, [_remembering_round(step, damping) for step in run]))
+            pairs = ", ".join(f"{done + step}, r{step - 1}, r{step}" for step in run)
+            steps = flow.settle(stored).selectExpr(
+                "node", "has_links", f"stack({len(run)}, {pairs}) AS (round_no, previous, rank)"
+            )
+            yield range(done + 1, done + len(run) + 1), steps.dropna(subset="previous")
+            state = stored.selectExpr("id", f"r{len(run)} AS r0").dropna()
+
+
+def _remembering_round(step: int, damping: float) -> str:
+    kept = [f"max(r{earlier}) FILTER (WHERE share IS NULL) AS r{earlier}" for earlier in range(step)]
+    return ", ".join([*kept, f"{damped_sum(f'r{step - 1}', damping)} AS r{step}"])

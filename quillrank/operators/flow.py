@@ -1,0 +1,89 @@
+"""How one round of ranking moves rank between numbered nodes.
+
+Rank that goes alike to many nodes is not sent to each. It goes into a *pool*, which has a negative
+id and pays out to its nodes. The cohorts of wide records are pools, and so is the restart of a
+random walk. A pool is never emptied between rounds: it sends on its nodes' behalf, along the sum of
+their links, so a round remains one join and one aggregation. A node's true rank is its own value
+plus the payouts due to it.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillrank.operators.graph import Graph
+from quillrank.operators.numbering import with_ids
+from quillrank.workspace import materialize
+
+RESTART_POOL = -1
+_FIRST_COHORT_POOL = -2
+
+
+@dataclass(frozen=True)
+class Flow:
+    """The tables of a flow.
+
+    ``nodes``: ``scope..., node, has_links, id``.
+    ``shares``: ``src, dst, share, onward``; ``onward`` is false if ``dst`` never sends anything.
+    ``payouts``: ``pool, id, payout``, or None without pools.
+    """
+
+    nodes: DataFrame
+    shares: DataFrame
+    payouts: DataFrame | None = None
+
+    @classmethod
+    def of(cls, graph: Graph) -> Flow:
+        """Every node splits its rank over its out-edges in proportion to their weight."""
+        scope = graph.scope
+        nodes = with_ids(graph.degrees().drop("in_degree").withColumn("has_links", F.col("out_degree") > 0))
+        shares = (
+            graph.edges.join(nodes.selectExpr(*scope, "node AS src", "id AS src_id", "out_degree"), [*scope, "src"])
+            .join(nodes.selectExpr(*scope, "node AS dst", "id AS dst_id", "has_links"), [*scope, "dst"])
+            .selectExpr("src_id AS src", "dst_id AS dst", "weight / out_degree AS share", "has_links AS onward")
+        )
+        payouts = None
+        if graph.cohorts:
+            seated = graph.cohorts.seats.join(nodes, [*scope, "node"])
+            meetings = seated.join(graph.cohorts.meetings, "cohort")
+            into_pools = meetings.selectExpr("id", f"{_FIRST_COHORT_POOL} - other", "weight / out_degree", "true")
+            # A node does not link to itself, so it takes back what its own pool will pay it.
+            taken_back = meetings.where("cohort = other").selectExpr("id", "id", "-weight / out_degree", "true")
+            shares = shares.union(into_pools).union(taken_back)
+            payouts = seated.selectExpr(f"{_FIRST_COHORT_POOL} - cohort AS pool", "id", "1D AS payout")
+        return cls(nodes.drop("out_degree"), materialize(shares), payouts)
+
+    def with_restart(self, seeds: DataFrame, damping: float) -> Flow:
+        """A flow that loses nothing: whatever is not passed on goes in equal parts to the ``seeds`` ids."""
+        damped = self.shares.select("src", "dst", F.col("share") * damping, F.lit(True))
+        unspent = F.when(F.col("has_links"), 1 - damping).otherwise(1.0)
+        restarts = self.nodes.select("id", F.lit(RESTART_POOL), unspent, F.lit(True))
+        payouts = seeds.select(
+            F.lit(RESTART_POOL).cast("bigint").alias("pool"), "id", F.lit(1 / max(seeds.count(), 1)).alias("payout")
+        )
+        if self.payouts is not None:
+            payouts = payouts.unionByName(self.payouts)
+        return Flow(self.nodes, damped.union(restarts).toDF(*self.shares.columns), payouts)
+
+    def links(self) -> DataFrame:
+        """The shares, plus those that pools send on behalf of their nodes."""
+        if self.payouts is None:
+            return self.shares
+        on_behalf = (
+            self.shares.join(self.payouts.withColumnRenamed("id", "src"), "src")
+            .groupBy(F.col("pool").alias("src"), "dst", "onward")
+            .agg(F.sum(F.col("payout") * F.col("share")).alias("share"))
+        )
+        return self.shares.unionByName(materialize(on_behalf))
+
+    def settle(self, state: DataFrame) -> DataFrame:
+        """Pay out the pools of a stored state ``id, values...``, and add the columns of ``nodes``."""
+        if self.payouts is not None:
+            values = [column for column in state.columns if column != "id"]
+            due = self.payouts.join(state.where("id < 0").withColumnRenamed("id", "pool"), "pool")
+            paid = due.select("id", *((F.col(value) * F.col("payout")).alias(value) for value in values))
+            state = state.unionByName(paid).groupBy("id").agg(*(F.sum(value).alias(value) for value in values))
+        return self.nodes.join(state, "id").drop("id")

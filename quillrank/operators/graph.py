@@ -1,0 +1,197 @@
+"""The directed graph of members and venues.
+
+A record links each of its members to its other members and to its venue. Equal strings are one
+node, so a venue spelled like a member is that member.
+
+A record with m members stands for m(m-1) edges. :class:`Graph` does not spell those out for *wide*
+records. It groups their members into *cohorts*, people who are on exactly the same wide records,
+and notes which cohorts meet. A thousand-author paper is then a thousand rows instead of a million,
+and degrees and ranks computed from it are still exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quillrank.operators.credits import with_venue
+from quillrank.operators.numbering import with_ids
+from quillrank.operators.tiles import TILE_SIDE, expand_in_place, expand_in_tiles
+from quillrank.workspace import materialize
+
+
+@dataclass(frozen=True)
+class Cohorts:
+    """Implied edges: every node of a cohort links to every other node of each cohort it meets.
+
+    ``seats`` is ``scope..., node, cohort``. ``meetings`` is ``cohort, other, other_size, weight``;
+    it is symmetric, and every cohort meets itself.
+    """
+
+    seats: DataFrame
+    meetings: DataFrame
+
+    def degrees(self) -> DataFrame:
+        """``scope..., node, weight``: the summed weight of each node's implied edges, in or out."""
+        others = F.col("other_size") - (F.col("cohort") == F.col("other")).cast("int")
+        per_cohort = self.meetings.groupBy("cohort").agg(F.sum(others * F.col("weight")).alias("weight"))
+        return self.seats.join(per_cohort, "cohort").drop("cohort")
+
+
+@dataclass(frozen=True)
+class Graph:
+    """Edges ``scope..., src, dst, weight``, plus those that ``cohorts`` imply.
+
+    Each value of the ``scope`` columns is a graph of its own. ``extra_nodes`` may name nodes that
+    belong to the graph even without an edge.
+    """
+
+    edges: DataFrame
+    scope: tuple[str, ...] = ()
+    cohorts: Cohorts | None = None
+    extra_nodes: DataFrame | None = None
+
+    def degrees(self) -> DataFrame:
+        """``scope..., node, out_degree, in_degree`` for every node, as sums of edge weights."""
+        ends = self.edges.selectExpr(
+            *self.scope, "stack(2, src, weight, 0L, dst, 0L, weight) AS (node, outgoing, incoming)"
+        )
+        if self.cohorts:
+            ends = ends.union(self.cohorts.degrees().selectExpr(*self.scope, "node", "weight", "weight"))
+        if self.extra_nodes is not None:
+            ends = ends.union(self.extra_nodes.selectExpr(*self.scope, "node", "0L", "0L"))
+        return ends.groupBy(*self.scope, "node").agg(
+            F.sum("outgoing").alias("out_degree"), F.sum("incoming").alias("in_degree")
+        )
+
+    def gather(self, state: DataFrame, *merge: Column) -> DataFrame:
+        """Merge each node's row of ``state`` with the rows of the nodes that link to it.
+
+        The ``merge`` aggregates must give back the columns they read, and must not mind meeting a
+        row twice, like a minimum or a union of sketches.
+        """
+        key = [*self.scope, "node"]
+        sent = self.edges.selectExpr(*self.scope, "src AS node", "dst").join(state, key)
+        rows = state.unionByName(sent.drop("node").withColumnRenamed("dst", "node"))
+        if self.cohorts:
+            pooled = self.cohorts.seats.join(state, key).groupBy(F.col("cohort").alias("other")).agg(*merge)
+            met = self.cohorts.meetings.select("cohort", "other").join(pooled, "other").groupBy("cohort").agg(*merge)
+            rows = rows.unionByName(self.cohorts.seats.join(met, "cohort").drop("cohort"))
+        return rows.groupBy(*key).agg(*merge)
+
+
+def build_graph(
+    credits: DataFrame, scope: Sequence[str] = (), weighted: bool = False, wide_above: int = TILE_SIDE
+) -> Graph:
+    """The graph of members and venues. If ``weighted``, an edge weighs as many records as give it."""
+    kept = with_venue(credits).select(*scope, "members", "venue")
+    return _assemble(kept.drop("venue"), _venue_links(kept), tuple(scope), weighted, wide_above)
+
+
+def coauthor_graph(credits: DataFrame, scope: Sequence[str] = (), wide_above: int = TILE_SIDE) -> Graph:
+    """The symmetric graph that links every two members of any of the given records."""
+    return _assemble(credits.select(*scope, "members"), None, tuple(scope), False, wide_above)
+
+
+def graph_from_link_lists(link_lists: DataFrame) -> Graph:
+    """The graph given by ``node_name, neighbors`` rows, which may repeat and may hold nulls."""
+    edges = link_lists.select(F.col("node_name").alias("src"), F.explode("neighbors").alias("dst")).dropna().distinct()
+    return Graph(
+        materialize(edges).withColumn("weight", F.lit(1).cast("bigint")),
+        extra_nodes=link_lists.select(F.col("node_name").alias("node")),
+    )
+
+
+def coauthor_links(credits: DataFrame) -> DataFrame:
+    """``src, dst`` for every two different members of a record, beside its other columns."""
+    return expand_in_tiles(_as_both_ends(credits), "src", "dst").where("src <> dst")
+
+
+def record_links(credits: DataFrame) -> DataFrame:
+    """``src, dst`` for every edge that a record gives, once per record, beside its other columns."""
+    kept = with_venue(credits)
+    return coauthor_links(kept.drop("venue")).unionByName(_venue_links(kept))
+
+
+def list_edges(credits: DataFrame) -> DataFrame:
+    """The graph spelled out as distinct ``src, dst``, for results that have a row or entry per edge."""
+    return record_links(credits.select("members", "venue")).distinct()
+
+
+def list_coauthors(credits: DataFrame) -> DataFrame:
+    """Distinct co-authors as ``src, dst``, in both directions; only records with a venue count."""
+    return materialize(coauthor_links(with_venue(credits).select("members")).distinct())
+
+
+def adjacency_lists(edges: DataFrame) -> DataFrame:
+    """``node, neighbors, out_degree`` from distinct edges. A hub's row is as long as its list."""
+    ends = edges.selectExpr("stack(2, src, dst, dst, CAST(NULL AS string)) AS (node, neighbor)")
+    return ends.groupBy("node").agg(
+        F.sort_array(F.collect_list("neighbor")).alias("neighbors"), F.count("neighbor").alias("out_degree")
+    )
+
+
+def record_adjacency(credits: DataFrame) -> DataFrame:
+    """``record_id, node, neighbors``: the adjacency lists that each single record gives."""
+    venue = F.array("venue")
+    others = F.sort_array(F.array_union(F.array_remove("members", F.col("node")), venue))
+    neighbors = F.when(F.array_contains("members", F.col("node")), others).otherwise(F.array())
+    nodes = with_venue(credits).withColumn("node", F.explode(F.array_union("members", venue)))
+    return nodes.select("record_id", "node", neighbors.alias("neighbors"))
+
+
+def _as_both_ends(credits: DataFrame) -> DataFrame:
+    return credits.withColumn("src", F.col("members")).withColumn("dst", F.col("members")).drop("members")
+
+
+def _venue_links(kept: DataFrame) -> DataFrame:
+    """Member-to-venue links. If the venue is a member, the others reach it as their co-author already."""
+    senders = F.when(F.array_contains("members", F.col("venue")), F.array("venue")).otherwise(F.col("members"))
+    return kept.withColumn("src", F.explode(senders)).withColumn("dst", F.col("venue")).drop("members", "venue")
+
+
+def _assemble(
+    teams: DataFrame, more_links: DataFrame | None, scope: tuple[str, ...], weighted: bool, wide_above: int
+) -> Graph:
+    is_wide = F.size("members") > wide_above
+    links = expand_in_place(_as_both_ends(teams.where(~is_wide)), "src", "dst").where("src <> dst")
+    if more_links is not None:
+        links = links.unionByName(more_links)
+    edges = _weigh(links, weighted)
+    cohorts = _find_cohorts(teams.where(is_wide), scope, weighted) if teams.where(is_wide).count() else None
+    if cohorts and not weighted:
+        edges = _without_implied(edges, cohorts, scope)
+    return Graph(materialize(edges), scope, cohorts)
+
+
+def _weigh(links: DataFrame, weighted: bool) -> DataFrame:
+    weight = F.count("*") if weighted else F.lit(1).cast("bigint")
+    return links.groupBy(*links.columns).agg(weight.alias("weight"))
+
+
+def _find_cohorts(wide: DataFrame, scope: tuple[str, ...], weighted: bool) -> Cohorts:
+    key = [*scope, "node"]
+    places = with_ids(wide).select(*scope, F.col("id").alias("team"), F.explode("members").alias("node"))
+    # A 128-bit digest of the set of a node's records, built without ever collecting that set.
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)))
+    digests = materialize(places.groupBy(*key).agg(digest.alias("digest")))
+    sizes = with_ids(digests.groupBy("digest").agg(F.count("*").alias("size")))
+    seats = materialize(digests.join(sizes, "digest").select(*key, F.col("id").alias("cohort"), "size"))
+    present = places.join(seats, key).groupBy("team").agg(F.collect_set(F.struct("cohort", "size")).alias("other"))
+    met = expand_in_tiles(present.select("team", "other.cohort", "other"), "cohort", "other")
+    meetings = _weigh(met.selectExpr("cohort", "other.cohort AS other", "other.size AS other_size"), weighted)
+    return Cohorts(seats.drop("size"), materialize(meetings))
+
+
+def _without_implied(edges: DataFrame, cohorts: Cohorts, scope: tuple[str, ...]) -> DataFrame:
+    """Drop the edges that a wide record gives as well, so that each edge counts once."""
+    implied = (
+        edges.where("src <> dst")
+        .join(cohorts.seats.withColumnRenamed("node", "src"), [*scope, "src"])
+        .join(cohorts.seats.withColumnsRenamed({"node": "dst", "cohort": "other"}), [*scope, "dst"])
+        .join(cohorts.meetings, ["cohort", "other"], "left_semi")
+    )
+    return edges.join(implied, [*scope, "src", "dst"], "left_anti")

@@ -1,0 +1,112 @@
+"""Links held in place for algorithms that join the same graph round after round."""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillrank.workspace import checkpoint, derived_session, in_session, materialize
+
+ROUNDS_PER_CHECKPOINT = 10
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 4_000_000
+_SLICES_PER_TASK = 4
+
+# The layout is chosen once from measured sizes, so planning every round anew would only cost time.
+# Without stage numbers in class names, all rounds share the same compiled code.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.constraintPropagation.enabled": False,
+    "spark.sql.inMemoryColumnarStorage.compressed": False,
+}
+
+
+class Network:
+    """Stored ``src, dst, ...`` links, partitioned by sender, sorted and cached for a ``with`` block.
+
+    A *state* is a DataFrame with the sending node in ``id``. Sending it along the links never moves
+    the links, and aggregating by ``dst`` leaves it partitioned for the next round, so a round costs
+    one shuffle of partial aggregates. Popular receivers are thereby harmless. A sender with too many
+    links for one task is cut into slices, and its state is copied to each.
+
+    ``rows_per_node`` says how many rows a state holds per node; it sizes the partitions.
+    """
+
+    def __init__(self, links: DataFrame, rows_per_node: int = 1) -> None:
+        self._home = links.sparkSession
+        self._view_numbers = itertools.count()
+        fan_out = links.groupBy("src").count()
+        total, widest = (value or 0 for value in fan_out.agg(F.sum("count"), F.max("count")).first())
+        self.partitions = self._partitions_for(total * rows_per_node)
+        self.session = derived_session(self._home, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": self.partitions})
+
+        slice_size = max(total / self.partitions / _SLICES_PER_TASK, MIN_ROWS_PER_TASK / rows_per_node, 1)
+        self.has_hubs = widest > slice_size
+        placed, key = self.adopt(links), ["src"]
+        if self.has_hubs:
+            # There are fewer than total / slice_size hubs: at most a few per partition.
+            hubs = fan_out.where(F.col("count") > slice_size).selectExpr("src", f"ceil(count / {slice_size}D) AS slices")
+            hubs = materialize(hubs, self.session)
+            hubs.createTempView("hubs")
+            slice_no = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1)))
+            placed = placed.join(F.broadcast(hubs), "src", "left").withColumn("slice", slice_no).drop("slices")
+            key.append("slice")
+        self._links = placed.repartition(self.partitions, *key).sortWithinPartitions(*key)
+        self._links.createTempView("links")
+
+    def __enter__(self) -> Network:
+        self._links.persist()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._links.unpersist()
+
+    def adopt(self, frame: DataFrame) -> DataFrame:
+        """Bring a DataFrame in, to join it with states."""
+        return in_session(frame, self.session)
+
+    def store(self, state: DataFrame) -> DataFrame:
+        """Compute a state and hand it back to the caller's session, where it outlives the network."""
+        return materialize(state, self._home)
+
+    def send(self, state: DataFrame) -> DataFrame:
+        """One row per link and state row of its sender, with the columns of both."""
+        messages = self._messages(self._as_view(self.adopt(state)))
+        return self.session.sql(f"SELECT * FROM {messages}").drop("id", "slice", "copy")
+
+    def spread(self, state: DataFrame, rounds: Sequence[str]) -> DataFrame:
+        """Send and aggregate once per entry of ``rounds``, the SQL aggregates that make the next state.
+
+        Nodes that receive nothing drop out. Several rounds are planned as one query, which takes a
+        fraction of the time of analysing them one by one. The last few rounds are left lazy.
+        """
+        state = self.adopt(state)
+        for first in range(0, len(rounds), ROUNDS_PER_CHECKPOINT):
+            query = self._as_view(checkpoint(state) if first else state)
+            for aggregates in rounds[first : first + ROUNDS_PER_CHECKPOINT]:
+                query = f"(SELECT dst AS id, {aggregates} FROM {self._messages(query)} GROUP BY dst)"
+            state = self.session.sql(query)
+        return state
+
+    def _as_view(self, state: DataFrame) -> str:
+        name = f"state_{next(self._view_numbers)}"
+        state.createTempView(name)
+        return name
+
+    def _messages(self, state: str) -> str:
+        if not self.has_hubs:
+            return f"links JOIN {state} AS sender ON src = id"
+        return f"""links JOIN (
+            SELECT /*+ BROADCAST(hubs) */ sender.*, explode(sequence(0L, coalesce(slices, 1L) - 1)) AS copy
+            FROM {state} AS sender LEFT JOIN hubs ON src = id
+        ) AS copies ON src = id AND slice = copy"""
+
+    def _partitions_for(self, rows: int) -> int:
+        worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), self._home.sparkContext.defaultParallelism)
+        return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)

@@ -1,0 +1,93 @@
+"""An exact set-overlap join that never pairs up the owners of a popular item.
+
+This is prefix filtering (Chaudhuri, Ganti and Kaushik 2006). If two sets must share t items, each
+can hold back its t-1 most popular ones and they still meet on a rarer one. Pairs are formed on the
+rare items only; the items held back are then looked up for the pairs that can still qualify.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quillrank.workspace import materialize, shuffle_partitions
+
+OWNERS_PER_STRIP = 1024
+_NOTHING_HELD_BACK = 2**63 - 1
+_ROUNDING_SLACK = 1e-9
+
+
+def overlapping_pairs(sets: DataFrame, min_shared: int = 1, min_similarity: float = 0.0) -> DataFrame:
+    """``owner_a, owner_b, shared, similarity`` from distinct ``owner, item`` rows.
+
+    Each unordered pair with enough shared items and Jaccard similarity comes once, in either order.
+    """
+    sets = materialize(sets)
+    popularity = materialize(sets.groupBy("item").agg(F.count("*").alias("popularity")))
+    entries = sets.join(popularity, "item")
+    entries = materialize(entries.join(_holding_back(entries, min_shared, min_similarity), "owner"))
+    held_back = F.col("popularity") >= F.col("held_from")
+
+    pair = ["owner_a", "owner_b", "sizes"]
+    needed = F.greatest(F.lit(min_shared), F.col("sizes") * (min_similarity / (1 + min_similarity)) - _ROUNDING_SLACK)
+    candidates = materialize(
+        _meetings(entries.where(~held_back & (F.col("popularity") > 1)))
+        .withColumn("sizes", F.col("size_a") + F.col("size_b"))
+        .where(F.least("size_a", "size_b") >= needed)
+        .groupBy(*pair, "held_a")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") + F.col("held_a") >= needed)
+        .drop("held_a")
+    )
+    confirmed = (
+        candidates.join(entries.where(held_back).selectExpr("owner AS owner_a", "item"), "owner_a")
+        .join(entries.selectExpr("owner AS owner_b", "item"), ["owner_b", "item"], "left_semi")
+        .select(*pair, F.lit(1))
+    )
+    totals = candidates.union(confirmed).groupBy(*pair).agg(F.sum("shared").alias("shared"))
+    scored = totals.selectExpr("owner_a", "owner_b", "shared", "shared / (sizes - shared) AS similarity")
+    return scored.where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+
+
+def in_both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Every pair once from each side, with the owners renamed to ``first`` and ``second``."""
+    sides = f"stack(2, owner_a, owner_b, owner_b, owner_a) AS ({first}, {second})"
+    return pairs.selectExpr(sides, "shared", "similarity")
+
+
+def _holding_back(entries: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Per owner: its ``size``, and that it holds back ``held`` items, those of popularity ``held_from`` or more.
+
+    Working on a histogram of popularity avoids sorting a very large set in one task.
+    """
+    owner = Window.partitionBy("owner")
+    histogram = entries.groupBy("owner", "popularity").count()
+    histogram = histogram.withColumns(
+        {"size": F.sum("count").over(owner), "as_popular": F.sum("count").over(owner.orderBy(F.desc("popularity")))}
+    )
+    spare = F.col("as_popular") < F.greatest(F.lit(min_shared), F.col("size") * min_similarity - _ROUNDING_SLACK)
+    per_owner = histogram.groupBy("owner", "size").agg(
+        F.min(F.when(spare, F.col("popularity")).otherwise(_NOTHING_HELD_BACK)).alias("held_from"),
+        F.max(F.when(spare, F.col("as_popular")).otherwise(0)).alias("held"),
+    )
+    return materialize(per_owner.where(F.col("size") >= min_shared))
+
+
+def _meetings(offered: DataFrame) -> DataFrame:
+    """Two owners offering the same item; side a is the one that starts holding back earlier.
+
+    The owners of an item are split into strips, and each pair of strips is a join key of its own.
+    """
+    strips = F.ceil(F.col("popularity") / OWNERS_PER_STRIP)
+    tile = ["item", "strip_a", "strip_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return offered.select(
+            "item",
+            F.pmod(F.xxhash64("owner"), strips).alias(f"strip_{own}"),
+            F.explode(F.sequence(F.lit(0), strips - 1)).alias(f"strip_{other}"),
+            *(F.col(column).alias(f"{column}_{own}") for column in ("owner", "size", "held_from", "held")),
+        ).repartition(shuffle_partitions(offered.sparkSession), *tile)
+
+    a_first = "held_from_a < held_from_b OR (held_from_a = held_from_b AND owner_a < owner_b)"
+    return side("a", "b").join(side("b", "a"), tile).where(a_first)

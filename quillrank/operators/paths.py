@@ -1,0 +1,134 @@
+"""Shortest paths and walks: distances, reach, betweenness, and where random walks end."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from quillrank.operators.flow import Flow
+from quillrank.operators.graph import Graph
+from quillrank.operators.network import ROUNDS_PER_CHECKPOINT, Network
+from quillrank.operators.numbering import endpoints, with_endpoint_ids, with_ids, with_names
+from quillrank.settings import DEFAULT_DAMPING
+from quillrank.workspace import checkpoint, materialize
+
+_DISTANCE_HOP = """
+    min(distance + length) AS distance,
+    min(distance + length) IS DISTINCT FROM min(distance) FILTER (WHERE src = dst) AS moved"""
+_SINKS_PER_NODE = 8
+
+
+def distances_from_centre(graph: Graph) -> DataFrame:
+    """``node, distance, via`` in a symmetric graph, from the node with the most neighbours.
+
+    ``via`` is the smallest neighbour that is one step closer. Both are null for unreachable nodes.
+    """
+    centre = graph.degrees().orderBy(F.desc("out_degree"), "node").limit(1)
+    flow = Flow.of(graph)
+    links = flow.shares.selectExpr("src", "dst", "1 AS length").union(flow.nodes.selectExpr("id", "id", "0"))
+    if flow.payouts is not None:
+        links = links.union(flow.payouts.selectExpr("pool", "id", "0"))
+    reached = materialize(flow.nodes.join(centre, "node").selectExpr("id", "0 AS distance", "true AS moved"))
+    with Network(links) as network:
+        while not reached.where("moved").isEmpty():
+            reached = network.store(network.spread(reached, [_DISTANCE_HOP] * ROUNDS_PER_CHECKPOINT))
+    distances = flow.nodes.join(reached, "id", "left").select("node", "distance")
+    offers = distances.dropna().select("node", F.struct("distance", "node").alias("closest"))
+    closest = graph.gather(offers, F.min("closest").alias("closest"))
+    return distances.join(closest, "node", "left").selectExpr(
+        "node", "distance", "if(distance > 0, closest.node, NULL) AS via"
+    )
+
+
+def estimate_reach(graph: Graph, max_hops: int = 4, precision: int = 11) -> DataFrame:
+    """``node, hops, reached``: about how many other nodes of a symmetric graph lie within ``hops``.
+
+    Every node keeps a HyperLogLog sketch of ``2 ** precision`` registers and merges its neighbours'
+    once per hop (Boldi, Rosa and Vigna 2011), so the work grows with the edges, not with the reach.
+    """
+    sketches = graph.degrees().groupBy("node").agg(F.hll_sketch_agg("node", precision).alias("sketch"))
+    estimates = []
+    for hops in range(1, max_hops + 1):
+        sketches = materialize(graph.gather(sketches, F.hll_union_agg("sketch").alias("sketch")))
+        estimates.append(sketches.selectExpr("node", f"{hops} AS hops", "hll_sketch_estimate(sketch) - 1 AS reached"))
+    never_falling = F.max("reached").over(Window.partitionBy("node").orderBy("hops"))
+    return reduce(DataFrame.union, estimates).withColumn("reached", never_falling)
+
+
+def estimate_betweenness(links: DataFrame, sources: int = 192) -> DataFrame:
+    """``node, betweenness`` in a symmetric graph: the mean share of shortest paths through each node.
+
+    Brandes' two sweeps run from a pseudo-random sample of ``sources`` at once, level by level. A
+    path counts for a node in proportion to how far along it the node lies (Geisberger, Sanders and
+    Schultes 2008), so being next to a sampled source inflates nobody. With as many sources as nodes
+    the result is exact.
+    """
+    nodes = with_ids(endpoints(links))
+    node_count = nodes.count()
+    sources = min(sources, node_count)
+    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(sources).selectExpr("id", "id AS source", "1D AS paths")
+    with Network(materialize(with_endpoint_ids(links, nodes)), rows_per_node=max(sources, 1)) as network:
+        dependencies = _dependencies(network, _levels(network, checkpoint(network.adopt(sample))))
+        totals = network.store(dependencies.groupBy("id").agg(F.sum("dependency").alias("total")))
+    scale = 2 * node_count / sources / (node_count - 1) / (node_count - 2) if node_count > 2 else 0.0
+    betweenness = F.coalesce("total", F.lit(0.0)) * scale
+    return nodes.join(totals, "id", "left").select("node", betweenness.alias("betweenness"))
+
+
+def estimate_absorption(
+    graph: Graph, damping: float = DEFAULT_DAMPING, max_error: float = 0.019, report_from: float = 0.03
+) -> DataFrame:
+    """``node, sink, probability`` that a damped random walk from the node ends in the sink.
+
+    Probability is pushed backwards from all sinks at once (Andersen et al. 2007). A node passes on
+    what it has gathered for a sink only once that exceeds a threshold, which bounds the work per
+    node. What is left behind makes an estimate too low by less than ``max_error``, never too high.
+    """
+    flow = Flow.of(graph)
+    threshold = max_error * (1 - damping) / damping
+    backwards = flow.shares.where("onward").selectExpr("dst AS src", "src AS dst", f"{damping}D * share AS share")
+    if flow.payouts is not None:
+        backwards = backwards.union(flow.payouts.select("id", "pool", "payout"))
+    # Pools pass everything on at once, so nothing but the nodes' own remainders adds to the error.
+    is_due = F.expr(f"if(id < 0, pending <> 0, abs(pending) >= {threshold}D)")
+    direct = flow.shares.where("NOT onward").selectExpr(
+        "src AS id", "dst AS sink", f"{damping}D * share AS probability", f"{damping}D * share AS pending"
+    )
+    with Network(backwards, rows_per_node=_SINKS_PER_NODE) as network:
+        state = network.adopt(direct)
+        while not (due := state.where(is_due)).isEmpty():
+            pushed = network.send(due).selectExpr("dst", "sink", "pending * share", "pending * share")
+            kept = state.withColumn("pending", F.when(is_due, 0.0).otherwise(F.col("pending")))
+            sums = (F.sum(column).alias(column) for column in ("probability", "pending"))
+            state = checkpoint(kept.union(pushed).groupBy("id", "sink").agg(*sums))
+        likely = network.store(state.where(F.col("probability") >= report_from))
+    ids = likely.selectExpr("id AS node_id", "sink AS sink_id", "probability")
+    return with_names(ids, flow.nodes, node_id="node", sink_id="sink").select("node", "sink", "probability")
+
+
+def _levels(network: Network, start: DataFrame) -> list[DataFrame]:
+    """Per distance, ``id, source, paths``. Neighbours can only lie in the last two levels or the next."""
+    levels = [start]
+    while True:
+        arrivals = network.send(levels[-1]).selectExpr("dst AS id", "source", "paths", "false AS seen")
+        seen = reduce(DataFrame.union, levels[-2:]).withColumn("seen", F.lit(True))
+        merged = arrivals.union(seen).groupBy("id", "source")
+        fresh = merged.agg(F.sum("paths").alias("paths"), F.bool_or("seen").alias("seen")).where("NOT seen")
+        level = checkpoint(fresh.drop("seen"))
+        if level.isEmpty():
+            return levels
+        levels.append(level)
+
+
+def _dependencies(network: Network, levels: list[DataFrame]) -> DataFrame:
+    """``id, source, paths, dependency``, accumulated from the farthest level back towards the sources."""
+    finished = [levels[-1].withColumn("dependency", F.lit(0.0))]
+    for distance in range(len(levels) - 2, 0, -1):
+        claims = network.send(finished[-1].selectExpr("id", "source", "(1 + dependency) / paths AS claim"))
+        merged = levels[distance].withColumn("claim", F.lit(0.0)).union(claims.selectExpr("dst", "source", "NULL", "claim"))
+        dependency = F.max("paths") * F.sum("claim") * (distance / (distance + 1))
+        level = merged.groupBy("id", "source").agg(F.max("paths").alias("paths"), dependency.alias("dependency"))
+        finished.append(checkpoint(level.dropna(subset="paths")))
+    return reduce(DataFrame.union, finished)

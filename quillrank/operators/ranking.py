@@ -1,0 +1,116 @@
+"""Damped link ranking.
+
+The basic rule: ranks start at 1. In each round every ranked node splits its rank over its
+out-edges, and every node that receives something gets ``(1 - damping) + damping * sum``. All other
+nodes *vanish*. Nodes without out-edges send nothing, and ranks are not normalised.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quillrank.operators.flow import RESTART_POOL, Flow
+from quillrank.operators.graph import Graph
+from quillrank.operators.network import ROUNDS_PER_CHECKPOINT, Network
+from quillrank.operators.numbering import with_ids
+from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
+from quillrank.workspace import checkpoint, materialize
+
+
+def damped_sum(column: str, damping: float) -> str:
+    """The basic rule as an SQL aggregate over messages. Pools, being no nodes, get no base rank."""
+    return f"if(dst < 0, 0D, {1 - damping}D) + {damping}D * sum({column} * share)"
+
+
+def rank_graph(graph: Graph, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """``scope..., node, has_links, rank`` for every node still ranked after ``rounds``."""
+    return rank_with_dampings(graph, {"rank": damping}, rounds)
+
+
+def rank_with_dampings(graph: Graph, dampings: Mapping[str, float], rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """Rank with several damping factors in one pass; each key of ``dampings`` becomes a rank column."""
+    if rounds <= 0:
+        nodes = graph.degrees().select(*graph.scope, "node", (F.col("out_degree") > 0).alias("has_links"))
+        return nodes.withColumns(dict.fromkeys(dampings, F.lit(1.0)))
+    (ranks,) = ranks_after(graph, [rounds], dampings)
+    return ranks
+
+
+def ranks_after(
+    graph: Graph, stops: Iterable[int], dampings: Mapping[str, float], start: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """The ranks after each of the ascending round counts ``stops``, from ``start`` or else from 1.
+
+    Nodes without out-edges influence nobody, so the links into them, among them all links into the
+    most popular venues, are followed only in the last round before a stop.
+    """
+    flow = Flow.of(graph)
+    links = flow.links()
+    rules = [f"{damped_sum(column, damping)} AS {column}" for column, damping in dampings.items()]
+    if start is None:
+        state = flow.nodes.select("id").withColumns(dict.fromkeys(dampings, F.lit(1.0)))
+    else:
+        state = flow.nodes.join(start, [*graph.scope, "node"]).select("id", *dampings)
+    done = 0
+    with Network(links.where("onward").drop("onward")) as network:
+        for stop in stops:
+            state = network.store(network.spread(state, [", ".join(rules)] * (stop - 1 - done)))
+            done = stop - 1
+            messages = links.join(state.withColumnRenamed("id", "src"), "src")
+            last_round = messages.groupBy("dst").agg(*map(F.expr, rules)).withColumnRenamed("dst", "id")
+            yield flow.settle(last_round)
+
+
+def rank_with_restart(
+    graph: Graph, seeds: DataFrame | None = None, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING
+) -> DataFrame:
+    """``node, rank`` adding up to 1: rank that is damped away or reaches a dead end restarts at the seeds.
+
+    ``seeds`` holds distinct ``node`` names and defaults to all nodes. Nodes never reached get no row.
+    """
+    flow = Flow.of(graph)
+    seed_nodes = flow.nodes if seeds is None else flow.nodes.join(seeds, "node", "left_semi")
+    flow = flow.with_restart(seed_nodes.select("id"), damping)
+    everything_restarts = flow.nodes.sparkSession.sql(f"SELECT {RESTART_POOL}L AS id, 1D AS rank")
+    with Network(flow.links().drop("onward")) as network:
+        state = network.store(network.spread(everything_restarts, ["sum(rank * share) AS rank"] * rounds))
+    return flow.settle(state).where(F.col("rank") > 0).select("node", "rank")
+
+
+def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``receiver, sender, amount, share``: what each distinct edge carries in the round after ``ranks``."""
+    edges = materialize(edges.select(F.col("src").alias("sender"), F.col("dst").alias("receiver")))
+    senders = edges.groupBy("sender").count().join(ranks.withColumnRenamed("node", "sender"), "sender")
+    carried = edges.join(materialize(senders.selectExpr("sender", "rank / count AS amount")), "sender")
+    received = materialize(carried.groupBy("receiver").agg(F.sum("amount").alias("total")))
+    return carried.join(received, "receiver").selectExpr("receiver", "sender", "amount", "amount / total AS share")
+
+
+def reinforce(pairs: DataFrame, rounds: int = 20) -> DataFrame:
+    """``kind, node, score``: hub and authority scores (Kleinberg) for distinct ``member, venue`` pairs.
+
+    Each round sums members' scores into venues, then venues' scores into members; either kind adds
+    up to 1. Scaling commutes with summing, so it is done only often enough to rule out overflow.
+    """
+    if rounds < 1:
+        raise ValueError("venues have no score before the first round")
+    pairs = materialize(pairs)
+    nodes = with_ids(pairs.unpivot([], ["member", "venue"], "kind", "node").distinct())
+    for kind in ("member", "venue"):
+        pairs = pairs.join(nodes.where(F.col("kind") == kind).selectExpr(f"node AS {kind}", f"id AS {kind}_id"), kind)
+    links = materialize(pairs.selectExpr("stack(2, member_id, venue_id, venue_id, member_id) AS (src, dst)"))
+
+    with Network(links) as network:
+
+        def advance(state: DataFrame, halves: int) -> DataFrame:
+            summed = checkpoint(network.spread(state, ["sum(score) AS score"] * halves))
+            return summed.withColumn("score", F.col("score") / F.lit(summed.agg(F.sum("score")).first()[0]))
+
+        scores = nodes.where("kind = 'member'").select("id", F.lit(1.0).alias("score"))
+        for halves_left in range(2 * rounds - 1, 0, -ROUNDS_PER_CHECKPOINT):
+            scores = advance(scores, min(halves_left, ROUNDS_PER_CHECKPOINT))
+        venues_and_members = network.store(scores.union(advance(scores, 1)))
+    return nodes.join(venues_and_members, "id").select("kind", "node", "score")
