@@ -29,7 +29,7 @@ def distances_from_centre(graph: Graph) -> DataFrame:
     flow = Flow.of(graph)
     links = flow.shares.selectExpr("src", "dst", "1 AS length").union(flow.nodes.selectExpr("id", "id", "0"))
     if flow.payouts is not None:
-        links = links.union(flow.payouts.selectExpr("pool", "id", "0"))
+        links = links.union(flow.payouts.selectExpr("stack(2, pool, id, 0, pool, pool, 0)").distinct())
     reached = materialize(flow.nodes.join(centre, "node").selectExpr("id", "0 AS distance", "true AS moved"))
     with Network(links) as network:
         while not reached.where("moved").isEmpty():
