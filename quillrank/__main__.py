@@ -1,10 +1,6 @@
 """Entry point for ``python -m quillrank`` and ``spark-submit``."""
 
-import logging
-
 from quillrank.cli import main
 
 if __name__ == "__main__":
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    logging.getLogger("quillrank").setLevel(logging.INFO)
     main()

@@ -6,12 +6,11 @@ import argparse
 import logging
 import re
 from collections.abc import Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
 from quillrank.jobs.rank_reports import rank_dumps
-from quillrank.jobs.resumable import rank_resumably
+from quillrank.jobs.resumable import ResumableRanking
 from quillrank.settings import DEFAULT_ROUNDS, DEFAULT_SETTINGS, RankSettings, RecordTags, ReportNames
 from quillrank.sources.dump_files import read_dump_records
 from quillrank.sources.text_lines import read_roster_lines
@@ -76,18 +75,29 @@ def session_options(arguments: argparse.Namespace) -> dict[str, str]:
     return options
 
 
+def run(spark: SparkSession, arguments: argparse.Namespace, settings: RankSettings) -> None:
+    roster_lines = read_roster_lines(spark, arguments.roster)
+    if arguments.work_folder:
+        ranking = ResumableRanking(spark, arguments.work_folder, settings, sources=[arguments.input, arguments.roster])
+        ranking.run(read_dump_records(spark, arguments.input, settings.tags), arguments.output, roster_lines)
+    else:
+        rank_dumps(spark, arguments.input, arguments.output, roster_lines, settings)
+    log.info("wrote %s and %s in %s", *settings.reports.both, arguments.output)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job, in ``spark`` if given. Faulty arguments end the process with status 2."""
+    if spark is None:
+        logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+        logging.getLogger("quillrank").setLevel(logging.INFO)
     parser = build_parser()
     arguments = parser.parse_intermixed_args(argv)
     try:
         settings = settings_from(arguments)
     except ValueError as error:
         parser.error(str(error))
-    with nullcontext(spark) if spark else SparkSession.builder.config(map=session_options(arguments)).getOrCreate() as session:
-        roster_lines = read_roster_lines(session, arguments.roster)
-        if arguments.work_folder:
-            publications = read_dump_records(session, arguments.input, settings.tags)
-            rank_resumably(publications, arguments.output, roster_lines, arguments.work_folder, settings)
-        else:
-            rank_dumps(session, arguments.input, arguments.output, roster_lines, settings)
+    if spark is None:
+        with SparkSession.builder.config(map=session_options(arguments)).getOrCreate() as own_session:
+            run(own_session, arguments, settings)
+    else:
+        run(spark, arguments, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,14 @@ class Files:
     def glob(self, pattern: str) -> list[str]:
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or [])
 
+    def fingerprint(self, pattern: str) -> str:
+        """A digest of the paths, sizes and modification times that a file, folder or glob stands for."""
+        digest = hashlib.sha256()
+        for status in self._system.globStatus(self._path(pattern)) or []:
+            size = self._system.getContentSummary(status.getPath()).getLength()
+            digest.update(f"{status.getPath()} {size} {status.getModificationTime()}\n".encode())
+        return digest.hexdigest()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of the entries of ``folder``; none if it does not exist."""
         if not self.exists(folder):

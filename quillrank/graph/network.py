@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillrank.graph.sets import SetFamily
 from quillrank.workspace import checkpoint, derived_session, in_session, materialize
 
 ROUNDS_PER_CHECKPOINT = 10
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
 _SLICES_PER_TASK = 4
 
@@ -43,21 +44,25 @@ class Network:
         self._view_numbers = itertools.count()
         fan_out = links.groupBy("src").count()
         total, widest = (value or 0 for value in fan_out.agg(F.sum("count"), F.max("count")).first())
-        self.partitions = self._partitions_for(total * rows_per_node)
-        self.session = derived_session(self._home, {**_LOOP_SETTINGS, "spark.sql.shuffle.partitions": self.partitions})
-
-        slice_size = max(total / self.partitions / _SLICES_PER_TASK, MIN_ROWS_PER_TASK / rows_per_node, 1)
+        partitions = self._partitions_for(total * rows_per_node)
+        sizing = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": min(max((total // partitions).bit_length(), 16), 20),
+        }
+        self.session = derived_session(self._home, {**_LOOP_SETTINGS, **sizing})
+
+        slice_size = max(total / partitions / _SLICES_PER_TASK, MIN_ROWS_PER_TASK / rows_per_node, 1)
         self.has_hubs = widest > slice_size
         placed, key = self.adopt(links), ["src"]
         if self.has_hubs:
             # There are fewer than total / slice_size hubs: at most a few per partition.
-            hubs = fan_out.where(F.col("count") > slice_size).selectExpr("src", f"ceil(count / {slice_size}D) AS slices")
-            hubs = materialize(hubs, self.session)
+            slices = F.ceil(F.col("count") / slice_size).alias("slices")
+            hubs = materialize(fan_out.select("src", slices).where("slices > 1"), self.session)
             hubs.createTempView("hubs")
             slice_no = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1)))
             placed = placed.join(F.broadcast(hubs), "src", "left").withColumn("slice", slice_no).drop("slices")
             key.append("slice")
-        self._links = placed.repartition(self.partitions, *key).sortWithinPartitions(*key)
+        self._links = placed.repartition(partitions, *key).sortWithinPartitions(*key)
         self._links.createTempView("links")
 
     def __enter__(self) -> Network:
@@ -86,13 +91,14 @@ class Network:
         Nodes that receive nothing drop out. Several rounds are planned as one query, which takes a
         fraction of the time of analysing them one by one. The last few rounds are left lazy.
         """
-        state = self.adopt(state)
-        for first in range(0, len(rounds), ROUNDS_PER_CHECKPOINT):
-            query = self._as_view(checkpoint(state) if first else state)
-            for aggregates in rounds[first : first + ROUNDS_PER_CHECKPOINT]:
-                query = f"(SELECT dst AS id, {aggregates} FROM {self._messages(query)} GROUP BY dst)"
-            state = self.session.sql(query)
-        return state
+        query = self._as_view(self.adopt(state))
+        for done, aggregates in enumerate(rounds):
+            if done and done % ROUNDS_PER_CHECKPOINT == 0:
+                query = self._as_view(checkpoint(self.session.sql(query)))
+            # After one round there are no more nodes than links, so a task's share fits into a hash table.
+            hint = "/*+ SHUFFLE_HASH(sender) */" if done else ""
+            query = f"(SELECT {hint} dst AS id, {aggregates} FROM {self._messages(query)} GROUP BY dst)"
+        return self.session.sql(f"SELECT * FROM {query}")
 
     def _as_view(self, state: DataFrame) -> str:
         name = f"state_{next(self._view_numbers)}"
@@ -103,10 +109,30 @@ class Network:
         if not self.has_hubs:
             return f"links JOIN {state} AS sender ON src = id"
         return f"""links JOIN (
-            SELECT /*+ BROADCAST(hubs) */ sender.*, explode(sequence(0L, coalesce(slices, 1L) - 1)) AS copy
-            FROM {state} AS sender LEFT JOIN hubs ON src = id
-        ) AS copies ON src = id AND slice = copy"""
+            SELECT /*+ BROADCAST(hubs) */ state.*, explode(sequence(0L, coalesce(slices, 1L) - 1)) AS copy
+            FROM {state} AS state LEFT JOIN hubs ON src = id
+        ) AS sender ON src = id AND slice = copy"""
 
     def _partitions_for(self, rows: int) -> int:
         worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), self._home.sparkContext.defaultParallelism)
         return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+
+
+class NeighborNetwork(Network):
+    """A network over the neighbour sets of a graph, for amounts that add up."""
+
+    def __init__(self, neighbors: SetFamily, rows_per_node: int = 1) -> None:
+        super().__init__(neighbors.items.withColumnsRenamed({"part": "src", "item": "dst"}), rows_per_node)
+        self._pools = self.adopt(neighbors.owners.select("id", "pool").dropna()) if neighbors.has_pools else None
+
+    def tell(self, state: DataFrame) -> DataFrame:
+        """Rows whose ``amount`` adds up, per ``dst`` and the state's other columns, to that of its neighbours.
+
+        A cohort first adds up its own amounts, and sends only the sums.
+        """
+        state = self.adopt(state)
+        if self._pools is not None:
+            kinds = [column for column in state.columns if column not in ("id", "amount")]
+            pooled = state.join(self._pools, "id").groupBy("pool", *kinds).agg(F.sum("amount").alias("amount"))
+            state = state.unionByName(pooled.withColumnRenamed("pool", "id"))
+        return self.send(state).withColumn("amount", F.col("amount") * F.col("weight"))

@@ -14,6 +14,7 @@ from quillrank.sources.tables import SCHEMAS
 _VERSION_SCHEMA = (
     "record_key string, record_id bigint, change_id bigint, record_xml string, changed_at timestamp, deleted boolean"
 )
+_INVALID_SCHEMA = f"{SCHEMAS['record_changes']}, problem string"
 
 
 class CurrentPublications:
@@ -21,9 +22,7 @@ class CurrentPublications:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._versions = MergeTable(spark, f"{folder}/publications", _VERSION_SCHEMA, latest_versions)
-        self._invalid = MergeTable(
-            spark, f"{folder}/quarantine/invalid_changes", f"{SCHEMAS['record_changes']}, problem string", DataFrame.distinct
-        )
+        self._invalid = MergeTable(spark, f"{folder}/quarantine/invalid_changes", _INVALID_SCHEMA, DataFrame.distinct)
 
     def load_base(self, publications: DataFrame) -> None:
         """Store the latest delivered version of every key, unless the table has been started already."""

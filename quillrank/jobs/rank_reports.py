@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillrank.functions import records
+from quillrank.graph.model import build_graph
 from quillrank.operators.credits import credit_members, without_venue
-from quillrank.operators.graph import build_graph
-from quillrank.operators.ranking import rank_graph
 from quillrank.operators.roster import load_roster, malformed_lines, with_report
+from quillrank.ranking.damped import rank_graph
 from quillrank.settings import DEFAULT_SETTINGS, RankSettings
 from quillrank.sinks.quarantine import set_aside
 from quillrank.sinks.reports import write_reports, write_reports_per

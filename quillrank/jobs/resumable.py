@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank.filesystem import Files
+from quillrank.graph.model import build_graph
 from quillrank.jobs.rank_reports import checked_credits, checked_roster
-from quillrank.operators.credits import with_venue
-from quillrank.operators.graph import build_graph
-from quillrank.operators.ranking import rank_graph, ranks_after
 from quillrank.operators.roster import with_report
+from quillrank.ranking.damped import RankRounds
+from quillrank.ranking.flow import Flow
 from quillrank.settings import DEFAULT_SETTINGS, RankSettings
 from quillrank.sinks.reports import write_reports
 
@@ -33,65 +34,80 @@ class Attempt:
     reports: DataFrame | None
 
 
-def rank_resumably(
-    publications: DataFrame,
-    output: str,
-    roster_lines: DataFrame,
-    work_folder: str,
-    settings: RankSettings = DEFAULT_SETTINGS,
-    save_every: int = 20,
-    stop_after: int | None = None,
-) -> Attempt:
-    """Continue from the last round completely saved in ``work_folder``, or start there.
+class ResumableRanking:
+    """A ranking whose graph and latest rounds lie in ``work_folder``.
 
-    The reports are written only when all rounds are done. ``stop_after`` ends the run early, for
-    instance to fit it into a maintenance window; a run that is killed loses at most ``save_every`` rounds.
+    The folder remembers the settings, and the size and age of the files behind the paths in
+    ``sources``. It refuses to serve any others.
     """
-    roster = checked_roster(roster_lines, work_folder, settings.strict_roster)
-    credits = with_venue(checked_credits(publications, roster, work_folder))
-    progress = _Progress(publications.sparkSession, work_folder, _describe(credits, settings))
-    resumed_after = progress.last_round()
-    goal = settings.rounds if stop_after is None else min(stop_after, settings.rounds)
-    if resumed_after < goal:
-        log.info("ranking from round %d to round %d", resumed_after, goal)
-        saves = [*range(resumed_after + save_every, goal, save_every), goal]
-        start = progress.load(resumed_after) if resumed_after else None
-        stops = [round_no - resumed_after for round_no in saves]
-        results = ranks_after(build_graph(credits), stops, {"rank": settings.damping}, start)
-        for ranks, round_no in zip(results, saves):
-            progress.save(round_no, ranks)
-    if progress.last_round() < settings.rounds:
-        return Attempt(resumed_after, None)
-    ranks = progress.load(settings.rounds) if settings.rounds > 0 else rank_graph(build_graph(credits), rounds=0)
-    reports = with_report(ranks, roster, settings.reports).select("report", "node", "rank")
-    return Attempt(resumed_after, write_reports(reports, output, settings))
-
-
-def _describe(credits: DataFrame, settings: RankSettings) -> dict[str, object]:
-    """What the ranks depend on: the settings, and a checksum of the records that ignores their order."""
-    checksum = F.sum(F.xxhash64(F.sort_array("members"), "venue").cast("decimal(38)"))
-    return {"rounds": settings.rounds, "damping": settings.damping, "input": str(credits.agg(checksum).first()[0])}
-
-
-class _Progress:
-    """Ranks by node name, one Parquet folder per saved round, under a manifest of what made them."""
-
-    def __init__(self, spark: SparkSession, folder: str, description: dict[str, object]) -> None:
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_folder: str,
+        settings: RankSettings = DEFAULT_SETTINGS,
+        sources: Sequence[str] = (),
+        save_every: int = 20,
+    ) -> None:
         self._spark = spark
-        self._rounds = f"{folder}/rounds"
-        self._files = Files(spark, folder)
-        manifest = f"{folder}/manifest.json"
-        if not self._files.exists(manifest):
-            self._files.write_text(manifest, json.dumps(description))
-        if (saved := json.loads(self._files.read_text(manifest))) != description:
-            raise ForeignProgressError(f"{folder} holds progress for {saved}, not for {description}")
+        self._folder = work_folder
+        self._settings = settings
+        self._save_every = save_every
+        self._files = Files(spark, work_folder)
+        self._claim({**asdict(settings), "sources": [Files(spark, path).fingerprint(path) for path in sources]})
+
+    def run(
+        self, publications: DataFrame, output: str, roster_lines: DataFrame, stop_after: int | None = None
+    ) -> Attempt:
+        """Continue from the last completely saved round, and write the reports once all rounds are done.
+
+        The input is read only if no graph is saved yet. ``stop_after`` ends the run after that round,
+        for instance to fit a maintenance window; a run that is killed loses at most ``save_every`` rounds.
+        """
+        if not self._files.is_committed(f"{self._folder}/graph/nodes"):
+            self._save_graph(publications, roster_lines)
+        flow, rounds, resumed_after = self._load_graph(), self._settings.rounds, self.last_round()
+        if rounds <= 0:
+            ranks = flow.nodes.withColumn("rank", F.lit(1.0))
+        else:
+            with RankRounds(flow, {"rank": self._settings.damping}) as ranking:
+                if stop_after is not None and stop_after < rounds:
+                    self._advance(ranking, resumed_after, stop_after)
+                    return Attempt(resumed_after, None)
+                ranks = ranking.finish(self._advance(ranking, resumed_after, rounds - 1))
+        return Attempt(resumed_after, write_reports(ranks.select("report", "node", "rank"), output, self._settings))
 
     def last_round(self) -> int:
-        saved = (name for name in self._files.names_in(self._rounds) if name.isdigit())
-        return max((int(name) for name in saved if self._files.is_committed(f"{self._rounds}/{name}")), default=0)
+        """The last round that was saved completely; 0 if none."""
+        folder = f"{self._folder}/rounds"
+        saved = (int(name) for name in self._files.names_in(folder) if name.isdigit())
+        return max((round_no for round_no in saved if self._files.is_committed(f"{folder}/{round_no}")), default=0)
 
-    def save(self, round_no: int, ranks: DataFrame) -> None:
-        ranks.select("node", "rank").write.mode("overwrite").parquet(f"{self._rounds}/{round_no}")
-
-    def load(self, round_no: int) -> DataFrame:
-        return self._spark.read.schema("node string, rank double").parquet(f"{self._rounds}/{round_no}")
+    def _claim(self, description: dict[str, object]) -> None:
+        manifest, wanted = f"{self._folder}/manifest.json", json.dumps(description, sort_keys=True)
+        if not self._files.exists(manifest):
+            self._files.write_text(manifest, wanted)
+        if (saved := self._files.read_text(manifest)) != wanted:
+            raise ForeignProgressError(f"{self._folder} holds progress for {saved}, not for {wanted}")
+
+    def _advance(self, ranking: RankRounds, done: int, goal: int) -> DataFrame:
+        state = self._spark.read.parquet(f"{self._folder}/rounds/{done}") if done else ranking.start()
+        while done < goal:
+            rounds = min(self._save_every, goal - done)
+            state, done = ranking.advance(state, rounds), done + rounds
+            state.write.mode("overwrite").parquet(f"{self._folder}/rounds/{done}")
+            log.info("saved round %d of %d", done, self._settings.rounds)
+        return state
+
+    def _save_graph(self, publications: DataFrame, roster_lines: DataFrame) -> None:
+        """The nodes go last, so that their presence vouches for the other tables."""
+        roster = checked_roster(roster_lines, self._folder, self._settings.strict_roster)
+        flow = Flow.of(build_graph(checked_credits(publications, roster, self._folder)))
+        flow = replace(flow, nodes=with_report(flow.nodes, roster, self._settings.reports))
+        for name, table in {"shares": flow.shares, "payouts": flow.payouts, "nodes": flow.nodes}.items():
+            if table is not None:
+                table.write.mode("overwrite").parquet(f"{self._folder}/graph/{name}")
+
+    def _load_graph(self) -> Flow:
+        paths = (f"{self._folder}/graph/{name}" for name in ("nodes", "shares", "payouts"))
+        return Flow(*(self._spark.read.parquet(path) for path in paths if self._files.is_committed(path)))

@@ -1,43 +1,87 @@
-"""Which members will start to publish together."""
+"""Which members will start to publish together.
+
+Most new collaborations close a triangle. The model learns how likely a member is to *introduce* any
+two of their co-authors to each other, and lets every common co-author of two strangers try that
+independently. It is trained on one row per member, so no list of pairs is ever needed.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillrank.graph.matches import MatchRule, best_matches
+from quillrank.graph.model import Graph, coauthor_graph
+from quillrank.graph.sets import SetFamily
 from quillrank.learning.evaluation import HitRate
-from quillrank.learning.history import Forecast, side_by_side
-from quillrank.learning.logistic import LogisticModel
+from quillrank.learning.logistic import LogisticModel, fit_logistic
 from quillrank.operators.credits import per_member
-from quillrank.operators.graph import coauthor_links
+from quillrank.operators.numbering import with_endpoint_ids
 from quillrank.workspace import materialize
 
-_UNTRAINED = LogisticModel({"two_steps": 1.0, "three_steps": 1.0, "src_activity": 0.0, "dst_activity": 0.0}, -6.0)
+# Without any history to learn from, a member's attention is simply divided among their co-authors.
+_UNTRAINED = LogisticModel({"log_coauthors": -1.0, "log_records": 0.0, "log_idle_years": 0.0}, intercept=-1.0)
+# Evidence is added up in whole billionths, so that the order of a sum cannot break a tie.
+_UNITS = 1e9
+
+
+@dataclass(frozen=True)
+class _Snapshot:
+    """The co-author network at the end of a year; ``features`` holds ``item, size`` and the model's inputs."""
+
+    graph: Graph
+    neighbors: SetFamily
+    features: DataFrame
 
+    @classmethod
+    def of(cls, teams: DataFrame, year: int) -> _Snapshot:
+        known = teams.where(F.col("pub_year") <= year)
+        graph = coauthor_graph(known)
+        neighbors = SetFamily.of_neighbors(graph)
+        activity = (
+            per_member(known)
+            .groupBy(F.col("member").alias("node"))
+            .agg(F.log(F.count("*")).alias("log_records"), F.log1p(year - F.max("pub_year")).alias("log_idle_years"))
+        )
+        members = neighbors.owners.selectExpr("node", "id AS item", "size", "ln(size) AS log_coauthors")
+        return cls(graph, neighbors, members.join(activity, "node"))
 
-def predict_coauthors(credits: DataFrame, forecast: Forecast, places: int = 10) -> tuple[DataFrame, HitRate]:
+
+def predict_coauthors(
+    credits: DataFrame, last_year: int, lead_years: int = 4, places: int = 10
+) -> tuple[DataFrame, HitRate]:
     """``member, place, candidate, score`` from the years up to ``last_year``, and the hit rate after it.
 
-    A pair is described by the chances that a walk leads from one to the other in two and in three
-    steps, and by how much joint work each has done lately.
+    The model learns from what happened in the last ``lead_years`` of those years.
     """
-    teams = credits.dropna(subset=["venue", "pub_year"]).where(F.size("members") > 1).select("members", "pub_year")
-    first_years = materialize(coauthor_links(teams).groupBy("src", "dst").agg(F.min("pub_year").alias("first_year")))
-    snapshots = forecast.snapshots(teams)
-    steps = forecast.coauthor_steps(snapshots)
-    two_steps = materialize(forecast.walk_on(steps, steps))
-    walks = {"two_steps": two_steps, "three_steps": forecast.walk_on(two_steps, steps)}
-    activity = materialize(per_member(snapshots).groupBy("as_of", "member").agg(F.log1p(F.sum("weight"))).toDF("as_of", "member", "activity"))
-    candidates = (
-        side_by_side(**walks)
-        .where("src <> dst")
-        .withColumns({walk: F.log1p(F.col(walk) / forecast.resolution) for walk in walks})
-        .join(activity.toDF("as_of", "src", "src_activity"), ["as_of", "src"])
-        .join(activity.toDF("as_of", "dst", "dst_activity"), ["as_of", "dst"])
-    )
-    predicted = forecast.choose(candidates, first_years, _UNTRAINED, places).toDF("member", "place", "candidate", "score")
-
-    active = activity.where(F.col("as_of") == forecast.last_year).select("member")
-    later = first_years.where(F.col("first_year") > forecast.last_year).selectExpr("src AS member", "dst AS candidate")
-    between_active = later.join(active, "member", "left_semi").join(active.toDF("candidate"), "candidate", "left_semi")
-    return predicted, HitRate.of_members(predicted, between_active)
+    teams = credits.dropna(subset=["venue", "pub_year"]).where(F.size("members") > 1)
+    now = _Snapshot.of(teams, last_year)
+    model = fit_logistic(_introductions(_Snapshot.of(teams, last_year - lead_years), now.graph), _UNTRAINED)
+    evidence = F.ceil(F.log1p(F.exp(model.margin())) * _UNITS).alias("worth")
+    worth = materialize(now.features.select("item", evidence))
+    best = best_matches(now.neighbors, MatchRule(places, skip_linked=True), worth)
+    score = f"-expm1(-shared / {_UNITS}D) AS score"
+    predicted = materialize(best.selectExpr("node_a AS member", "place", "node_b AS candidate", score))
+    return predicted, _hit_rate(predicted, teams, now.neighbors.owners, last_year)
+
+
+def _introductions(then: _Snapshot, now: Graph) -> DataFrame:
+    """Two weighted examples per member: the pairs of its co-authors that have met since, and the others."""
+    new_links = now.edges.where("src < dst").join(then.graph.edges, ["src", "dst"], "left_anti")
+    pairs = with_endpoint_ids(new_links.select("src", "dst"), then.neighbors.owners).toDF("id_a", "id_b")
+    common = then.neighbors.common_items(materialize(then.neighbors.part_pairs(pairs)))
+    members = then.features.join(common.groupBy("item").agg(F.sum("weight").alias("met")), "item", "left")
+    outcomes = "stack(2, true, met, false, size * (size - 1) div 2 - met) AS (label, weight)"
+    return members.fillna(0, "met").selectExpr("*", outcomes).where("weight > 0")
+
+
+def _hit_rate(predicted: DataFrame, teams: DataFrame, active: DataFrame, last_year: int) -> HitRate:
+    """Among the active members who gain an active co-author later, those for whom one was predicted."""
+    seats = per_member(teams).join(active.selectExpr("node AS member"), "member", "left_semi")
+    among_active = materialize(seats.groupBy("record_id", "pub_year").agg(F.collect_list("member").alias("members")))
+    gaining = coauthor_graph(among_active).degrees().join(active, "node").where("out_degree > size")
+    later = per_member(among_active.where(F.col("pub_year") > last_year)).select("record_id", "member")
+    came_true = predicted.join(later, "member").join(later.toDF("record_id", "candidate"), ["record_id", "candidate"])
+    return HitRate(gaining.count(), came_true.select("member").distinct().count())

@@ -14,7 +14,6 @@ from quillrank.workspace import materialize
 
 # Rounding keeps the order of floating-point sums from showing in scores and breaking their ties.
 _WEIGHT_DECIMALS = 4
-_SCORE_DECIMALS = 9
 
 
 @dataclass(frozen=True)
@@ -24,19 +23,22 @@ class LogisticModel:
     weights: Mapping[str, float]
     intercept: float = 0.0
 
+    def margin(self) -> Column:
+        """The logarithm of the odds."""
+        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+
     def probability(self) -> Column:
-        margin = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        return F.round(1 / (1 + F.exp(-margin)), _SCORE_DECIMALS)
+        return 1 / (1 + F.exp(-self.margin()))
 
 
 def fit_logistic(examples: DataFrame, untrained: LogisticModel, regularization: float = 1e-3) -> LogisticModel:
-    """Fit the features of ``untrained`` to the boolean ``label``; return it as it is unless both labels occur."""
+    """Fit the features of ``untrained`` to ``label, weight``; return it as it is unless both labels occur."""
     names = list(untrained.weights)
     values = F.array(*(F.col(name).cast("double") for name in names))
-    training = materialize(examples.select(F.col("label").cast("double"), values.alias("features")))
+    training = materialize(examples.select(F.col("label").cast("double"), "weight", values.alias("features")))
     if training.select("label").distinct().count() < 2:
         return untrained
-    estimator = LogisticRegression(regParam=regularization, maxIter=50, tol=1e-5)
+    estimator = LogisticRegression(regParam=regularization, weightCol="weight", maxIter=50, tol=1e-5)
     fitted = estimator.fit(training.withColumn("features", array_to_vector("features")))
     weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray())
     return LogisticModel(dict(zip(names, weights)), round(fitted.intercept, _WEIGHT_DECIMALS))

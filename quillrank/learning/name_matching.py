@@ -34,7 +34,8 @@ _UNTRAINED = LogisticModel({**dict.fromkeys(_FEATURES, 0.0), "edit_share": -20.0
 
 def fit_name_matcher(verdicts: DataFrame) -> LogisticModel:
     """Learn from ``name_a, name_b, same_person``. Contradictory verdicts simply weigh against each other."""
-    return fit_logistic(_with_features(verdicts).withColumnRenamed("same_person", "label"), _UNTRAINED)
+    examples = _with_features(verdicts).selectExpr("*", "same_person AS label", "1 AS weight")
+    return fit_logistic(examples, _UNTRAINED)
 
 
 def score_name_pairs(pairs: DataFrame, model: LogisticModel) -> DataFrame:

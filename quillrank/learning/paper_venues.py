@@ -1,55 +1,43 @@
-"""A paper's likely venue, from the words of its title and the names on it.
-
-Every word and name is a *clue* that votes for the venues it was seen at, by its smoothed share of
-appearances there. Training and prediction are a count and a join, so the number of venues, which
-rules out a dense classifier, does not matter.
-"""
+"""A paper's likely venue, from the words of its title and the names on it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.functions.text import title_words
+from quillrank.learning.votes import learn_votes, tally_votes
 from quillrank.operators.numbering import first_per_group
-from quillrank.workspace import materialize, shuffle_partitions
 
 
 @dataclass(frozen=True)
 class VenueClassifier:
-    """``votes`` holds ``clue, venue, vote``; ``frequent`` lists the venues with the most papers."""
+    """``votes`` holds what every word and name votes for; ``frequent`` lists the venues with the most papers."""
 
     votes: DataFrame
     frequent: tuple[str, ...]
 
     @classmethod
-    def fit(cls, papers: DataFrame, places: int = 3, smoothing: float = 2.0, min_vote: float = 0.01) -> VenueClassifier:
-        """Learn from distinct ``title, names, venue`` rows.
-
-        Votes under ``min_vote`` are shrunk to zero: a word seen everywhere says nothing about the venue.
-        """
-        seen = materialize(papers.select(_clues(), "venue").groupBy("clue", "venue").count())
-        totals = materialize(seen.groupBy("clue").agg(F.sum("count").alias("total")))
-        votes = seen.join(totals, "clue").select("clue", "venue", (F.col("count") / (F.col("total") + smoothing)).alias("vote"))
+    def fit(cls, papers: DataFrame, places: int = 3, shrinkage: float = 0.01, smoothing: float = 2) -> VenueClassifier:
+        """Learn from one ``title, names, venue`` row per paper."""
         frequent = papers.groupBy("venue").count().orderBy(F.desc("count"), "venue").take(places)
-        return cls(materialize(votes.where(F.col("vote") >= min_vote)), tuple(row.venue for row in frequent))
+        return cls(learn_votes(_clues(papers, "venue"), shrinkage, smoothing), tuple(row.venue for row in frequent))
 
     def predict(self, papers: DataFrame) -> DataFrame:
         """``record_id, venues`` for distinct ``record_id, title, names``; frequent venues fill up short lists."""
         places = len(self.frequent)
-        spread = papers.repartition(shuffle_partitions(papers.sparkSession), "record_id")
-        tally = spread.select("record_id", _clues()).join(self.votes, "clue").groupBy("record_id", "venue")
-        scores = tally.agg(F.round(F.sum("vote"), 9).alias("score"))
+        scores = tally_votes(_clues(papers, "record_id"), self.votes, "record_id")
         best = first_per_group(scores, ["record_id"], [F.desc("score"), "venue"], places)
-        lists = best.groupBy("record_id").agg(F.sort_array(F.collect_list(F.struct("place", "venue")))["venue"].alias("voted"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "venue")))["venue"]
+        lists = best.groupBy("record_id").agg(in_order.alias("voted"))
         filled = F.array_union(F.coalesce("voted", F.array()), F.lit(list(self.frequent)).cast("array<string>"))
         return papers.join(lists, "record_id", "left").select("record_id", F.slice(filled, 1, places).alias("venues"))
 
 
-def _clues() -> Column:
-    """One row per clue, as a 64-bit hash; the salt keeps a name apart from an equal word."""
+def _clues(papers: DataFrame, keep: str) -> DataFrame:
+    """One row per word and name, as a 64-bit hash; the prefix keeps a name apart from an equal word."""
     words = F.transform(title_words("title"), lambda word: F.xxhash64(word))
     names = F.transform("names", lambda name: F.xxhash64(F.lit("name"), name))
-    return F.explode(F.concat(words, names)).alias("clue")
+    return papers.select(keep, F.explode(F.concat(words, names)).alias("clue"), F.lit(1).alias("weight"))

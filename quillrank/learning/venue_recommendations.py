@@ -1,4 +1,4 @@
-"""Where members will publish next."""
+"""Where members will publish next, by collaborative filtering over the teams they work in."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.learning.evaluation import HitRate
-from quillrank.learning.history import Forecast, side_by_side
-from quillrank.learning.logistic import LogisticModel
+from quillrank.learning.votes import SCORE_DECIMALS, learn_votes, tally_votes
 from quillrank.operators.credits import per_member
-from quillrank.operators.numbering import first_per_group, number_in_order
+from quillrank.operators.numbering import first_per_group, join_leading, number_in_order
 from quillrank.workspace import materialize
 
-_UNTRAINED = LogisticModel({"via_coauthors": 1.0, "audience": 0.5, "recent_use": 0.0}, -8.0)
+_HALF_LIFE_YEARS = 8
+_SHRINKAGE = 0.005
+_POPULARITY_WEIGHT = 0.5
 
 
 class Recommendations(NamedTuple):
@@ -25,57 +26,58 @@ class Recommendations(NamedTuple):
     popularity: HitRate
 
 
-def recommend_venues(credits: DataFrame, forecast: Forecast, places: int = 5) -> Recommendations:
+def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Recommendations:
     """Recommend unused venues from the years up to ``last_year``, and test them on the years after it.
 
-    The model weighs where a member's co-authors publish against how popular a venue is and has been
-    lately. The most popular unused venues always take part, so everyone gets a full list.
+    Every venue scores by its popularity, plus the taste of the member's teams for it. Among the
+    venues that no team votes for, only the most popular can make the list, so it is exact.
     """
-    dated = credits.where("venue <> '' AND pub_year IS NOT NULL").select("members", "venue", "pub_year")
-    first_years = materialize(_visits(dated).groupBy("src", "dst").agg(F.min("pub_year").alias("first_year")))
-    snapshots = forecast.snapshots(dated)
-    visits = materialize(_visits(snapshots).groupBy("as_of", "src", "dst").agg(F.sum("weight").alias("weight")))
-    venues = _venues_by_popularity(visits)
-    popular = materialize(_popular_unused(visits, venues, places))
-    via_coauthors = forecast.walk_on(forecast.coauthor_steps(snapshots), forecast.steps(visits))
-    candidates = (
-        side_by_side(via_coauthors=via_coauthors, by_popularity=popular.withColumn("chance", F.lit(1.0)))
-        .withColumn("via_coauthors", F.log1p(F.col("via_coauthors") / forecast.resolution))
-        .join(venues, ["as_of", "dst"])
+    dated = credits.where("venue <> '' AND pub_year IS NOT NULL")
+    weight = F.pow(0.5, (last_year - F.col("pub_year")) / _HALF_LIFE_YEARS).alias("weight")
+    team = F.xxhash64(F.sort_array("members")).alias("team")
+    past = materialize(per_member(dated.where(F.col("pub_year") <= last_year).select("members", "venue", team, weight)))
+    used = materialize(past.select("member", "venue").distinct())
+    audiences = used.groupBy("venue").agg((F.count("*") / max(used.count(), 1)).alias("popularity"))
+    audiences = number_in_order(audiences, [F.desc("popularity"), "venue"])
+    popular = materialize(_popular_unused(used, audiences, places))
+
+    score = F.round(F.col("score") + _POPULARITY_WEIGHT * F.col("popularity"), SCORE_DECIMALS)
+    scored = (
+        _team_tastes(past)
+        .join(used, ["member", "venue"], "left_anti")
+        .join(popular, ["member", "venue"], "full")
+        .fillna(0.0, "score")
+        .join(audiences, "venue")
+        .select("member", "venue", score.alias("score"))
     )
-    chosen = forecast.choose(candidates, first_years, _UNTRAINED, places).toDF("member", "place", "venue", "score")
-
-    is_newest = F.col("as_of") == forecast.last_year
-    as_pairs = ("src AS member", "dst AS venue")
-    later = materialize(
-        first_years.where(F.col("first_year") > forecast.last_year)
-        .join(popular.where(is_newest), "src", "left_semi")
-        .join(venues.where(is_newest), "dst", "left_semi")
-        .selectExpr(*as_pairs)
+    best = first_per_group(scored, ["member"], [F.desc("score"), "venue"], places)
+    best = materialize(best.select("member", "place", "venue", "score"))
+    debuts = materialize(
+        per_member(dated.where(F.col("pub_year") > last_year))
+        .join(used, ["member", "venue"], "left_anti")
+        .join(popular, "member", "left_semi")
+        .join(audiences, "venue", "left_semi")
+        .select("member", "venue")
     )
-    baseline = popular.where(is_newest).selectExpr(*as_pairs)
-    return Recommendations(chosen, HitRate.of_members(chosen, later), HitRate.of_members(baseline, later))
+    return Recommendations(best, HitRate.of_members(best, debuts), HitRate.of_members(popular, debuts))
 
 
-def _visits(credits: DataFrame) -> DataFrame:
-    return per_member(credits).withColumnsRenamed({"member": "src", "venue": "dst"})
+def _team_tastes(past: DataFrame) -> DataFrame:
+    """``member, venue, score``: a team's taste is that of its members, and recent teams count most.
 
-
-def _venues_by_popularity(visits: DataFrame) -> DataFrame:
-    """Venue features, with a ``position`` that runs through each snapshot from most members to fewest."""
-    venues = visits.groupBy("as_of", "dst").agg(F.count("*").alias("members"), F.log1p(F.sum("weight")).alias("recent_use"))
-    order = [F.col("as_of"), F.desc("members"), F.col("dst")]
-    return number_in_order(venues, order, "position").withColumn("audience", F.log("members"))
-
-
-def _popular_unused(visits: DataFrame, venues: DataFrame, places: int) -> DataFrame:
-    """A member who has used n venues finds its best unused ones among the first n + ``places``."""
-    starts = venues.groupBy("as_of").agg(F.min("position").alias("start"))
-    used = visits.groupBy("as_of", "src").count().join(F.broadcast(starts), "as_of")
-    positions = F.sequence("start", F.col("start") + F.col("count") + places - 1)
-    unused = (
-        used.select("as_of", "src", F.explode(positions).alias("position"))
-        .join(venues, ["as_of", "position"])
-        .join(visits, ["as_of", "src", "dst"], "left_anti")
-    )
-    return first_per_group(unused, ["as_of", "src"], ["position"], places).select("as_of", "src", "dst")
+    Going through the team instead of its pairs keeps the work linear in the size of a record.
+    """
+    tastes = learn_votes(past.withColumnRenamed("member", "clue"), _SHRINKAGE)
+    seats = materialize(past.groupBy("member", "team").agg(F.sum("weight").alias("weight")))
+    pooled = tally_votes(seats.selectExpr("team", "member AS clue", "1 AS weight"), tastes, "team")
+    team_votes = learn_votes(pooled.toDF("clue", "venue", "weight"), _SHRINKAGE)
+    totals = materialize(seats.groupBy("member").agg(F.sum("weight").alias("total")))
+    shares = seats.join(totals, "member").selectExpr("member", "team AS clue", "weight / total AS weight")
+    return tally_votes(shares, team_votes, "member")
+
+
+def _popular_unused(used: DataFrame, audiences: DataFrame, places: int) -> DataFrame:
+    """A member who has used n venues finds its most popular unused ones among the first n + ``places``."""
+    requests = used.groupBy("member").agg((F.count("*") + places).alias("depth"))
+    unused = join_leading(requests, audiences).join(used, ["member", "venue"], "left_anti")
+    return first_per_group(unused, ["member"], ["position"], places).select("member", "venue")

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames: rosters, credits, graphs, ranks and statistics."""
+"""DataFrame-to-DataFrame steps over records, rosters, members and venues."""

@@ -16,12 +16,16 @@ from quillrank.functions import records
 from quillrank.workspace import materialize
 
 
+def per_name(parsed: DataFrame) -> DataFrame:
+    """One row per entry of ``names``, as ``position, name``; both are null for a record without any."""
+    # With a plain explode Spark would add a filter on the array, and run the name pattern thrice.
+    return parsed.select("*", F.posexplode_outer("names").alias("position", "name")).drop("names")
+
+
 def _mentions(parsed: DataFrame, roster: DataFrame, scope: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """One row per entry of ``names``, with its ``position``, ``name`` and the ``member`` it stands for."""
     lookup = roster.select(*scope, F.col("alias").alias("name"), F.col("primary_name").alias("member"))
-    # With a plain explode Spark would add a filter on the array, and run the name pattern thrice.
-    exploded = parsed.select("*", F.posexplode_outer("names").alias("position", "name")).drop("names")
-    return exploded.join(lookup, "name", how)
+    return per_name(parsed).join(lookup, "name", how)
 
 
 def _other_columns(parsed: DataFrame) -> list[str]:
@@ -44,12 +48,6 @@ def credit_everyone(parsed: DataFrame) -> DataFrame:
     return materialize(parsed.select(*_other_columns(parsed), members).distinct()).where(F.size("members") > 0)
 
 
-def credit_rows(memberships: DataFrame, venues: DataFrame) -> DataFrame:
-    """Credits from ordinary tables: ``record_id, member`` rows and one ``record_id, venue`` row each."""
-    grouped = memberships.groupBy("record_id").agg(F.collect_set("member").alias("members"))
-    return materialize(grouped.join(venues, "record_id"))
-
-
 def with_venue(credits: DataFrame) -> DataFrame:
     """The records that enter the graph."""
     return credits.where(F.col("venue").isNotNull())

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.operators.credits import per_member, with_venue
-from quillrank.operators.graph import Graph, coauthor_graph
+from quillrank.graph.model import Graph, coauthor_graph
+from quillrank.operators.credits import per_member, per_name, with_venue
 from quillrank.operators.numbering import first_per_group
 from quillrank.operators.tiles import expand_in_tiles
 from quillrank.workspace import materialize
@@ -27,7 +27,7 @@ def frequent_outsiders(parsed: DataFrame, roster: DataFrame, affiliations: DataF
     ``parsed`` holds ``record_id, names, venue``; records without a venue do not count.
     """
     homes = roster.selectExpr("alias AS name", "primary_name AS member").join(affiliations, "member")
-    mentions = parsed.select("record_id", F.col("venue").isNotNull().alias("counts"), F.explode_outer("names").alias("name"))
+    mentions = per_name(parsed.selectExpr("record_id", "venue IS NOT NULL AS counts", "names"))
     per_record = (
         mentions.join(materialize(homes.drop("member")), "name", "left")
         .groupBy("record_id", "counts")
@@ -68,9 +68,8 @@ def publishing_members(credits: DataFrame, affiliations: DataFrame, department:
 
 def _joining_pairs(graph: Graph, affiliations: DataFrame) -> DataFrame:
     """Links are first counted between *sets* of departments, which is possible for cohorts without listing them."""
-    homes = materialize(
-        affiliations.groupBy(F.col("member").alias("node")).agg(F.sort_array(F.collect_list("department")).alias("homes"))
-    )
+    per_node = affiliations.groupBy(F.col("member").alias("node"))
+    homes = materialize(per_node.agg(F.sort_array(F.collect_list("department")).alias("homes")))
     links = (
         graph.edges.join(homes.toDF("src", "src_homes"), "src")
         .join(homes.toDF("dst", "dst_homes"), "dst")
@@ -78,13 +77,15 @@ def _joining_pairs(graph: Graph, affiliations: DataFrame) -> DataFrame:
     )
     if graph.cohorts:
         mix = materialize(graph.cohorts.seats.join(homes, "node").groupBy("cohort", "homes").count())
+        is_own_group = "cohort = other AND src_homes = dst_homes"
         links = links.union(
             graph.cohorts.meetings.join(mix.toDF("cohort", "src_homes", "senders"), "cohort")
             .join(mix.toDF("other", "dst_homes", "receivers"), "other")
-            .selectExpr("src_homes", "dst_homes", "senders * (receivers - int(cohort = other AND src_homes = dst_homes))")
+            .selectExpr("src_homes", "dst_homes", f"senders * (receivers - int({is_own_group}))")
         )
     between_sets = materialize(links.groupBy("src_homes", "dst_homes").agg(F.sum("weight").alias("links")))
-    combined = expand_in_tiles(between_sets.selectExpr("*", "src_homes AS one", "dst_homes AS another"), "one", "another")
+    both_ends = between_sets.selectExpr("*", "src_homes AS one", "dst_homes AS another")
+    combined = expand_in_tiles(both_ends, "one", "another")
     also_mirrored = F.expr("one > another AND array_contains(src_homes, another) AND array_contains(dst_homes, one)")
     return (
         combined.where(~also_mirrored)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.operators.components import walk_ends
+from quillrank.graph.components import walk_ends
+from quillrank.graph.model import coauthor_graph
 from quillrank.operators.credits import per_member, with_venue
-from quillrank.operators.graph import coauthor_graph, coauthor_links
+from quillrank.operators.edge_lists import coauthor_links
 from quillrank.settings import DEFAULT_ROUNDS
+from quillrank.workspace import materialize
 
 
 def profile_members(credits: DataFrame, members: DataFrame) -> DataFrame:
@@ -48,10 +51,12 @@ def ranking_coverage(credits: DataFrame, members: DataFrame, rounds: int = DEFAU
     No ranks are computed. Co-authors keep each other ranked for ever, just as a self-link would, so
     a self-link stands in for all of them; the rest is a matter of which walks are long enough.
     """
+    members = materialize(members)
     seats = per_member(credits.withColumn("has_coauthor", F.size("members") > 1))
     to_members = seats.selectExpr("member AS src", "venue AS dst").join(members.toDF("dst"), "dst", "left_semi")
     self_links = with_venue(seats).where("has_coauthor").selectExpr("member AS src", "member AS dst")
-    ranked = walk_ends(self_links.unionByName(to_members).distinct(), rounds).selectExpr("node AS member", "true AS ranked")
+    ends = walk_ends(self_links.unionByName(to_members).distinct(), rounds)
+    ranked = ends.selectExpr("node AS member", "true AS ranked")
     counts = seats.groupBy("member").agg(F.count("*").alias("records"), F.count("venue").alias("venue_records"))
     status = (
         F.when(F.col("ranked"), "ranked")
@@ -67,7 +72,7 @@ def ranking_coverage(credits: DataFrame, members: DataFrame, rounds: int = DEFAU
     )
 
 
-def degree_quantiles(credits: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
+def degree_quantiles(credits: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:
     """``pub_year, percentile, authors, degree``: the spread of the number of co-authors in each year.
 
     Degrees are exact. The quantiles come from a mergeable summary, within 1/``accuracy`` by position.

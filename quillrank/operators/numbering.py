@@ -1,4 +1,4 @@
-"""Numbers for rows and nodes, given out in parallel."""
+"""Numbers for rows, nodes and groups, given out in parallel."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from quillrank.workspace import materialize
 
+# Without an offset, the ids of all partitions would have the same low bits and collide in hash tables.
+_PARTITION_OFFSET = 648_055
+_FIRST_TIER_ROWS = 16
+
 
 def endpoints(edges: DataFrame) -> DataFrame:
     """Every ``node`` at either end of an edge, once."""
@@ -22,7 +26,8 @@ def with_ids(rows: DataFrame, scrambled: bool = False) -> DataFrame:
     """
     if scrambled:
         rows = rows.repartition(*rows.columns).sortWithinPartitions(F.xxhash64(*rows.columns))
-    return materialize(rows.withColumn("id", F.monotonically_increasing_id()))
+    offset = F.spark_partition_id().cast("bigint") * _PARTITION_OFFSET
+    return materialize(rows.withColumn("id", F.monotonically_increasing_id() + offset))
 
 
 def with_endpoint_ids(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -42,21 +47,48 @@ def with_names(rows: DataFrame, nodes: DataFrame, **name_columns: str) -> DataFr
     return rows
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number ``rows`` from 0 without gaps, in a new column ``name``.
+def group_equal_sets(rows: DataFrame, key: Sequence[str], element: str) -> DataFrame:
+    """``key..., group, group_size``: keys share a ``group`` if their distinct rows hold the same elements.
 
-    A range sort numbers each partition on its own. The shifts between partitions are one row per
-    partition, which is all that is gathered and broadcast.
+    Sets are compared by a 128-bit digest, which is built without ever collecting a set.
     """
-    runs = materialize(
-        rows.orderBy(*order).withColumns({"run": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), element)) for half in range(2)))
+    digests = materialize(rows.groupBy(*key).agg(digest.alias("digest")))
+    groups = with_ids(digests.groupBy("digest").agg(F.count("*").alias("group_size")))
+    return materialize(digests.join(groups, "digest").select(*key, F.col("id").alias("group"), "group_size"))
+
+
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with a ``position`` from 0 without gaps, counted anew for each value of ``within``.
+
+    Unlike a window, this never brings a group into one task: a range sort numbers each partition on
+    its own, and only one row per partition and group is gathered to work out the shifts between them.
+    """
+    ids = {"run": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    runs = materialize(rows.orderBy(*within, *order).withColumns(ids))
+    rows_through_run = F.sum("rows").over(Window.partitionBy(*within).orderBy("run"))
     shifts = (
-        runs.groupBy("run")
-        .agg(F.count("*").alias("rows"), F.max(name).alias("last"))
-        .select("run", (F.sum("rows").over(Window.orderBy("run")) - F.col("last") - 1).alias("shift"))
+        runs.groupBy("run", *within)
+        .agg(F.count("*").alias("rows"), F.max("position").alias("last"))
+        .select("run", *within, (rows_through_run - F.col("last") - 1).alias("shift"))
     )
-    return runs.join(F.broadcast(shifts), "run").withColumn(name, F.col(name) + F.col("shift")).drop("run", "shift")
+    shifted = runs.join(materialize(shifts), ["run", *within])
+    return shifted.select(*rows.columns, F.expr("position + shift AS position"))
+
+
+def join_leading(requests: DataFrame, numbered: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    """Join each request with the rows of ``numbered`` whose ``position`` is below its own ``depth``.
+
+    Positions are grouped into tiers that double in length. That makes this an equality join whose
+    work follows the rows it returns, however long a list or however deep a request is.
+    """
+
+    def tier(position: Column) -> Column:
+        return F.floor(F.log2(position / _FIRST_TIER_ROWS + 1))
+
+    per_tier = requests.withColumn("tier", F.explode(F.sequence(F.lit(0), tier(F.col("depth") - 1))))
+    joined = per_tier.join(numbered.withColumn("tier", tier(F.col("position"))), [*on, "tier"])
+    return joined.where("position < depth").drop("tier")
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:

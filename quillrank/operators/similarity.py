@@ -3,35 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quillrank.operators.numbering import first_per_group
-from quillrank.operators.overlaps import in_both_directions, overlapping_pairs
-from quillrank.workspace import materialize
+from quillrank.graph.matches import MatchRule, best_matches
+from quillrank.graph.model import Graph
+from quillrank.graph.overlaps import similar_pairs
+from quillrank.graph.sets import SetFamily
 
 
-def suggest_collaborators(coauthors: DataFrame, min_shared: int = 2, places: int = 5) -> DataFrame:
+def suggest_collaborators(coauthors: Graph, min_shared: int = 2, places: int = 5) -> DataFrame:
     """``member, place, candidate, shared``: non-co-authors with the most co-authors in common."""
-    pairs = overlapping_pairs(coauthors.selectExpr("src AS owner", "dst AS item"), min_shared)
-    strangers = pairs.join(coauthors.selectExpr("src AS owner_a", "dst AS owner_b"), ["owner_a", "owner_b"], "left_anti")
-    candidates = in_both_directions(strangers, "member", "candidate")
-    best = first_per_group(candidates, ["member"], [F.desc("shared"), "candidate"], places)
-    return best.select("member", "place", "candidate", "shared")
+    best = best_matches(SetFamily.of_neighbors(coauthors), MatchRule(places, min_shared, skip_linked=True))
+    return best.selectExpr("node_a AS member", "place", "node_b AS candidate", "shared")
 
 
 def closest_venues(member_venues: DataFrame, min_shared: int = 3, places: int = 5) -> DataFrame:
     """``venue, place, other_venue, shared, similarity``: venues with the most similar circle of members."""
-    pairs = overlapping_pairs(member_venues.selectExpr("venue AS owner", "member AS item"), min_shared)
-    candidates = in_both_directions(pairs, "venue", "other_venue")
-    best = first_per_group(candidates, ["venue"], [F.desc("similarity"), "other_venue"], places)
-    return best.select("venue", "place", "other_venue", "shared", "similarity")
+    circles = SetFamily.of_rows(member_venues.selectExpr("venue AS node", "member AS item"), min_size=min_shared)
+    best = best_matches(circles, MatchRule(places, min_shared, by_similarity=True))
+    return best.withColumnsRenamed({"node_a": "venue", "node_b": "other_venue"})
 
 
-def near_twins(edges: DataFrame, min_links: int = 5, min_similarity: float = 0.5) -> DataFrame:
+def near_twins(graph: Graph, min_links: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """``member_a, member_b, similarity`` for all members whose out-edges lead to largely the same nodes."""
-    links = materialize(edges.selectExpr("src AS owner", "dst AS item"))
-    well_linked = materialize(links.groupBy("owner").count().where(F.col("count") >= min_links))
-    pairs = overlapping_pairs(links.join(well_linked, "owner", "left_semi"), min_similarity=min_similarity)
-    return pairs.select(
-        F.least("owner_a", "owner_b").alias("member_a"), F.greatest("owner_a", "owner_b").alias("member_b"), "similarity"
-    )
+    pairs = similar_pairs(SetFamily.of_neighbors(graph), min_similarity, min_links)
+    return pairs.selectExpr("least(node_a, node_b) AS member_a", "greatest(node_a, node_b) AS member_b", "similarity")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.functions import records, text
-from quillrank.workspace import materialize, shuffle_partitions
+from quillrank.operators.credits import per_name
+from quillrank.operators.tiles import spread_out
+from quillrank.workspace import materialize
 
 
 def count_records(values: DataFrame) -> DataFrame:
@@ -55,12 +57,13 @@ def propose_aliases(parsed: DataFrame, roster: DataFrame) -> DataFrame:
     equality joins on keys that only qualifying pairs share, so nothing else is ever compared.
     """
     aliases = roster.select("alias", F.col("primary_name").alias("member"))
-    names = count_records(parsed.select("record_id", F.explode_outer("names").alias("name")).where("name <> ''"))
+    names = count_records(per_name(parsed).select("record_id", "name").where("name <> ''"))
     unlisted = materialize(names.join(aliases.selectExpr("alias AS name"), "name", "left_anti"))
     pair = ["name", "alias", "member", "records"]
     by_edit = _with_gaps(unlisted, "name", aliases, "alias").join(_with_gaps(aliases, "alias", unlisted, "name"), "gap")
     by_ends = unlisted.withColumn("ends", _ends("name")).join(aliases.withColumn("ends", _ends("alias")), "ends")
-    reason = F.when(F.levenshtein("name", "alias", 1) == 1, "one_edit").when(_ends("name") == _ends("alias"), "same_ends")
+    is_one_edit = F.levenshtein("name", "alias", 1) == 1
+    reason = F.when(is_one_edit, "one_edit").when(_ends("name") == _ends("alias"), "same_ends")
     proposals = by_edit.select(*pair).union(by_ends.select(*pair)).distinct()
     return proposals.select("name", "alias", "member", reason.alias("reason"), "records").dropna(subset="reason")
 
@@ -79,8 +82,6 @@ def _with_gaps(rows: DataFrame, column: str, others: DataFrame, other_column: st
     other_length = F.length(other_column)
     lengths = others.select(F.explode(F.sequence(other_length - 1, other_length + 1)).alias("length")).distinct()
     comparable = rows.withColumn("length", F.length(column)).join(materialize(lengths), "length", "left_semi")
-    cuts = comparable.repartition(shuffle_partitions(rows.sparkSession), column).withColumn(
-        "cut", F.explode(F.sequence(F.lit(0), "length"))
-    )
+    cuts = spread_out(comparable, column).withColumn("cut", F.explode(F.sequence(F.lit(0), "length")))
     gaps = (F.xxhash64(F.left(column, "cut"), F.substr(column, F.col("cut") + 1 + skipped)) for skipped in (0, 1))
     return cuts.select(*rows.columns, F.explode(F.array(*gaps)).alias("gap"))

@@ -1,4 +1,8 @@
-"""Combinations of two lists in one row, with long lists shared out among tasks."""
+"""Steps whose output is much larger than their input, shared out among tasks.
+
+Adaptive execution balances tasks by the bytes they read, so it cannot see that one short row or one
+key will turn into a million. These helpers cut such work into tiles of bounded size first.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from quillrank.workspace import shuffle_partitions
 
 TILE_SIDE = 128
+ROWS_PER_STRIP = 1024
 
 
 def expand_in_place(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -15,17 +20,41 @@ def expand_in_place(rows: DataFrame, left: str, right: str) -> DataFrame:
     return rows.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
 
 
-def expand_in_tiles(rows: DataFrame, left: str, right: str, side: int = TILE_SIDE) -> DataFrame:
+def expand_in_tiles(rows: DataFrame, left: str, right: str) -> DataFrame:
     """As :func:`expand_in_place`, for arrays of any length.
 
-    A row that would give more than ``side`` squared rows is first cut into tiles of that size, which
-    are shuffled. Use it only where every combination is itself part of the answer.
+    A row that would give more than one tile of rows is first cut into tiles, which are shuffled.
+    Use it only where every combination is itself part of the answer.
     """
-    fits = F.size(left).cast("bigint") * F.size(right) <= side * side
+    fits = F.size(left).cast("bigint") * F.size(right) <= TILE_SIDE**2
     tiles = rows.where(~fits)
     for column in (left, right):
-        starts = F.sequence(F.lit(1), F.size(column), F.lit(side))
-        strips = F.transform(starts, lambda start: F.slice(column, start, side))
-        tiles = tiles.withColumn(column, F.explode(strips))
-    tiles = tiles.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
-    return expand_in_place(rows.where(fits).unionByName(tiles), left, right)
+        tiles = tiles.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(column), F.lit(TILE_SIDE))))
+        tiles = tiles.withColumn(column, F.slice(column, F.col("start"), TILE_SIDE)).drop("start")
+    return expand_in_place(rows.where(fits).unionByName(spread_out(tiles, *rows.columns)), left, right)
+
+
+def self_join_in_strips(rows: DataFrame, key: str, owner: str) -> DataFrame:
+    """``rows`` joined with themselves on ``key``, as columns ``*_a`` and ``*_b`` with ``owner_a <= owner_b``.
+
+    The column ``crowd`` says about how many rows share the key. The rows of a crowded key are split
+    into strips, and each pair of strips is a join key of its own.
+    """
+    strips = F.ceil(F.col("crowd") / ROWS_PER_STRIP)
+    tile = [key, "strip_a", "strip_b"]
+
+    def side(own: str, other: str) -> DataFrame:
+        copies = rows.select(
+            key,
+            F.pmod(F.xxhash64(owner), strips).alias(f"strip_{own}"),
+            F.explode(F.sequence(F.lit(0), strips - 1)).alias(f"strip_{other}"),
+            *(F.col(column).alias(f"{column}_{own}") for column in rows.columns if column not in (key, "crowd")),
+        )
+        return spread_out(copies, *tile)
+
+    return side("a", "b").join(side("b", "a"), tile).where(f"{owner}_a <= {owner}_b").drop("strip_a", "strip_b")
+
+
+def spread_out(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` over all shuffle partitions however few they are, ahead of a step that multiplies them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)

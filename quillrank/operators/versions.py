@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.functions import records
-from quillrank.operators.graph import record_links
+from quillrank.operators.edge_lists import record_links
 from quillrank.operators.numbering import first_per_group
 from quillrank.workspace import materialize
 
@@ -94,14 +94,8 @@ def catalog_entries(publications: DataFrame) -> DataFrame:
 
 def inherit_venues(publications: DataFrame) -> DataFrame:
     """For records with a crossref but no venue: the last record with that key and a venue, if any."""
-    orphans = publications.select("record_id", records.crossref(), records.venue())
-    orphans = materialize(orphans.where("venue IS NULL AND crossref IS NOT NULL").drop("venue").distinct())
-    parents = (
-        publications.select(records.key().alias("crossref"), "record_id", records.venue())
-        .join(materialize(orphans.select("crossref").distinct()), "crossref", "left_semi")
-        .groupBy("crossref")
-        .agg(F.expr("max(struct(record_id, venue)) FILTER (WHERE venue IS NOT NULL) AS parent"))
-    )
-    return orphans.join(materialize(parents), "crossref", "left").selectExpr(
-        "record_id", "crossref", "parent.record_id AS parent_record_id", "parent.venue"
-    )
+    parsed = materialize(publications.select("record_id", records.key(), records.crossref(), records.venue()))
+    orphans = parsed.where("venue IS NULL AND crossref IS NOT NULL").select("record_id", "crossref").distinct()
+    volumes = parsed.selectExpr("record_key AS crossref", "record_id AS parent_record_id", "venue").dropna()
+    parents = materialize(first_per_group(volumes, ["crossref"], [F.desc("parent_record_id")], 1))
+    return orphans.join(parents, "crossref", "left").select("record_id", "crossref", "parent_record_id", "venue")

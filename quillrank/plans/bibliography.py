@@ -7,8 +7,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quillrank.functions import records
+from quillrank.graph.model import Graph, build_graph, graph_from_link_lists
 from quillrank.operators.credits import credit_members
-from quillrank.operators.graph import Graph, build_graph, graph_from_link_lists
 from quillrank.operators.roster import affiliations, load_roster
 from quillrank.sources.dump_archive import restore_dumps
 from quillrank.sources.tables import read_table
@@ -22,8 +22,12 @@ class Bibliography:
         self._spark = spark
         self._folder = folder
 
+    def path(self, name: str) -> str:
+        """Where a table lies; it may be one file or a folder of files."""
+        return f"{self._folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._folder, name)
+        return read_table(self._spark, self.path(name), name)
 
     @cached_property
     def publications(self) -> DataFrame:

@@ -51,10 +51,11 @@ def rank_job_command_line(
     spark: SparkSession, sf_dir: str, output: str | None = None, rounds_args: Sequence[str] = ("0", "2", "many")
 ) -> DataFrame:
     """Launch the command once per rounds argument into one output folder, and compare what each run wrote."""
-    dumps = Bibliography(spark, sf_dir).restored_dumps()
+    tables = Bibliography(spark, sf_dir)
+    dumps = tables.restored_dumps()
     output = output or new_folder(spark, "reports")
     runs = []
     for rounds_arg in rounds_args:
-        cli.main([dumps, output, rounds_arg, "--roster", f"{sf_dir}/roster_lines.parquet"], spark)
+        cli.main([dumps, output, rounds_arg, "--roster", tables.path("roster_lines")], spark)
         runs.append(read_reports(spark, output).select(F.lit(rounds_arg).alias("rounds_arg"), "report", "node", "rank"))
     return reduce(DataFrame.union, runs)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillrank.graph.components import strong_components
 from quillrank.jobs.rank_reports import checked_credits
-from quillrank.operators import graph, versions
-from quillrank.operators.components import strong_components
+from quillrank.operators import edge_lists, versions
 from quillrank.operators.credits import credit_members
 from quillrank.operators.roster import with_report
 from quillrank.plans.bibliography import Bibliography
@@ -18,12 +18,12 @@ def records_to_graph(spark: SparkSession, sf_dir: str, output: str | None = None
     """The merged adjacency lists of members and venues; members' records without a venue are reported."""
     tables = Bibliography(spark, sf_dir)
     credits = checked_credits(tables.texts(), tables.roster, output or new_folder(spark, "graph"))
-    return graph.adjacency_lists(graph.list_edges(credits))
+    return edge_lists.adjacency_lists(edge_lists.list_edges(credits))
 
 
 def record_neighbor_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The links that each single record gives, so that any edge can be traced to its records."""
-    return graph.record_adjacency(Bibliography(spark, sf_dir).credits())
+    return edge_lists.record_adjacency(Bibliography(spark, sf_dir).credits())
 
 
 def node_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def node_degrees(spark: SparkSession, sf_dir: str) -> DataFrame:
 def graph_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the graph as numbered CSV files, and return the edges as read back from them."""
     output = output or new_folder(spark, "export")
-    write_graph(graph.list_edges(Bibliography(spark, sf_dir).credits()), output)
+    write_graph(edge_lists.list_edges(Bibliography(spark, sf_dir).credits()), output)
     return read_graph(spark, output)
 
 

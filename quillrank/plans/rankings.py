@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from quillrank.functions import records
 from quillrank.functions.calendar import period_start
+from quillrank.graph.model import build_graph, graph_from_tables
 from quillrank.jobs.rank_reports import rank_departments, rank_records
-from quillrank.jobs.resumable import rank_resumably
-from quillrank.operators import convergence, departments, ranking, venues
-from quillrank.operators.credits import credit_everyone, credit_members, credit_rows
-from quillrank.operators.graph import build_graph, list_edges
-from quillrank.operators.ranking import rank_graph
+from quillrank.jobs.resumable import ResumableRanking
+from quillrank.operators import departments, venues
+from quillrank.operators.credits import credit_everyone, credit_members
+from quillrank.operators.edge_lists import list_edges
 from quillrank.operators.roster import with_report
 from quillrank.operators.versions import before_and_after
 from quillrank.plans.bibliography import Bibliography
+from quillrank.ranking import convergence
+from quillrank.ranking.damped import contributions, rank_graph, rank_with_dampings
+from quillrank.ranking.reinforcement import reinforce
+from quillrank.ranking.walks import rank_with_restart
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS, DEFAULT_SETTINGS, RankSettings
 from quillrank.sinks.reports import read_reports
 from quillrank.workspace import new_folder
@@ -36,9 +40,10 @@ def records_to_rank_reports(
 def rank_job_resume(spark: SparkSession, sf_dir: str, output: str | None = None, pause_after: int = 40) -> DataFrame:
     """Rank in two runs that share only a work folder: the first stops early, the second finishes."""
     tables = Bibliography(spark, sf_dir)
-    job = (tables.texts(), output or new_folder(spark, "reports"), tables.roster_lines, new_folder(spark, "progress"))
-    rank_resumably(*job, stop_after=pause_after)
-    finished = rank_resumably(*job)
+    work_folder, sources = new_folder(spark, "progress"), [tables.path("publications"), tables.path("roster_lines")]
+    job = (tables.texts(), output or new_folder(spark, "reports"), tables.roster_lines)
+    ResumableRanking(spark, work_folder, sources=sources).run(*job, stop_after=pause_after)
+    finished = ResumableRanking(spark, work_folder, sources=sources).run(*job)
     return finished.reports.withColumn("resumed_after", F.lit(finished.resumed_after))
 
 
@@ -65,7 +70,7 @@ def department_league(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every final rank explained by what each neighbour contributed in the last round."""
     credits = Bibliography(spark, sf_dir).credits()
-    return ranking.contributions(list_edges(credits), rank_graph(build_graph(credits), DEFAULT_ROUNDS - 1))
+    return contributions(list_edges(credits), rank_graph(build_graph(credits), DEFAULT_ROUNDS - 1))
 
 
 def rank_convergence_trace(spark: SparkSession, sf_dir: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
@@ -85,7 +90,7 @@ def rank_personalized(spark: SparkSession, sf_dir: str, department: str | None =
     tables = Bibliography(spark, sf_dir)
     credits = tables.credits()
     seeds = departments.publishing_members(credits, tables.affiliations, department).toDF("node")
-    scores = ranking.rank_with_restart(build_graph(credits), seeds)
+    scores = rank_with_restart(build_graph(credits), seeds)
     marked = scores.join(seeds.withColumn("is_seed", F.lit(True)), "node", "left").fillna(False)
     return marked.selectExpr("node", "is_seed", "rank AS score")
 
@@ -93,7 +98,7 @@ def rank_personalized(spark: SparkSession, sf_dir: str, department: str | None =
 def rank_damping_sweep(spark: SparkSession, sf_dir: str, percents: Sequence[int] = (50, 70, 85, 95)) -> DataFrame:
     """The ranking for several damping factors, computed in one pass."""
     tables = Bibliography(spark, sf_dir)
-    ranks = ranking.rank_with_dampings(tables.graph(), {f"rank_{percent}": percent / 100 for percent in percents})
+    ranks = rank_with_dampings(tables.graph(), {f"rank_{percent}": percent / 100 for percent in percents})
     per_setting = ", ".join(f"{percent}, rank_{percent}" for percent in percents)
     stacked = with_report(ranks, tables.roster).selectExpr(
         "report", "node", f"stack({len(percents)}, {per_setting}) AS (damping_percent, rank)"
@@ -115,7 +120,8 @@ def rank_after_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     credits = credit_members(before_and_after(tables.publications, tables.table("record_changes")), tables.roster)
     sides = credits.unpivot(["members", "venue"], ["before", "after"], "side", "holds").where("holds")
     ranks = rank_graph(build_graph(sides, ["side"]))
-    return ranks.groupBy("node").pivot("side", ["before", "after"]).max("rank").toDF("node", "rank_before", "rank_after")
+    side_by_side = ranks.groupBy("node").pivot("side", ["before", "after"]).max("rank")
+    return side_by_side.toDF("node", "rank_before", "rank_after")
 
 
 def rank_all_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,16 +134,16 @@ def rank_relational_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same ranking on ordinary tables: orders as records, parts as members, customers as venues."""
     tables = Bibliography(spark, sf_dir)
     lines = tables.table("lineitem").join(tables.table("part"), F.expr("l_partkey = p_partkey"), "left_semi")
-    credits = credit_rows(
+    graph = graph_from_tables(
         lines.selectExpr("l_orderkey AS record_id", "concat('part:', l_partkey) AS member"),
         tables.table("orders").selectExpr("o_orderkey AS record_id", "concat('customer:', o_custkey) AS venue"),
     )
-    return rank_graph(build_graph(credits)).selectExpr("node", "substring_index(node, ':', 1) AS kind", "rank")
+    return rank_graph(graph).selectExpr("node", "substring_index(node, ':', 1) AS kind", "rank")
 
 
 def hubs_and_authorities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Members and venues scored by mutual reinforcement."""
-    return ranking.reinforce(venues.member_venues(Bibliography(spark, sf_dir).credits()))
+    return reinforce(venues.member_venues(Bibliography(spark, sf_dir).credits()))
 
 
 def rank_link_lists(
@@ -154,4 +160,4 @@ def rank_until_converged(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rank_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The citation graph ranked so that no node vanishes and the ranks add up to one."""
-    return ranking.rank_with_restart(Bibliography(spark, sf_dir).link_graph())
+    return rank_with_restart(Bibliography(spark, sf_dir).link_graph())

@@ -16,8 +16,8 @@ from quillrank.workspace import materialize, new_folder
 
 def extract_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The authors and editors of every record, numbered in order."""
-    named = Bibliography(spark, sf_dir).publications.select("record_id", F.posexplode(records.names()))
-    return named.selectExpr("record_id", "pos + 1 AS name_no", "col AS name").distinct()
+    lists = Bibliography(spark, sf_dir).publications.select("record_id", records.names()).distinct()
+    return credits.per_name(lists).dropna().selectExpr("record_id", "position + 1 AS name_no", "name")
 
 
 def extract_venue(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillrank.functions import records
-from quillrank.operators import paths, similarity, spelling, venues
+from quillrank.operators import similarity, spelling, venues
 from quillrank.plans.bibliography import Bibliography
+from quillrank.ranking.walks import estimate_absorption
 from quillrank.workspace import new_folder
 
 
@@ -46,4 +47,4 @@ def approx_dominant_venues(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_venue_affinity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every member, the venues that their own rank mostly flows to."""
-    return paths.estimate_absorption(Bibliography(spark, sf_dir).graph()).toDF("member", "venue", "affinity")
+    return estimate_absorption(Bibliography(spark, sf_dir).graph()).toDF("member", "venue", "affinity")

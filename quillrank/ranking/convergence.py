@@ -9,10 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.operators.flow import Flow
-from quillrank.operators.graph import Graph
-from quillrank.operators.network import ROUNDS_PER_CHECKPOINT, Network
-from quillrank.operators.ranking import damped_sum
+from quillrank.graph.model import Graph
+from quillrank.graph.network import ROUNDS_PER_CHECKPOINT, Network
+from quillrank.ranking.damped import damped_sum
+from quillrank.ranking.flow import Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
 
 

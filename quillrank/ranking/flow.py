@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.operators.graph import Graph
+from quillrank.graph.cohorts import pool_id
+from quillrank.graph.model import Graph
 from quillrank.operators.numbering import with_ids
 from quillrank.workspace import materialize
 
 RESTART_POOL = -1
-_FIRST_COHORT_POOL = -2
 
 
 @dataclass(frozen=True)
@@ -49,11 +49,12 @@ class Flow:
         if graph.cohorts:
             seated = graph.cohorts.seats.join(nodes, [*scope, "node"])
             meetings = seated.join(graph.cohorts.meetings, "cohort")
-            into_pools = meetings.selectExpr("id", f"{_FIRST_COHORT_POOL} - other", "weight / out_degree", "true")
+            share = F.col("weight") / F.col("out_degree")
+            into_pools = meetings.select("id", pool_id("other"), share, F.lit(True))
             # A node does not link to itself, so it takes back what its own pool will pay it.
-            taken_back = meetings.where("cohort = other").selectExpr("id", "id", "-weight / out_degree", "true")
+            taken_back = meetings.where("cohort = other").select("id", "id", -share, F.lit(True))
             shares = shares.union(into_pools).union(taken_back)
-            payouts = seated.selectExpr(f"{_FIRST_COHORT_POOL} - cohort AS pool", "id", "1D AS payout")
+            payouts = seated.select(pool_id("cohort").alias("pool"), "id", F.lit(1.0).alias("payout"))
         return cls(nodes.drop("out_degree"), materialize(shares), payouts)
 
     def with_restart(self, seeds: DataFrame, damping: float) -> Flow:

@@ -15,7 +15,7 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 def write_graph(edges: DataFrame, output: str) -> None:
     """Replace ``<output>/nodes`` and ``<output>/edges``; nodes are numbered from 0 in name order."""
     edges = materialize(edges.select("src", "dst"))
-    nodes = number_in_order(endpoints(edges), [F.col("node")], "id")
+    nodes = materialize(number_in_order(endpoints(edges), ["node"]).toDF("node", "id"))
     nodes.select("id", F.col("node").alias("name")).write.options(**_CSV).csv(
         f"{output}/nodes", mode="overwrite", quoteAll=True
     )

@@ -21,6 +21,6 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path``, read as the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quillrank.sources.tables import SCHEMAS
+from quillrank.sources.tables import read_table
 from quillrank.workspace import materialize
 
 
@@ -39,7 +39,7 @@ def read_roster_lines(spark: SparkSession, path: str) -> DataFrame:
     A text file holds one department's list and is named after it.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(SCHEMAS["roster_lines"]).parquet(path)
+        return read_table(spark, path, "roster_lines")
     file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return read_numbered_lines(spark, path).select(
         F.col("line_no").alias("line_id"),

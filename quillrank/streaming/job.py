@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -49,7 +52,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a Spark trigger, such as ``processingTime="1 minute"``."""
-        reader = self._stream_session.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        reader = self._stream_session.readStream
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         writer = self.source(reader).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self._on_batch).trigger(**trigger).start()
 
@@ -63,8 +67,22 @@ class StreamJob(ABC):
 
     def first_deliveries(self, reader: DataStreamReader, *fields: Column | str) -> DataFrame:
         """``record_id, fields...`` of arriving publications, each once however late it is repeated."""
-        return self.arriving(reader, "publications").select("record_id", *fields).dropDuplicates(["record_id"])
+        parsed = self.arriving(reader, "publications").select("record_id", *fields)
+        return _thin_out_copies(parsed, "record_id").dropDuplicates(["record_id"])
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stored once, the batch can be read many times without running its stateful steps again.
         self.process(materialize(batch, self.spark), batch_id + 1)
+
+
+def _thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop copies that lie close together, before the shuffle.
+
+    Streaming deduplication has no map-side step, so a flood of one record would all go to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_copies, rows.schema)

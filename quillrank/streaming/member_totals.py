@@ -16,6 +16,8 @@ from quillrank.workspace import materialize
 _VERSION_SCHEMA = (
     "record_key string, changed_at timestamp, change_id bigint, deleted boolean, names array<string>, venue string"
 )
+_USAGE_SCHEMA = "member string, venue string, records bigint"
+_TOTALS_SCHEMA = "member string, records bigint, venues bigint"
 
 
 class MemberTotals(StreamJob):
@@ -25,13 +27,15 @@ class MemberTotals(StreamJob):
     it touches are shuffled. A count of records per member and venue tells when a venue comes or goes.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, publications: DataFrame, roster: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, inbox: str, folder: str, publications: DataFrame, roster: DataFrame
+    ) -> None:
         super().__init__(spark, inbox, folder)
         self._publications = publications
         self._roster = roster
         self._versions = MergeTable(spark, f"{folder}/versions", _VERSION_SCHEMA, latest_versions)
-        self._usage = MergeTable(spark, f"{folder}/usage", "member string, venue string, records bigint", _sum_usage)
-        self._totals = MergeTable(spark, f"{folder}/totals", "member string, records bigint, venues bigint", _sum_totals)
+        self._usage = MergeTable(spark, f"{folder}/usage", _USAGE_SCHEMA, _sum_usage)
+        self._totals = MergeTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, _sum_totals)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Count the base versions first, unless an earlier run has done so."""
@@ -59,9 +63,9 @@ class MemberTotals(StreamJob):
         shifts = materialize(_sum_usage(shifts))
         self._usage.upsert(batch_no, shifts.dropna(subset="venue"))
         before = self._usage.read(before=batch_no, matching=shifts.select("member", "venue"))
-        compared = shifts.join(before.withColumnRenamed("records", "had"), ["member", "venue"], "left").fillna({"had": 0})
+        paired = shifts.join(before.withColumnRenamed("records", "had"), ["member", "venue"], "left").fillna(0, "had")
         gained = "if(venue IS NULL, 0, int(had + records > 0) - int(had > 0)) AS venues"
-        self._totals.upsert(batch_no, compared.selectExpr("member", "records", gained))
+        self._totals.upsert(batch_no, paired.selectExpr("member", "records", gained))
 
 
 def _sum_usage(rows: DataFrame) -> DataFrame:

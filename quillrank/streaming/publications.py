@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quillrank.functions import records
 from quillrank.functions.calendar import utc_week_start
+from quillrank.graph.model import build_graph
 from quillrank.operators.credits import credit_members, flag_members, with_venue
-from quillrank.operators.graph import build_graph, record_links
-from quillrank.operators.ranking import rank_graph
+from quillrank.operators.edge_lists import record_links
 from quillrank.operators.roster import with_report
+from quillrank.ranking.damped import rank_graph
 from quillrank.settings import DEFAULT_SETTINGS, RankSettings
 from quillrank.sinks.merge_table import MergeTable
 from quillrank.sinks.reports import read_reports, write_reports

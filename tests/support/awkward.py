@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -86,7 +87,8 @@ def _random_records(chance: random.Random, count: int) -> list[str]:
         venue = chance.choice([*_VENUES, None])
         title = f"<title>On {chance.choice(['sets', 'maps', 'trees'])} of <i>{venue}</i></title>"
         crossref = f"\n<crossref>k/{chance.randrange(120)}</crossref>" * chance.randrange(2)
-        records.append(article(names, venue, f"k/{chance.randrange(100)}", title + crossref, chance.randint(2008, 2024)))
+        key = f"k/{chance.randrange(100)}"
+        records.append(article(names, venue, key, title + crossref, chance.randint(2008, 2024)))
     return records
 
 
@@ -99,7 +101,7 @@ def _odd_records() -> list[str]:
         article(["Ina Belk", "Joss Belk", "Kael Belk"], "One Line", "k/2").replace("\n", ""),
         article([" Ina Cusk ", "\nJoss Cusk\n", "Kael <i>Cusk</i>", "Lume Cusk"], "Digest", "k/3"),
         article(["Ina Dorn"], None, "k/4", "<AUTHOR>Joss Dorn</AUTHOR>\n<crossref>k/2</crossref>"),
-        article([], None, "k/5", '<editor id="1">Kael Dorn</editor>\n<publisher href="x">P</publisher>\n<title></title>'),
+        article([], None, "k/5", '<editor id="1">Kael Dorn</editor>\n<publisher id="x">P</publisher>\n<title></title>'),
         article(["Solo Writer"], "Only Solo", "k/6", "<school>First</school><publisher>Second</publisher>", 0),
         article(["Echo Self"], "Echo Self", ""),
         article(["Far Left", "Far Right"], "Tail One", "k/7").replace("2024-02-15", "2024-02-30"),
@@ -123,9 +125,10 @@ def _with_copies(chance: random.Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _publications(chance: random.Random, texts: list[str | None]) -> list[tuple]:
-    moments = [None, _NEW_YEAR - timedelta(microseconds=1), *(_NEW_YEAR + timedelta(days=day) for day in range(0, 30, 3))]
+    moments = [None, _NEW_YEAR - timedelta(microseconds=1), *(_NEW_YEAR + timedelta(day) for day in range(0, 30, 3))]
     series = ["s/a", "s/b", "", None]
-    rows = [(number, chance.choice(series), chance.choice(moments), text) for number, text in enumerate(texts, _FIRST_ID)]
+    numbered = enumerate(texts, _FIRST_ID)
+    rows = [(record_id, chance.choice(series), chance.choice(moments), text) for record_id, text in numbered]
     return _with_copies(chance, rows)
 
 
@@ -144,7 +147,7 @@ def _dump_blocks(chance: random.Random, texts: list[str]) -> list[tuple]:
     blocks = []
     for file_name, data in files.items():
         cuts = sorted({0, 1, len(data), *(chance.randrange(len(data)) for _ in range(len(data) // 150))})
-        blocks += [(file_name, 2 * number, data[start:stop]) for number, (start, stop) in enumerate(zip(cuts, cuts[1:]))]
+        blocks += [(file_name, 2 * number, data[start:stop]) for number, (start, stop) in enumerate(pairwise(cuts))]
     return [(block_id, *block) for block_id, block in enumerate(chance.sample(blocks, len(blocks)))]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import regex
 
 TAGS = ("article", "inproceedings", "proceedings", "book", "incollection", "phdthesis", "mastersthesis")
-_DOT = "[^\n\r\x85  ]"
+_DOT = r"[^\n\r\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}]"
 _VENUE_TAGS = "(journal|publisher|school|booktitle)"
 _ROSTER_LINE = regex.compile(rf"(\b{_DOT}+\b)[ \t-\r]*=[ \t-\r]*(\b{_DOT}+\b)")
 
