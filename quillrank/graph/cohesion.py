@@ -13,7 +13,7 @@ from quillrank.graph.network import NeighborNetwork
 from quillrank.graph.sets import SetFamily, parts_of_owner
 from quillrank.workspace import checkpoint, materialize
 
-_CORE_ROUNDS_PER_CHECK = 3
+_CORE_ROUNDS_PER_CHECK = 4
 _SETTLED_SHARE = 0.01
 _SITTING_OUT_ONE_IN = 5
 
@@ -51,10 +51,12 @@ def core_numbers(graph: Graph) -> DataFrame:
     """
     family = SetFamily.of_neighbors(graph)
     at_least = F.sum("amount").over(Window.partitionBy("id").orderBy(F.desc("core")))
+    # Pooling reads a state twice, so then it must be stored after every round.
+    rounds_per_check = 1 if family.has_pools else _CORE_ROUNDS_PER_CHECK
     with NeighborNetwork(family) as network:
         cores, total, total_before = family.owners.selectExpr("id", "size AS core"), 0, -1
         while total != total_before:
-            for _ in range(_CORE_ROUNDS_PER_CHECK):
+            for _ in range(rounds_per_check):
                 heard = network.tell(cores.selectExpr("*", "1L AS amount"))
                 histogram = heard.groupBy(F.col("dst").alias("id"), "core").agg(F.sum("amount").alias("amount"))
                 supported = histogram.select("id", F.least("core", at_least).alias("core"))

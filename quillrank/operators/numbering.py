@@ -55,7 +55,8 @@ def group_equal_sets(rows: DataFrame, key: Sequence[str], element: str) -> DataF
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), element)) for half in range(2)))
     digests = materialize(rows.groupBy(*key).agg(digest.alias("digest")))
     groups = with_ids(digests.groupBy("digest").agg(F.count("*").alias("group_size")))
-    return materialize(digests.join(groups, "digest").select(*key, F.col("id").alias("group"), "group_size"))
+    grouped = digests.join(groups.withColumnRenamed("id", "group"), "digest")
+    return materialize(grouped.select(*key, "group", "group_size"))
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:

@@ -10,9 +10,10 @@ from quillrank.graph.network import Network
 from quillrank.operators.numbering import with_names
 from quillrank.ranking.flow import RESTART_POOL, Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
-from quillrank.workspace import checkpoint
+from quillrank.operators.tiles import spread_out
+from quillrank.workspace import materialize
 
-_TYPICAL_SINKS_PER_NODE = 8
+_POOL_PART_OF_ERROR = 0.1
 
 
 def rank_with_restart(
@@ -41,22 +42,32 @@ def estimate_absorption(
     estimate too low by less than ``max_error``, never too high.
     """
     flow = Flow.of(graph)
-    threshold = max_error * (1 - damping) / damping
-    backwards = flow.shares.where("onward").selectExpr("dst AS src", "src AS dst", f"{damping}D * share AS share")
-    if flow.payouts is not None:
-        backwards = backwards.union(flow.payouts.select("id", "pool", "payout"))
-    # Pools pass everything on at once, so nothing but the nodes' own remainders adds to the error.
-    is_due = F.expr(f"if(id < 0, pending <> 0, abs(pending) >= {threshold}D)")
-    direct = flow.shares.where("NOT onward").selectExpr(
-        "src AS id", "dst AS sink", f"{damping}D * share AS probability", f"{damping}D * share AS pending"
-    )
-    with Network(backwards, rows_per_node=_TYPICAL_SINKS_PER_NODE) as network:
-        state = network.adopt(direct)
-        while not (due := state.where(is_due)).isEmpty():
-            pushed = network.send(due).selectExpr("dst", "sink", "pending * share", "pending * share")
-            kept = state.withColumn("pending", F.when(is_due, 0.0).otherwise(F.col("pending")))
-            sums = (F.sum(column).alias(column) for column in ("probability", "pending"))
-            state = checkpoint(kept.union(pushed).groupBy("id", "sink").agg(*sums))
-        likely = network.store(state.where(F.col("probability") >= report_from))
-    ids = likely.selectExpr("id AS node_id", "sink AS sink_id", "probability")
-    return with_names(ids, flow.nodes, node_id="node", sink_id="sink").select("node", "sink", "probability")
+    remainder = max_error * (1 - damping) / damping
+    in_pools = remainder * _POOL_PART_OF_ERROR if graph.cohorts else 0.0
+    is_due = F.abs("pending") >= F.when(F.col("id") < 0, in_pools).otherwise(remainder - in_pools)
+    backwards = materialize(_backward_links(flow, damping))
+    direct = flow.shares.where("NOT onward").select("src", "dst", F.col("share") * damping)
+    state = direct.toDF("id", "sink", "probability").withColumn("pending", F.col("probability"))
+    while not (open_sinks := materialize(state.where(is_due).selectExpr("sink", "true AS open").distinct())).isEmpty():
+        pushed = spread_out(state.where(is_due), "sink", "id").join(backwards, "id")
+        # Sinks do not affect each other, so one for which nothing is due is final.
+        kept = state.join(open_sinks, "sink", "left").where(F.col("open") | (F.col("probability") >= report_from))
+        state = materialize(
+            kept.select("id", "sink", "probability", F.when(is_due, 0.0).otherwise(F.col("pending")).alias("pending"))
+            .union(pushed.selectExpr("sender", "sink", "pending * share", "pending * share"))
+            .groupBy("id", "sink")
+            .agg(F.sum("probability").alias("probability"), F.sum("pending").alias("pending"))
+        )
+    likely = state.where(F.col("probability") >= report_from).withColumnsRenamed({"id": "node_id", "sink": "sink_id"})
+    return with_names(likely, flow.nodes, node_id="node", sink_id="sink").select("node", "sink", "probability")
+
+
+def _backward_links(flow: Flow, damping: float) -> DataFrame:
+    """``id, sender, share``: the chance that a walk steps from ``sender`` to ``id``; a pool is any of its nodes."""
+    links = flow.shares.where("onward").selectExpr("dst AS id", "src AS sender", f"{damping}D * share AS share")
+    if flow.payouts is None:
+        return links
+    sizes = materialize(flow.payouts.groupBy("pool").count())
+    into_pools = links.join(sizes.toDF("id", "count"), "id").selectExpr("id", "sender", "share * count")
+    out_of_pools = flow.payouts.join(sizes, "pool").selectExpr("id", "pool", "1 / count")
+    return links.where("id >= 0").union(into_pools).union(out_of_pools)
