@@ -14,6 +14,7 @@ from quillrank.jobs.resumable import ResumableRanking
 from quillrank.settings import DEFAULT_ROUNDS, DEFAULT_SETTINGS, RankSettings, RecordTags, ReportNames
 from quillrank.sources.dump_files import read_dump_records
 from quillrank.sources.text_lines import read_roster_lines
+from quillrank.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -76,12 +77,14 @@ def session_options(arguments: argparse.Namespace) -> dict[str, str]:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace, settings: RankSettings) -> None:
-    roster_lines = read_roster_lines(spark, arguments.roster)
-    if arguments.work_folder:
-        ranking = ResumableRanking(spark, arguments.work_folder, settings, sources=[arguments.input, arguments.roster])
-        ranking.run(read_dump_records(spark, arguments.input, settings.tags), arguments.output, roster_lines)
-    else:
-        rank_dumps(spark, arguments.input, arguments.output, roster_lines, settings)
+    """Do what the arguments ask for, leaving no intermediate tables behind."""
+    with temporary_results(spark):
+        roster_lines = read_roster_lines(spark, arguments.roster)
+        if arguments.work_folder:
+            ranking = ResumableRanking(spark, arguments.work_folder, settings, [arguments.input, arguments.roster])
+            ranking.run(read_dump_records(spark, arguments.input, settings.tags), arguments.output, roster_lines)
+        else:
+            rank_dumps(spark, arguments.input, arguments.output, roster_lines, settings)
     log.info("wrote %s and %s in %s", *settings.reports.both, arguments.output)
 
 

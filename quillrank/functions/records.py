@@ -7,10 +7,12 @@ trimmed or decoded. Every function reads the column ``record_xml`` unless given
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quillrank.settings import PUBLICATION_ELEMENTS
+from quillrank.settings import PUBLICATION_ELEMENTS, PUBLICATION_TAGS, RecordTags
 
 TEXT = "record_xml"
 
@@ -30,6 +32,15 @@ def _first_match(text: Column | str, pattern: str, group: int) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
+def tagged_records(text: Column | str = TEXT, tags: RecordTags = PUBLICATION_TAGS) -> Column:
+    """The records inside a text, cut by the same rule as those of a dump file."""
+    starts, ends = (list(map(re.escape, side)) for side in (tags.start, tags.end))
+    whole = "|".join(f"{start}.*?{end}" for start, end in zip(starts, ends))
+    # A start tag without its end tag swallows the rest of the text, and leaves the group empty.
+    pattern = f"(?s)({whole})|(?:{'|'.join(starts)}).*"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "").alias("records")
+
+
 def names(text: Column | str = TEXT) -> Column:
     """Authors and editors in order, empty and repeated ones included; null for null text."""
     return F.regexp_extract_all(text, F.lit(NAME_PATTERN), 2).alias("names")

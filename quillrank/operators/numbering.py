@@ -62,11 +62,17 @@ def group_equal_sets(rows: DataFrame, key: Sequence[str], element: str) -> DataF
 def number_in_order(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """``rows`` with a ``position`` from 0 without gaps, counted anew for each value of ``within``.
 
-    Unlike a window, this never brings a group into one task: a range sort numbers each partition on
-    its own, and only one row per partition and group is gathered to work out the shifts between them.
+    Unlike a window, this never brings a group into one task; it rests on a range sort.
     """
-    ids = {"run": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    runs = materialize(rows.orderBy(*within, *order).withColumns(ids))
+    return number_runs(rows.orderBy(*within, *order), F.spark_partition_id(), within)
+
+
+def number_runs(rows: DataFrame, run: Column, within: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with a ``position``, if each ``run`` is a stretch of one partition that is in order already.
+
+    Every run numbers its own rows. Only one row per run is gathered, to work out the shifts between them.
+    """
+    runs = materialize(rows.withColumns({"run": run, "position": F.monotonically_increasing_id()}))
     rows_through_run = F.sum("rows").over(Window.partitionBy(*within).orderBy("run"))
     shifts = (
         runs.groupBy("run", *within)

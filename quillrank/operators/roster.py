@@ -20,6 +20,8 @@ from quillrank.workspace import materialize
 _SIDE = r"((?=[\p{L}\p{Nd}_]).*(?:[\p{L}\p{Nd}]\p{Mn}*+|_))"
 LINE_PATTERN = rf"{_SIDE}\s*=\s*{_SIDE}"
 
+_ENTRY_COLUMNS = ("alias", "primary_name", "department", "line_id")
+
 
 class MalformedRosterError(ValueError):
     """A roster line names no alias, and the caller asked for strictness."""
@@ -33,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def sound_lines(lines: DataFrame) -> DataFrame:
     """``alias, primary_name, department, line_id`` of every line that is not malformed."""
-    return parse_lines(lines).dropna(subset="alias").select("alias", "primary_name", "department", "line_id")
+    return parse_lines(lines).dropna(subset="alias").select(*_ENTRY_COLUMNS)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +58,9 @@ def load_roster(lines: DataFrame, scope: Sequence[str] = (), strict: bool = Fals
     if strict and (examples := malformed_lines(lines).orderBy("line_id").take(5)):
         listing = "; ".join(f"line {row.line_id}: {row.line_text!r}" for row in examples)
         raise MalformedRosterError(f"malformed roster lines, beginning with {listing}")
-    return materialize(latest_entries(sound_lines(lines), scope))
+    entries = parse_lines(lines).select(*_ENTRY_COLUMNS)
+    # Malformed lines merge into one row. Filtering them out earlier would run the pattern once more.
+    return materialize(latest_entries(entries, scope)).dropna(subset="alias")
 
 
 def members_of(roster: DataFrame) -> DataFrame:

@@ -12,14 +12,16 @@ from quillrank.functions.calendar import period_start
 from quillrank.graph.model import build_graph, graph_from_tables
 from quillrank.jobs.rank_reports import rank_departments, rank_records
 from quillrank.jobs.resumable import ResumableRanking
+from quillrank.learning.homonyms import credit_persons, separate_namesakes
 from quillrank.operators import departments, venues
 from quillrank.operators.credits import credit_everyone, credit_members
 from quillrank.operators.edge_lists import list_edges
+from quillrank.operators.repairs import with_repairs
 from quillrank.operators.roster import with_report
 from quillrank.operators.versions import before_and_after
 from quillrank.plans.bibliography import Bibliography
 from quillrank.ranking import convergence
-from quillrank.ranking.damped import contributions, rank_graph, rank_with_dampings
+from quillrank.ranking.damped import compare_rankings, contributions, rank_graph, rank_with_dampings
 from quillrank.ranking.reinforcement import reinforce
 from quillrank.ranking.walks import rank_with_restart
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS, DEFAULT_SETTINGS, RankSettings
@@ -115,13 +117,24 @@ def rank_by_period(spark: SparkSession, sf_dir: str, years: int = 5) -> DataFram
 
 
 def rank_after_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every node's rank before and after the change feed; both graphs are ranked in one pass."""
+    """Every node's rank before and after the change feed."""
     tables = Bibliography(spark, sf_dir)
     credits = credit_members(before_and_after(tables.publications, tables.table("record_changes")), tables.roster)
-    sides = credits.unpivot(["members", "venue"], ["before", "after"], "side", "holds").where("holds")
-    ranks = rank_graph(build_graph(sides, ["side"]))
-    side_by_side = ranks.groupBy("node").pivot("side", ["before", "after"]).max("rank")
-    return side_by_side.toDF("node", "rank_before", "rank_after")
+    sides = credits.unpivot(["members", "venue"], ["before", "after"], "side", "holds")
+    return compare_rankings(sides.where("holds"))
+
+
+def rank_after_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node's rank before and after mending lost names, missing venues and venue spellings."""
+    tables = Bibliography(spark, sf_dir)
+    return compare_rankings(credit_members(with_repairs(tables.publications), tables.roster))
+
+
+def rank_distinct_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ranking with namesakes told apart, so that one person's records do not raise another's rank."""
+    tables = Bibliography(spark, sf_dir)
+    credits = credit_persons(tables.credits(), separate_namesakes(tables.parsed(), tables.roster))
+    return rank_graph(build_graph(credits)).selectExpr("node", "if(has_links, 'person', 'venue') AS kind", "rank")
 
 
 def rank_all_authors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,10 +10,17 @@ from quillrank.jobs.current_publications import CurrentPublications, in_order_of
 from quillrank.jobs.rank_reports import RECORDS_WITHOUT_VENUE
 from quillrank.operators import credits, spelling, versions
 from quillrank.plans.bibliography import Bibliography
+from quillrank.settings import PUBLICATION_TAGS, RecordTags
 from quillrank.sinks.quarantine import set_aside
 from quillrank.workspace import materialize, new_folder
 
 
+def cut_text_records(spark: SparkSession, sf_dir: str, tags: RecordTags = PUBLICATION_TAGS) -> DataFrame:
+    """The whole publication elements inside every delivered text; cut-off and foreign text gives none."""
+    cut = Bibliography(spark, sf_dir).publications.select("record_id", F.posexplode(records.tagged_records(tags=tags)))
+    return cut.selectExpr("record_id", "pos + 1 AS record_no", "col AS record_xml").distinct()
+
+
 def extract_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The authors and editors of every record, numbered in order."""
     lists = Bibliography(spark, sf_dir).publications.select("record_id", records.names()).distinct()

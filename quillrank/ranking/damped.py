@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.graph.model import Graph
+from quillrank.graph.model import Graph, build_graph
 from quillrank.graph.network import Network
 from quillrank.ranking.flow import Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
@@ -33,6 +33,13 @@ def rank_with_dampings(graph: Graph, dampings: Mapping[str, float], rounds: int
         return ranking.finish(ranking.advance(ranking.start(), rounds - 1))
 
 
+def compare_rankings(credits: DataFrame, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
+    """``node, rank_before, rank_after`` for credits whose ``side`` is one or the other, ranked in one pass."""
+    ranks = rank_graph(build_graph(credits, ["side"]), rounds, damping)
+    side_by_side = ranks.groupBy("node").pivot("side", ["before", "after"]).max("rank")
+    return side_by_side.toDF("node", "rank_before", "rank_after")
+
+
 def damped_sum(column: str, damping: float) -> str:
     """The basic rule as an SQL aggregate over messages. Pools, being no nodes, get no base rank."""
     return f"if(dst < 0, 0D, {1 - damping}D) + {damping}D * sum({column} * share)"

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank.filesystem import Files
 from quillrank.settings import DEFAULT_REPORTS, DEFAULT_SETTINGS, RankSettings, ReportNames
-from quillrank.sources.text_lines import read_numbered_lines
+from quillrank.sources.text_lines import number_lines, read_lines
 from quillrank.workspace import materialize, shuffle_partitions
 
 
@@ -60,17 +59,14 @@ def write_reports_per(
 
 def read_reports(spark: SparkSession, output: str, reports: ReportNames = DEFAULT_REPORTS) -> DataFrame:
     """A snapshot of both reports as ``report, line_no, node, rank``; later runs do not change it."""
+    faculty, venues = (read_lines(spark, f"{output}/{name}").withColumn("report", F.lit(name)) for name in reports.both)
     rank_text = F.substring_index("line", "\t", -1)
-    both = (
-        read_numbered_lines(spark, f"{output}/{name}").select(
-            F.lit(name).alias("report"),
-            "line_no",
-            F.left("line", F.length("line") - F.length(rank_text) - 1).alias("node"),
-            rank_text.cast("double").alias("rank"),
-        )
-        for name in reports.both
+    return number_lines(faculty.union(venues), within=["report"]).select(
+        "report",
+        "line_no",
+        F.left("line", F.length("line") - F.length(rank_text) - 1).alias("node"),
+        rank_text.cast("double").alias("rank"),
     )
-    return reduce(DataFrame.unionByName, both)
 
 
 def _report_line() -> Column:

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillrank.operators.numbering import number_runs
 from quillrank.sources.tables import read_table
-from quillrank.workspace import materialize
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line``, counted from 1 through the files in name order.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, split, line``. The lines of a split are in order, and splits sort by file and offset."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return spark.read.text(path).select("_metadata.file_name", split, F.col("value").alias("line"))
 
-    Each split numbers its own lines; only the splits' line counts are accumulated in one place.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "_metadata.file_name",
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
-    lines_through_split = F.sum("lines").over(Window.orderBy(*split))
-    shifts = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*split, (lines_through_split - F.col("last_position")).alias("shift"))
-    )
-    return lines.join(shifts, split).select("file_name", F.expr("position + shift AS line_no"), "line")
+
+def number_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """A stored copy of ``lines`` with ``line_no``, from 1 through the files in name order."""
+    numbered = number_runs(lines, F.col("split"), within)
+    return numbered.withColumn("line_no", F.col("position") + 1).drop("split", "position")
 
 
 def read_roster_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +31,7 @@ def read_roster_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, "roster_lines")
     file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return read_numbered_lines(spark, path).select(
+    return number_lines(read_lines(spark, path)).select(
         F.col("line_no").alias("line_id"),
         F.regexp_replace(file_name, r"\.[^.]*$", "").alias("department"),
         F.col("line").alias("line_text"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quillrank.sources.tables import SCHEMAS
-from quillrank.workspace import derived_session, materialize
+from quillrank.workspace import derived_session, materialize, shuffle_partitions, temporary_results
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -36,7 +36,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
-        self._stream_session = derived_session(spark, _STATE_SETTINGS)
+        partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+        self._stream_session = derived_session(spark, {**_STATE_SETTINGS, **partitions})
 
     @abstractmethod
     def source(self, reader: DataStreamReader) -> DataFrame:
@@ -71,8 +72,9 @@ class StreamJob(ABC):
         return _thin_out_copies(parsed, "record_id").dropDuplicates(["record_id"])
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored once, the batch can be read many times without running its stateful steps again.
-        self.process(materialize(batch, self.spark), batch_id + 1)
+        with temporary_results(self.spark):
+            # Stored once, the batch can be read many times without running its stateful steps again.
+            self.process(materialize(batch, self.spark), batch_id + 1)
 
 
 def _thin_out_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillrank.filesystem import Files
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder all executors share. Only a local session may fall back to a temporary one."""
@@ -25,7 +31,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder, grouped by application so that it is easy to expire."""
-    return f"{shared_root(spark)}/quillrank-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Intermediate results stored inside this block are removed at its end, and must not be read after it."""
+    parent = _application_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -69,5 +87,9 @@ def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for steps whose output is far larger than their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """For shuffles that adaptive execution does not resize: the session's setting, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_root(spark)}/quillrank-{spark.sparkContext.applicationId}"

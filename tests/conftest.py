@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_tables
+from tests.support.compare import assert_query
 from tests.support.plain import Tables
 
 
@@ -49,6 +51,12 @@ def tables(request) -> Tables:
     return Tables(folder) if folder else request.getfixturevalue("awkward")
 
 
+@pytest.fixture(scope="session")
+def check(spark, tables):
+    """``check(query, schema, expected rows)`` runs a query on ``tables`` and compares its whole result."""
+    return partial(assert_query, spark, tables.folder)
+
+
 @pytest.fixture(scope="session")
 def sample(request) -> Tables:
     """A bibliography with enough structure to measure how well models and estimates do."""

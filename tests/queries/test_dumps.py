@@ -7,17 +7,17 @@ def dump_ranks(tables, rounds):
     return tables.reported(rank(all_edges(record for _, _, record in tables.dump_records), rounds))
 
 
-def test_cut_dump_records(spark, tables):
+def test_cut_dump_records(check, tables):
     expected = [
         (file_name, start, end, tag, record.decode(errors="replace"))
         for file_name, data in tables.dumps.items()
         for start, end, tag, record in cut(data)
     ]
     schema = "file_name string, start_offset bigint, end_offset bigint, tag string, record_xml string"
-    assert_rows(dumps.cut_dump_records(spark, tables.folder), schema, expected)
+    check(dumps.cut_dump_records, schema, expected)
 
 
-def test_dump_integrity_audit(spark, tables):
+def test_dump_integrity_audit(check, tables):
     expected = []
     for file_name, data in tables.dumps.items():
         ends = {end: record for _, end, _, record in cut(data)}
@@ -30,7 +30,7 @@ def test_dump_integrity_audit(spark, tables):
         "file_name string, file_bytes bigint, records bigint, record_bytes bigint, bad_utf8_records bigint, "
         "bare_elements bigint, broken_off boolean"
     )
-    assert_rows(dumps.dump_integrity_audit(spark, tables.folder), schema, expected)
+    check(dumps.dump_integrity_audit, schema, expected)
 
 
 def test_roster_from_person_pages(spark, tables, tmp_path):
@@ -52,8 +52,8 @@ def test_dump_to_rank_reports(spark, tables, tmp_path):
     assert_same(written, expected)
 
 
-def test_rank_job_command_line(spark, tables):
+def test_rank_job_command_line(check, tables):
     runs = {"0": 0, "2": 2, "many": 100}
     expected = [(argument, *row) for argument, rounds in runs.items() for row in dump_ranks(tables, rounds)]
     schema = "rounds_arg string, report string, node string, rank double"
-    assert_rows(dumps.rank_job_command_line(spark, tables.folder), schema, expected)
+    check(dumps.rank_job_command_line, schema, expected)

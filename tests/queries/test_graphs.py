@@ -10,35 +10,35 @@ def adjacency(edges):
     return {node: sorted(targets[node]) for node in {node for edge in edges for node in edge}}
 
 
-def test_records_to_graph(spark, tables, tmp_path):
+def test_records_to_graph(spark, check, tables, tmp_path):
     expected = [(node, targets, len(targets)) for node, targets in adjacency(tables.edges).items()]
     schema = "node string, neighbors array<string>, out_degree bigint"
-    assert_rows(graphs.records_to_graph(spark, tables.folder, str(tmp_path)), schema, expected)
+    check(graphs.records_to_graph, schema, expected, output=str(tmp_path))
     reported = spark.read.parquet(f"{tmp_path}/quarantine/records_without_venue").select("record_id")
     assert_rows(reported, None, [(record.id,) for record in tables.records if record.members and record.venue is None])
 
 
-def test_record_neighbor_sets(spark, tables):
+def test_record_neighbor_sets(check, tables):
     expected = [(record.id, *entry) for record in tables.kept for entry in adjacency(record.edges).items()]
     schema = "record_id bigint, node string, neighbors array<string>"
-    assert_rows(graphs.record_neighbor_sets(spark, tables.folder), schema, expected)
+    check(graphs.record_neighbor_sets, schema, expected)
 
 
-def test_node_degrees(spark, tables):
+def test_node_degrees(check, tables):
     outgoing, incoming = (Counter(edge[end] for edge in tables.edges) for end in (0, 1))
     expected = [(node, tables.report_of(node), outgoing[node], incoming[node]) for node in outgoing + incoming]
     schema = "node string, report string, out_degree bigint, in_degree bigint"
-    assert_rows(graphs.node_degrees(spark, tables.folder), schema, expected)
+    check(graphs.node_degrees, schema, expected)
 
 
-def test_graph_export(spark, tables):
+def test_graph_export(check, tables):
     number = {node: position for position, node in enumerate(sorted(adjacency(tables.edges)))}
     expected = [(number[src], number[dst], src, dst) for src, dst in tables.edges]
     schema = "src_id bigint, dst_id bigint, src string, dst string"
-    assert_rows(graphs.graph_export(spark, tables.folder), schema, expected)
+    check(graphs.graph_export, schema, expected)
 
 
-def test_graph_edge_changes(spark, tables):
+def test_graph_edge_changes(check, tables):
     before, after = (
         Counter(edge for record in versions.values() for edge in record.edges)
         for versions in (tables.base, tables.current)
@@ -49,10 +49,10 @@ def test_graph_edge_changes(spark, tables):
         if before[edge] != after[edge]
     ]
     schema = "src string, dst string, records_before bigint, records_after bigint, status string"
-    assert_rows(graphs.graph_edge_changes(spark, tables.folder), schema, expected)
+    check(graphs.graph_edge_changes, schema, expected)
 
 
-def test_link_rank_traps(spark, tables):
+def test_link_rank_traps(check, tables):
     forwards, backwards = grouped(tables.link_edges), grouped(edge[::-1] for edge in tables.link_edges)
     expected = {}
     for node in tables.link_walk.nodes:
@@ -63,4 +63,4 @@ def test_link_rank_traps(spark, tables):
             targets = {target for source in group for target in forwards[source]}
             expected |= dict.fromkeys(group, (min(group), len(group), targets == group))
     schema = "node string, component string, component_size bigint, is_trap boolean"
-    assert_rows(graphs.link_rank_traps(spark, tables.folder), schema, [(node, *row) for node, row in expected.items()])
+    check(graphs.link_rank_traps, schema, [(node, *row) for node, row in expected.items()])

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from datetime import datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+import duckdb
+from pyspark.sql import DataFrame, SparkSession
+
+from quillrank.plans import sql
 
 
 def rows_of(frame: DataFrame, schema: str | None = None) -> list[tuple]:
@@ -20,6 +24,27 @@ def assert_rows(frame: DataFrame, schema: str | None, expected: Iterable[tuple])
     assert_same(rows_of(frame, schema), expected)
 
 
+def assert_query(
+    spark: SparkSession, folder: str, query: Callable, schema: str, expected: Iterable[tuple], **options: object
+) -> None:
+    """Run a query once, and compare it with the ``expected`` rows and with its SQL statement, if it has one."""
+    rows = rows_of(query(spark, folder, **options), schema)
+    assert_same(rows, expected)
+    if statement := sql.statements().get(query.__name__):
+        columns, stated = run_sql(statement, folder)
+        assert columns == [column.split()[0] for column in schema.split(", ")]
+        assert_same(rows, stated)
+
+
+def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives over the tables in ``folder``."""
+    with duckdb.connect() as database:
+        for table in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
+        result = database.sql(statement)
+        return result.columns, [tuple(map(_in_utc, row)) for row in result.fetchall()]
+
+
 def assert_same(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     actual, expected = (sorted(map(tuple, rows), key=_exact_part) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
@@ -36,8 +61,12 @@ def report_lines(folder: Path) -> list[tuple[str, float]]:
     return lines
 
 
+def _in_utc(value: object) -> object:
+    return value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
+
+
 def _exact_part(row: tuple) -> str:
-    return repr([value for value in row if not isinstance(value, float)])
+    return repr([value for value in row if not isinstance(value, float | datetime)])
 
 
 def _close(got: object, wanted: object) -> bool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -43,6 +43,11 @@ class Record:
     def people(self) -> set[str]:
         return set(self.names) - {""}
 
+    @property
+    def tolerant_names(self) -> list[str]:
+        found = re.findall("<(?:author|editor)(?: [^>]*)?>([^<]*)", self.text or "", re.ASCII | re.IGNORECASE)
+        return [name.strip(" \t\r\n") for name in found]
+
     @property
     def edges(self) -> set[tuple[str, str]]:
         return edges_of(self.members, self.venue)
@@ -206,6 +211,24 @@ class Tables:
     def coauthors(self) -> dict[str, set[str]]:
         return dict(grouped((a, b) for record in self.kept for a in record.members for b in record.members - {a}))
 
+    @cached_property
+    def venue_sizes(self) -> Counter:
+        return Counter(record.venue for record in self.records if record.venue is not None)
+
+    @cached_property
+    def preferred(self) -> dict[str, str]:
+        """The most used spelling of each venue that has several."""
+        sizes = self.venue_sizes
+        folded = ((re.sub("[^A-Za-z0-9]", "", re.sub("&#?[A-Za-z0-9]+;", "", name)).lower(), name) for name in sizes)
+        groups = (group for form, group in grouped(folded).items() if form and len(group) > 1)
+        return {venue: min(group, key=lambda name: (-sizes[name], name)) for group in groups for venue in group}
+
+    @cached_property
+    def volumes(self) -> dict[str, tuple[int, str]]:
+        """``record_id, venue`` of the last record with a venue, by key."""
+        placed = ((record.key, (record.id, record.venue)) for record in self.records if record.venue is not None)
+        return {key: max(versions) for key, versions in grouped(placed).items() if key is not None}
+
     @cached_property
     def dumps(self) -> dict[str, bytes]:
         blocks = defaultdict(list)
