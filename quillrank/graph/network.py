@@ -34,7 +34,8 @@ class Network:
     A *state* is a DataFrame with the sending node in ``id``. Sending it along the links never moves
     the links, and aggregating by ``dst`` leaves it partitioned for the next round, so a round costs
     one shuffle of partial aggregates. Popular receivers are thereby harmless. A sender with too many
-    links for one task is cut into slices, and its state is copied to each.
+    links for one task is cut into slices, and its state is copied to each. The links of a slice that
+    differ only in ``dst`` are kept as one list, which saves most of the memory and of the join.
 
     ``rows_per_node`` says how many rows a state holds per node; it sizes the partitions.
     """
@@ -62,7 +63,8 @@ class Network:
             slice_no = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1)))
             placed = placed.join(F.broadcast(hubs), "src", "left").withColumn("slice", slice_no).drop("slices")
             key.append("slice")
-        self._links = placed.repartition(partitions, *key).sortWithinPartitions(*key)
+        alike = placed.repartition(partitions, *key).groupBy(*placed.drop("dst").columns)
+        self._links = alike.agg(F.collect_list("dst").alias("targets")).sortWithinPartitions(*key)
         self._links.createTempView("links")
 
     def __enter__(self) -> Network:
@@ -83,7 +85,7 @@ class Network:
     def send(self, state: DataFrame) -> DataFrame:
         """One row per link and state row of its sender, with the columns of both."""
         messages = self._messages(self._as_view(self.adopt(state)))
-        return self.session.sql(f"SELECT * FROM {messages}").drop("id", "slice", "copy")
+        return self.session.sql(f"SELECT * FROM {messages}").drop("id", "slice", "copy", "targets")
 
     def spread(self, state: DataFrame, rounds: Sequence[str]) -> DataFrame:
         """Send and aggregate once per entry of ``rounds``, the SQL aggregates that make the next state.
@@ -106,12 +108,14 @@ class Network:
         return name
 
     def _messages(self, state: str) -> str:
-        if not self.has_hubs:
-            return f"links JOIN {state} AS sender ON src = id"
-        return f"""links JOIN (
-            SELECT /*+ BROADCAST(hubs) */ state.*, explode(sequence(0L, coalesce(slices, 1L) - 1)) AS copy
-            FROM {state} AS state LEFT JOIN hubs ON src = id
-        ) AS sender ON src = id AND slice = copy"""
+        condition = "src = id"
+        if self.has_hubs:
+            condition += " AND slice = copy"
+            state = f"""(
+                SELECT /*+ BROADCAST(hubs) */ state.*, explode(sequence(0L, coalesce(slices, 1L) - 1)) AS copy
+                FROM {state} AS state LEFT JOIN hubs ON src = id
+            )"""
+        return f"links JOIN {state} AS sender ON {condition} LATERAL VIEW OUTER explode(targets) listed AS dst"
 
     def _partitions_for(self, rows: int) -> int:
         worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), self._home.sparkContext.defaultParallelism)

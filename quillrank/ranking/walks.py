@@ -14,6 +14,8 @@ from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
 from quillrank.workspace import materialize
 
 _POOL_PART_OF_ERROR = 0.1
+# Passing on a little early keeps one push from tipping over the next node, and that one the next.
+_DUE_FROM = 0.8
 
 
 def rank_with_restart(
@@ -44,14 +46,15 @@ def estimate_absorption(
     flow = Flow.of(graph)
     remainder = max_error * (1 - damping) / damping
     in_pools = remainder * _POOL_PART_OF_ERROR if graph.cohorts else 0.0
-    is_due = F.abs("pending") >= F.when(F.col("id") < 0, in_pools).otherwise(remainder - in_pools)
+    allowed = F.when(F.col("id") < 0, in_pools).otherwise(remainder - in_pools)
+    is_due, is_overdue = (F.abs("pending") >= allowed * share for share in (_DUE_FROM, 1))
     backwards = materialize(_backward_links(flow, damping))
     direct = flow.shares.where("NOT onward").select("src", "dst", F.col("share") * damping)
     state = direct.toDF("id", "sink", "probability").withColumn("pending", F.col("probability"))
-    while not (open_sinks := materialize(state.where(is_due).selectExpr("sink", "true AS open").distinct())).isEmpty():
+    while not (overdue := materialize(state.where(is_overdue).selectExpr("sink", "true AS open").distinct())).isEmpty():
         pushed = spread_out(state.where(is_due), "sink", "id").join(backwards, "id")
-        # Sinks do not affect each other, so one for which nothing is due is final.
-        kept = state.join(open_sinks, "sink", "left").where(F.col("open") | (F.col("probability") >= report_from))
+        # Sinks do not affect each other, so one for which nothing is overdue is final.
+        kept = state.join(overdue, "sink", "left").where(F.col("open") | (F.col("probability") >= report_from))
         state = materialize(
             kept.select("id", "sink", "probability", F.when(is_due, 0.0).otherwise(F.col("pending")).alias("pending"))
             .union(pushed.selectExpr("sender", "sink", "pending * share", "pending * share"))

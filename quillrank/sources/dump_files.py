@@ -14,9 +14,9 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from os.path import commonprefix
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ RECORD_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, tag s
 _AUDIT_COUNTS = ("file_bytes", "records", "record_bytes", "bad_utf8_records", "bare_elements")
 _AUDIT_SCHEMA = f"file_name string, {' bigint, '.join(_AUDIT_COUNTS)} bigint, broken_off boolean"
 _VOLUME_SCHEMA = "file_name string, uri string, volume int, origin bigint, size bigint"
-_VOLUME_URI = re.compile(rf"(?P<folder>.*/(?P<name>[^/]*){re.escape(VOLUMES_SUFFIX)})/(?P<number>[0-9]{{8}})")
+_VOLUME_URI = re.compile(rf"(?P<folder>.*{re.escape(VOLUMES_SUFFIX)})/(?P<number>[0-9]{{8}})")
+_FILES_PER_LISTING_TASK = 5_000
 _MIN_SPLIT_BYTES = 1 << 20
 _MAX_SPLIT_BYTES = 64 << 20
 
@@ -49,30 +50,31 @@ class Volume(NamedTuple):
 
 
 def read_dump_records(
-    spark: SparkSession,
-    path: str | Iterable[str],
-    tags: RecordTags = PUBLICATION_TAGS,
-    split_bytes: int | None = None,
+    spark: SparkSession, path: str, tags: RecordTags = PUBLICATION_TAGS, split_bytes: int | None = None
 ) -> DataFrame:
-    """``file_name, start_offset, end_offset, tag, record_xml`` for every record.
+    """``file_name, start_offset, end_offset, tag, record_xml`` for every record of an XML file, folder or glob.
 
-    ``path`` is an XML file, a folder or a glob, or else a list of exact URIs. Text between records
-    and an unterminated tail are skipped; bytes that are not UTF-8 become U+FFFD.
+    ``file_name`` is the file's path below the folder that was searched. Text between records and an
+    unterminated tail are skipped; bytes that are not UTF-8 become U+FFFD.
     """
-    return _scan(spark, path, tags, split_bytes, dump_tasks.cut_splits, RECORD_SCHEMA)
+    return read_volumes(spark, find_volumes(spark, path), tags, split_bytes)
+
+
+def read_volumes(
+    spark: SparkSession, volumes: list[Volume], tags: RecordTags = PUBLICATION_TAGS, split_bytes: int | None = None
+) -> DataFrame:
+    """As :func:`read_dump_records`, for files that are listed already."""
+    return _scan(_splits(spark, volumes, split_bytes), tags, dump_tasks.cut_splits, RECORD_SCHEMA)
 
 
 def audit_dumps(
-    spark: SparkSession,
-    path: str | Iterable[str],
-    tags: RecordTags = PUBLICATION_TAGS,
-    split_bytes: int | None = None,
+    spark: SparkSession, path: str, tags: RecordTags = PUBLICATION_TAGS, split_bytes: int | None = None
 ) -> DataFrame:
     """Per file: how much becomes records, what the reader skips silently, and whether it breaks off."""
-    per_split = _scan(spark, path, tags, split_bytes, dump_tasks.audit_splits, _AUDIT_SCHEMA)
-    return per_split.groupBy("file_name").agg(
-        *(F.sum(name).alias(name) for name in _AUDIT_COUNTS), F.bool_or("broken_off").alias("broken_off")
-    )
+    splits = _splits(spark, find_volumes(spark, path), split_bytes)
+    per_file = _scan(splits, tags, dump_tasks.audit_splits, _AUDIT_SCHEMA).groupBy("file_name")
+    sums = (F.sum(name).alias(name) for name in _AUDIT_COUNTS)
+    return per_file.agg(*sums, F.bool_or("broken_off").alias("broken_off"))
 
 
 def dump_starting_at(uri: str) -> str | None:
@@ -83,48 +85,52 @@ def dump_starting_at(uri: str) -> str | None:
     return match["folder"] if int(match["number"]) == 0 else None
 
 
-def list_volumes(uris: Iterable[str]) -> list[Volume]:
-    """The stored files at or below ``uris``, each with its place in its dump."""
+def find_volumes(spark: SparkSession, path: str) -> list[Volume]:
+    """The stored files that a file, folder or glob stands for."""
+    files = Files(spark, path)
+    matches = files.glob(path)
+    if not matches:
+        raise FileNotFoundError(f"no dump matches {path}")
+    searched = commonprefix([f"{uri}/" for uri in (files.uri(path), *matches)])
+    return list_volumes(matches, below=searched.rpartition("/")[0])
+
+
+def list_volumes(uris: Iterable[str], below: str) -> list[Volume]:
+    """The files at or inside ``uris``, each with its place in its dump, and named by its path ``below`` a folder.
+
+    As everywhere in Spark, names that begin with a dot or an underscore are hidden.
+    """
     volumes: list[Volume] = []
-    for uri, size in sorted({file for root in uris for file in _visible_files(root)}):
+    for uri, size in sorted({file for root in uris for file in _files_at(root)}):
+        if re.search("/[._]", uri.removeprefix(below)):
+            continue
         match = _VOLUME_URI.fullmatch(uri)
+        dump = match["folder"] if match else uri
+        name = dump[len(below) + 1 :] or dump.rpartition("/")[2]
         if not match:
-            volumes.append(Volume(uri.rpartition("/")[2], uri, None, 0, size))
+            volumes.append(Volume(name, dump, None, 0, size))
             continue
         number, origin = int(match["number"]), 0
         if number:
-            if not volumes or (volumes[-1].uri, volumes[-1].volume) != (match["folder"], number - 1):
+            if not volumes or (volumes[-1].uri, volumes[-1].volume) != (dump, number - 1):
                 raise FileNotFoundError(f"the volume before {uri} is missing")
             origin = volumes[-1].origin + volumes[-1].size
-        volumes.append(Volume(match["name"], match["folder"], number, origin, size))
+        volumes.append(Volume(name.removesuffix(VOLUMES_SUFFIX), dump, number, origin, size))
     return volumes
 
 
-def _visible_files(root: str) -> Iterator[tuple[str, int]]:
+def _files_at(root: str) -> Iterator[tuple[str, int]]:
     filesystem, path = dump_tasks.resolve(root)
     info = filesystem.get_file_info(path)
     for file in [info] if info.is_file else filesystem.get_file_info(fs.FileSelector(path, recursive=True)):
-        below_root = file.path[len(path) :]
-        if file.is_file and not re.search("/[._]", below_root):
-            yield root + below_root, file.size
-
-
-def _scan(
-    spark: SparkSession,
-    path: str | Iterable[str],
-    tags: RecordTags,
-    split_bytes: int | None,
-    task: Callable,
-    schema: str,
-) -> DataFrame:
-    uris = path
-    if isinstance(path, str):
-        uris = Files(spark, path).glob(path)
-        if not uris:
-            raise FileNotFoundError(f"no dump matches {path}")
+        if file.is_file:
+            yield root + file.path[len(path) :], file.size
+
+
+def _scan(splits: DataFrame, tags: RecordTags, task: Callable, schema: str) -> DataFrame:
     end_tags = {start.encode(): end.encode() for start, end in zip(tags.start, tags.end)}
-    splits = _splits(spark, list_volumes(uris), split_bytes)
-    return splits.mapInArrow(partial(task, end_tags=end_tags, schema=_arrow_schema(schema)), schema)
+    batch_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return splits.mapInArrow(partial(task, end_tags=end_tags, schema=batch_schema), schema)
 
 
 def _splits(spark: SparkSession, volumes: list[Volume], split_bytes: int | None) -> DataFrame:
@@ -134,14 +140,12 @@ def _splits(spark: SparkSession, volumes: list[Volume], split_bytes: int | None)
     task_bytes = min(max(per_core, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
     step = F.lit(split_bytes or task_bytes).cast("bigint")
     end = F.col("origin") + F.col("size")
-    listing = pa.Table.from_pylist([volume._asdict() for volume in volumes], _arrow_schema(_VOLUME_SCHEMA))
+    # Spark takes the records to be as large as this listing. Were it a local table, of known and tiny
+    # size, Spark would broadcast the whole dump in a join.
+    listing = spark.sparkContext.parallelize(list(map(tuple, volumes)), len(volumes) // _FILES_PER_LISTING_TASK + 1)
     return (
-        spark.createDataFrame(listing)
+        spark.createDataFrame(listing, _VOLUME_SCHEMA)
         .withColumn("start", F.explode(F.sequence("origin", F.greatest("origin", end - 1), step)))
         .withColumn("stop", F.least(F.col("start") + step, end))
         .repartition(max(math.ceil(total / task_bytes), 1))
     )
-
-
-def _arrow_schema(ddl: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(ddl))

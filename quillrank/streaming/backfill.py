@@ -18,14 +18,14 @@ def backfill_rows(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES)
     """Deliver all ``rows`` unchanged, in portions of about equal size, and return the job's result."""
     staging = _staging_folder(job)
     rows.withColumn("delivery", F.floor(F.rand(0) * deliveries)).write.partitionBy("delivery").parquet(staging)
-    return _deliver(job, staging, deliveries)
+    return _deliver(job, staging, f"{job.inbox}/backfill-{uuid.uuid4().hex}", deliveries)
 
 
 def backfill_dumps(job: StreamJob, blocks: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all archived dump files, each one whole, and return the job's result."""
     staging = _staging_folder(job)
     restore_dumps(blocks, staging)
-    return _deliver(job, staging, deliveries)
+    return _deliver(job, staging, job.inbox, deliveries)
 
 
 def _staging_folder(job: StreamJob) -> str:
@@ -33,10 +33,9 @@ def _staging_folder(job: StreamJob) -> str:
     return f"{job.inbox.rstrip('/')}-staging-{uuid.uuid4().hex}"
 
 
-def _deliver(job: StreamJob, staging: str, deliveries: int) -> DataFrame:
+def _deliver(job: StreamJob, staging: str, arrivals: str, deliveries: int) -> DataFrame:
     files = Files(job.spark, staging)
     names = [name for name in files.names_in(staging) if not name.startswith(("_", "."))]
-    arrivals = f"{job.inbox}/backfill-{uuid.uuid4().hex}"
     files.make_folder(arrivals)
     for delivery in range(deliveries):
         for name in names[delivery::deliveries]:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quillrank.filesystem import Files
 from quillrank.settings import PUBLICATION_TAGS, RecordTags
-from quillrank.sources.dump_files import RECORD_SCHEMA, dump_starting_at, read_dump_records
+from quillrank.sources.dump_files import RECORD_SCHEMA, dump_starting_at, list_volumes, read_volumes
 from quillrank.streaming.job import StreamJob
 
 
@@ -34,7 +34,8 @@ class DumpIngest(StreamJob):
             return
         # A batch holds at most MAX_FILES_PER_BATCH paths.
         dumps = [dump for row in batch.collect() if (dump := dump_starting_at(row.path))]
-        read_dump_records(self.spark, dumps, self._tags).write.mode("overwrite").parquet(partition)
+        volumes = list_volumes(dumps, below=Files(self.spark, self.inbox).uri(self.inbox))
+        read_volumes(self.spark, volumes, self._tags).write.mode("overwrite").parquet(partition)
 
     def result(self) -> DataFrame:
         """``file_name, start_offset, end_offset, tag, record_xml`` of all stored records."""
