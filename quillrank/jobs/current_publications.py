@@ -47,9 +47,7 @@ class CurrentPublications:
 def in_order_of_arrival(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
     """The whole feed, cut into equally long spans of ``received_at``."""
     arrival = F.unix_micros("received_at")
-    first, last = changes.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
+    first, last = (micros or 0 for micros in changes.agg(F.min(arrival), F.max(arrival)).first())
     span = (last - first) // batches + 1
     for start in range(first, last + 1, span):
         since, through = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + span - 1))

@@ -17,8 +17,8 @@ _DEPARTMENT_PAIR = ["department_a", "department_b"]
 def joint_work(credits: DataFrame, affiliations: DataFrame) -> DataFrame:
     """``department_a, department_b, pairs, records``: the co-author pairs and records that join them."""
     teams = with_venue(credits).where(F.size("members") > 1)
-    pairs = _joining_pairs(coauthor_graph(teams), affiliations)
-    return pairs.join(_joining_records(teams, affiliations), _DEPARTMENT_PAIR)
+    pairs = materialize(_joining_pairs(coauthor_graph(teams), affiliations))
+    return pairs.join(materialize(_joining_records(teams, affiliations)), _DEPARTMENT_PAIR)
 
 
 def frequent_outsiders(parsed: DataFrame, roster: DataFrame, affiliations: DataFrame, places: int = 10) -> DataFrame:

@@ -84,4 +84,5 @@ def _with_gaps(rows: DataFrame, column: str, others: DataFrame, other_column: st
     comparable = rows.withColumn("length", F.length(column)).join(materialize(lengths), "length", "left_semi")
     cuts = spread_out(comparable, column).withColumn("cut", F.explode(F.sequence(F.lit(0), "length")))
     gaps = (F.xxhash64(F.left(column, "cut"), F.substr(column, F.col("cut") + 1 + skipped)) for skipped in (0, 1))
-    return cuts.select(*rows.columns, F.explode(F.array(*gaps)).alias("gap"))
+    # Spark's size estimate misses the many rows per string, so it must not choose a broadcast.
+    return cuts.select(*rows.columns, F.explode(F.array(*gaps)).alias("gap")).hint("merge")

@@ -52,7 +52,9 @@ def self_join_in_strips(rows: DataFrame, key: str, owner: str) -> DataFrame:
         )
         return spread_out(copies, *tile)
 
-    return side("a", "b").join(side("b", "a"), tile).where(f"{owner}_a <= {owner}_b").drop("strip_a", "strip_b")
+    # Spark's size estimate misses the copies, so it must not choose a broadcast.
+    joined = side("a", "b").join(side("b", "a").hint("merge"), tile)
+    return joined.where(f"{owner}_a <= {owner}_b").drop("strip_a", "strip_b")
 
 
 def spread_out(rows: DataFrame, *key: str) -> DataFrame:

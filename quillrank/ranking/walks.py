@@ -28,7 +28,7 @@ def rank_with_restart(
     flow = Flow.of(graph)
     seed_nodes = flow.nodes if seeds is None else flow.nodes.join(seeds, "node", "left_semi")
     flow = flow.with_restart(seed_nodes.select("id"), damping)
-    everything_restarts = flow.nodes.sparkSession.sql(f"SELECT {RESTART_POOL}L AS id, 1D AS rank")
+    everything_restarts = flow.nodes.sparkSession.range(RESTART_POOL, RESTART_POOL + 1).withColumn("rank", F.lit(1.0))
     with Network(flow.links().drop("onward")) as network:
         state = network.store(network.spread(everything_restarts, ["sum(rank * share) AS rank"] * rounds))
     return flow.settle(state).where(F.col("rank") > 0).select("node", "rank")
