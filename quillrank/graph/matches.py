@@ -2,8 +2,9 @@
 
 Pairing up the owners of each item would be quadratic beside a *hub*, an item that very many own.
 Hubs are therefore moved into pools, one for each combination in which they occur, and overlaps are
-counted between parts instead of owners. Whoever is reached only through a pool is as good as anyone
-else in it, so just the first few in tie-break order can make a list.
+counted between parts instead of owners. Owners with the same pools form a *class*. As far as pools
+go, one of them is as good as another, so a class searches once on behalf of all its owners, and only
+its first few owners in tie-break order can be found by others.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from quillrank.graph.overlaps import with_similarity
 from quillrank.graph.sets import SetFamily
-from quillrank.operators.numbering import first_per_group, group_equal_sets, join_leading, number_in_order
-from quillrank.operators.tiles import expand_in_place, self_join_in_strips
+from quillrank.operators.numbering import first_per_group, group_equal_sets, join_leading, number_in_order, with_ids
+from quillrank.operators.tiles import self_join_in_strips
 from quillrank.workspace import materialize
 
 HUB_ABOVE = 1024
 
+# The parts of two parties that can overlap, besides their own two. Hubs are in hub pools only.
+_POOL_TERMS = ("own_a, pool_b", "pool_a, own_b", "pool_a, pool_b", "hub_pool_a, hub_pool_b")
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -40,9 +44,16 @@ class MatchRule:
         """The order among matches that share equally much."""
         return ["size", "node"] if self.by_similarity else ["node"]
 
-    def depth(self, links: str) -> Column:
+    def depth(self, links: Column) -> Column:
         """How far to read into a list to fill all places, after passing over oneself and one's links."""
-        return ((F.col(links) if self.skip_linked else F.lit(0)) + self.places + 1).alias("depth")
+        return ((links if self.skip_linked else F.lit(0)) + self.places + 1).alias("depth")
+
+    def choose(self, overlaps: DataFrame, owners: DataFrame) -> DataFrame:
+        """The best for each owner, from rows of two owners' ids, what they share and whether they are linked."""
+        eligible = overlaps.toDF("id_a", "id_b", "shared", "linked").where("id_a <> id_b AND NOT linked")
+        scored = with_similarity(eligible.where(F.col("shared") >= self.min_shared), owners)
+        order = [F.desc("similarity" if self.by_similarity else "shared"), "node_b"]
+        return first_per_group(scored, ["id_a"], order, self.places)
 
 
 def best_matches(family: SetFamily, rule: MatchRule, worth: DataFrame | None = None) -> DataFrame:
@@ -62,11 +73,7 @@ def best_matches(family: SetFamily, rule: MatchRule, worth: DataFrame | None = N
     overlaps = _part_overlaps(items, family.items if rule.skip_linked else None)
     if has_hubs or family.has_pools:
         overlaps = _owner_overlaps(owners, materialize(overlaps), rule)
-    eligible = overlaps.toDF("id_a", "id_b", "shared", "linked").where("id_a <> id_b AND NOT linked")
-    scored = with_similarity(eligible.where(F.col("shared") >= rule.min_shared), owners)
-    order = [F.desc("similarity" if rule.by_similarity else "shared"), "node_b"]
-    best = first_per_group(scored, ["node_a"], order, rule.places)
-    return best.select("node_a", "place", "node_b", "shared", "similarity")
+    return rule.choose(overlaps, owners).select("node_a", "place", "node_b", "shared", "similarity")
 
 
 def _pool_hubs(family: SetFamily, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,60 +92,96 @@ def _part_overlaps(items: DataFrame, links: DataFrame | None) -> DataFrame:
     )
     if links is not None:
         terms = terms.union(links.where("part <= item").selectExpr("part", "item", "0", "true"))
-    mirrored = F.explode(F.array_distinct(F.array("part_a", "part_b"))).alias("one")
+    either_part = F.explode(F.array_distinct(F.array("part_a", "part_b"))).alias("one")
     return (
         terms.groupBy("part_a", "part_b")
         .agg(F.sum("shared").alias("shared"), F.bool_or("linked").alias("linked"))
-        .select("*", mirrored)
+        .select("*", either_part)
         .selectExpr("one", "part_a + part_b - one", "shared", "linked")
         .toDF(*terms.columns)
     )
 
 
 def _owner_overlaps(owners: DataFrame, overlaps: DataFrame, rule: MatchRule) -> DataFrame:
-    """``id_a, id_b, shared, linked`` for a superset of the best matches; only the others can be undercounted.
+    """``seeker, target, shared, linked`` for a superset of the best matches; only the others can be undercounted."""
+    classes, enrolled = _classes(owners, rule)
+    scored = _score_parties(owners, classes, overlaps, rule)
+    direct = scored.where("seeker >= 0 AND target >= 0").drop("depth")
+    leaders = rule.choose(direct, owners).selectExpr("id_a AS seeker", "id_b AS target", "shared", "false AS linked")
+    leaders = materialize(leaders)
+
+    found_classes = scored.where("target < 0 AND NOT linked")
+    if not rule.by_similarity:
+        bars = leaders.groupBy("seeker").agg(F.when(F.count("*") == rule.places, F.min("shared")).alias("bar"))
+        found_classes = found_classes.join(bars, "seeker", "left").where("shared >= coalesce(bar, 0)")
+    queues = number_in_order(enrolled.selectExpr("party AS target", "id", "size", "node"), rule.tie_order, ["target"])
+    from_classes = join_leading(found_classes, queues, ["target"])
+    from_classes = materialize(from_classes.selectExpr("seeker", "id AS target", "shared", "linked"))
+
+    class_finds = scored.where("seeker < 0 AND target >= 0").drop("depth").union(from_classes.where("seeker < 0"))
+    inherited = _hand_down(_merge_finds(class_finds).where("NOT linked"), owners, enrolled, rule)
+    return _merge_finds(leaders.union(direct.where("linked")).union(from_classes.where("seeker >= 0")).union(inherited))
+
+
+def _classes(owners: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
+    """``party, hub_pool, pool, depth`` for every class, and the owners with the ``party`` of their class.
+
+    An owner with both kinds of pool is also a guest in the class of its hub pool alone, where those
+    find it who share nothing but hubs with it.
+    """
+    guests = owners.dropna(subset=["hub_pool", "pool"]).withColumns({"pool": F.lit(None), "is_guest": F.lit(True)})
+    enrolled = owners.dropna("all", subset=["hub_pool", "pool"]).withColumn("is_guest", F.lit(False)).union(guests)
+    enrolled = enrolled.withColumn("pools", F.struct("hub_pool", "pool"))
+    classes = with_ids(enrolled.groupBy("pools").agg(rule.depth(F.max("size"))))
+    classes = classes.selectExpr("-1 - id AS party", "pools", "depth")
+    return classes.select("party", "pools.*", "depth"), enrolled.join(classes.drop("depth"), "pools")
+
 
-    A *seeker* is a list of parts: either one owner, who searches through its own part, or a class of
-    owners with the same pools, which searches through those once on behalf of them all.
+def _score_parties(owners: DataFrame, classes: DataFrame, overlaps: DataFrame, rule: MatchRule) -> DataFrame:
+    """``seeker, target, shared, linked`` and the seeker's ``depth``, for all *parties* that meet.
+
+    A party is an owner, who meets others through its own part, or a class, which has a negative id
+    and meets them through its pools. What two parties share is the sum over all their parts.
     """
-    owners = owners.withColumn("pools", F.array_compact(F.array("hub_pool", "pool")))
-    owners = owners.withColumn("parts", F.array_prepend("pools", F.col("id")))
-    in_pools = owners.where(F.size("pools") > 0)
-    compared = _candidates(owners, in_pools, overlaps, rule).join(owners.select("id", "parts"), "id")
-    scored = materialize(
-        expand_in_place(compared.selectExpr("seeker", "id", "seeker AS part_a", "parts AS part_b"), "part_a", "part_b")
-        .join(overlaps, ["part_a", "part_b"])
-        .groupBy("seeker", "id")
-        .agg(F.sum("shared").alias("shared"), F.bool_or("linked").alias("linked"))
-        .where(F.col("linked") | (F.col("shared") >= rule.min_shared))
+    party, own, part = (F.col("id").alias(name) for name in ("party", "own", "part"))
+    alone = owners.select(party, "hub_pool", "pool", rule.depth(F.col("own_size")), own, part)
+    as_seekers = classes.selectExpr("*", "NULL", "explode(array_compact(array(hub_pool, pool)))")
+    as_targets = classes.selectExpr("*", "NULL", "coalesce(pool, hub_pool)")
+    met = overlaps.union(_crossings(owners, overlaps))
+    for side, parties in {"a": alone.union(as_seekers), "b": alone.union(as_targets)}.items():
+        met = met.join(parties.toDF(*(f"{column}_{side}" for column in parties.columns)), f"part_{side}")
+    pair = ("party_a AS seeker", "party_b AS target", "depth_a AS depth")
+    own_terms = met.where("party_a >= 0 AND party_b >= 0").selectExpr(*pair, "0 AS term", "shared", "linked")
+    numbered = ", ".join(f"{term}, {parts}" for term, parts in enumerate(_POOL_TERMS, 1))
+    pool_terms = (
+        met.selectExpr(*pair, f"stack({len(_POOL_TERMS)}, {numbered}) AS (term, part_a, part_b)")
+        .join(overlaps.where("part_a < 0 OR part_b < 0"), ["part_a", "part_b"])
+        .select(*own_terms.columns)
     )
-    found_alone = scored.where("seeker[0] >= 0").selectExpr("seeker[0] AS id_a", "id", "shared", "linked")
-    class_lists = scored.where("seeker[0] < 0 AND NOT linked").join(owners.select("id", "size", "node"), "id")
+    # Two parties can meet in more than one way, and each term must count once.
+    terms = (F.expr(f"max(if(term = {term}, shared, 0))") for term in range(len(_POOL_TERMS) + 1))
+    totals = own_terms.union(pool_terms).groupBy("seeker", "target", "depth")
+    scored = totals.agg(sum(terms).alias("shared"), F.bool_or("linked").alias("linked"))
+    return materialize(scored.where(F.col("linked") | (F.col("shared") >= rule.min_shared)))
+
+
+def _crossings(owners: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Empty overlaps that make two owners meet if each reaches the other's pool; no class sees both halves."""
+    pools = owners.selectExpr("id AS part_a", "pool").dropna()
+    reaching = overlaps.where("part_b < 0 AND NOT linked").join(pools, "part_a").select("part_a", "pool", "part_b")
+    crossing = reaching.toDF("id_a", "here", "there").join(reaching.toDF("id_b", "there", "here"), ["here", "there"])
+    return materialize(crossing.selectExpr("id_a", "id_b", "0 AS shared", "false AS linked"))
+
+
+def _hand_down(class_finds: DataFrame, owners: DataFrame, enrolled: DataFrame, rule: MatchRule) -> DataFrame:
+    """Every owner of a class gets the head of the class's list."""
+    described = class_finds.join(owners.selectExpr("id AS target", "size", "node"), "target")
     # Similarity also depends on the seeker's own size, so there is a list for each number of shared items.
     list_key = ["seeker", "shared"] if rule.by_similarity else ["seeker"]
-    class_lists = number_in_order(class_lists, [F.desc("shared"), *rule.tie_order], within=list_key)
-    heirs = in_pools.select(F.col("id").alias("id_a"), F.col("pools").alias("seeker"), rule.depth("own_size"))
-    inherited = join_leading(heirs, class_lists, ["seeker"]).select(*found_alone.columns)
-    return found_alone.union(inherited).groupBy("id_a", "id").agg(F.max("shared"), F.bool_or("linked"))
-
-
-def _candidates(owners: DataFrame, in_pools: DataFrame, overlaps: DataFrame, rule: MatchRule) -> DataFrame:
-    """Distinct ``seeker, id``: the owners that a seeker meets directly, and the first in each pool it meets."""
-    classes = in_pools.groupBy("pools").agg(F.max("size").alias("size"))
-    seekers = owners.select(F.col("parts").alias("seeker"), F.col("id").alias("part_a"), rule.depth("own_size"))
-    met = seekers.union(classes.select("pools", F.explode("pools"), rule.depth("size"))).join(overlaps, "part_a")
-    direct = met.where("part_b >= 0").selectExpr("seeker", "part_b AS id")
-
-    # Owners queue in their hub pool as a whole, and in their cohort's pool once per hub pool.
-    queued = in_pools.select("id", "size", "node", "pools", F.posexplode("pools").alias("level", "part_b"))
-    queued = queued.withColumn("pools", F.slice("pools", 1, F.col("level") + 1))
-    queues = number_in_order(queued, rule.tie_order, within=["pools"])
-    leading = join_leading(met.where("part_b < 0 AND NOT linked"), queues, ["part_b"]).select("seeker", "id")
-
-    # Two owners whose own parts each reach the other's pool share more than either search can see.
-    reaching = in_pools.selectExpr("id AS part_a", "pool", "parts").join(overlaps, "part_a")
-    reaching = reaching.where("part_b < 0 AND NOT linked").select("part_a", "pool", "part_b", "parts")
-    crossing = reaching.toDF("id_a", "here", "there", "seeker").join(
-        reaching.toDF("id", "there", "here", "parts"), ["here", "there"]
-    )
-    return direct.union(leading).union(crossing.select("seeker", "id")).distinct()
+    lists = number_in_order(described, [F.desc("shared"), *rule.tie_order], within=list_key)
+    heirs = enrolled.where("NOT is_guest").select("id", F.col("party").alias("seeker"), rule.depth(F.col("own_size")))
+    return join_leading(heirs, lists, ["seeker"]).select("id", "target", "shared", "linked")
+
+
+def _merge_finds(finds: DataFrame) -> DataFrame:
+    return finds.groupBy("seeker", "target").agg(F.max("shared").alias("shared"), F.bool_or("linked").alias("linked"))

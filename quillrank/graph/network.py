@@ -15,6 +15,7 @@ from quillrank.workspace import checkpoint, derived_session, in_session, materia
 ROUNDS_PER_CHECKPOINT = 10
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 4_000_000
+MAX_BROADCAST_LINKS = 2_000_000
 _SLICES_PER_TASK = 4
 
 # The layout is chosen once from measured sizes, so planning every round anew would only cost time.
@@ -37,7 +38,8 @@ class Network:
     links for one task is cut into slices, and its state is copied to each. The links of a slice that
     differ only in ``dst`` are kept as one list, which saves most of the memory and of the join.
 
-    ``rows_per_node`` says how many rows a state holds per node; it sizes the partitions.
+    ``rows_per_node`` says how many rows a state holds per node, and sizes the partitions. If it holds
+    several and the links are counted to be few, they are the smaller side and are broadcast.
     """
 
     def __init__(self, links: DataFrame, rows_per_node: int = 1) -> None:
@@ -53,9 +55,10 @@ class Network:
         self.session = derived_session(self._home, {**_LOOP_SETTINGS, **sizing})
 
         slice_size = max(total / partitions / _SLICES_PER_TASK, MIN_ROWS_PER_TASK / rows_per_node, 1)
-        self.has_hubs = widest > slice_size
+        self._is_broadcast = rows_per_node > 1 and total <= MAX_BROADCAST_LINKS
+        self._has_hubs = widest > slice_size and not self._is_broadcast
         placed, key = self.adopt(links), ["src"]
-        if self.has_hubs:
+        if self._has_hubs:
             # There are fewer than total / slice_size hubs: at most a few per partition.
             slices = F.ceil(F.col("count") / slice_size).alias("slices")
             hubs = materialize(fan_out.select("src", slices).where("slices > 1"), self.session)
@@ -85,7 +88,8 @@ class Network:
     def send(self, state: DataFrame) -> DataFrame:
         """One row per link and state row of its sender, with the columns of both."""
         messages = self._messages(self._as_view(self.adopt(state)))
-        return self.session.sql(f"SELECT * FROM {messages}").drop("id", "slice", "copy", "targets")
+        hint = "/*+ BROADCAST(links) */" if self._is_broadcast else ""
+        return self.session.sql(f"SELECT {hint} * FROM {messages}").drop("id", "slice", "copy", "targets")
 
     def spread(self, state: DataFrame, rounds: Sequence[str]) -> DataFrame:
         """Send and aggregate once per entry of ``rounds``, the SQL aggregates that make the next state.
@@ -109,7 +113,7 @@ class Network:
 
     def _messages(self, state: str) -> str:
         condition = "src = id"
-        if self.has_hubs:
+        if self._has_hubs:
             condition += " AND slice = copy"
             state = f"""(
                 SELECT /*+ BROADCAST(hubs) */ state.*, explode(sequence(0L, coalesce(slices, 1L) - 1)) AS copy
@@ -135,8 +139,13 @@ class NeighborNetwork(Network):
         A cohort first adds up its own amounts, and sends only the sums.
         """
         state = self.adopt(state)
+        kinds = [column for column in state.columns if column not in ("id", "amount")]
         if self._pools is not None:
-            kinds = [column for column in state.columns if column not in ("id", "amount")]
-            pooled = state.join(self._pools, "id").groupBy("pool", *kinds).agg(F.sum("amount").alias("amount"))
+            # Every node with a pool has a link, so there are no more of them than links.
+            pools = F.broadcast(self._pools) if self._is_broadcast else self._pools
+            pooled = state.join(pools, "id").groupBy("pool", *kinds).agg(F.sum("amount").alias("amount"))
             state = state.unionByName(pooled.withColumnRenamed("pool", "id"))
+        if self._is_broadcast:
+            # All rows of a kind then start in one task, and add up completely before the next shuffle.
+            state = state.repartition(*kinds)
         return self.send(state).withColumn("amount", F.col("amount") * F.col("weight"))

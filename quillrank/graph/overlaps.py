@@ -38,16 +38,16 @@ def similar_pairs(family: SetFamily, min_similarity: float, min_size: int = 1) -
         overlaps = terms.groupBy("id_a", "id_b").agg(F.sum("shared").alias("shared"))
     else:
         overlaps = _count_common(family, met).toDF("id_a", "id_b", "shared")
-    return with_similarity(overlaps, family.owners).where(F.col("similarity") >= min_similarity)
+    return with_similarity(overlaps, family.owners).where(F.col("similarity") >= min_similarity).drop("id_a", "id_b")
 
 
 def with_similarity(overlaps: DataFrame, owners: DataFrame) -> DataFrame:
-    """``node_a, node_b, shared, similarity`` from ``id_a, id_b, shared``."""
+    """``id_a, id_b, shared`` with the owners' names ``node_a, node_b`` and their Jaccard ``similarity``."""
     for side in "ab":
         about = owners.selectExpr(*(f"{column} AS {column}_{side}" for column in ("id", "node", "size")))
         overlaps = overlaps.join(about, f"id_{side}")
     similarity = F.try_divide("shared", F.col("size_a") + F.col("size_b") - F.col("shared"))
-    return overlaps.select("node_a", "node_b", "shared", similarity.alias("similarity"))
+    return overlaps.select("id_a", "id_b", "shared", "node_a", "node_b", similarity.alias("similarity"))
 
 
 def _items_on_offer(family: SetFamily, parts: DataFrame, share: float) -> DataFrame:

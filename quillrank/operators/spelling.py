@@ -54,13 +54,14 @@ def propose_aliases(parsed: DataFrame, roster: DataFrame) -> DataFrame:
     """``name, alias, member, reason, records`` for every unlisted name that is close to an alias.
 
     The reason is ``one_edit``, or else ``same_ends`` for the same first and last word. Both are
-    equality joins on keys that only qualifying pairs share, so nothing else is ever compared.
+    equality joins on keys that only near matches share, so nothing else is ever compared.
     """
     aliases = roster.select("alias", F.col("primary_name").alias("member"))
     names = count_records(per_name(parsed).select("record_id", "name").where("name <> ''"))
     unlisted = materialize(names.join(aliases.selectExpr("alias AS name"), "name", "left_anti"))
     pair = ["name", "alias", "member", "records"]
-    by_edit = _with_gaps(unlisted, "name", aliases, "alias").join(_with_gaps(aliases, "alias", unlisted, "name"), "gap")
+    shortened_names = _with_shortenings(unlisted, "name", aliases, "alias")
+    by_edit = shortened_names.join(_with_shortenings(aliases, "alias", unlisted, "name"), "shortening")
     by_ends = unlisted.withColumn("ends", _ends("name")).join(aliases.withColumn("ends", _ends("alias")), "ends")
     is_one_edit = F.levenshtein("name", "alias", 1) == 1
     reason = F.when(is_one_edit, "one_edit").when(_ends("name") == _ends("alias"), "same_ends")
@@ -73,16 +74,16 @@ def _ends(name: str) -> Column:
     return F.when(F.size(words) > 1, F.concat_ws(" ", F.element_at(words, 1), F.element_at(words, -1)))
 
 
-def _with_gaps(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
-    """One row per way to cut the string in two, with one character or none falling into the ``gap``.
+def _with_shortenings(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
+    """One row per ``shortening``: a hash of the string with one character left out, or none.
 
-    Two strings are one edit apart exactly if they have such a cut in common. Strings whose length
-    rules out every partner are not cut at all.
+    Two strings that are one edit apart have a shortening in common. Strings whose length rules out
+    every partner need none.
     """
     other_length = F.length(other_column)
     lengths = others.select(F.explode(F.sequence(other_length - 1, other_length + 1)).alias("length")).distinct()
     comparable = rows.withColumn("length", F.length(column)).join(materialize(lengths), "length", "left_semi")
     cuts = spread_out(comparable, column).withColumn("cut", F.explode(F.sequence(F.lit(0), "length")))
-    gaps = (F.xxhash64(F.left(column, "cut"), F.substr(column, F.col("cut") + 1 + skipped)) for skipped in (0, 1))
+    shortening = F.xxhash64(F.overlay(column, F.lit(""), F.col("cut") + 1, 1)).alias("shortening")
     # Spark's size estimate misses the many rows per string, so it must not choose a broadcast.
-    return cuts.select(*rows.columns, F.explode(F.array(*gaps)).alias("gap")).hint("merge")
+    return cuts.select(*rows.columns, shortening).hint("merge")

@@ -158,6 +158,23 @@ def rank(edges: Iterable[tuple[str, str]], rounds: int = 100, damping: float = 0
     return last
 
 
+def exact_betweenness(neighbors: dict[str, set[str]]) -> dict[str, float]:
+    """Brandes' algorithm from every node in turn."""
+    graph = Walk((node, other) for node in neighbors for other in neighbors[node])
+    size = len(graph.nodes)
+    totals = np.zeros(size)
+    for source in range(size):
+        paths, dependency, levels = np.zeros(size), np.zeros(size), []
+        paths[source] = 1
+        while len(onward := np.flatnonzero((paths > 0)[graph.src] & (paths == 0)[graph.dst])):
+            levels.append((graph.src[onward], graph.dst[onward]))
+            paths += np.bincount(graph.dst[onward], paths[graph.src[onward]], size)
+        for src, dst in reversed(levels[1:]):
+            dependency += np.bincount(src, paths[src] / paths[dst] * (1 + dependency[dst]), size)
+        totals += dependency
+    return dict(zip(graph.nodes, (totals / max((size - 1) * (size - 2), 1)).tolist()))
+
+
 class Tables:
     """A folder of tables, with everything that several tests derive from it."""
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from quillrank.graph import matches, model, network, sets
 from quillrank.graph.cohesion import count_triangles
 from quillrank.graph.components import connected_components
+from quillrank.graph.paths import estimate_betweenness
 from quillrank.operators import tiles
 from quillrank.operators.numbering import join_leading, number_in_order
 from quillrank.operators.similarity import closest_venues, near_twins, suggest_collaborators
 from quillrank.ranking.damped import rank_graph
 from quillrank.workspace import derived_session, materialize
 from tests.support.compare import assert_rows
-from tests.support.plain import edges_of, grouped, leaders, rank
+from tests.support.plain import edges_of, exact_betweenness, grouped, leaders, rank
 
 
 def random_teams():
@@ -71,6 +72,11 @@ def test_triangles(credits):
     assert_rows(count_triangles(model.coauthor_graph(credits)).select("node", "triangles"), None, expected)
 
 
+def test_betweenness_when_the_links_are_too_many_to_broadcast(credits, monkeypatch):
+    monkeypatch.setattr(network, "MAX_BROADCAST_LINKS", 0)
+    assert_rows(estimate_betweenness(model.coauthor_graph(credits)), None, exact_betweenness(COAUTHORS).items())
+
+
 def test_suggestions(credits):
     expected = []
     for member, own in COAUTHORS.items():
