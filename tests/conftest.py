@@ -1,15 +1,11 @@
-"""One Spark session for all tests, and the tables that the queries are checked on."""
+"""One Spark session for all tests, and small tables full of odd rows."""
 
 from __future__ import annotations
 
-import os
-from functools import partial
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_tables
-from tests.support.compare import assert_query
 from tests.support.plain import Tables
 
 
@@ -23,7 +19,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -42,22 +42,3 @@ def awkward(tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return Tables(str(folder))
-
-
-@pytest.fixture(scope="session")
-def tables(request) -> Tables:
-    """The tables named by ``--tables``, or else the awkward ones."""
-    folder = request.config.getoption("--tables", None)
-    return Tables(folder) if folder else request.getfixturevalue("awkward")
-
-
-@pytest.fixture(scope="session")
-def check(spark, tables):
-    """``check(query, schema, expected rows)`` runs a query on ``tables`` and compares its whole result."""
-    return partial(assert_query, spark, tables.folder)
-
-
-@pytest.fixture(scope="session")
-def sample(request) -> Tables:
-    """A bibliography with enough structure to measure how well models and estimates do."""
-    return Tables(request.config.getoption("--tables", None) or f"{os.environ['TEST_DATA_DIR']}/sf0.01")

@@ -7,17 +7,17 @@ def dump_ranks(tables, rounds):
     return tables.reported(rank(all_edges(record for _, _, record in tables.dump_records), rounds))
 
 
-def test_cut_dump_records(check, tables):
+def test_cut_dump_records(tables):
     expected = [
         (file_name, start, end, tag, record.decode(errors="replace"))
         for file_name, data in tables.dumps.items()
         for start, end, tag, record in cut(data)
     ]
     schema = "file_name string, start_offset bigint, end_offset bigint, tag string, record_xml string"
-    check(dumps.cut_dump_records, schema, expected)
+    tables.check(dumps.cut_dump_records, schema, expected)
 
 
-def test_dump_integrity_audit(check, tables):
+def test_dump_integrity_audit(tables):
     expected = []
     for file_name, data in tables.dumps.items():
         ends = {end: record for _, end, _, record in cut(data)}
@@ -30,30 +30,30 @@ def test_dump_integrity_audit(check, tables):
         "file_name string, file_bytes bigint, records bigint, record_bytes bigint, bad_utf8_records bigint, "
         "bare_elements bigint, broken_off boolean"
     )
-    check(dumps.dump_integrity_audit, schema, expected)
+    tables.check(dumps.dump_integrity_audit, schema, expected)
 
 
-def test_roster_from_person_pages(spark, tables, tmp_path):
+def test_roster_from_person_pages(spark, tables):
     pages = (page.decode(errors="replace") for data in tables.dumps.values() for *_, page in cut(data, ["www"]))
     spellings = [list(filter(None, parse_record(page, {}).names)) for page in pages]
     offers = grouped((alias, names[0]) for names in spellings for alias in names)
     expected = [(alias, alias if alias in offered else min(offered), len(offered)) for alias, offered in offers.items()]
-    draft = dumps.roster_from_person_pages(spark, tables.folder, str(tmp_path))
-    assert_rows(draft, "alias string, primary_name string, primaries int", expected)
+    tables.check(dumps.roster_from_person_pages, "alias string, primary_name string, primaries int", expected)
+    output = tables.output_of(dumps.roster_from_person_pages)
     lines = [(f"{alias} = {primary}",) for alias, primary, _ in expected]
-    assert_rows(spark.read.text(f"{tmp_path}/roster_draft"), None, lines)
+    assert_rows(spark.read.text(f"{output}/roster_draft"), lines)
 
 
-def test_dump_to_rank_reports(spark, tables, tmp_path):
+def test_dump_to_rank_reports(tables):
     expected = dump_ranks(tables, 100)
-    reports = dumps.dump_to_rank_reports(spark, tables.folder, str(tmp_path))
-    assert_rows(reports, "report string, node string, rank double", expected)
-    written = [(name, *line) for name in ("ranks_faculty", "ranks_venues") for line in report_lines(tmp_path / name)]
+    tables.check(dumps.dump_to_rank_reports, "report string, node string, rank double", expected)
+    output = tables.output_of(dumps.dump_to_rank_reports)
+    written = [(name, *line) for name in ("ranks_faculty", "ranks_venues") for line in report_lines(output / name)]
     assert_same(written, expected)
 
 
-def test_rank_job_command_line(check, tables):
+def test_rank_job_command_line(tables):
     runs = {"0": 0, "2": 2, "many": 100}
     expected = [(argument, *row) for argument, rounds in runs.items() for row in dump_ranks(tables, rounds)]
     schema = "rounds_arg string, report string, node string, rank double"
-    check(dumps.rank_job_command_line, schema, expected)
+    tables.check(dumps.rank_job_command_line, schema, expected)

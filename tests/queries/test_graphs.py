@@ -10,35 +10,36 @@ def adjacency(edges):
     return {node: sorted(targets[node]) for node in {node for edge in edges for node in edge}}
 
 
-def test_records_to_graph(spark, check, tables, tmp_path):
+def test_records_to_graph(spark, tables):
     expected = [(node, targets, len(targets)) for node, targets in adjacency(tables.edges).items()]
     schema = "node string, neighbors array<string>, out_degree bigint"
-    check(graphs.records_to_graph, schema, expected, output=str(tmp_path))
-    reported = spark.read.parquet(f"{tmp_path}/quarantine/records_without_venue").select("record_id")
-    assert_rows(reported, None, [(record.id,) for record in tables.records if record.members and record.venue is None])
+    tables.check(graphs.records_to_graph, schema, expected)
+    output = tables.output_of(graphs.records_to_graph)
+    reported = spark.read.parquet(f"{output}/quarantine/records_without_venue").select("record_id")
+    assert_rows(reported, [(record.id,) for record in tables.records if record.members and record.venue is None])
 
 
-def test_record_neighbor_sets(check, tables):
+def test_record_neighbor_sets(tables):
     expected = [(record.id, *entry) for record in tables.kept for entry in adjacency(record.edges).items()]
     schema = "record_id bigint, node string, neighbors array<string>"
-    check(graphs.record_neighbor_sets, schema, expected)
+    tables.check(graphs.record_neighbor_sets, schema, expected)
 
 
-def test_node_degrees(check, tables):
+def test_node_degrees(tables):
     outgoing, incoming = (Counter(edge[end] for edge in tables.edges) for end in (0, 1))
     expected = [(node, tables.report_of(node), outgoing[node], incoming[node]) for node in outgoing + incoming]
     schema = "node string, report string, out_degree bigint, in_degree bigint"
-    check(graphs.node_degrees, schema, expected)
+    tables.check(graphs.node_degrees, schema, expected)
 
 
-def test_graph_export(check, tables):
+def test_graph_export(tables):
     number = {node: position for position, node in enumerate(sorted(adjacency(tables.edges)))}
     expected = [(number[src], number[dst], src, dst) for src, dst in tables.edges]
     schema = "src_id bigint, dst_id bigint, src string, dst string"
-    check(graphs.graph_export, schema, expected)
+    tables.check(graphs.graph_export, schema, expected)
 
 
-def test_graph_edge_changes(check, tables):
+def test_graph_edge_changes(tables):
     before, after = (
         Counter(edge for record in versions.values() for edge in record.edges)
         for versions in (tables.base, tables.current)
@@ -49,10 +50,10 @@ def test_graph_edge_changes(check, tables):
         if before[edge] != after[edge]
     ]
     schema = "src string, dst string, records_before bigint, records_after bigint, status string"
-    check(graphs.graph_edge_changes, schema, expected)
+    tables.check(graphs.graph_edge_changes, schema, expected)
 
 
-def test_link_rank_traps(check, tables):
+def test_link_rank_traps(tables):
     forwards, backwards = grouped(tables.link_edges), grouped(edge[::-1] for edge in tables.link_edges)
     expected = {}
     for node in tables.link_walk.nodes:
@@ -63,4 +64,4 @@ def test_link_rank_traps(check, tables):
             targets = {target for source in group for target in forwards[source]}
             expected |= dict.fromkeys(group, (min(group), len(group), targets == group))
     schema = "node string, component string, component_size bigint, is_trap boolean"
-    check(graphs.link_rank_traps, schema, [(node, *row) for node, row in expected.items()])
+    tables.check(graphs.link_rank_traps, schema, [(node, *row) for node, row in expected.items()])

@@ -5,26 +5,27 @@ from urllib.parse import unquote
 import numpy as np
 
 from quillrank.plans import models, rankings
-from tests.support.compare import assert_rows, assert_same, report_lines, rows_of
+from tests.support.compare import assert_same, report_lines
 from tests.support.plain import Walk, all_edges, edges_of, grouped, leaders, rank
 
 REPORTS = ("ranks_faculty", "ranks_venues")
 
 
-def test_records_to_rank_reports(spark, tables, tmp_path):
-    result = rankings.records_to_rank_reports(spark, tables.folder, str(tmp_path))
-    written = [(name, n, *line) for name in REPORTS for n, line in enumerate(report_lines(tmp_path / name), 1)]
-    assert_rows(result, "report string, line_no bigint, node string, rank double", written)
+def test_records_to_rank_reports(tables):
+    rows = tables.result_of(rankings.records_to_rank_reports, "report string, line_no bigint, node string, rank double")
+    output = tables.output_of(rankings.records_to_rank_reports)
+    written = [(name, n, *line) for name in REPORTS for n, line in enumerate(report_lines(output / name), 1)]
+    assert_same(rows, written)
     assert_same([(name, node, value) for name, _, node, value in written], tables.reported(tables.ranks))
 
 
-def test_rank_job_resume(check, tables):
+def test_rank_job_resume(tables):
     expected = [(*row, 40) for row in tables.reported(tables.ranks)]
     schema = "report string, node string, rank double, resumed_after int"
-    check(rankings.rank_job_resume, schema, expected)
+    tables.check(rankings.rank_job_resume, schema, expected)
 
 
-def test_rank_by_department(spark, tables, tmp_path):
+def test_rank_by_department(tables):
     naming = grouped((name, record) for record in tables.records for name in record.names)
     expected = []
     for department in {line[1] for line in tables.lines}:
@@ -33,23 +34,23 @@ def test_rank_by_department(spark, tables, tmp_path):
         for record in {record for alias in roster for record in naming[alias]}:
             edges |= edges_of({roster[name] for name in record.names if name in roster}, record.venue)
         expected += [(department, REPORTS[node not in roster], node, value) for node, value in rank(edges).items()]
-    result = rankings.rank_by_department(spark, tables.folder, str(tmp_path))
-    assert_rows(result, "department string, report string, node string, rank double", expected)
+    tables.check(rankings.rank_by_department, "department string, report string, node string, rank double", expected)
+    output = tables.output_of(rankings.rank_by_department)
     written = [
         (*(unquote(part.partition("=")[2]) for part in folder.parts[-2:]), *line)
-        for folder in tmp_path.glob("reports/department=*/report=*")
+        for folder in output.glob("reports/department=*/report=*")
         for line in report_lines(folder)
     ]
     assert_same(written, expected)
 
 
-def test_top_venues(check, tables):
+def test_top_venues(tables):
     rounded = {node: round(value, 6) for node, value in tables.ranks.items() if node not in tables.roster}
     expected = [(place, venue, tables.ranks[venue]) for place, venue, _ in leaders(rounded, 100)]
-    check(rankings.top_venues, "place int, venue string, rank double", expected)
+    tables.check(rankings.top_venues, "place int, venue string, rank double", expected)
 
 
-def test_department_league(check, tables):
+def test_department_league(tables):
     staff = grouped((department, member) for member in tables.members for department in tables.departments[member])
     expected = []
     for department, members in staff.items():
@@ -57,10 +58,10 @@ def test_department_league(check, tables):
         best = min(ranks, key=lambda member: (-round(ranks[member], 6), member), default=None)
         expected.append((department, len(members), len(ranks), sum(ranks.values(), 0.0), best))
     schema = "department string, members bigint, ranked_members bigint, total_rank double, top_member string"
-    check(rankings.department_league, schema, expected)
+    tables.check(rankings.department_league, schema, expected)
 
 
-def test_rank_contributions(check, tables):
+def test_rank_contributions(tables):
     ranks, targets = rank(tables.edges, 99), grouped(tables.edges)
     carried = [(dst, src, ranks[src] / len(targets[src])) for src, dst in tables.edges if src in ranks]
     totals = Counter()
@@ -68,10 +69,10 @@ def test_rank_contributions(check, tables):
         totals[receiver] += amount
     expected = [(receiver, sender, amount, amount / totals[receiver]) for receiver, sender, amount in carried]
     schema = "receiver string, sender string, amount double, share double"
-    check(rankings.rank_contributions, schema, expected)
+    tables.check(rankings.rank_contributions, schema, expected)
 
 
-def test_rank_convergence_trace(check, tables):
+def test_rank_convergence_trace(tables):
     senders = {src for src, _ in tables.edges}
     expected = [
         (
@@ -85,15 +86,15 @@ def test_rank_convergence_trace(check, tables):
         for round_no, (before, after) in enumerate(pairwise(Walk(tables.edges).history()), 1)
     ]
     schema = "round_no int, nodes bigint, vanished bigint, moving bigint, total_rank double, sink_rank double"
-    check(rankings.rank_convergence_trace, schema, expected)
+    tables.check(rankings.rank_convergence_trace, schema, expected)
 
 
-def test_rank_weighted(check, tables):
+def test_rank_weighted(tables):
     expected = tables.reported(rank(edge for record in tables.kept for edge in record.edges))
-    check(rankings.rank_weighted, "report string, node string, rank double", expected)
+    tables.check(rankings.rank_weighted, "report string, node string, rank double", expected)
 
 
-def test_rank_personalized(check, tables):
+def test_rank_personalized(tables):
     staff = grouped((department, src) for src, _ in tables.edges for department in tables.departments[src])
     seeds = staff[min(staff, key=lambda department: (-len(staff[department]), department), default=None)]
     walk = Walk(tables.edges)
@@ -103,20 +104,20 @@ def test_rank_personalized(check, tables):
         scores = scores + (1 - scores.sum()) * restart
     expected = [(node, node in seeds, score) for node, score in zip(walk.nodes, scores.tolist()) if score > 0]
     schema = "node string, is_seed boolean, score double"
-    check(rankings.rank_personalized, schema, expected)
+    tables.check(rankings.rank_personalized, schema, expected)
 
 
-def test_rank_damping_sweep(check, tables):
+def test_rank_damping_sweep(tables):
     expected = [
         (percent, *row)
         for percent in (50, 70, 85, 95)
         for row in tables.reported(rank(tables.edges, damping=percent / 100))
     ]
     schema = "damping_percent int, report string, node string, rank double"
-    check(rankings.rank_damping_sweep, schema, expected)
+    tables.check(rankings.rank_damping_sweep, schema, expected)
 
 
-def test_rank_by_period(check, tables):
+def test_rank_by_period(tables):
     periods = grouped((record.year // 5 * 5, record) for record in tables.kept if record.year is not None)
     ranks = {start: rank(all_edges(records)) for start, records in periods.items()}
     expected = [
@@ -125,17 +126,17 @@ def test_rank_by_period(check, tables):
         for node, value in ranks[start].items()
     ]
     schema = "period_start int, node string, rank double, previous_rank double"
-    check(rankings.rank_by_period, schema, expected)
+    tables.check(rankings.rank_by_period, schema, expected)
 
 
-def test_rank_after_changes(check, tables):
+def test_rank_after_changes(tables):
     before, after = (rank(all_edges(versions.values())) for versions in (tables.base, tables.current))
     expected = [(node, before.get(node), after.get(node)) for node in before | after]
     schema = "node string, rank_before double, rank_after double"
-    check(rankings.rank_after_changes, schema, expected)
+    tables.check(rankings.rank_after_changes, schema, expected)
 
 
-def test_rank_after_repairs(check, tables):
+def test_rank_after_repairs(tables):
     edges = set()
     for record in tables.records:
         members = {tables.roster[name] for name in record.names + record.tolerant_names if name in tables.roster}
@@ -143,28 +144,29 @@ def test_rank_after_repairs(check, tables):
         edges |= edges_of(members, tables.preferred.get(venue, venue))
     repaired = rank(edges)
     expected = [(node, tables.ranks.get(node), repaired.get(node)) for node in tables.ranks | repaired]
-    check(rankings.rank_after_repairs, "node string, rank_before double, rank_after double", expected)
+    tables.check(rankings.rank_after_repairs, "node string, rank_before double, rank_after double", expected)
 
 
-def test_rank_distinct_persons(spark, check, tables):
+def test_rank_distinct_persons(spark, tables):
+    schema = "member string, record_id bigint, person_no int, person_records bigint"
     persons = grouped(
         (record_id, member if number == 1 else f"{member} #{number}")
-        for member, record_id, number, _ in rows_of(models.split_homonyms(spark, tables.folder))
+        for member, record_id, number, _ in tables.result_of(models.split_homonyms, schema)
     )
     edges = {edge for record in tables.kept for edge in edges_of(persons[record.id], record.venue)}
     senders = {src for src, _ in edges}
     expected = [(node, "person" if node in senders else "venue", value) for node, value in rank(edges).items()]
-    check(rankings.rank_distinct_persons, "node string, kind string, rank double", expected)
+    tables.check(rankings.rank_distinct_persons, "node string, kind string, rank double", expected)
 
 
-def test_rank_all_authors(check, tables):
+def test_rank_all_authors(tables):
     edges = {edge for record in tables.records for edge in edges_of(record.people, record.venue)}
     authors = {src for src, _ in edges}
     expected = [(node, "author" if node in authors else "venue", value) for node, value in rank(edges).items()]
-    check(rankings.rank_all_authors, "node string, kind string, rank double", expected)
+    tables.check(rankings.rank_all_authors, "node string, kind string, rank double", expected)
 
 
-def test_rank_relational_records(check, tables):
+def test_rank_relational_records(tables):
     known = {part for (part,) in tables.rows("part", "p_partkey")}
     lines = tables.rows("lineitem", "l_orderkey", "l_partkey")
     parts = grouped((order, f"part:{part}") for order, part in lines if part in known)
@@ -176,10 +178,10 @@ def test_rank_relational_records(check, tables):
     }
     expected = [(node, node.partition(":")[0], value) for node, value in rank(edges).items()]
     schema = "node string, kind string, rank double"
-    check(rankings.rank_relational_records, schema, expected)
+    tables.check(rankings.rank_relational_records, schema, expected)
 
 
-def test_hubs_and_authorities(check, tables):
+def test_hubs_and_authorities(tables):
     def scaled_sums(sources, scores):
         sums = {node: sum(scores[source] for source in sources[node]) for node in sources}
         total = sum(sums.values())
@@ -192,27 +194,27 @@ def test_hubs_and_authorities(check, tables):
         venues = scaled_sums(members_of, members)
         members = scaled_sums(venues_of, venues)
     expected = [("member", *entry) for entry in members.items()] + [("venue", *entry) for entry in venues.items()]
-    check(rankings.hubs_and_authorities, "kind string, node string, score double", expected)
+    tables.check(rankings.hubs_and_authorities, "kind string, node string, score double", expected)
 
 
-def test_rank_link_lists(check, tables):
+def test_rank_link_lists(tables):
     expected = rank(tables.link_edges).items()
-    check(rankings.rank_link_lists, "node string, rank double", expected)
+    tables.check(rankings.rank_link_lists, "node string, rank double", expected)
 
 
-def test_rank_until_converged(check, tables):
+def test_rank_until_converged(tables):
     for rounds, (before, after) in enumerate(pairwise(tables.link_walk.history()), 1):
         settled = all(node in after and abs(after[node] - value) <= 1e-4 * value for node, value in before.items())
         expected = [(node, value, rounds, settled) for node, value in after.items()]
         if settled:
             break
     schema = "node string, rank double, rounds int, converged boolean"
-    check(rankings.rank_until_converged, schema, expected)
+    tables.check(rankings.rank_until_converged, schema, expected)
 
 
-def test_rank_normalized(check, tables):
+def test_rank_normalized(tables):
     walk = tables.link_walk
     ranks = even = np.ones(len(walk.nodes)) / len(walk.nodes)
     for _ in range(100):
         ranks = 0.15 * even + 0.85 * (walk.received(ranks) + ranks[walk.out_degree == 0].sum() * even)
-    check(rankings.rank_normalized, "node string, rank double", zip(walk.nodes, ranks.tolist()))
+    tables.check(rankings.rank_normalized, "node string, rank double", zip(walk.nodes, ranks.tolist()))

@@ -6,27 +6,27 @@ from tests.support.compare import assert_rows
 from tests.support.plain import TAGS, cut, grouped
 
 
-def test_cut_text_records(check, tables):
+def test_cut_text_records(tables):
     expected = [
         (record.id, number, element.decode())
         for record in tables.records
         for number, (*_, element) in enumerate(cut((record.text or "").encode()), 1)
     ]
-    check(records.cut_text_records, "record_id bigint, record_no int, record_xml string", expected)
+    tables.check(records.cut_text_records, "record_id bigint, record_no int, record_xml string", expected)
 
 
-def test_extract_names(check, tables):
+def test_extract_names(tables):
     expected = [(record.id, number, name) for record in tables.records for number, name in enumerate(record.names, 1)]
-    check(records.extract_names, "record_id bigint, name_no int, name string", expected)
+    tables.check(records.extract_names, "record_id bigint, name_no int, name string", expected)
 
 
-def test_extract_venue(check, tables):
+def test_extract_venue(tables):
     expected = [(record.id, record.venue_tag, record.venue) for record in tables.records]
     schema = "record_id bigint, venue_tag string, venue string"
-    check(records.extract_venue, schema, expected)
+    tables.check(records.extract_venue, schema, expected)
 
 
-def test_record_members(check, tables):
+def test_record_members(tables):
     expected = []
     for record in tables.records:
         mapped = [tables.roster.get(name) for name in record.names]
@@ -34,31 +34,32 @@ def test_record_members(check, tables):
             first = mapped.index(member)
             expected.append((record.id, member, mapped.count(member), first + 1, record.names[first]))
     schema = "record_id bigint, member string, mentions int, first_name_no int, spelling string"
-    check(records.record_members, schema, expected)
+    tables.check(records.record_members, schema, expected)
 
 
-def test_record_gate_report(spark, check, tables, tmp_path):
+def test_record_gate_report(spark, tables):
     def outcome(record):
         return "no_member" if not record.members else "no_venue" if record.venue is None else "kept"
 
     counts = Counter((record.series, outcome(record)) for record in tables.records)
     schema = "series_key string, outcome string, records bigint"
-    check(records.record_gate_report, schema, [(*key, count) for key, count in counts.items()], output=str(tmp_path))
-    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/records_without_venue").select("record_id", "record_xml")
+    tables.check(records.record_gate_report, schema, [(*key, count) for key, count in counts.items()])
+    output = tables.output_of(records.record_gate_report)
+    set_aside = spark.read.parquet(f"{output}/quarantine/records_without_venue").select("record_id", "record_xml")
     lost = [(record.id, record.text) for record in tables.records if outcome(record) == "no_venue"]
-    assert_rows(set_aside, None, lost)
+    assert_rows(set_aside, lost)
 
 
-def test_extraction_loss_audit(check, tables):
+def test_extraction_loss_audit(tables):
     expected = []
     for record in tables.records:
         members = {tables.roster[name] for name in record.tolerant_names if name in tables.roster}
         expected += [(record.id, member, record.venue is not None) for member in members - record.members]
     schema = "record_id bigint, member string, has_venue boolean"
-    check(records.extraction_loss_audit, schema, expected)
+    tables.check(records.extraction_loss_audit, schema, expected)
 
 
-def test_decode_entities(check, tables):
+def test_decode_entities(tables):
     codes = dict(tables.rows("entity_codes", "entity_name", "code_point"))
 
     def character(match):
@@ -74,20 +75,20 @@ def test_decode_entities(check, tables):
         if "&" in raw
     ]
     schema = "kind string, raw string, decoded string, records bigint"
-    check(records.decode_entities, schema, expected)
+    tables.check(records.decode_entities, schema, expected)
 
 
-def test_crossref_venue_fill(check, tables):
+def test_crossref_venue_fill(tables):
     expected = [
         (record.id, record.crossref, *tables.volumes.get(record.crossref, (None, None)))
         for record in tables.records
         if record.crossref is not None and record.venue is None
     ]
     schema = "record_id bigint, crossref string, parent_record_id bigint, venue string"
-    check(records.crossref_venue_fill, schema, expected)
+    tables.check(records.crossref_venue_fill, schema, expected)
 
 
-def test_publication_catalog(spark, check, tables, tmp_path):
+def test_publication_catalog(spark, tables):
     def tag_of(text):
         return next((tag for tag in TAGS if text.startswith(f"<{tag} ") and text.endswith(f"</{tag}>")), None)
 
@@ -101,18 +102,20 @@ def test_publication_catalog(spark, check, tables, tmp_path):
         "record_key string, record_id bigint, tag string, mdate date, pub_year int, title string, venue string, "
         "names array<string>, versions bigint"
     )
-    check(records.publication_catalog, schema, expected, output=str(tmp_path))
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/rejected_records").where("reason IS NOT NULL")
-    assert_rows(rejected.select("record_id"), None, [(record.id,) for record in set(tables.records) - sound])
+    tables.check(records.publication_catalog, schema, expected)
+    output = tables.output_of(records.publication_catalog)
+    rejected = spark.read.parquet(f"{output}/quarantine/rejected_records").where("reason IS NOT NULL")
+    assert_rows(rejected.select("record_id"), [(record.id,) for record in set(tables.records) - sound])
 
 
-def test_merge_record_changes(spark, check, tables, tmp_path):
+def test_merge_record_changes(spark, tables):
     expected = [
         (key, *((version.id, None) if version is tables.base.get(key) else (None, version.id)), version.text)
         for key, version in tables.current.items()
     ]
     schema = "record_key string, record_id bigint, change_id bigint, record_xml string"
-    check(records.merge_record_changes, schema, expected, output=str(tmp_path))
+    tables.check(records.merge_record_changes, schema, expected)
+    output = tables.output_of(records.merge_record_changes)
     invalid = set(tables.rows("record_changes", "change_id")) - {(change[1],) for change in tables.valid_changes}
-    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/invalid_changes", recursiveFileLookup=True)
-    assert_rows(set_aside.select("change_id"), None, invalid)
+    set_aside = spark.read.parquet(f"{output}/quarantine/invalid_changes", recursiveFileLookup=True)
+    assert_rows(set_aside.select("change_id"), invalid)

@@ -5,25 +5,25 @@ from quillrank.plans import streams
 from tests.support.plain import grouped
 
 
-def test_stream_dump_files(check, tables):
+def test_stream_dump_files(tables):
     expected = [
         (*key, len(records), sum(bool(record.members) and record.venue is not None for record in records))
         for key, records in grouped(((name, tag), record) for name, tag, record in tables.dump_records).items()
     ]
     schema = "file_name string, tag string, records bigint, kept bigint"
-    check(streams.stream_dump_files, schema, expected)
+    tables.check(streams.stream_dump_files, schema, expected)
 
 
-def test_stream_graph_edges(check, tables):
+def test_stream_graph_edges(tables):
     expected = []
     for edge, records in grouped((edge, record) for record in tables.kept for edge in record.edges).items():
         seen = {record.harvested_at for record in records} - {None}
         expected.append((*edge, len(records), min(seen, default=None), max(seen, default=None)))
     schema = "src string, dst string, records bigint, first_seen timestamp, last_seen timestamp"
-    check(streams.stream_graph_edges, schema, expected)
+    tables.check(streams.stream_graph_edges, schema, expected)
 
 
-def test_stream_venue_activity(check, tables):
+def test_stream_venue_activity(tables):
     weeks = grouped(
         ((record.harvested_at.date() - timedelta(record.harvested_at.weekday()), record.venue), record)
         for record in tables.records
@@ -31,26 +31,26 @@ def test_stream_venue_activity(check, tables):
     )
     expected = [(*key, len(records), sum(bool(record.members) for record in records)) for key, records in weeks.items()]
     schema = "week_start date, venue string, records bigint, member_records bigint"
-    check(streams.stream_venue_activity, schema, expected)
+    tables.check(streams.stream_venue_activity, schema, expected)
 
 
-def test_stream_rank_reports(check, tables):
+def test_stream_rank_reports(tables):
     schema = "report string, node string, rank double"
-    check(streams.stream_rank_reports, schema, tables.reported(tables.ranks))
+    tables.check(streams.stream_rank_reports, schema, tables.reported(tables.ranks))
 
 
-def test_stream_member_totals(check, tables):
+def test_stream_member_totals(tables):
     output = grouped((member, version) for version in tables.current.values() for member in version.members)
     expected = [
         (member, len(versions), len({version.venue for version in versions} - {None}))
         for member, versions in output.items()
     ]
     schema = "member string, records bigint, venues bigint"
-    check(streams.stream_member_totals, schema, expected)
+    tables.check(streams.stream_member_totals, schema, expected)
 
 
-def test_stream_roster_updates(check, tables):
+def test_stream_roster_updates(tables):
     named = Counter(member for record in tables.records for member in record.members)
     expected = [(member, aliases, named[member]) for member, aliases in Counter(tables.roster.values()).items()]
     schema = "member string, aliases bigint, records bigint"
-    check(streams.stream_roster_updates, schema, expected)
+    tables.check(streams.stream_roster_updates, schema, expected)

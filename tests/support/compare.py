@@ -3,37 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from quillrank.plans import sql
 
-
-def rows_of(frame: DataFrame, schema: str | None = None) -> list[tuple]:
-    """All rows as tuples, after checking names and types against ``schema``."""
-    actual = ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
-    assert schema in (None, actual), f"schema is {actual}"
+def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def assert_rows(frame: DataFrame, schema: str | None, expected: Iterable[tuple]) -> None:
-    assert_same(rows_of(frame, schema), expected)
-
-
-def assert_query(
-    spark: SparkSession, folder: str, query: Callable, schema: str, expected: Iterable[tuple], **options: object
-) -> None:
-    """Run a query once, and compare it with the ``expected`` rows and with its SQL statement, if it has one."""
-    rows = rows_of(query(spark, folder, **options), schema)
-    assert_same(rows, expected)
-    if statement := sql.statements().get(query.__name__):
-        columns, stated = run_sql(statement, folder)
-        assert columns == [column.split()[0] for column in schema.split(", ")]
-        assert_same(rows, stated)
+def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    assert_same(rows_of(frame), expected)
 
 
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:

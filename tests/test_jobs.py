@@ -65,9 +65,9 @@ def test_settings_may_come_from_a_file(spark, tmp_path, command):
     cli.main([*command, "1", f"@{tmp_path}/options"], spark)
     assert report_lines(tmp_path / "out/people") == [("Ina Arvo", 0.75), ("Joss Belk", 0.75)]
     assert report_lines(tmp_path / "out/ranks_venues") == [("Annals", 1.0)]
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine/malformed_roster_lines"), None, [(3, "cs", "oops")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine/malformed_roster_lines"), [(3, "cs", "oops")])
     lost = spark.read.parquet(f"{tmp_path}/out/quarantine/records_without_venue")
-    assert_rows(lost.select("file_name", "members"), None, [("dump.xml", ["Ina Arvo"])])
+    assert_rows(lost.select("file_name", "members"), [("dump.xml", ["Ina Arvo"])])
 
 
 def test_a_strict_run_stops_at_a_malformed_roster(spark, tmp_path, command):
@@ -99,7 +99,7 @@ def test_a_run_continues_from_the_last_whole_round_without_its_input(spark, awkw
     (tmp_path / "work/rounds/4/_SUCCESS").unlink()
     finished = ranking().run(tables.texts().limit(0), str(output), tables.roster_lines.limit(0))
     assert finished.resumed_after == 2
-    assert_rows(finished.reports, None, awkward.reported(rank(awkward.edges, 6)))
+    assert_rows(finished.reports, awkward.reported(rank(awkward.edges, 6)))
 
 
 def test_changes_may_come_in_any_order_and_twice(spark, tmp_path):
@@ -114,5 +114,5 @@ def test_changes_may_come_in_any_order_and_twice(spark, tmp_path):
     for batch in (newer, older, newer, older):
         CurrentPublications(spark, str(tmp_path)).apply(spark.createDataFrame(batch, SCHEMAS["record_changes"]))
     current = CurrentPublications(spark, str(tmp_path))
-    assert_rows(current.read(), None, [("b", None, 5, "wins the tie"), ("c", 2, None, base[2][3])])
-    assert_rows(current.invalid_changes().select("change_id", "problem"), None, [(8, "unknown_kind")])
+    assert_rows(current.read(), [("b", None, 5, "wins the tie"), ("c", 2, None, base[2][3])])
+    assert_rows(current.invalid_changes().select("change_id", "problem"), [(8, "unknown_kind")])

@@ -25,7 +25,7 @@ def test_later_years_do_not_affect_a_forecast(spark, awkward, forecast):
     credits = Bibliography(spark, awkward.folder).credits(records.year()).where("size(members) < 10")
     with_future = rows_of(forecast(credits, 2020)[0])
     assert with_future
-    assert_rows(forecast(credits.where("pub_year <= 2020"), 2020)[0], None, with_future)
+    assert_rows(forecast(credits.where("pub_year <= 2020"), 2020)[0], with_future)
 
 
 @pytest.mark.parametrize("few_wide_edges", [model.FEW_WIDE_EDGES, 0])
@@ -40,4 +40,4 @@ def test_namesakes_are_told_apart_by_their_circles(spark, monkeypatch, few_wide_
     roster = spark.createDataFrame([("Ina", "Ina Arvo")], ["alias", "primary_name"])
     persons = separate_namesakes(spark.createDataFrame(parsed, ["record_id", "names", "venue"]), roster)
     expected = [("Ina Arvo", number, *((2, 4) if paper in botanist else (1, 6))) for number, paper in enumerate(papers)]
-    assert_rows(persons, None, expected)
+    assert_rows(persons, expected)

@@ -32,7 +32,7 @@ def test_parts_may_be_kept_and_are_read_back_in_order(spark, many_ranks, tmp_pat
     write_reports(many_ranks, str(tmp_path), RankSettings(single_file=False))
     assert len(list(tmp_path.glob("ranks_faculty/part-*"))) > 1
     expected = [("ranks_faculty", line_no, *line) for line_no, line in enumerate(MANY_LINES, 1)]
-    assert_rows(read_reports(spark, str(tmp_path)), None, expected)
+    assert_rows(read_reports(spark, str(tmp_path)), expected)
 
 
 def test_a_run_replaces_the_reports_and_nothing_else(spark, many_ranks, tmp_path):
@@ -68,7 +68,7 @@ def test_an_export_replaces_the_last_and_keeps_every_name(spark, tmp_path):
     names = sorted(["", " ", '"', '""', "a,b", "back\\", '\\"', "two\nlines", "null", "name", "#", "é"])
     write_graph(spark.createDataFrame([("old", "edge")], ["src", "dst"]), str(tmp_path))
     write_graph(spark.createDataFrame([(name, "") for name in names], ["src", "dst"]), str(tmp_path))
-    assert_rows(read_graph(spark, str(tmp_path)), None, [(number, 0, name, "") for number, name in enumerate(names)])
+    assert_rows(read_graph(spark, str(tmp_path)), [(number, 0, name, "") for number, name in enumerate(names)])
     assert {file.read_text().split("\n")[0] for file in tmp_path.glob("edges/part-*")} == {"src_id,dst_id"}
 
 
@@ -78,13 +78,13 @@ def test_a_merge_table_takes_each_batch_once_across_snapshots(spark, tmp_path):
         return MergeTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(total), 2)
 
     total = F.sum("total").alias("total")
-    assert_rows(reopened().read(), None, [])
+    assert_rows(reopened().read(), [])
     for batch_no in (0, 1, 1, 2, 0, 3):
         reopened().upsert(batch_no, spark.range(2).selectExpr("id AS key", f"{10**batch_no}L AS total"))
-    assert_rows(reopened().read(), None, [(0, 1111), (1, 1111)])
-    assert_rows(reopened().read(before=2, matching=spark.range(1).toDF("key")), None, [(0, 11)])
+    assert_rows(reopened().read(), [(0, 1111), (1, 1111)])
+    assert_rows(reopened().read(before=2, matching=spark.range(1).toDF("key")), [(0, 11)])
 
     (marker,) = tmp_path.glob("*3-batch/_SUCCESS")
     marker.unlink()
     assert reopened().next_batch_no() == 3
-    assert_rows(reopened().read(), None, [(0, 111), (1, 111)])
+    assert_rows(reopened().read(), [(0, 111), (1, 111)])

@@ -55,7 +55,7 @@ def credits(spark):
 def test_ranks(credits, weighted):
     graph = model.build_graph(credits, weighted=weighted)
     assert graph.edges.count() < len(set(LINKS)) / 2
-    assert_rows(rank_graph(graph, 4).select("node", "rank"), None, rank(LINKS if weighted else set(LINKS), 4).items())
+    assert_rows(rank_graph(graph, 4).select("node", "rank"), rank(LINKS if weighted else set(LINKS), 4).items())
 
 
 def test_ranks_from_tables_in_which_one_record_owns_most_rows(spark):
@@ -64,17 +64,17 @@ def test_ranks_from_tables_in_which_one_record_owns_most_rows(spark):
     venues = spark.createDataFrame([(number, venue) for number, (_, venue) in enumerate(TEAMS)], ["record_id", "venue"])
     graph = model.graph_from_tables(memberships, venues)
     assert graph.cohorts
-    assert_rows(rank_graph(graph, 3).select("node", "rank"), None, rank(set(LINKS), 3).items())
+    assert_rows(rank_graph(graph, 3).select("node", "rank"), rank(set(LINKS), 3).items())
 
 
 def test_triangles(credits):
     expected = [(a, sum(len(own & COAUTHORS[b]) for b in own) // 2) for a, own in COAUTHORS.items()]
-    assert_rows(count_triangles(model.coauthor_graph(credits)).select("node", "triangles"), None, expected)
+    assert_rows(count_triangles(model.coauthor_graph(credits)).select("node", "triangles"), expected)
 
 
 def test_betweenness_when_the_links_are_too_many_to_broadcast(credits, monkeypatch):
     monkeypatch.setattr(network, "MAX_BROADCAST_LINKS", 0)
-    assert_rows(estimate_betweenness(model.coauthor_graph(credits)), None, exact_betweenness(COAUTHORS).items())
+    assert_rows(estimate_betweenness(model.coauthor_graph(credits)), exact_betweenness(COAUTHORS).items())
 
 
 def test_suggestions(credits):
@@ -82,7 +82,7 @@ def test_suggestions(credits):
     for member, own in COAUTHORS.items():
         shared = {other: len(own & COAUTHORS[other]) for other in COAUTHORS.keys() - own - {member}}
         expected += [(member, *row) for row in leaders(shared, 5) if row[2] >= 2]
-    assert_rows(suggest_collaborators(model.coauthor_graph(credits)), None, expected)
+    assert_rows(suggest_collaborators(model.coauthor_graph(credits)), expected)
 
 
 def test_most_similar_sets(spark):
@@ -92,14 +92,14 @@ def test_most_similar_sets(spark):
         similarity = {other: len(own & items) / len(own | items) for other, items in rivals.items()}
         expected += [(name, *row) for row in leaders(similarity, 5)]
     circles = spark.createDataFrame([(a, b) for a in COAUTHORS for b in COAUTHORS[a]], ["venue", "member"])
-    assert_rows(closest_venues(circles, min_shared=2).drop("shared"), None, expected)
+    assert_rows(closest_venues(circles, min_shared=2).drop("shared"), expected)
 
 
 def test_near_twins(credits):
     targets = {node: linked for node, linked in grouped(LINKS).items() if len(linked) >= 3}
     scored = [(a, b, len(targets[a] & targets[b]) / len(targets[a] | targets[b])) for a, b in permutations(targets, 2)]
     expected = [(a, b, similarity) for a, b, similarity in scored if a < b and similarity >= 0.5]
-    assert_rows(near_twins(model.build_graph(credits), min_links=3), None, expected)
+    assert_rows(near_twins(model.build_graph(credits), min_links=3), expected)
 
 
 def test_the_links_of_a_hub_are_shared_out(spark):
@@ -112,13 +112,13 @@ def test_the_links_of_a_hub_are_shared_out(spark):
 
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(400).selectExpr("id AS src", "id + 1 AS dst")
-    assert_rows(connected_components(chain), None, [(node, 0, 401) for node in range(401)])
+    assert_rows(connected_components(chain), [(node, 0, 401) for node in range(401)])
 
 
 def test_a_group_is_numbered_across_partitions(spark):
     session = derived_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = number_in_order(session.range(1000).selectExpr("id", "id < 900 AS hot"), [F.desc("id")], ["hot"])
-    assert_rows(numbered.drop("hot"), None, [(n, (899 if n < 900 else 999) - n) for n in range(1000)])
+    assert_rows(numbered.drop("hot"), [(n, (899 if n < 900 else 999) - n) for n in range(1000)])
     requests = session.createDataFrame([(True, 1), (True, 16), (True, 17), (False, 5000)], ["hot", "depth"])
     served = join_leading(requests, numbered, ["hot"]).groupBy("depth").agg(F.count("*"), F.max("position"))
-    assert_rows(served, None, [(1, 1, 0), (16, 16, 15), (17, 17, 16), (5000, 100, 99)])
+    assert_rows(served, [(1, 1, 0), (16, 16, 15), (17, 17, 16), (5000, 100, 99)])

@@ -61,19 +61,19 @@ def test_neither_a_repeated_batch_nor_a_repeated_record_counts_twice(spark, rost
     deliver("publications", first, second)
     restarted = VenueActivity(spark, *folders, roster)
     restarted.catch_up()
-    assert_rows(restarted.result(), None, [(MONDAY, "Annals", 2, 1)])
+    assert_rows(restarted.result(), [(MONDAY, "Annals", 2, 1)])
 
 
 def test_totals_survive_a_crash_between_their_tables(spark, roster, folders, deliver):
     base = spark.createDataFrame([(1, None, None, article(["A"], key="k"))], SCHEMAS["publications"])
     job = MemberTotals(spark, *folders, base, roster)
     job.catch_up()
-    assert_rows(job.result(), None, [("A", 1, 1)])
+    assert_rows(job.result(), [("A", 1, 1)])
     deliver("record_changes", (1, "k", "upsert", MOMENT, MOMENT, article(["B"], None)))
     with crash_after(MergeTable, "upsert"):
         job.catch_up()
     MemberTotals(spark, *folders, base, roster).catch_up()
-    assert_rows(job.result(), None, [("B", 1, 0)])
+    assert_rows(job.result(), [("B", 1, 0)])
 
 
 def test_a_reassigned_alias_takes_its_records_along(spark, folders, deliver):
@@ -81,13 +81,13 @@ def test_a_reassigned_alias_takes_its_records_along(spark, folders, deliver):
     job = RosterCredits(spark, *folders, publications)
     deliver("roster_lines", (5, "cs", "X = A"))
     job.catch_up()
-    assert_rows(job.result(), None, [("A", 1, 1)])
+    assert_rows(job.result(), [("A", 1, 1)])
     deliver("roster_lines", (9, "cs", "X = B"), (1, "cs", "X = C"), (2, "cs", "oops"))
     with crash_after(RosterCredits, "process"):
         job.catch_up()
     job.catch_up()
-    assert_rows(job.result(), None, [("B", 1, 1)])
-    assert_rows(job.malformed.read(), None, [(2, "cs", "oops")])
+    assert_rows(job.result(), [("B", 1, 1)])
+    assert_rows(job.malformed.read(), [(2, "cs", "oops")])
 
 
 def test_each_dump_file_is_stored_once(spark, tmp_path, folders):
@@ -99,15 +99,15 @@ def test_each_dump_file_is_stored_once(spark, tmp_path, folders):
     restarted = DumpIngest(spark, *folders)
     restarted.catch_up()
     stored = restarted.result().groupBy("file_name").count()
-    assert_rows(stored, None, [("first one.xml", 2), ("later/first one.xml", 1)])
+    assert_rows(stored, [("first one.xml", 2), ("later/first one.xml", 1)])
 
 
 def test_reports_cover_all_records_after_every_batch(spark, roster, folders, deliver):
     job = RankReports(spark, *folders, roster, RankSettings(rounds=1))
-    assert_rows(job.result(), None, [])
+    assert_rows(job.result(), [])
     deliver("publications", (1, None, None, article(["A"], "V")))
     job.catch_up()
-    assert_rows(job.result(), None, [("ranks_venues", "V", 1.0)])
+    assert_rows(job.result(), [("ranks_venues", "V", 1.0)])
     deliver("publications", (2, None, None, article(["A"], "W")))
     job.catch_up()
-    assert_rows(job.result(), None, [("ranks_venues", "V", 0.575), ("ranks_venues", "W", 0.575)])
+    assert_rows(job.result(), [("ranks_venues", "V", 0.575), ("ranks_venues", "W", 0.575)])
