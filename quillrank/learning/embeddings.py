@@ -12,7 +12,7 @@ _VENUE_WEIGHT = 0.25
 _START_WEIGHT = 0.01
 
 
-def embed_members(credits: DataFrame, dimensions: int = 32, rounds: int = 4) -> DataFrame:
+def embed_members(credits: DataFrame, dimensions: int = 32, rounds: int = 3) -> DataFrame:
     """``member, embedding`` of length 1 for every member with a co-author.
 
     Vectors start at random and are averaged, round by round, over the member's teams and venues and
@@ -38,9 +38,14 @@ def embed_members(credits: DataFrame, dimensions: int = 32, rounds: int = 4) ->
 
 
 def _seats(credits: DataFrame) -> DataFrame:
-    """``member, circle, weight``; a circle is a distinct team or a venue."""
-    teams = credits.where(F.size("members") > 1).select("members", F.xxhash64(F.sort_array("members")).alias("circle"))
-    in_teams = per_member(teams).select("member", "circle", F.lit(1.0).alias("weight"))
+    """``member, circle, weight``; a circle is a distinct team or a venue.
+
+    A large team gives a member more co-authors than a small one, but looser ones. The square root
+    lies between counting it once and counting each of them.
+    """
+    circle, weight = F.xxhash64(F.sort_array("members")).alias("circle"), F.sqrt(F.size("members") - 1).alias("weight")
+    teams = credits.where(F.size("members") > 1).select("members", circle, weight)
+    in_teams = per_member(teams).select("member", "circle", "weight")
     at_venues = per_member(credits).select("member", F.xxhash64("venue"), F.lit(_VENUE_WEIGHT))
     collaborating = materialize(in_teams.select("member").distinct())
     return materialize(in_teams.union(at_venues.join(collaborating, "member", "left_semi")).distinct())
