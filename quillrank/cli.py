@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The arguments of the command, with the defaults of :mod:`quillrank.settings`."""
     parser = argparse.ArgumentParser(
         prog="quillrank",
         description="Rank the people on a roster, and the venues they publish at, from XML bibliography dumps.",
@@ -55,6 +56,7 @@ def parse_rounds(text: str | None) -> int:
 
 
 def settings_from(arguments: argparse.Namespace) -> RankSettings:
+    """The settings that the arguments ask for; ValueError if they are unusable."""
     tags = DEFAULT_SETTINGS.tags
     if arguments.start_tag or arguments.end_tag:
         tags = RecordTags(tuple(arguments.start_tag or ()), tuple(arguments.end_tag or ()))

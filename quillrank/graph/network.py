@@ -6,7 +6,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank.graph.sets import SetFamily
@@ -47,26 +47,16 @@ class Network:
         self._view_numbers = itertools.count()
         fan_out = links.groupBy("src").count()
         total, widest = (value or 0 for value in fan_out.agg(F.sum("count"), F.max("count")).first())
-        partitions = self._partitions_for(total * rows_per_node)
-        sizing = {
-            "spark.sql.shuffle.partitions": partitions,
-            "spark.sql.codegen.aggregate.fastHashMap.capacityBit": min(max((total // partitions).bit_length(), 16), 20),
-        }
-        self.session = derived_session(self._home, {**_LOOP_SETTINGS, **sizing})
+        partitions = _partitions_for(self._home, total * rows_per_node)
+        self.session = _loop_session(self._home, partitions, total // partitions)
 
         slice_size = max(total / partitions / _SLICES_PER_TASK, MIN_ROWS_PER_TASK / rows_per_node, 1)
         self._is_broadcast = rows_per_node > 1 and total <= MAX_BROADCAST_LINKS
         self._has_hubs = widest > slice_size and not self._is_broadcast
-        placed, key = self.adopt(links), ["src"]
+        links, key = self.adopt(links), ["src"]
         if self._has_hubs:
-            # There are fewer than total / slice_size hubs: at most a few per partition.
-            slices = F.ceil(F.col("count") / slice_size).alias("slices")
-            hubs = materialize(fan_out.select("src", slices).where("slices > 1"), self.session)
-            hubs.createTempView("hubs")
-            slice_no = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1)))
-            placed = placed.join(F.broadcast(hubs), "src", "left").withColumn("slice", slice_no).drop("slices")
-            key.append("slice")
-        alike = placed.repartition(partitions, *key).groupBy(*placed.drop("dst").columns)
+            links, key = self._slice_hubs(links, fan_out, slice_size), ["src", "slice"]
+        alike = links.repartition(partitions, *key).groupBy(*links.drop("dst").columns)
         self._links = alike.agg(F.collect_list("dst").alias("targets")).sortWithinPartitions(*key)
         self._links.createTempView("links")
 
@@ -106,12 +96,21 @@ class Network:
             query = f"(SELECT {hint} dst AS id, {aggregates} FROM {self._messages(query)} GROUP BY dst)"
         return self.session.sql(f"SELECT * FROM {query}")
 
+    def _slice_hubs(self, links: DataFrame, fan_out: DataFrame, slice_size: float) -> DataFrame:
+        """``links`` with their ``slice``. A hub fills a slice or more, so there are at most a few per partition."""
+        slices = F.ceil(F.col("count") / slice_size).alias("slices")
+        hubs = materialize(fan_out.select("src", slices).where("slices > 1"), self.session)
+        hubs.createTempView("hubs")
+        slice_no = F.pmod(F.xxhash64("dst"), F.coalesce("slices", F.lit(1)))
+        return links.join(F.broadcast(hubs), "src", "left").withColumn("slice", slice_no).drop("slices")
+
     def _as_view(self, state: DataFrame) -> str:
         name = f"state_{next(self._view_numbers)}"
         state.createTempView(name)
         return name
 
     def _messages(self, state: str) -> str:
+        """The SQL ``FROM`` clause that joins a state, given as a view or subquery, with the links."""
         condition = "src = id"
         if self._has_hubs:
             condition += " AND slice = copy"
@@ -121,10 +120,6 @@ class Network:
             )"""
         return f"links JOIN {state} AS sender ON {condition} LATERAL VIEW OUTER explode(targets) listed AS dst"
 
-    def _partitions_for(self, rows: int) -> int:
-        worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), self._home.sparkContext.defaultParallelism)
-        return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
-
 
 class NeighborNetwork(Network):
     """A network over the neighbour sets of a graph, for amounts that add up."""
@@ -149,3 +144,18 @@ class NeighborNetwork(Network):
             # All rows of a kind then start in one task, and add up completely before the next shuffle.
             state = state.repartition(*kinds)
         return self.send(state).withColumn("amount", F.col("amount") * F.col("weight"))
+
+
+def _partitions_for(spark: SparkSession, rows: int) -> int:
+    """As many as keep the cores usefully busy, and enough that each fits into memory."""
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
+
+
+def _loop_session(spark: SparkSession, partitions: int, links_per_task: int) -> SparkSession:
+    """A session for the rounds, whose hash table for sums is as large as a task can use and Spark allows."""
+    sizing = {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": min(max(links_per_task.bit_length(), 16), 20),
+    }
+    return derived_session(spark, {**_LOOP_SETTINGS, **sizing})

@@ -18,12 +18,9 @@ class HitRate:
     cases: int
     hits: int
 
-    @property
-    def rate(self) -> float | None:
-        return self.hits / self.cases if self.cases else None
-
     @classmethod
     def of_rows(cls, cases: DataFrame, is_hit: Column) -> HitRate:
+        """Every row is a case."""
         return cls(*cases.agg(F.count("*"), F.count_if(is_hit)).first())
 
     @classmethod

@@ -39,10 +39,12 @@ class Bibliography:
 
     @cached_property
     def roster(self) -> DataFrame:
+        """``alias, primary_name, department, line_id``."""
         return load_roster(self.roster_lines)
 
     @cached_property
     def affiliations(self) -> DataFrame:
+        """``member, department``."""
         return affiliations(self.roster_lines, self.roster)
 
     def texts(self) -> DataFrame:

@@ -41,6 +41,7 @@ class MergeTable:
         return batch_no < self.next_batch_no()
 
     def next_batch_no(self) -> int:
+        """The number after the last committed batch; 0 for a new table."""
         return max((number + 1 for number, _ in self._live_parts()), default=0)
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:

@@ -12,6 +12,9 @@ from quillrank.settings import DEFAULT_REPORTS, DEFAULT_SETTINGS, RankSettings,
 from quillrank.sources.text_lines import number_lines, read_lines
 from quillrank.workspace import materialize, shuffle_partitions
 
+# Escaping can triple a value, and most file systems allow names of 255 bytes.
+_LONGEST_FOLDER_VALUE = 80
+
 
 def write_reports(ranks: DataFrame, output: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replace both report folders in ``output`` by ``report, node, rank``, and return those rows.
@@ -34,13 +37,14 @@ def write_reports_per(
 ) -> DataFrame:
     """Replace ``<output>/reports/<scope>=.../report=...`` for all values of ``scope`` with one sort.
 
-    A report without any node gets no folder.
+    A report without any node gets no folder. A very long value is cut short and ends in its digest.
     """
     ranks = materialize(ranks)
     folder = f"{output}/reports"
     order = [F.col(scope), F.col("report"), F.desc("rank"), F.col("node")]
     (
-        ranks.repartitionByRange(shuffle_partitions(ranks.sparkSession), *order)
+        ranks.withColumn(scope, _folder_name(F.col(scope).cast("string")))
+        .repartitionByRange(shuffle_partitions(ranks.sparkSession), *order)
         .sortWithinPartitions(*order)
         .select(scope, "report", _report_line())
         .write.mode("overwrite")
@@ -69,5 +73,10 @@ def read_reports(spark: SparkSession, output: str, reports: ReportNames = DEFAUL
     )
 
 
+def _folder_name(value: Column) -> Column:
+    shortened = F.concat(F.substring(value, 1, _LONGEST_FOLDER_VALUE // 2), F.lit("~"), F.md5(value))
+    return F.when(F.octet_length(value) <= _LONGEST_FOLDER_VALUE, value).otherwise(shortened)
+
+
 def _report_line() -> Column:
     return F.concat("node", F.lit("\t"), F.col("rank").cast("string")).alias("line")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillrank.filesystem import Files
@@ -11,6 +11,9 @@ from quillrank.sources.dump_files import VOLUMES_SUFFIX
 from quillrank.workspace import materialize
 
 BLOCKS_PER_VOLUME = 65_536
+# A name too long for a file system is continued in a subfolder. No encoded name has a tilde of its own.
+_LONGEST_NAME = 200
+_CONTINUED = "~/~"
 
 
 def restore_dumps(blocks: DataFrame, folder: str, blocks_per_volume: int = BLOCKS_PER_VOLUME) -> None:
@@ -38,15 +41,19 @@ def restore_dumps(blocks: DataFrame, folder: str, blocks_per_volume: int = BLOCK
 
 def with_archived_names(rows: DataFrame) -> DataFrame:
     """Rows read from restored dumps, with ``file_name`` as the archive spells it."""
-    return rows.withColumn("file_name", F.url_decode(F.regexp_replace("file_name", "^%$", "")))
+    return rows.withColumn("file_name", F.url_decode(F.regexp_replace("file_name", f"^%$|{_CONTINUED}", "")))
 
 
-def _name_volumes(spans: DataFrame, folder_uri: str) -> DataFrame:
-    stored_name = F.url_encode("file_name")
+def _stored_name() -> Column:
+    name = F.url_encode("file_name")
     for unsafe, escaped in (("^$", "%"), ("^_", "%5F"), (r"^\.|\.(?=volumes$)", "%2E"), (r"\*", "%2A")):
-        stored_name = F.regexp_replace(stored_name, unsafe, escaped)
+        name = F.regexp_replace(name, unsafe, escaped)
+    return F.regexp_replace(name, f".{{{_LONGEST_NAME}}}(?=.)", f"$0{_CONTINUED}")
+
+
+def _name_volumes(spans: DataFrame, folder_uri: str) -> DataFrame:
     dump = Window.partitionBy("file_name")
     number = F.row_number().over(dump.orderBy("span")) - 1
     volume = F.format_string(f"{VOLUMES_SUFFIX}/{dump_tasks.VOLUME_NAME}", number)
     suffix = F.when(F.count("*").over(dump) > 1, volume).otherwise("")
-    return spans.withColumn("uri", F.concat(F.lit(f"{folder_uri}/"), stored_name, suffix))
+    return spans.withColumn("uri", F.concat(F.lit(f"{folder_uri}/"), _stored_name(), suffix))

@@ -2,9 +2,11 @@
 
 import pytest
 
+from quillrank.graph import network
 from quillrank.graph.model import build_graph, graph_from_link_lists
 from quillrank.ranking.convergence import rank_until_settled
 from quillrank.ranking.damped import rank_graph
+from quillrank.workspace import checkpoint
 
 
 @pytest.fixture
@@ -48,6 +50,22 @@ def test_repeated_records_add_nothing_and_damping_is_a_parameter(ranks):
     assert ranks(records, 1, damping=0.5) == pytest.approx({"A": 0.75, "B": 0.75, "V": 1.0})
 
 
+def test_a_run_survives_losing_everything_that_the_executors_hold(spark, ranks, monkeypatch):
+    def checkpoint_and_lose_the_rest(state):
+        saved = checkpoint(state)
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+        losses.append(saved)
+        return saved
+
+    losses = []
+    monkeypatch.setattr(network, "checkpoint", checkpoint_and_lose_the_rest)
+    assert ranks([(["A", "B"], "V")], 25) == pytest.approx({"A": 0.26087, "B": 0.26087, "V": 0.37174}, abs=1e-5)
+    assert len(losses) == 2
+
+
 def test_no_records_give_no_ranks(ranks):
     assert ranks([], 12) == {}
 

@@ -52,7 +52,7 @@ def test_a_failing_run_leaves_the_earlier_reports(many_ranks, tmp_path):
 
 
 def test_a_large_department_gets_one_file_and_a_former_one_none(many_ranks, tmp_path):
-    for department in ("former", "large"):
+    for department in ("former " * 50, "large"):
         write_reports_per("department", many_ranks.withColumn("department", F.lit(department)), str(tmp_path))
     (folder,) = tmp_path.glob("reports/department=*/report=*")
     assert folder.parent.name == "department=large" and report_lines(folder) == MANY_LINES
