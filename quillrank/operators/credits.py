@@ -29,7 +29,9 @@ def _mentions(parsed: DataFrame, roster: DataFrame, scope: Sequence[str] = (), h
 
 
 def _other_columns(parsed: DataFrame) -> list[str]:
-    return [column for column in parsed.columns if column != "names"]
+    """Ids and offsets come first: Spark sorts to collect sets, and compares the first column fastest."""
+    ids_first = sorted(parsed.dtypes, key=lambda column: column[1] != "bigint")
+    return [name for name, _ in ids_first if name != "names"]
 
 
 def credit_members(parsed: DataFrame, roster: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +40,7 @@ def credit_members(parsed: DataFrame, roster: DataFrame, scope: Sequence[str] =
     Copies of a record merge before the shuffle, and records without a member drop out. With a
     ``scope``, a record is credited once per roster of that scope.
     """
-    grouped = _mentions(parsed, roster, scope).groupBy(*scope, *_other_columns(parsed))
+    grouped = _mentions(parsed, roster, scope).groupBy(*_other_columns(parsed), *scope)
     return materialize(grouped.agg(F.collect_set("member").alias("members")))
 
 
