@@ -67,7 +67,8 @@ class Flow:
         )
         if self.payouts is not None:
             payouts = payouts.unionByName(self.payouts)
-        return Flow(self.nodes, damped.union(restarts).toDF(*self.shares.columns), payouts)
+        # Stored, the pool's id is no constant, which Spark would fold into a join without a key.
+        return Flow(self.nodes, damped.union(restarts).toDF(*self.shares.columns), materialize(payouts))
 
     def links(self) -> DataFrame:
         """The shares, plus those that pools send on behalf of their nodes."""

@@ -63,6 +63,8 @@ class QueriedTables(Tables):
     def _run(self, query: Callable) -> tuple[str, list[tuple]]:
         options = {"output": str(self.output_of(query))} if "output" in inspect.signature(query).parameters else {}
         result = query(self._spark, self.folder, **options)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan, "every join must have a key"
         return ", ".join(f"{name} {kind}" for name, kind in result.dtypes), rows_of(result)
 
 
