@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,9 +53,14 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     when it really is small, and otherwise joins it by a plain shuffle whose hot partitions adaptive
     execution can split.
     """
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return (session or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    return _store(frame, new_folder(frame.sparkSession, "table"), session or frame.sparkSession)
+
+
+def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``job`` and store what it returns; all else that it stored on the way is removed."""
+    path = new_folder(spark, "table")
+    with temporary_results(spark):
+        return _store(job(), path, spark)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -91,5 +96,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def _store(frame: DataFrame, path: str, session: SparkSession) -> DataFrame:
+    frame.write.parquet(path)
+    return session.read.schema(frame.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/quillrank-{spark.sparkContext.applicationId}"
