@@ -12,7 +12,7 @@ from quillrank.llm.features import is_held_out
 from quillrank.llm.piece_model import read_piece_model
 from quillrank.llm.quality import QualityModel, fit_quality
 from quillrank.llm.tokenization import UnigramTokenizer
-from quillrank.llm.toxicity import SeverityModel, fit_severity, gather_examples, grade_by_frequency
+from quillrank.llm.toxicity import SeverityModel, fit_severity, gather_examples, grade_by_intensity
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -39,9 +39,9 @@ class Corpus:
         return fit_quality(self.table("documents"), self.training_labels("quality"))
 
     def severity_model(self) -> SeverityModel:
-        """Four grades, from clean to severe. The labels only say toxic or not, so the upper three go by frequency."""
+        """Four grades, from clean to severe. The labels only say toxic or not, so the upper three go by intensity."""
         examples = gather_examples(self.table("documents"), self.training_labels("toxic"))
-        return fit_severity(grade_by_frequency(examples))
+        return fit_severity(grade_by_intensity(examples))
 
 
 def load_tokenizer(path: str | None = None) -> UnigramTokenizer:

@@ -1,12 +1,11 @@
 """Grade how toxic a text is, by cumulative-link ordinal regression (McCullagh's proportional odds).
 
-One weight vector turns a text's hashed word counts into a latent score, and ordered thresholds turn
-that into grades: ``P(grade > k) = sigmoid(score - thresholds[k])``. Grade 0 means clean.
+One weight vector turns a text's counts of words and stems into a latent score, and ordered thresholds
+turn that into grades: ``P(grade > k) = sigmoid(score - thresholds[k])``. Grade 0 means clean.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +24,7 @@ from quillrank.workspace import materialize, temporary_results
 MAX_CUES = 20_000
 # A G statistic of this size has a chance of 1 in 1000 under independence.
 _SIGNIFICANT = 10.83
+_STEM_BYTES = (5, 7)
 _SCREEN_BITS = 18
 _STEPS = 400
 _SCORE_SCHEMA = "severity double, grade int, toxic_probability double"
@@ -66,8 +66,8 @@ def gather_examples(
     return Examples(cues, SparseRows(columns, values, bounds), np.maximum(table["label"].to_numpy(), 0))
 
 
-def fit_severity(examples: Examples, l1: float = 0.5) -> SeverityModel:
-    """Maximise the ordinal likelihood, less ``l1`` times the sum of the weights, by projected Adam steps.
+def fit_severity(examples: Examples, l1: float = 0.5, l2: float = 0.02) -> SeverityModel:
+    """Maximise the ordinal likelihood, less an elastic-net penalty on the weights, by projected Adam steps.
 
     Weights cannot be negative, so no amount of harmless text hides an insult. One made-up featureless
     example per grade keeps the thresholds finite and apart where a grade is never seen. Without any real
@@ -83,7 +83,7 @@ def fit_severity(examples: Examples, l1: float = 0.5) -> SeverityModel:
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         by_threshold, by_weight = ordinal_gradient(rows, grades, np.cumsum(parameters[:top]), parameters[top:])
-        gradient = np.concatenate((np.cumsum(by_threshold[::-1])[::-1], by_weight + l1))
+        gradient = np.concatenate((np.cumsum(by_threshold[::-1])[::-1], by_weight + l1 + l2 * parameters[top:]))
         mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
         rate = 0.3 * (1 - step / (_STEPS + 1))
         parameters = np.maximum(parameters - rate * mean / (np.sqrt(square) + 1e-8), floor)
@@ -102,17 +102,19 @@ def ordinal_gradient(
     return by_edge[1:-1], np.bincount(rows.columns, rows.scaled(1 - below - up_to), len(weights))
 
 
-def grade_by_frequency(examples: Examples, steps: Sequence[int] = (4, 8)) -> Examples:
-    """Grades for labels that only say toxic or not, by how often a toxic text uses the words that give it away.
+def grade_by_intensity(examples: Examples, toxic_grades: int = 3) -> Examples:
+    """Grades for labels that only say toxic or not.
 
-    Those are the words that at least double the odds in a two-grade fit. A toxic text has grade 1, and one
-    more for each of the ``steps`` that their number in it reaches.
+    A two-grade fit tells how much abusive wording each toxic text holds. By that measure, the toxic texts are
+    cut into ``toxic_grades`` groups of equal size, from grade 1 up.
     """
     flagged = examples._replace(grades=np.minimum(examples.grades, 1))
-    model = fit_severity(flagged)
-    telling = np.isin(examples.cues, model.cues[model.weights >= np.log(2)])
-    counts = examples.rows._replace(values=np.rint(np.exp2(examples.rows.values) - 1)).dot(telling)
-    return examples._replace(grades=flagged.grades * (1 + np.searchsorted(steps, counts, side="right")))
+    model, weights = fit_severity(flagged), np.zeros(len(examples.cues))
+    weights[np.isin(examples.cues, model.cues)] = model.weights
+    intensity = examples.rows.dot(weights)
+    ladder = np.sort(intensity[flagged.grades > 0])
+    steps_up = np.searchsorted(ladder, intensity) * toxic_grades // max(len(ladder), 1)
+    return examples._replace(grades=flagged.grades * (1 + steps_up))
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -154,10 +156,17 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
     return hit + miss
 
 
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``rows, hashes``. Through their stems, forms of a word that were never seen in training count too."""
+    words = split_terms(texts)
+    forms = [words, *map(words.stems, _STEM_BYTES)]
+    rows, hashes = zip(*((row_numbers(form.bounds), form.hashes.view(np.int64)) for form in forms))
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def _count_words(batch: pa.RecordBatch) -> list:
     """Each word of the batch, with the number of texts and of graded texts that hold it."""
-    words = split_terms(batch["text"])
-    held = pa.table({"word": words.hashes.view(np.int64), "row": row_numbers(words.bounds)})
+    held = pa.table(list(_words_and_stems(batch["text"])), ["row", "word"])
     held = held.group_by(["word", "row"], use_threads=False).aggregate([])
     vocabulary, word_numbers = np.unique(held["word"].to_numpy(), return_inverse=True)
     graded = batch["label"].to_numpy()[held["row"].to_numpy()] > 0
@@ -165,14 +174,13 @@ def _count_words(batch: pa.RecordBatch) -> list:
 
 
 def _cue_features(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    words = split_terms(texts)
-    hashes, low_bits = words.hashes.view(np.int64), (1 << _SCREEN_BITS) - 1
+    (rows, hashes), low_bits = _words_and_stems(texts), (1 << _SCREEN_BITS) - 1
     screen = np.zeros(low_bits + 1, bool)
     screen[cues & low_bits] = True
     at = np.flatnonzero(screen[hashes & low_bits])
     columns = np.searchsorted(cues, hashes[at])
     known = cues.take(columns, mode="clip") == hashes[at]
-    counts = SparseRows.count(words.text_of(at[known]), columns[known], len(texts))
+    counts = SparseRows.count(rows[at[known]], columns[known], len(texts))
     return counts._replace(values=np.log2(1 + counts.values))
 
 

@@ -38,6 +38,13 @@ class Words(NamedTuple):
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
+    def stems(self, length: int) -> Words:
+        """The words of ``length`` bytes or more, hashed by that many. No stem has the hash of a whole word."""
+        kept = np.flatnonzero(self.stops - self.starts >= length)
+        starts = self.starts[kept]
+        hashes = ~_hash_bytes(self.data, starts, np.full(len(kept), length))
+        return Words(self.data, starts, starts + length, hashes, np.searchsorted(kept, self.bounds))
+
 
 def split_words(texts: pa.Array, lower_ascii: bool = False) -> Words:
     """The runs of anything but ASCII white space."""
