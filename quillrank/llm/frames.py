@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quillrank.llm.arrays import SLICE_BYTES, small_slices
 from quillrank.workspace import keep_only_result
 
+MAX_BROADCAST_BYTES = 64 << 20
+_ROW_OVERHEAD_BYTES = 48
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,6 +36,17 @@ def staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its rows are measured to need at most ``MAX_BROADCAST_BYTES``.
+
+    It is for the joins that would otherwise shuffle every text of the corpus. A larger table is joined by
+    that shuffle, with the same result.
+    """
+    widths = (_bytes_in(F.col(field.name), field.dataType) for field in stored.schema)
+    size = stored.agg(F.sum(sum(widths, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
@@ -97,6 +110,17 @@ def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return keyed.join(findings.alias("finding"), same_id & same_text, how).drop(version)
 
 
+def _bytes_in(value: Column, kind: DataType) -> Column:
+    """About what a value takes in Spark's row format."""
+    if isinstance(kind, ArrayType):
+        inner = F.aggregate(value, F.lit(8).cast("bigint"), lambda total, item: total + _bytes_in(item, kind.elementType))
+    elif isinstance(kind, StructType):
+        inner = sum((_bytes_in(value[field.name], field.dataType) for field in kind), F.lit(8))
+    else:
+        inner = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    return 8 + F.coalesce(inner, F.lit(0))
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.llm.components import smallest_reachable
-from quillrank.llm.frames import keyed_texts, map_texts, staged
+from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, staged
 from quillrank.llm.shingles import Similarity, link_cells, sketch_documents
 from quillrank.workspace import materialize
 
@@ -43,7 +43,8 @@ def near_duplicates(
     copies = comparable.join(originals, ["digest", "n_shingles"]).where("doc_id <> parent")
 
     members = _neighbourhoods(comparable, originals, similarity.banding().quorum, block_shingles)
-    suspects = materialize(texts.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id", "version"]))
+    suspects = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+    suspects = materialize(suspects.dropDuplicates(["doc_id", "version"]))
     links = _verified_links(_within_blocks(members), suspects, similarity)
     components = smallest_reachable(materialize(links.union(copies.select("doc_id", "parent"))))
 
@@ -60,7 +61,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns."""
-    dropped = near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
+    dropped = broadcast_if_small(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
