@@ -18,7 +18,7 @@ from quillrank.llm.shingles import Similarity, link_cells, sketch_documents
 from quillrank.workspace import materialize
 
 BLOCK_SHINGLES = 300_000
-_SHINGLES_PER_ROW = 500
+_SHINGLES_PER_ROW = 1_200
 _SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
 
 
@@ -45,8 +45,8 @@ def near_duplicates(
     members = _neighbourhoods(comparable, originals, similarity.banding().quorum, block_shingles)
     suspects = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
     suspects = materialize(suspects.dropDuplicates(["doc_id", "version"]))
-    links = _verified_links(_within_blocks(members), suspects, similarity)
-    components = smallest_reachable(materialize(links.union(copies.select("doc_id", "parent"))))
+    links = materialize(_verified_links(_within_blocks(members), suspects, similarity))
+    components = smallest_reachable(links.union(materialize(copies.select("doc_id", "parent"))))
 
     divided = members.where("blocks > 1")
     if not divided.isEmpty():
