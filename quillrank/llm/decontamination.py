@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.llm.arrays import to_lists
-from quillrank.llm.frames import keyed_texts, map_texts, staged, text_or_empty, with_findings, without_findings
+from quillrank.llm.frames import (
+    broadcast_if_small,
+    keyed_texts,
+    map_texts,
+    staged,
+    text_or_empty,
+    with_findings,
+    without_findings,
+)
 from quillrank.llm.words import hash_patterns, split_terms
 from quillrank.workspace import materialize
 
@@ -84,7 +92,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
         "item_ids": F.coalesce("finding.item_ids", F.array()),
         "overlap_words": F.coalesce("finding.overlap_words", F.lit(0)),
     }
-    return with_findings(docs, findings, columns)
+    return with_findings(docs, materialize(findings), columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -112,7 +120,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         f"doc_id bigint, version bigint, {_SEED_SCHEMA}",
     )
     wanted = wanted.toDF("item_id", "seed", "item_position", "item_words", "item_around")
-    hits = found.drop("n_words").join(wanted.hint("merge"), "seed")
+    hits = found.drop("n_words").join(broadcast_if_small(wanted), "seed")
     return (
         _verified(hits, seeds)
         .groupBy("doc_id", "version", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))

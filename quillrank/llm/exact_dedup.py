@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.llm.frames import staged, text_or_empty
+from quillrank.llm.frames import broadcast_if_small, staged, text_or_empty
 from quillrank.workspace import materialize
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
@@ -43,7 +43,7 @@ def exact_duplicates(
         content_hash(text).alias("hash"),
         F.struct(F.lit(True), *carry).alias("carried"),
     )
-    repeated = materialize(rows.groupBy("hash").count().where("count > 1"))
+    repeated = broadcast_if_small(materialize(rows.groupBy("hash").count().where("count > 1")))
     marked = materialize(
         rows.join(repeated, "hash", "left").withColumn("text", F.when(F.col("count") > 1, F.col("text")))
     )

@@ -58,7 +58,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """``docs`` with ``columns`` added or replaced, given at most one finding per ``doc_id, version``.
+    """``docs`` with ``columns`` added or replaced, given at most one stored finding per ``doc_id, version``.
 
     The expressions name their inputs ``document.<column>`` and ``finding.<column>``; the latter are
     null for a document without a finding.
@@ -73,7 +73,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: dict[str, Colum
 
 def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id, version`` is not among ``findings``."""
-    return _join_findings(docs, findings, "left_anti")
+    return _join_findings(docs, findings.select("doc_id", "version"), "left_anti")
 
 
 def map_texts(rows: DataFrame, task: Callable[[pa.RecordBatch], Iterable], schema: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     keyed = docs.withColumn(version, F.xxhash64(text_or_empty())).alias("document")
     same_id = F.col("document.doc_id").cast("bigint").eqNullSafe(F.col("finding.doc_id"))
     same_text = F.col(version) == F.col("finding.version")
-    return keyed.join(findings.alias("finding"), same_id & same_text, how).drop(version)
+    return keyed.join(broadcast_if_small(findings).alias("finding"), same_id & same_text, how).drop(version)
 
 
 def _bytes_in(value: Column, kind: DataType) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.llm.frames import map_texts, staged, text_or_empty
+from quillrank.llm.frames import broadcast_if_small, map_texts, staged, text_or_empty
 from quillrank.llm.markup import parse_page
 from quillrank.llm.page_templates import Template, Token, extract_text, nest_template, page_tokens
 from quillrank.llm.urls import url_host
@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
         url_host(text_or_empty("url")).alias("host"),
         text_or_empty("html").cast("binary").alias("text"),
     )
-    fitted = rows.join(deduce_templates(pages, min_pages, min_share), "host", "left")
+    fitted = rows.join(broadcast_if_small(deduce_templates(pages, min_pages, min_share)), "host", "left")
     schema = "page_id bigint, url string, text string, by_site_template boolean"
     return map_texts(fitted, _extract, schema).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "by_site_template"

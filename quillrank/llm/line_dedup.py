@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.llm.frames import keyed_texts, map_texts, staged, with_findings
+from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, staged, with_findings
 from quillrank.workspace import materialize
 
 _KEY = ["doc_id", "version"]
@@ -107,7 +107,8 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
             F.substring("text", chunk["start"] + 1, chunk["stop"] - chunk["start"]).alias("content"),
         ),
     )
-    contents = materialize(texts.join(materialize(nominated), _KEY).select(*_KEY, F.inline(fetched)))
+    suspects = texts.join(broadcast_if_small(materialize(nominated)), _KEY)
+    contents = materialize(suspects.select(*_KEY, F.inline(fetched)))
 
     place = F.struct("doc_id", "version", "chunk.start")
     firsts = materialize(contents.groupBy("hash", "content").agg(F.min(place).alias("first")))

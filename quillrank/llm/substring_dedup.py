@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.llm.arrays import from_binary, from_lists, row_numbers, to_lists
-from quillrank.llm.frames import keyed_texts, map_texts, staged
+from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, staged
 from quillrank.llm.words import Words, hash_patterns, split_words
 from quillrank.workspace import materialize
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor
         raise ValueError("anchor_words must be between 1 and min_words")
     texts = keyed_texts(docs)
     repeats = _find_repeats(texts.where("doc_id IS NOT NULL"), min_words, anchor_words)
-    return map_texts(texts.join(repeats, _KEY, "left"), _cut_spans, _RESULT_SCHEMA)
+    return map_texts(texts.join(broadcast_if_small(repeats), _KEY, "left"), _cut_spans, _RESULT_SCHEMA)
 
 
 @staged
@@ -65,7 +65,7 @@ def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFr
             F.collect_set(F.when(F.col("doc_id") == F.col("first_id"), F.col("anchor"))).alias("led"),
         )
     )
-    seeded = texts.join(materialize(seeds), _KEY).dropDuplicates(_KEY)
+    seeded = texts.join(broadcast_if_small(materialize(seeds)), _KEY).dropDuplicates(_KEY)
     contexts = materialize(map_texts(seeded, partial(_cut_contexts, **lengths), _CONTEXT_SCHEMA))
 
     sources = contexts.where("is_source").selectExpr(
