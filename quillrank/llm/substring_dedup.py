@@ -10,7 +10,7 @@ document; they are settled among themselves by a 128-bit hash of their words.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -54,7 +54,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor
 
 @staged
 def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """``doc_id, version, spans`` of the documents that repeat earlier ones; the spans may overlap."""
+    """``doc_id, version, spans`` of the documents that repeat earlier ones."""
     lengths = {"min_words": min_words, "anchor_words": anchor_words}
     anchors = materialize(map_texts(texts, partial(_list_anchors, **lengths), f"{_KEY_SCHEMA}, anchors array<bigint>"))
     seeds = (
@@ -77,10 +77,19 @@ def _find_repeats(texts: DataFrame, min_words: int, anchor_words: int) -> DataFr
 
     settled = _with_first_document(matches.where("open_window IS NOT NULL"), "open_window").where("doc_id > first_id")
     repeats = matches.where("open_window IS NULL").unionByName(settled.drop("first_id"))
-    spans = repeats.withColumn("start", F.explode("starts")).selectExpr(
-        *_KEY, "struct(start + skip AS start, start + skip + length AS stop) AS span"
-    )
-    return spans.groupBy(*_KEY).agg(F.collect_set("span").alias("spans"))
+    placed = repeats.withColumn("start", F.explode("starts"))
+    return _maximal_spans(placed.selectExpr(*_KEY, "start + skip AS start", "start + skip + length AS stop"))
+
+
+def _maximal_spans(ranges: DataFrame) -> DataFrame:
+    """Each document's ``start, stop`` ranges as sorted ``spans``, with those that overlap or touch made one.
+
+    With starts and stops sorted apart, there is a gap wherever a start lies behind the stop before it.
+    """
+    ends = ranges.groupBy(*_KEY).agg(*(F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop")))
+    opening = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
+    closing = "filter(stops, (stop, i) -> i + 1 = size(stops) OR stop < get(starts, i + 1))"
+    return ends.selectExpr(*_KEY, f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b AS stop)) AS spans")
 
 
 def _with_first_document(rows: DataFrame, key: str) -> DataFrame:
@@ -166,7 +175,7 @@ def _cut_spans(batch: pa.RecordBatch) -> list:
     words, edges = split_words(batch["text"]), from_binary(batch["text"])[1].tolist()
     texts, removed, all_spans = [], [], []
     for row, found in enumerate(batch["spans"].to_pylist()):
-        spans = list(_merged(sorted((span["start"], span["stop"]) for span in found or ())))
+        spans = [(span["start"], span["stop"]) for span in found or ()]
         first_word, end_word = words.bounds[row : row + 2]
         pieces, resume = [], edges[row]
         for start, stop in spans:
@@ -176,16 +185,3 @@ def _cut_spans(batch: pa.RecordBatch) -> list:
         removed.append(sum(stop - start for start, stop in spans))
         all_spans.append(spans)
     return [batch["doc_id"], texts, np.diff(words.bounds), removed, all_spans]
-
-
-def _merged(spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Sorted ranges, with those that overlap or touch made one."""
-    if not spans:
-        return
-    begin, end = spans[0]
-    for start, stop in spans:
-        if start > end:
-            yield begin, end
-            begin = start
-        end = max(end, stop)
-    yield begin, end
