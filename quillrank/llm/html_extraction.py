@@ -25,7 +25,7 @@ MIN_SHARE = 0.3
 _ORDERED_SHARE = 0.8
 _TOKEN_SCHEMA = (
     "host string, page bigint, token bigint, parent bigint, tag binary, name binary, "
-    "count bigint, position bigint, chars bigint, own_chars bigint"
+    "count bigint, position bigint, chars bigint"
 )
 
 
@@ -70,7 +70,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
         F.count("*").alias("support"),
         F.min("position").alias("position"),
-        *(F.sum(name).alias(name) for name in ("count", "chars", "own_chars")),
+        *(F.sum(name).alias(name) for name in ("count", "chars")),
     )
     frequent = vectors.where(F.col("support") >= min_pages).join(sizes, "host")
     frequent = materialize(frequent.where(F.col("support") >= min_share * F.col("pages")))

@@ -68,12 +68,13 @@ class Role:
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags; ``token`` stands for this text in this role."""
+    """A run of text between block-level tags; ``token`` stands for this text in this role; ``chars`` omits links."""
 
     role: Role
     text: bytes
     token: int
     position: int
+    chars: int
 
 
 class Page(NamedTuple):
@@ -191,9 +192,10 @@ class _Reader:
         raw, role = b"".join(self._pieces), self._open[-1].role
         text = b" ".join((_decode_references(raw) if b"&" in raw else raw).split())
         if text.replace("\N{NO-BREAK SPACE}".encode(), b"").strip():
-            self._blocks.append(Block(role, text, xxh3_64_intdigest(text, role.token + 1) >> 1, self._position()))
+            token, linked = xxh3_64_intdigest(text, role.token + 1) >> 1, len(text) * self._link_chars // len(raw)
+            self._blocks.append(Block(role, text, token, self._position(), len(text) - linked))
             role.chars += len(text)
-            role.link_chars += len(text) * self._link_chars // len(raw)
+            role.link_chars += linked
         self._pieces, self._link_chars = [], 0
 
     def _position(self) -> int:

@@ -11,14 +11,14 @@ from quillrank.llm.markup import Page, is_container
 _PARTS_OF_PROSE = frozenset(b"blockquote details dl figure header hgroup ol section ul".split())
 _DOMINANT_SHARE = 0.6
 _HEADLINED_SHARE = 0.2
-_FIXED_SHARE = 1 / 3
+_FREE_SHARE = 0.5
 _LINK_SHARE = 2 / 3
 
 
 class Token(NamedTuple):
     """A role, or a text in the role ``parent`` (its ``tag`` is then empty), summed over some pages.
 
-    A role's ``chars`` count all text inside it that is not a link, and ``own_chars`` its direct text.
+    A role's ``chars`` count all text inside it that is not a link.
     """
 
     token: int
@@ -28,7 +28,6 @@ class Token(NamedTuple):
     count: int
     position: int
     chars: int
-    own_chars: int
 
 
 class Template(NamedTuple):
@@ -44,48 +43,30 @@ def page_tokens(page: Page) -> Iterator[Token]:
         inside[role] += role.chars - role.link_chars
         inside[role.parent] += inside[role]
         parent = role.parent and role.parent.token
-        yield Token(role.token, parent, role.tag, role.name, role.count, role.position, inside[role], role.chars)
+        yield Token(role.token, parent, role.tag, role.name, role.count, role.position, inside[role])
     counts = Counter(block.token for block in page.blocks)
     for block in page.blocks:
         if count := counts.pop(block.token, 0):
-            chars = count * len(block.text)
-            yield Token(block.token, block.role.token, b"", b"", count, block.position, chars, chars)
+            yield Token(block.token, block.role.token, b"", b"", count, block.position, count * block.chars)
 
 
 def nest_template(classes: list[list[Token]]) -> Template | None:
     """The template of a site's ordered, frequent classes; None if they hold no root or leave no text free.
 
-    A class is nested if the enclosing role of each of its tokens is in it or in another nested class.
+    Classes nest through their roles: a token belongs to the template if the role around it does.
     The article's slot is found by walking down the nested roles for as long as one of them holds most
     of the text that varies from page to page.
     """
     tokens = _nested_tokens(classes)
     roles = {token.token: token for token in tokens if token.tag}
-    children, texts = defaultdict(list), defaultdict(list)
-    for token in tokens:
-        (children if token.tag else texts)[token.parent].append(token)
-    if not children[None]:
+    articles = {token for token, role in roles.items() if role.tag == b"article"}
+    fixed = _unless_shared_content(roles, [token for token in tokens if not token.tag], articles)
+    slot = _main_slot(roles, _free_chars(roles, fixed))
+    if not slot:
         return None
-
-    fixed, free = set(), {token: role.chars for token, role in roles.items()}
-    for parent, candidates in texts.items():
-        chars, own_chars = sum(text.chars for text in candidates), roles[parent].own_chars
-        # Where much but not all of a role's text is shared, the pages are versions of one article.
-        if chars <= _FIXED_SHARE * own_chars or chars >= own_chars or len(candidates) < 3:
-            fixed.update(text.token for text in candidates)
-            for role in _lineage(roles, parent):
-                free[role] = max(free[role] - chars, 0)
-
-    def around(*tags: bytes) -> set[int]:
-        marked = (token for token, role in roles.items() if role.tag in tags and free[token])
-        return {outer for token in marked for outer in _lineage(roles, token)}
-
-    slot, articles, headlines = children[None][0], around(b"article", b"main"), around(b"h1")
-    if not free[slot.token]:
-        return None
-    while slot.tag != b"article" and (inner := _inner_slot(slot, children[slot.token], free, articles, headlines)):
-        slot = inner
-    return Template(slot.token, frozenset(fixed))
+    if slot.parent is not None:
+        fixed = _unless_shared_content(roles, fixed, {slot.token})
+    return Template(slot.token, frozenset(text.token for text in fixed))
 
 
 def extract_text(page: Page, template: Template | None) -> tuple[bytes, bool]:
@@ -102,17 +83,13 @@ def extract_text(page: Page, template: Template | None) -> tuple[bytes, bool]:
 
 
 def _nested_tokens(classes: list[list[Token]]) -> list[Token]:
-    needs = [{token.parent for token in members} - {token.token for token in members} - {None} for members in classes]
-    waiting = defaultdict(list)
-    for number, roles in enumerate(needs):
-        for role in roles:
-            waiting[role].append(number)
-    nested = [token for members, roles in zip(classes, needs) if not roles for token in members]
+    inside = defaultdict(list)
+    for members in classes:
+        for token in members:
+            inside[token.parent].append(token)
+    nested = inside.pop(None, [])
     for token in nested:
-        for number in waiting.pop(token.token, ()):
-            needs[number].remove(token.token)
-            if not needs[number]:
-                nested.extend(classes[number])
+        nested.extend(inside.pop(token.token, ()))
     return nested
 
 
@@ -122,11 +99,44 @@ def _lineage(roles: dict[int, Token], role: int | None) -> Iterator[int]:
         role = roles[role].parent
 
 
+def _free_chars(roles: dict[int, Token], fixed: list[Token]) -> dict[int, int]:
+    """How much text each role holds besides the ``fixed`` texts."""
+    free = {token: role.chars for token, role in roles.items()}
+    for text in fixed:
+        for role in _lineage(roles, text.parent):
+            free[role] = max(free[role] - text.chars, 0)
+    return free
+
+
+def _unless_shared_content(roles: dict[int, Token], fixed: list[Token], slots: set[int]) -> list[Token]:
+    """``fixed``, but for the texts that make up most of one of the ``slots``: there, pages copy one article."""
+    free = _free_chars(roles, fixed)
+    copied = {slot for slot in slots if free[slot] < _FREE_SHARE * roles[slot].chars}
+    return [text for text in fixed if copied.isdisjoint(_lineage(roles, text.parent))]
+
+
+def _main_slot(roles: dict[int, Token], free: dict[int, int]) -> Token | None:
+    children, articles, headlines = defaultdict(list), set(), set()
+    for role in reversed(roles.values()):
+        if free[role.token]:
+            children[role.parent].append(role)
+            for marked, tags in ((articles, (b"article", b"main")), (headlines, (b"h1",))):
+                if role.tag in tags or role.token in marked:
+                    marked.update((role.token, role.parent))
+    slot, inner = None, next(iter(children[None]), None)
+    while inner:
+        slot = inner
+        inner = None if slot.tag == b"article" else _inner_slot(slot, children[slot.token], free, articles, headlines)
+    return slot
+
+
 def _inner_slot(
-    slot: Token, children: list[Token], free: dict[int, int], articles: set[int], headlines: set[int]
+    slot: Token, filled: list[Token], free: dict[int, int], articles: set[int], headlines: set[int]
 ) -> Token | None:
-    """The child of ``slot`` that holds the whole article, if one does."""
-    filled = [child for child in children if free[child.token]]
+    """Of the children of ``slot`` that are ``filled`` with free text, the one that holds the whole article, if any.
+
+    ``articles`` and ``headlines`` are the roles that are, or enclose, an article element and a main heading.
+    """
 
     def share(child: Token) -> float:
         return free[child.token] / free[slot.token]
