@@ -2,7 +2,9 @@
 
 Candidate pairs are never written out. The buckets that one document leads are pooled into a
 *neighbourhood*, whose texts meet in *cells* of bounded size; a task returns only a spanning forest
-of each cell. A group of near copies therefore costs work in proportion to its size.
+of each cell. A large neighbourhood is cut into blocks, and costs work in proportion to its size both
+if it is a group of near copies, which its leaders tie together, and if its documents merely share a
+passage, which their private shingles prove. Only what neither settles is compared across blocks.
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 
 from quillrank.llm.components import smallest_reachable
 from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, staged
-from quillrank.llm.shingles import Similarity, link_cells, sketch_documents
+from quillrank.llm.shingles import Similarity, link_cells, list_holders, sketch_documents
 from quillrank.workspace import materialize
 
 BLOCK_SHINGLES = 300_000
 _SHINGLES_PER_ROW = 1_200
 _SKETCH_SCHEMA = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+_HOLDER_SCHEMA = "shingle bigint, low bigint, high bigint, strays array<bigint>"
+_ROUNDING_SLACK = 1e-9
 
 
 @staged
@@ -50,9 +54,10 @@ def near_duplicates(
 
     divided = members.where("blocks > 1")
     if not divided.isEmpty():
-        late_links = materialize(_verified_links(_across_blocks(divided, components), suspects, similarity))
-        if not late_links.isEmpty():
-            components = smallest_reachable(components.union(late_links))
+        undecided = _without_hopeless_strays(_with_strays(divided, components), suspects, similarity)
+        seats = materialize(_across_blocks(undecided, block_shingles))
+        if not seats.isEmpty() and not (links := materialize(_verified_links(seats, suspects, similarity))).isEmpty():
+            components = smallest_reachable(components.union(links))
 
     return _labelled(sketches, components).selectExpr(
         "doc_id", "n_shingles", "label AS component_id", "doc_id <=> label AS kept"
@@ -66,10 +71,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _neighbourhoods(sketches: DataFrame, originals: DataFrame, quorum: int, block_shingles: int) -> DataFrame:
-    """``hood, doc_id, leader, blocks``: any two distinct sets that share ``quorum`` bands share a ``hood``.
+    """``hood, doc_id, n_shingles, leads, blocks``: distinct sets that share ``quorum`` bands share a ``hood``.
 
     Two such sets also share one of the buckets that are left when each skips its ``quorum - 1`` most
-    crowded ones. That thins out the buckets which common lines and passages fill.
+    crowded ones. That thins out the buckets which common lines and passages fill. A neighbourhood is led
+    by its oldest document and by its shortest, which has least besides what they all share.
     """
     bands = sketches.select("doc_id", F.posexplode("bands")).select("doc_id", F.xxhash64("pos", "col").alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("doc_id").alias("hood"))
@@ -84,39 +90,61 @@ def _neighbourhoods(sketches: DataFrame, originals: DataFrame, quorum: int, bloc
             F.explode(hoods).alias("hood"), "doc_id", "n_shingles"
         )
     )
-    load = F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW)
     sizes = members.groupBy("hood").agg(
-        F.min("doc_id").alias("leader"),
-        F.max("doc_id").alias("last"),
-        F.least(F.ceil(load / block_shingles), F.count("*")).alias("blocks"),
+        F.min("doc_id").alias("oldest"),
+        F.max("doc_id").alias("newest"),
+        F.min(F.struct("n_shingles", "doc_id"))["doc_id"].alias("shortest"),
+        _blocks_for(F.lit(True), block_shingles).alias("blocks"),
     )
-    sizes = materialize(sizes.where("leader <> last"))
-    return materialize(members.join(sizes, "hood").select("hood", "doc_id", "leader", "blocks"))
+    members = members.join(materialize(sizes.where("oldest <> newest")), "hood")
+    return materialize(members.selectExpr("hood", "doc_id", "n_shingles", "doc_id IN (oldest, shortest) AS leads", "blocks"))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """One cell per block of a neighbourhood. Its leader joins every block, which ties near copies together."""
+    """One cell per block of a neighbourhood. Its leaders join every block, which ties near copies together."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(F.array(_block_among(F.col("blocks"))))
+    blocks = F.when(F.col("leads"), everywhere).otherwise(F.array(_block_among(F.col("blocks"))))
     return members.withColumn("block", F.explode(blocks)).selectExpr(
         "doc_id", "doc_id AS label", "struct(hood, block) AS cell", "true AS is_target", "true AS is_seeker"
     )
 
 
-def _across_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Cells in which the *strays*, those outside their neighbourhood's largest component, meet all others."""
+def _with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of neighbourhoods with several components. One outside the largest component ``is_stray``."""
     members = materialize(_labelled(members, components))
-    shares = members.groupBy("hood", "label").count().groupBy("hood")
-    shares = shares.agg(
-        F.max(F.struct("count", "label"))["label"].alias("main"), (F.max("count") / F.sum("count")).alias("main_share")
+    sizes = members.groupBy("hood", "label").count().groupBy("hood")
+    mixed = sizes.agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("components"))
+    members = members.join(materialize(mixed.where("components > 1")), "hood")
+    return members.selectExpr("hood", "doc_id", "n_shingles", "label", "label <> main AS is_stray")
+
+
+def _without_hopeless_strays(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``members``, less the strays with so many shingles found in no other component that no link can reach them."""
+    involved = members.groupBy("doc_id", "label").agg(F.bool_or("is_stray").alias("is_stray")).join(texts, "doc_id")
+    involved = involved.withColumn("is_stray", F.expr("is_stray AND count(*) OVER (PARTITION BY doc_id) = 1"))
+    held = materialize(map_texts(involved, partial(list_holders, similarity=similarity), _HOLDER_SCHEMA))
+    spread = held.groupBy("shingle").agg((F.min("low") < F.max("high")).alias("is_shared"))
+    private = held.where("size(strays) > 0").join(materialize(spread.where("is_shared")), "shingle", "left_anti")
+    private = private.select(F.explode("strays").alias("doc_id")).groupBy("doc_id").count()
+
+    threshold, shareable = similarity.threshold - _ROUNDING_SLACK, F.expr("n_shingles - coalesce(count, 0)")
+    hopeful = materialize(members.join(private, "doc_id", "left").where(shareable >= threshold * F.col("n_shingles")))
+    partners = materialize(hopeful.groupBy("hood").agg(F.min("n_shingles").alias("smallest")))
+    least_union = F.col("n_shingles") + F.col("smallest") - shareable
+    return hopeful.join(partners, "hood").where(shareable >= threshold * least_union)
+
+
+def _across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Cells in which every block of a neighbourhood's strays meets every block of strays and of the others."""
+    is_stray, stray_blocks, main_blocks = F.col("is_stray"), F.col("stray_blocks"), F.col("main_blocks")
+    layout = members.groupBy("hood").agg(
+        _blocks_for(is_stray, block_shingles).alias("stray_blocks"),
+        _blocks_for(~is_stray, block_shingles).alias("main_blocks"),
     )
-    stray_blocks = F.ceil(F.col("blocks") * (1 - F.col("main_share")))
-    main_blocks = F.ceil(F.col("blocks") * F.col("main_share"))
-    is_stray = F.col("label") != F.col("main")
     own = F.when(is_stray, _block_among(stray_blocks)).otherwise(stray_blocks + _block_among(main_blocks))
     partners = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, main_blocks).otherwise(0) - 1)
     return (
-        members.join(materialize(shares.where("main_share < 1")), "hood")
+        members.join(materialize(layout.where("stray_blocks > 0")), "hood")
         .select("hood", "doc_id", "label", own.alias("own"), F.explode(partners).alias("other"))
         .selectExpr(
             "doc_id",
@@ -138,6 +166,12 @@ def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity)
     return cells.mapInArrow(partial(link_cells, similarity=similarity), "node bigint, parent bigint")
 
 
+def _blocks_for(counted: Column, block_shingles: int) -> Column:
+    """An aggregate: how many blocks the ``counted`` members fill."""
+    load = F.sum(F.when(counted, F.col("n_shingles") + _SHINGLES_PER_ROW).otherwise(0))
+    return F.least(F.ceil(load / block_shingles), F.count_if(counted))
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("hood", "doc_id"), blocks)
 

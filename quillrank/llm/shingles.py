@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from quillrank.llm.arrays import GOLDEN, bounds_of, mix, ranges, small_slices, to_lists
+from quillrank.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_numbers, small_slices, to_lists
 from quillrank.llm.set_sketch import Banding, JointLikelihood, sketch_sets
 from quillrank.llm.words import hash_patterns, split_words
 
@@ -71,6 +71,17 @@ def sketch_documents(batch: pa.RecordBatch, similarity: Similarity) -> list:
     return [batch["doc_id"], np.diff(bounds), digests, lists]
 
 
+def list_holders(batch: pa.RecordBatch, similarity: Similarity) -> list:
+    """Each distinct shingle of a batch, the lowest and highest ``label`` that holds it, and its holders that are strays."""
+    hashes, bounds = similarity.hashed_shingles(batch["text"])
+    order = np.argsort(hashes)
+    rows, (shingles, firsts) = row_numbers(bounds)[order], np.unique(hashes[order], return_index=True)
+    labels = batch["label"].to_numpy()[rows]
+    strays = np.flatnonzero(batch["is_stray"].to_numpy(zero_copy_only=False)[rows])
+    holders = to_lists(batch["doc_id"].to_numpy()[rows[strays]], np.searchsorted(strays, np.append(firsts, len(rows))))
+    return [shingles.view(np.int64), np.minimum.reduceat(labels, firsts), np.maximum.reduceat(labels, firsts), holders]
+
+
 def link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """``node, parent`` links between labels, which connect all that the similar pairs of each cell connect.
 
