@@ -49,7 +49,7 @@ class Cohorts:
         """``scope..., node, cohort, weight``: the summed weight of each node's implied edges, in or out."""
         others = F.col("other_size") - (F.col("cohort") == F.col("other")).cast("int")
         per_cohort = self.meetings.groupBy("cohort").agg(F.sum(others * F.col("weight")).alias("weight"))
-        return self.seats.join(per_cohort, "cohort")
+        return self.seats.join(materialize(per_cohort), "cohort")
 
     def without_implied(self, edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         """``edges``, stored, less those that a wide record gives as well, so that each counts once."""

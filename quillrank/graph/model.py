@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank.graph.cohorts import Cohorts, merge_repeats
@@ -37,6 +37,11 @@ class Graph:
     cohorts: Cohorts | None = None
     extra_nodes: DataFrame | None = None
 
+    @property
+    def sparkSession(self) -> SparkSession:
+        """Named as on a DataFrame, so that helpers can take either."""
+        return self.edges.sparkSession
+
     def degrees(self) -> DataFrame:
         """``scope..., node, out_degree, in_degree`` for every node, as sums of edge weights."""
         ends = self.edges.selectExpr(
@@ -51,7 +56,7 @@ class Graph:
         )
 
     def gather(self, state: DataFrame, *merge: Column) -> DataFrame:
-        """Merge each node's row of ``state`` with the rows of the nodes that link to it.
+        """Merge each node's row of the stored ``state`` with the rows of the nodes that link to it.
 
         The ``merge`` aggregates must give back the columns they read, and must not mind meeting a
         row twice, like a minimum or a union of sketches.
@@ -61,7 +66,8 @@ class Graph:
         rows = state.unionByName(sent.drop("node").withColumnRenamed("dst", "node"))
         if self.cohorts:
             pooled = self.cohorts.seats.join(state, key).groupBy(F.col("cohort").alias("other")).agg(*merge)
-            met = self.cohorts.meetings.select("cohort", "other").join(pooled, "other").groupBy("cohort").agg(*merge)
+            met = self.cohorts.meetings.select("cohort", "other").join(materialize(pooled), "other")
+            met = materialize(met.groupBy("cohort").agg(*merge))
             rows = rows.unionByName(self.cohorts.seats.join(met, "cohort").drop("cohort"))
         return rows.groupBy(*key).agg(*merge)
 
@@ -106,7 +112,7 @@ def graph_from_link_lists(link_lists: DataFrame) -> Graph:
     return Graph(edges, extra_nodes=link_lists.select(F.col("node_name").alias("node")))
 
 
-def split_off_wide(records: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
+def _split_off_wide(records: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
     """The records whose array ``column`` may be paired up in place, and the wide ones if there are enough."""
     is_wide = F.size(column) > WIDE_ABOVE
     wide_edges = records.where(is_wide).agg(F.sum(F.pow(F.size(column), 2))).first()[0] or 0
@@ -120,7 +126,7 @@ def _crowded_records(memberships: DataFrame) -> DataFrame:
 
 
 def _link_members(teams: DataFrame, scope: Sequence[str], weighted: bool = False) -> tuple[DataFrame, Cohorts | None]:
-    narrow, wide = split_off_wide(teams, "members")
+    narrow, wide = _split_off_wide(teams, "members")
     links = coauthor_links(narrow, tiled=False)
     if wide is None:
         return links, None

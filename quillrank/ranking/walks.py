@@ -11,7 +11,7 @@ from quillrank.operators.numbering import with_names
 from quillrank.operators.tiles import spread_out
 from quillrank.ranking.flow import RESTART_POOL, Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
-from quillrank.workspace import materialize
+from quillrank.workspace import leaves_only_result, materialize
 
 _POOL_PART_OF_ERROR = 0.1
 # Passing on a little early keeps one push from tipping over the next node, and that one the next.
@@ -34,6 +34,7 @@ def rank_with_restart(
     return flow.settle(state).where(F.col("rank") > 0).select("node", "rank")
 
 
+@leaves_only_result
 def estimate_absorption(
     graph: Graph, damping: float = DEFAULT_DAMPING, max_error: float = 0.019, report_from: float = 0.03
 ) -> DataFrame:

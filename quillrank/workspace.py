@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,7 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="quillrank-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -63,6 +67,16 @@ def keep_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataF
         return _store(job(), path, spark)
 
 
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a function of a DataFrame or a graph so that it runs under :func:`keep_only_result`."""
+
+    @wraps(job)
+    def run(source, *args, **kwargs) -> DataFrame:
+        return keep_only_result(source.sparkSession, lambda: job(source, *args, **kwargs))
+
+    return run
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, which unlike a written table keeps the partitioning."""
     shared_root(frame.sparkSession)

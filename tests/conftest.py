@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
+from quillrank import workspace
 from tests.support.awkward import write_awkward_tables
+from tests.support.compare import assert_keyed_joins
 from tests.support.plain import Tables
 
 
@@ -42,3 +45,20 @@ def awkward(tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return Tables(str(folder))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def keyed_joins_in_stored_steps():
+    """No step that the library stores or checkpoints, in any test, may hold a cross join."""
+
+    def guarded(store):
+        def checked_store(frame, *args, **kwargs):
+            assert_keyed_joins(frame)
+            return store(frame, *args, **kwargs)
+
+        return checked_store
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(workspace, "_store", guarded(workspace._store))
+        patch.setattr(DataFrame, "checkpoint", guarded(DataFrame.checkpoint))
+        yield

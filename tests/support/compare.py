@@ -19,6 +19,11 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert_same(rows_of(frame), expected)
 
 
+def assert_keyed_joins(frame: DataFrame) -> None:
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan, "every join must have a key"
+
+
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in ``folder``."""
     with duckdb.connect() as database:

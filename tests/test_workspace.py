@@ -1,9 +1,11 @@
 """Where intermediate results go, and when they are removed."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from quillrank.graph.components import lowest_ancestors
 from quillrank.workspace import derived_session, materialize, shared_root, temporary_results
 
 
@@ -33,6 +35,16 @@ def test_only_temporary_results_are_removed(spark):
     assert kept.count() == 3
 
 
+def test_a_loop_leaves_only_its_result(spark):
+    def stored_tables():
+        return set(Path(shared_root(spark).removeprefix("file:")).rglob("table-*"))
+
+    before = stored_tables()
+    labels = lowest_ancestors(spark.range(30).selectExpr("id AS src", "id + 1 AS dst"))
+    assert labels.where("label = 0").count() == 31
+    assert len(stored_tables() - before) == 1
+
+
 def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
     parent = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "1234"})
     child = derived_session(parent, {"spark.sql.adaptive.enabled": False})
