@@ -12,7 +12,7 @@ from quillrank.functions.calendar import period_start
 from quillrank.graph.model import build_graph, graph_from_tables
 from quillrank.jobs.rank_reports import rank_departments, rank_records
 from quillrank.jobs.resumable import ResumableRanking
-from quillrank.learning.homonyms import credit_persons, separate_namesakes
+from quillrank.learning.homonyms import credit_persons, separate_namesakes, with_person_names
 from quillrank.operators import departments, venues
 from quillrank.operators.credits import credit_everyone, credit_members
 from quillrank.operators.edge_lists import list_edges
@@ -26,7 +26,7 @@ from quillrank.ranking.reinforcement import reinforce
 from quillrank.ranking.walks import rank_with_restart
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS, DEFAULT_SETTINGS, RankSettings
 from quillrank.sinks.reports import read_reports
-from quillrank.workspace import new_folder
+from quillrank.workspace import keep_only_result, materialize, new_folder
 
 
 def records_to_rank_reports(
@@ -131,10 +131,20 @@ def rank_after_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rank_distinct_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ranking with namesakes told apart, so that one person's records do not raise another's rank."""
+    """The ranking with namesakes told apart, so that one person's records do not raise another's rank.
+
+    ``person_no`` says which bearer of the name a person is, and is null for a venue.
+    """
     tables = Bibliography(spark, sf_dir)
-    credits = credit_persons(tables.credits(), separate_namesakes(tables.parsed(), tables.roster))
-    return rank_graph(build_graph(credits)).selectExpr("node", "if(has_links, 'person', 'venue') AS kind", "rank")
+
+    def rank_persons() -> DataFrame:
+        parsed = materialize(tables.parsed(records.key()))
+        credits = credit_persons(parsed, separate_namesakes(parsed, tables.roster))
+        return with_person_names(rank_graph(build_graph(credits))).selectExpr(
+            "node", "if(has_links, person_no, NULL) AS person_no", "if(has_links, 'person', 'venue') AS kind", "rank"
+        )
+
+    return keep_only_result(spark, rank_persons)
 
 
 def rank_all_authors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ SCHEMAS = {
     ),
     "link_lists": "node_name string, neighbors array<string>",
     "name_verdicts": "verdict_id bigint, name_a string, name_b string, same_person boolean",
+    "credit_verdicts": (
+        "verdict_id bigint, record_a bigint, name_a string, record_b bigint, name_b string, same_person boolean"
+    ),
     "entity_codes": "entity_name string, code_point int",
     "lineitem": "l_orderkey bigint, l_partkey bigint",
     "orders": "o_orderkey bigint, o_custkey bigint",
