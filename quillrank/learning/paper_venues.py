@@ -4,40 +4,49 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.functions.text import title_words
-from quillrank.learning.votes import learn_votes, tally_votes
-from quillrank.operators.numbering import first_per_group
+from quillrank.learning.votes import leading_venues, learn_votes
+
+# Every paper has one clue in common, through which the frequent venues fill up short lists.
+_ANY_PAPER = 0
+_ANY_PAPER_WEIGHT = 0.01
+# The words of a title are many and say much the same, so each counts for less than a name.
+_WORD_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
 class VenueClassifier:
-    """``votes`` holds what every word and name votes for; ``frequent`` lists the venues with the most papers."""
+    """``votes`` holds what every word and name votes for."""
 
     votes: DataFrame
-    frequent: tuple[str, ...]
 
     @classmethod
-    def fit(cls, papers: DataFrame, places: int = 3, shrinkage: float = 0.01, smoothing: float = 2) -> VenueClassifier:
+    def fit(cls, papers: DataFrame, smoothing: float = 2) -> VenueClassifier:
         """Learn from one ``title, names, venue`` row per paper."""
-        frequent = papers.groupBy("venue").count().orderBy(F.desc("count"), "venue").take(places)
-        return cls(learn_votes(_clues(papers, "venue"), shrinkage, smoothing), tuple(row.venue for row in frequent))
-
-    def predict(self, papers: DataFrame) -> DataFrame:
-        """``record_id, venues`` for distinct ``record_id, title, names``; frequent venues fill up short lists."""
-        places = len(self.frequent)
-        scores = tally_votes(_clues(papers, "record_id"), self.votes, "record_id")
-        best = first_per_group(scores, ["record_id"], [F.desc("score"), "venue"], places)
+        return cls(learn_votes(_clues(papers, "venue").withColumn("weight", F.lit(1)), smoothing))
+
+    def most_frequent(self, places: int = 3) -> list[str]:
+        """The venues with the most papers."""
+        leaders = self.votes.where((F.col("clue") == _ANY_PAPER) & (F.col("position") < places))
+        return [row.venue for row in leaders.orderBy("position").collect()]
+
+    def predict(self, papers: DataFrame, places: int = 3) -> DataFrame:
+        """``record_id, venues``, the likeliest first, for distinct ``record_id, title, names``."""
+        best = leading_venues(_clues(papers, "record_id"), self.votes, "record_id", places)
         in_order = F.sort_array(F.collect_list(F.struct("place", "venue")))["venue"]
         lists = best.groupBy("record_id").agg(in_order.alias("voted"))
-        filled = F.array_union(F.coalesce("voted", F.array()), F.lit(list(self.frequent)).cast("array<string>"))
-        return papers.join(lists, "record_id", "left").select("record_id", F.slice(filled, 1, places).alias("venues"))
+        return papers.join(lists, "record_id", "left").select("record_id", F.coalesce("voted", F.array()).alias("venues"))
 
 
 def _clues(papers: DataFrame, keep: str) -> DataFrame:
-    """One row per word and name, as a 64-bit hash; the prefix keeps a name apart from an equal word."""
-    words = F.transform(title_words("title"), lambda word: F.xxhash64(word))
-    names = F.transform("names", lambda name: F.xxhash64(F.lit("name"), name))
-    return papers.select(keep, F.explode(F.concat(words, names)).alias("clue"), F.lit(1).alias("weight"))
+    """``clue, weight`` per word and name, as a 64-bit hash; the prefix keeps a name apart from an equal word."""
+
+    def clue(key: Column, weight: float) -> Column:
+        return F.struct(key.cast("bigint").alias("clue"), F.lit(weight).alias("weight"))
+
+    words = F.transform(title_words("title"), lambda word: clue(F.xxhash64(word), _WORD_WEIGHT))
+    names = F.transform("names", lambda name: clue(F.xxhash64(F.lit("name"), name), 1.0))
+    return papers.select(keep, F.inline(F.concat(words, names, F.array(clue(F.lit(_ANY_PAPER), _ANY_PAPER_WEIGHT)))))

@@ -1,4 +1,4 @@
-"""Where members will publish next, by collaborative filtering over the teams they work in."""
+"""Where members will publish next, by collaborative filtering over the people they work with."""
 
 from __future__ import annotations
 
@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.learning.evaluation import HitRate
-from quillrank.learning.votes import SCORE_DECIMALS, learn_votes, tally_votes
+from quillrank.learning.votes import leading_venues, learn_votes
 from quillrank.operators.credits import per_member
 from quillrank.operators.numbering import first_per_group, join_leading, number_in_order
 from quillrank.workspace import materialize
 
 _HALF_LIFE_YEARS = 8
-_SHRINKAGE = 0.005
 _POPULARITY_WEIGHT = 0.5
 
 
@@ -29,29 +28,20 @@ class Recommendations(NamedTuple):
 def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Recommendations:
     """Recommend unused venues from the years up to ``last_year``, and test them on the years after it.
 
-    Every venue scores by its popularity, plus the taste of the member's teams for it. Among the
-    venues that no team votes for, only the most popular can make the list, so it is exact.
+    Three kinds of clue vote: the senior colleague on each of a member's records, for the venues where they
+    publish; each venue that the member has used, for those of its regulars; and popularity. Recent
+    records count most.
     """
     dated = credits.where("venue <> '' AND pub_year IS NOT NULL")
     weight = F.pow(0.5, (last_year - F.col("pub_year")) / _HALF_LIFE_YEARS).alias("weight")
-    team = F.xxhash64(F.sort_array("members")).alias("team")
-    past = materialize(per_member(dated.where(F.col("pub_year") <= last_year).select("members", "venue", team, weight)))
-    used = materialize(past.select("member", "venue").distinct())
-    audiences = used.groupBy("venue").agg((F.count("*") / max(used.count(), 1)).alias("popularity"))
-    audiences = number_in_order(audiences, [F.desc("popularity"), "venue"])
+    past = dated.where(F.col("pub_year") <= last_year).select("record_id", "members", "venue", weight)
+    past = materialize(per_member(past))
+    habits = materialize(past.groupBy("member", "venue").agg(F.sum("weight").alias("weight"), F.count("*").alias("times")))
+    used = habits.select("member", "venue")
+    audiences = number_in_order(used.groupBy("venue").count(), [F.desc("count"), "venue"])
     popular = materialize(_popular_unused(used, audiences, places))
 
-    score = F.round(F.col("score") + _POPULARITY_WEIGHT * F.col("popularity"), SCORE_DECIMALS)
-    scored = (
-        _team_tastes(past)
-        .join(used, ["member", "venue"], "left_anti")
-        .join(popular, ["member", "venue"], "full")
-        .fillna(0.0, "score")
-        .join(audiences, "venue")
-        .select("member", "venue", score.alias("score"))
-    )
-    best = first_per_group(scored, ["member"], [F.desc("score"), "venue"], places)
-    best = materialize(best.select("member", "place", "venue", "score"))
+    best = leading_venues(_clues(past), learn_votes(_sightings(habits)), "member", places, excluded=used)
     debuts = materialize(
         per_member(dated.where(F.col("pub_year") > last_year))
         .join(used, ["member", "venue"], "left_anti")
@@ -62,18 +52,25 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
     return Recommendations(best, HitRate.of_members(best, debuts), HitRate.of_members(popular, debuts))
 
 
-def _team_tastes(past: DataFrame) -> DataFrame:
-    """``member, venue, score``: a team's taste is that of its members, and recent teams count most.
+def _sightings(habits: DataFrame) -> DataFrame:
+    """``venue, clue, weight``: where each member publishes, as themselves, as a regular of their main venue, and as anyone."""
+    homes = first_per_group(habits, ["member"], [F.desc("times"), "venue"], 1).selectExpr("member", "venue AS home")
+    kinds = "xxhash64('colleague', member), weight, xxhash64('venue', home), weight, xxhash64('anyone'), 1D"
+    return habits.join(materialize(homes), "member").selectExpr("venue", f"stack(3, {kinds}) AS (clue, weight)")
 
-    Going through the team instead of its pairs keeps the work linear in the size of a record.
-    """
-    tastes = learn_votes(past.withColumnRenamed("member", "clue"), _SHRINKAGE)
-    seats = materialize(past.groupBy("member", "team").agg(F.sum("weight").alias("weight")))
-    pooled = tally_votes(seats.selectExpr("team", "member AS clue", "1 AS weight"), tastes, "team")
-    team_votes = learn_votes(pooled.toDF("clue", "venue", "weight"), _SHRINKAGE)
-    totals = materialize(seats.groupBy("member").agg(F.sum("weight").alias("total")))
-    shares = seats.join(totals, "member").selectExpr("member", "team AS clue", "weight / total AS weight")
-    return tally_votes(shares, team_votes, "member")
+
+def _clues(past: DataFrame) -> DataFrame:
+    """``member, clue, weight``. One colleague per record keeps the work linear in the size of a team."""
+    careers = materialize(past.groupBy("member").agg(F.count("*").alias("records"), F.sum("weight").alias("total")))
+    seats = materialize(past.join(careers, "member"))
+    leaders = first_per_group(seats, ["record_id"], [F.desc("records"), "member"], 2).groupBy("record_id")
+    leaders = leaders.agg(F.min_by("member", "place").alias("senior"), F.max_by("member", "place").alias("deputy"))
+    kinds = "xxhash64('colleague', if(member = senior, deputy, senior)), xxhash64('venue', venue)"
+    personal = seats.join(materialize(leaders), "record_id").selectExpr(
+        "member", f"explode(array({kinds})) AS clue", "weight / total AS weight"
+    )
+    anyone = careers.selectExpr("member", "xxhash64('anyone')", f"{_POPULARITY_WEIGHT}D")
+    return personal.groupBy("member", "clue").agg(F.sum("weight").alias("weight")).union(anyone)
 
 
 def _popular_unused(used: DataFrame, audiences: DataFrame, places: int) -> DataFrame:

@@ -1,32 +1,89 @@
 """A sparse linear model in which *clues*, such as words or people, vote for the venues they were seen at.
 
-A clue's vote is the venue's share of its sightings, shrunk towards zero by a fixed amount, as in
-nearest shrunken centroids (Tibshirani et al. 2002). A clue that is spread thinly over all venues
-thus says nothing. Training is a count and scoring is a join, so the number of venues, which rules
-out a dense classifier, does not matter.
+A clue's vote is the venue's share of its sightings, and no vote is too small to count. A common word
+thus votes for every venue, but need not be joined with all of them: the best few are found exactly
+from the heads of the clues' lists, with the last vote read as a bound on those further down (Fagin,
+Lotem and Naor 2003).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillrank.operators.numbering import first_per_group, number_in_order
 from quillrank.operators.tiles import spread_out
-from quillrank.workspace import materialize
+from quillrank.workspace import leaves_only_result, materialize
+
+FIRST_DEPTH = 32
+_DEEPENING = 8
+# Votes are added up in whole billionths, so that the order of a sum cannot break a tie.
+_UNITS = 1e9
+_VOTE_DECIMALS = 12
 
-# Rounding keeps the order of floating-point sums from breaking ties between scores.
-SCORE_DECIMALS = 9
 
+def learn_votes(sightings: DataFrame, smoothing: float = 0.0) -> DataFrame:
+    """``clue, venue, vote, position`` from ``clue, venue, weight`` rows; a clue's strongest vote has position 0.
 
-def learn_votes(sightings: DataFrame, shrinkage: float, smoothing: float = 0.0) -> DataFrame:
-    """``clue, venue, vote`` from ``clue, venue, weight`` rows; ``smoothing`` weakens rarely seen clues."""
+    ``smoothing`` weakens rarely seen clues.
+    """
     seen = materialize(sightings.groupBy("clue", "venue").agg(F.sum("weight").alias("weight")))
     totals = materialize(seen.groupBy("clue").agg(F.sum("weight").alias("total")))
-    vote = F.round(F.col("weight") / (F.col("total") + smoothing) - shrinkage, SCORE_DECIMALS)
-    return materialize(seen.join(totals, "clue").select("clue", "venue", vote.alias("vote")).where("vote > 0"))
+    vote = F.round(F.col("weight") / (F.col("total") + smoothing), _VOTE_DECIMALS).alias("vote")
+    votes = seen.join(totals, "clue").select("clue", "venue", vote)
+    return materialize(number_in_order(votes, [F.desc("vote"), "venue"], ["clue"]))
+
+
+@leaves_only_result
+def leading_venues(
+    clues: DataFrame, votes: DataFrame, case: str, places: int, excluded: DataFrame | None = None
+) -> DataFrame:
+    """``<case>, place, venue, score``: the venues with the highest sum of ``weight * vote``, then by name.
+
+    ``clues`` holds distinct ``<case>, clue`` with their ``weight``; ``excluded`` holds ``<case>, venue``. The lists
+    are read deeper only for the cases in which a venue not met so far could still take a place.
+    """
+    clues = open_clues = materialize(clues)
+    contenders, depth = [], FIRST_DEPTH
+    while not contenders or not open_clues.isEmpty():
+        found, undecided = _read_to_depth(open_clues, votes, case, places, excluded, depth)
+        contenders.append(found)
+        open_clues, depth = materialize(clues.join(undecided, case, "left_semi")), depth * _DEEPENING
+    best = first_per_group(reduce(DataFrame.union, contenders), [case], [F.desc("amount"), "venue"], places)
+    return best.select(case, "place", "venue", (F.col("amount") / _UNITS).alias("score"))
+
+
+def _read_to_depth(
+    clues: DataFrame, votes: DataFrame, case: str, places: int, excluded: DataFrame | None, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The exact ``<case>, venue, amount`` of all that can take a place, and the cases that are not decided yet."""
+    tails = votes.where(F.col("position") == depth).selectExpr("clue", "vote AS tail")
+    clues = materialize(clues.join(tails, "clue", "left"))
+    unread = F.coalesce(_amount("tail"), F.lit(0))
+    heard = (
+        spread_out(clues, case, "clue")
+        .join(votes.where(F.col("position") < depth), "clue")
+        .groupBy(case, "venue")
+        .agg(F.sum(_amount("vote")).alias("amount"), F.sum(_amount("vote") - unread).alias("lead"))
+    )
+    heard = materialize(heard if excluded is None else heard.join(excluded, [case, "venue"], "left_anti"))
+    last_placed = first_per_group(heard, [case], [F.desc("amount")], places).where(F.col("place") == places)
+    bounds = clues.groupBy(case).agg(F.sum(unread).alias("unread"))
+    bounds = materialize(bounds.join(last_placed.selectExpr(case, "amount AS bar"), case, "left").fillna(0, "bar"))
+    is_decided = F.expr("unread = 0 OR unread < bar")
+
+    contenders = heard.join(bounds.where(is_decided), case).where("lead + unread >= bar").select(case, "venue", "amount")
+    looked_up = (
+        contenders.join(clues.dropna(subset="tail"), case)
+        .join(votes.where(F.col("position") >= depth), ["clue", "venue"])
+        .select(case, "venue", _amount("vote"))
+    )
+    exact = contenders.union(looked_up).groupBy(case, "venue").agg(F.sum("amount").alias("amount"))
+    return exact, bounds.where(~is_decided)
 
 
-def tally_votes(clues: DataFrame, votes: DataFrame, case: str) -> DataFrame:
-    """``<case>, venue, score`` from ``<case>, clue, weight`` rows; a venue without a row scores zero."""
-    cast = spread_out(clues, case, "clue").join(votes, "clue")
-    return cast.groupBy(case, "venue").agg(F.round(F.expr("sum(weight * vote)"), SCORE_DECIMALS).alias("score"))
+def _amount(vote: str) -> Column:
+    """What a vote adds to a case: at least one unit, and null without a vote."""
+    return F.round(F.col("weight") * F.col(vote) * _UNITS).cast("bigint") + 1
