@@ -2,7 +2,7 @@
 
 Most new collaborations close a triangle. The model learns how likely a member is to *introduce* any
 two of their co-authors to each other, and lets every common co-author of two strangers try that
-independently. It is trained on one row per member, so no list of pairs is ever needed.
+independently. It is trained on one row per member, so no list of all pairs is ever needed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.graph.matches import MatchRule, best_matches
-from quillrank.graph.model import Graph, coauthor_graph
+from quillrank.graph.model import coauthor_graph
 from quillrank.graph.sets import SetFamily
 from quillrank.learning.evaluation import HitRate
 from quillrank.learning.logistic import LogisticModel, fit_logistic
@@ -31,34 +31,35 @@ _UNITS = 1e9
 class _Snapshot:
     """The co-author network at the end of a year; ``features`` holds ``item, size`` and the model's inputs."""
 
-    graph: Graph
     neighbors: SetFamily
     features: DataFrame
 
     @classmethod
     def of(cls, teams: DataFrame, year: int) -> _Snapshot:
         known = teams.where(F.col("pub_year") <= year)
-        graph = coauthor_graph(known)
-        neighbors = SetFamily.of_neighbors(graph)
+        neighbors = SetFamily.of_neighbors(coauthor_graph(known))
         activity = (
             per_member(known)
             .groupBy(F.col("member").alias("node"))
             .agg(F.log(F.count("*")).alias("log_records"), F.log1p(year - F.max("pub_year")).alias("log_idle_years"))
         )
         members = neighbors.owners.selectExpr("node", "id AS item", "size", "ln(size) AS log_coauthors")
-        return cls(graph, neighbors, members.join(activity, "node"))
+        return cls(neighbors, members.join(activity, "node"))
 
 
 def predict_coauthors(
-    credits: DataFrame, last_year: int, lead_years: int = 4, places: int = 10
+    credits: DataFrame, last_year: int, lead_years: int = 4, places: int = 10, partners: int = 8
 ) -> tuple[DataFrame, HitRate]:
     """``member, place, candidate, score`` from the years up to ``last_year``, and the hit rate after it.
 
-    The model learns from what happened in the last ``lead_years`` of those years.
+    The model learns from what happened in the last ``lead_years`` of those years. A record of m
+    members teaches each of its pairs with the weight 1 / (m - 1). The examples are a bounded sample of
+    those pairs, ``partners`` per member and record, weighted up to stand for all of them.
     """
     teams = credits.dropna(subset=["venue", "pub_year"]).where(F.size("members") > 1)
     now = _Snapshot.of(teams, last_year)
-    model = fit_logistic(_introductions(_Snapshot.of(teams, last_year - lead_years), now.graph), _UNTRAINED)
+    recent = _team_pairs(teams.where(F.col("pub_year").between(last_year - lead_years + 1, last_year)), partners)
+    model = fit_logistic(_introductions(_Snapshot.of(teams, last_year - lead_years), recent), _UNTRAINED)
     evidence = F.ceil(F.log1p(F.exp(model.margin())) * _UNITS).alias("worth")
     worth = materialize(now.features.select("item", evidence))
     best = best_matches(now.neighbors, MatchRule(places, skip_linked=True), worth)
@@ -67,12 +68,30 @@ def predict_coauthors(
     return predicted, _hit_rate(predicted, teams, now.neighbors.owners, last_year)
 
 
-def _introductions(then: _Snapshot, now: Graph) -> DataFrame:
+def _team_pairs(teams: DataFrame, partners: int) -> DataFrame:
+    """``src, dst, closeness`` up to 1. Members stand in a pseudo-random ring, and each pairs with the next few."""
+    ring = F.sort_array(F.transform("members", lambda name: F.struct(F.xxhash64("record_id", name), name.alias("name"))))
+    reach = f"least(size(ring) - 1, {partners})"
+    turned = "concat(slice(ring, step + 1, size(ring)), slice(ring, 1, step))"
+    return (
+        teams.select(ring["name"].alias("ring"))
+        .selectExpr("ring", f"0.5D / {reach} AS weight", f"explode(sequence(1, {reach})) AS step")
+        .selectExpr("weight", f"inline(arrays_zip(ring, {turned})) AS (one, other)")
+        .groupBy(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
+        .agg(F.least(F.sum("weight"), F.lit(1.0)).alias("closeness"))
+    )
+
+
+def _introductions(then: _Snapshot, recent: DataFrame) -> DataFrame:
     """Two weighted examples per member: the pairs of its co-authors that have met since, and the others."""
-    new_links = now.edges.where("src < dst").join(then.graph.edges, ["src", "dst"], "left_anti")
-    pairs = with_endpoint_ids(new_links.select("src", "dst"), then.neighbors.owners).toDF("id_a", "id_b")
-    common = then.neighbors.common_items(materialize(then.neighbors.part_pairs(pairs)))
-    members = then.features.join(common.groupBy("item").agg(F.sum("weight").alias("met")), "item", "left")
+    family = then.neighbors
+    pairs = materialize(with_endpoint_ids(recent, family.owners).toDF("id_a", "id_b", "closeness"))
+    acquainted = pairs.join(family.parts().selectExpr("id AS id_a", "part"), "id_a").join(
+        family.items.withColumnRenamed("item", "id_b"), ["part", "id_b"], "left_semi"
+    )
+    strangers = pairs.join(materialize(acquainted), ["id_a", "id_b"], "left_anti")
+    common = family.common_items(materialize(family.part_pairs(strangers)))
+    members = then.features.join(common.groupBy("item").agg(F.expr("sum(weight * closeness) AS met")), "item", "left")
     outcomes = "stack(2, true, met, false, size * (size - 1) div 2 - met) AS (label, weight)"
     return members.fillna(0, "met").selectExpr("*", outcomes).where("weight > 0")
 

@@ -1,15 +1,24 @@
 """What the models must and must not depend on. All names are made up for the tests."""
 
+import os
+import random
+from collections import Counter
+
 import pytest
 
 from quillrank.functions import records
 from quillrank.graph import model
+from quillrank.learning import votes
 from quillrank.learning.future_coauthors import predict_coauthors
-from quillrank.learning.homonyms import separate_namesakes
+from quillrank.learning.homonyms import credit_persons, separate_namesakes, with_person_names
 from quillrank.learning.name_matching import fit_name_matcher, score_name_pairs
+from quillrank.learning.paper_venues import VenueClassifier
 from quillrank.learning.venue_recommendations import recommend_venues
 from quillrank.plans.bibliography import Bibliography
-from tests.support.compare import assert_rows, rows_of
+from quillrank.ranking.damped import rank_graph
+from quillrank.workspace import materialize
+from tests.support.compare import assert_rows, assert_same, rows_of
+from tests.support.plain import leaders
 
 
 def test_swapping_two_names_keeps_their_score(spark, awkward):
@@ -28,16 +37,73 @@ def test_later_years_do_not_affect_a_forecast(spark, awkward, forecast):
     assert_rows(forecast(credits.where("pub_year <= 2020"), 2020)[0], with_future)
 
 
-@pytest.mark.parametrize("few_wide_edges", [model.FEW_WIDE_EDGES, 0])
-def test_namesakes_are_told_apart_by_their_circles(spark, monkeypatch, few_wide_edges):
-    monkeypatch.setattr(model, "FEW_WIDE_EDGES", few_wide_edges)
-    crowd = [f"Pell {number}" for number in range(40)]
-    physicist = [(["Joss"], "P1"), (["Joss", "Kael"], "P2"), ([], "P2"), (["Kael", *crowd], "P3"), (crowd, "P4")]
-    botanist = [(["Lume"], f"B{number}") for number in range(4)]
-    stray = [(["Guest"], "Elsewhere")]
-    papers = physicist + botanist + stray
-    parsed = [(number, ["Ina", *names], venue) for number, (names, venue) in enumerate(papers)]
-    roster = spark.createDataFrame([("Ina", "Ina Arvo")], ["alias", "primary_name"])
-    persons = separate_namesakes(spark.createDataFrame(parsed, ["record_id", "names", "venue"]), roster)
-    expected = [("Ina Arvo", number, *((2, 4) if paper in botanist else (1, 6))) for number, paper in enumerate(papers)]
-    assert_rows(persons, expected)
+def test_a_forecast_does_not_depend_on_how_a_wide_record_is_held(spark, monkeypatch):
+    credits = Bibliography(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").credits(records.year())
+    members = sorted({member for (team,) in rows_of(credits.select("members")) for member in team})
+    consortium = [(-1, "Colliders", 2019, random.Random(0).sample(members, 223))]
+    wide = spark.createDataFrame(consortium, "record_id bigint, venue string, pub_year int, members array<string>")
+    credits, forecasts = materialize(credits.unionByName(wide)), []
+    for few_wide_edges in (0, 10**9):
+        monkeypatch.setattr(model, "FEW_WIDE_EDGES", few_wide_edges)
+        predicted, hit_rate = predict_coauthors(credits, 2020)
+        assert hit_rate.hits >= 0.35 * hit_rate.cases > 0
+        forecasts.append(rows_of(predicted))
+    assert_same(*forecasts)
+
+
+def test_the_leading_venues_are_those_of_a_full_count(spark, monkeypatch):
+    monkeypatch.setattr(votes, "FIRST_DEPTH", 3)
+    chance = random.Random(2)
+    sightings = [(clue, f"v{int(chance.paretovariate(0.4)) * clue % 23}", 1) for clue in range(12) for _ in range(4 * clue)]
+    clues = [(case, clue, 1.0) for case in range(60) for clue in chance.sample(range(14), chance.randint(1, 5))]
+    excluded = {(case, f"v{chance.randrange(23)}") for case in range(60) for _ in range(4)}
+    learned = votes.learn_votes(spark.createDataFrame(sightings, ["clue", "venue", "weight"]))
+    all_votes, totals = rows_of(learned), {case: Counter() for case in range(60)}
+    for case, clue, _ in clues:
+        cast = {venue: vote for voter, venue, vote, _ in all_votes if voter == clue and (case, venue) not in excluded}
+        totals[case].update({venue: int(vote * 1e9 + 0.5) + 1 for venue, vote in cast.items()})
+    expected = [(case, place, venue) for case, scores in totals.items() for place, venue, _ in leaders(scores, 3)]
+    asked = spark.createDataFrame(clues, ["paper", "clue", "weight"])
+    found = votes.leading_venues(asked, learned, "paper", 3, spark.createDataFrame(list(excluded), ["paper", "venue"]))
+    assert_rows(found.drop("score"), expected)
+
+
+def test_an_author_spread_over_300_venues_still_counts(spark):
+    papers = [("", ["Ina Arvo"], f"Niche {number:03d}") for number in [*range(300), 299]]
+    papers += [("", ["Joss Belk"], f"Popular {number % 5}") for number in range(400)]
+    classifier = VenueClassifier.fit(spark.createDataFrame(papers, ["title", "names", "venue"]))
+    asked = spark.createDataFrame([(1, "", ["Ina Arvo"]), (2, "", ["Newcomer"])], ["record_id", "title", "names"])
+    expected = [(1, ["Niche 299", "Niche 000", "Niche 001"]), (2, ["Popular 0", "Popular 1", "Popular 2"])]
+    assert_rows(classifier.predict(asked), expected)
+
+
+def lab_papers(lab, guest, count):
+    """Papers of ``guest`` with two or three people of one laboratory; every third is a preprint."""
+    chance, staff = random.Random(f"{lab} {guest}"), [f"{lab} {number}" for number in range(4)]
+    venues = [f"Journal of {lab}", f"Letters of {lab}", "Preprints"]
+    return [([guest, *chance.sample(staff, chance.randint(2, 3))], venues[number % 3]) for number in range(count)]
+
+
+PHYSICIST, BOTANIST = lab_papers("Optics", "Ina", 9), lab_papers("Ferns", "I. Arvo", 6)
+STRAY = [(["Ina", "Passer-by"], "Elsewhere")]
+CONNECTOR = [paper for lab in range(8) for paper in lab_papers(f"Lab {lab}", "Joss", 5)]
+LOOKALIKE = [(["Ina Arvo #2", "Joss"], "Annals")]
+BYSTANDERS = [([f"Solo {number}"], "Preprints") for number in range(300)]
+ROSTER = [("Ina", "Ina Arvo"), ("I. Arvo", "Ina Arvo")]
+ROSTER += [(name, name) for name in ("Joss", "Ina Arvo #2", "Optics 0", "Ferns 0")]
+
+
+@pytest.mark.parametrize("unrelated", [0, 3000])
+def test_namesakes_are_told_apart_and_a_connector_stays_whole(spark, unrelated):
+    papers = PHYSICIST + BOTANIST + STRAY + CONNECTOR + LOOKALIKE + BYSTANDERS
+    papers += [([f"Far {number}", f"Far {number // 2}"], f"Abroad {number % 9}") for number in range(unrelated)]
+    rows = [(number, f"k/{number}", *paper) for number, paper in enumerate(papers)]
+    parsed = materialize(spark.createDataFrame(rows, ["record_id", "record_key", "names", "venue"]))
+    persons = separate_namesakes(parsed, spark.createDataFrame(ROSTER, ["alias", "primary_name"]))
+    expected = [(number, 2 if paper in BOTANIST else 1) for number, paper in enumerate(PHYSICIST + BOTANIST + STRAY)]
+    assert_rows(persons.where("member = 'Ina Arvo'").select("record_id", "person_no"), expected)
+    assert persons.where("member <> 'Ina Arvo' AND person_no > 1").isEmpty()
+
+    ranks = with_person_names(rank_graph(model.build_graph(credit_persons(parsed, persons)), rounds=2))
+    bearers = ranks.where("node LIKE 'Ina%'").select("node", "person_no")
+    assert_rows(bearers, [("Ina Arvo", 1), ("Ina Arvo", 2), ("Ina Arvo #2", 1)])
