@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -11,10 +13,11 @@ from quillrank.graph.components import lowest_ancestors, name_components
 from quillrank.graph.model import Graph
 from quillrank.graph.network import NeighborNetwork
 from quillrank.graph.sets import SetFamily, parts_of_owner
-from quillrank.workspace import checkpoint, materialize
+from quillrank.workspace import checkpoint, leaves_only_result, materialize
 
 _CORE_ROUNDS_PER_CHECK = 4
-_SETTLED_SHARE = 0.01
+_MODULARITY_DECIMALS = 3
+_VAIN_SWEEPS = 2
 _SITTING_OUT_ONE_IN = 5
 
 
@@ -67,12 +70,14 @@ def core_numbers(graph: Graph) -> DataFrame:
     return family.owners.join(cores, "id").selectExpr("node", "size AS degree", "int(core) AS core")
 
 
-def find_communities(graph: Graph, max_sweeps: int = 12) -> DataFrame:
+@leaves_only_result
+def find_communities(graph: Graph) -> DataFrame:
     """``node, community``: connected groups of high modularity, each named after its smallest node.
 
     Nodes start with a random neighbour and then move, all at once, to the neighbouring community
     that raises modularity most. Unlike plain label propagation this resists hubs, since joining a
-    community that is already large is penalised. Communities that fell apart are split at the end.
+    community that is already large is penalised. Sweeps go on for as long as modularity rises, and
+    the best division seen is taken. Communities that fell apart are split at the end.
     Chance comes from hashes of the names, so the result does not depend on the partitioning.
     """
     family = SetFamily.of_neighbors(graph)
@@ -82,17 +87,30 @@ def find_communities(graph: Graph, max_sweeps: int = 12) -> DataFrame:
     labels = materialize(nodes.join(drawn, "node").select("id", "size", "lot", "label"))
     links = materialize(family.items.join(nodes.selectExpr("id AS item", "size", "lot"), "item"))
     with NeighborNetwork(replace(family, items=links)) as network:
-        for sweep in range(max_sweeps):
-            labels = network.store(_best_moves(network, labels, link_ends or 1, sweep))
-            if labels.where("moved").count() <= _SETTLED_SHARE * node_count:
-                break
+        labels = _sweep_while_rising(network, labels, link_ends or 1)
     pieces = nodes.join(lowest_ancestors(_links_inside(family, labels)), "id", "left")
     pieces = materialize(pieces.selectExpr("node", "coalesce(label, id) AS label"))
     return name_components(pieces).selectExpr("node", "component AS community")
 
 
+def _sweep_while_rising(network: NeighborNetwork, labels: DataFrame, link_ends: int) -> DataFrame:
+    """The labels of highest modularity. Simultaneous moves can spoil one sweep, so one setback is borne."""
+    best, highest, best_sweep = labels, -math.inf, 0
+    for sweep in itertools.count():
+        moved = network.store(_best_moves(network, labels, link_ends, sweep))
+        modularity = round((moved.agg(F.sum("merit")).first()[0] or 0) / link_ends, _MODULARITY_DECIMALS)
+        if modularity > highest:
+            best, highest, best_sweep = labels, modularity, sweep
+        elif sweep - best_sweep >= _VAIN_SWEEPS:
+            return best
+        labels = moved.drop("merit")
+
+
 def _best_moves(network: NeighborNetwork, labels: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    """The next ``id, size, lot, label``. Some nodes sit each sweep out, or two neighbours would swap for ever."""
+    """The next ``id, size, lot, label``, and each node's ``merit``: its part in the modularity before the move.
+
+    Some nodes sit each sweep out, or two neighbours would swap for ever.
+    """
     volumes = materialize(labels.groupBy("label").agg(F.sum("size").alias("volume")))
     state = materialize(labels.join(volumes, "label"), network.session)
     node, community = ["id", "size", "lot"], ["label", "volume"]
@@ -105,9 +123,9 @@ def _best_moves(network: NeighborNetwork, labels: DataFrame, link_ends: int, swe
     )
     may_move = F.pmod(F.xxhash64("lot", F.lit(sweep)), F.lit(_SITTING_OUT_ONE_IN)) > 0
     gain = F.expr(f"ties - size / {link_ends} * (volume - if(is_own, size, 0)) AS gain")
+    merit = F.expr(f"max(ties - size / {link_ends} * volume) FILTER (WHERE is_own) AS merit")
     chosen = options.where(F.col("is_own") | may_move).groupBy(*node)
-    best = chosen.agg(F.max(F.struct(gain, "is_own", "label")).alias("best"))
-    return best.selectExpr(*node, "best.label", "NOT best.is_own AS moved")
+    return chosen.agg(F.max(F.struct(gain, "is_own", "label"))["label"].alias("label"), merit)
 
 
 def _links_inside(family: SetFamily, labels: DataFrame) -> DataFrame:
