@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,19 +81,28 @@ class Network:
         hint = "/*+ BROADCAST(links) */" if self._is_broadcast else ""
         return self.session.sql(f"SELECT {hint} * FROM {messages}").drop("id", "slice", "copy", "targets")
 
-    def spread(self, state: DataFrame, rounds: Sequence[str]) -> DataFrame:
+    def spread(
+        self,
+        state: DataFrame,
+        rounds: Sequence[str],
+        only: str = "true",
+        on_checkpoint: Callable[[int], None] = lambda done: None,
+    ) -> DataFrame:
         """Send and aggregate once per entry of ``rounds``, the SQL aggregates that make the next state.
 
         Nodes that receive nothing drop out. Several rounds are planned as one query, which takes a
         fraction of the time of analysing them one by one. The last few rounds are left lazy.
+        ``only`` is an SQL condition on a link and its sender for anything to be sent. ``on_checkpoint``
+        hears how many rounds have been computed.
         """
         query = self._as_view(self.adopt(state))
         for done, aggregates in enumerate(rounds):
             if done and done % ROUNDS_PER_CHECKPOINT == 0:
                 query = self._as_view(checkpoint(self.session.sql(query)))
+                on_checkpoint(done)
             # After one round there are no more nodes than links, so a task's share fits into a hash table.
             hint = "/*+ SHUFFLE_HASH(sender) */" if done else ""
-            query = f"(SELECT {hint} dst AS id, {aggregates} FROM {self._messages(query)} GROUP BY dst)"
+            query = f"(SELECT {hint} dst AS id, {aggregates} FROM {self._messages(query, only)} GROUP BY dst)"
         return self.session.sql(f"SELECT * FROM {query}")
 
     def _slice_hubs(self, links: DataFrame, fan_out: DataFrame, slice_size: float) -> DataFrame:
@@ -109,9 +118,9 @@ class Network:
         state.createTempView(name)
         return name
 
-    def _messages(self, state: str) -> str:
+    def _messages(self, state: str, only: str = "true") -> str:
         """The SQL ``FROM`` clause that joins a state, given as a view or subquery, with the links."""
-        condition = "src = id"
+        condition = f"src = id AND ({only})"
         if self._has_hubs:
             condition += " AND slice = copy"
             state = f"""(
