@@ -5,10 +5,14 @@ Hubs are therefore moved into pools, one for each combination in which they occu
 counted between parts instead of owners. Owners with the same pools form a *class*. As far as pools
 go, one of them is as good as another, so a class searches once on behalf of all its owners, and only
 its first few owners in tie-break order can be found by others.
+
+Even so, hubs are searched last. Matches are first found through the other items and scored in full,
+which gives each owner a bar to beat. Only pools whose hubs alone could reach such a bar look further.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from quillrank.graph.overlaps import with_similarity
 from quillrank.graph.sets import SetFamily
 from quillrank.operators.numbering import first_per_group, group_equal_sets, join_leading, number_in_order, with_ids
-from quillrank.operators.tiles import self_join_in_strips
+from quillrank.operators.tiles import join_in_strips, self_join_in_strips
 from quillrank.workspace import materialize
 
 HUB_ABOVE = 1024
@@ -55,25 +59,61 @@ class MatchRule:
         order = [F.desc("similarity" if self.by_similarity else "shared"), "node_b"]
         return first_per_group(scored, ["id_a"], order, self.places)
 
+    def could_place(self, offered: Column) -> Column:
+        """Whether sharing so much could displace an owner's last match, given as ``shared, similarity`` or nulls."""
+        best_case, bar = (offered / F.col("size"), "similarity") if self.by_similarity else (offered, "shared")
+        return (offered >= self.min_shared) & (best_case >= F.coalesce(bar, F.lit(0)))
+
 
 def best_matches(family: SetFamily, rule: MatchRule, worth: DataFrame | None = None) -> DataFrame:
     """``node_a, place, node_b, shared, similarity``.
 
     An item adds 1 to ``shared``, unless ``item, worth`` gives every item a positive integer instead.
     """
-    owners, items = family.owners, family.items.withColumn("crowd", F.lit(1))
-    hubs = materialize(items.groupBy("item").count().where(F.col("count") > HUB_ABOVE))
-    if has_hubs := not hubs.isEmpty():
-        hub_pools, hub_items = _pool_hubs(family, hubs)
-        owners = materialize(owners.join(hub_pools, "id", "left"))
-        items = materialize(items.join(hubs, "item", "left_anti").unionByName(hub_items))
+
+    def valued(items: DataFrame) -> DataFrame:
+        return items.withColumn("worth", F.lit(1)) if worth is None else items.join(worth, "item")
+
+    hubs = materialize(family.items.groupBy("item").count().where(F.col("count") > HUB_ABOVE))
+    ordinary = family.items.join(hubs, "item", "left_anti").withColumn("crowd", F.lit(1))
+    overlaps = _part_overlaps(valued(ordinary), family.items if rule.skip_linked else None)
+    if not hubs.isEmpty():
+        best = _best_beside_hubs(family, hubs, materialize(overlaps), rule, valued)
+    elif family.has_pools:
+        owners = family.owners.withColumn("hub_pool", F.lit(None).cast("bigint"))
+        best = rule.choose(_owner_overlaps(owners, materialize(overlaps), rule), owners)
     else:
-        owners = owners.withColumn("hub_pool", F.lit(None).cast("bigint"))
-    items = items.withColumn("worth", F.lit(1)) if worth is None else items.join(worth, "item")
-    overlaps = _part_overlaps(items, family.items if rule.skip_linked else None)
-    if has_hubs or family.has_pools:
-        overlaps = _owner_overlaps(owners, materialize(overlaps), rule)
-    return rule.choose(overlaps, owners).select("node_a", "place", "node_b", "shared", "similarity")
+        best = rule.choose(overlaps, family.owners)
+    return best.select("node_a", "place", "node_b", "shared", "similarity")
+
+
+def _best_beside_hubs(
+    family: SetFamily, hubs: DataFrame, overlaps: DataFrame, rule: MatchRule, valued: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The best matches, given the ``overlaps`` in all items but the hubs."""
+    hub_pools, hub_items = _pool_hubs(family, hubs)
+    owners = materialize(family.owners.join(hub_pools, "id", "left"))
+
+    def look_up(pool_pairs: DataFrame) -> DataFrame:
+        common = valued(SetFamily(owners, hub_items).common_items(pool_pairs))
+        return common.groupBy("part_a", "part_b").agg(F.sum("worth"), F.lit(False))
+
+    best = materialize(rule.choose(_owner_overlaps(owners, overlaps, rule, look_up), owners))
+    offers = materialize(valued(hub_items).groupBy(F.col("part").alias("hub_pool")).agg(F.sum("worth").alias("offer")))
+    bars = best.where(F.col("place") == rule.places).selectExpr("id_a AS id", "shared", "similarity")
+    hopeful = owners.join(offers, "hub_pool").join(bars, "id", "left").where(rule.could_place(F.col("offer")))
+    searching = materialize(hopeful.selectExpr("hub_pool AS part").distinct())
+    if searching.isEmpty():
+        return best
+    overlaps = overlaps.union(_search_hubs(searching, valued(hub_items)))
+    return rule.choose(_owner_overlaps(owners, overlaps, rule, look_up), owners)
+
+
+def _search_hubs(searching: DataFrame, hub_items: DataFrame) -> DataFrame:
+    """``part_a, part_b, shared, linked`` from the ``searching`` hub pools to all that have a hub in common."""
+    items = hub_items.join(materialize(hub_items.groupBy("item").agg(F.count("*").alias("crowd"))), "item")
+    pairs = join_in_strips(items.join(searching, "part"), items, "item", "part").groupBy("part_a", "part_b")
+    return materialize(pairs.agg(F.sum("worth_a").alias("shared"), F.lit(False).alias("linked")))
 
 
 def _pool_hubs(family: SetFamily, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,8 +121,7 @@ def _pool_hubs(family: SetFamily, hubs: DataFrame) -> tuple[DataFrame, DataFrame
     owned = family.items.join(hubs, "item", "left_semi").join(family.parts(), "part").groupBy("id", "item")
     owned = materialize(owned.agg(F.sum("weight").alias("weight")).where("weight > 0"))
     pools = group_equal_sets(owned, ["id"], "item").select("id", (-3 - 2 * F.col("group")).alias("hub_pool"))
-    items = materialize(owned.join(pools, "id").selectExpr("hub_pool AS part", "item", "weight").distinct())
-    return pools, items.join(items.groupBy("item").agg(F.count("*").alias("crowd")), "item")
+    return pools, materialize(owned.join(pools, "id").selectExpr("hub_pool AS part", "item", "weight").distinct())
 
 
 def _part_overlaps(items: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -102,10 +141,15 @@ def _part_overlaps(items: DataFrame, links: DataFrame | None) -> DataFrame:
     )
 
 
-def _owner_overlaps(owners: DataFrame, overlaps: DataFrame, rule: MatchRule) -> DataFrame:
-    """``seeker, target, shared, linked`` for a superset of the best matches; only the others can be undercounted."""
+def _owner_overlaps(
+    owners: DataFrame, overlaps: DataFrame, rule: MatchRule, look_up_hubs: Callable | None = None
+) -> DataFrame:
+    """``seeker, target, shared, linked`` for a superset of the best matches; only the others can be undercounted.
+
+    ``look_up_hubs`` gives the overlaps of any pairs of hub pools.
+    """
     classes, enrolled = _classes(owners, rule)
-    scored = _score_parties(owners, classes, overlaps, rule)
+    scored = _score_parties(owners, classes, overlaps, rule, look_up_hubs)
     direct = scored.where("seeker >= 0 AND target >= 0").drop("depth")
     leaders = rule.choose(direct, owners).selectExpr("id_a AS seeker", "id_b AS target", "shared", "false AS linked")
     leaders = materialize(leaders)
@@ -137,7 +181,9 @@ def _classes(owners: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
     return classes.select("party", "pools.*", "depth"), enrolled.join(classes.drop("depth"), "pools")
 
 
-def _score_parties(owners: DataFrame, classes: DataFrame, overlaps: DataFrame, rule: MatchRule) -> DataFrame:
+def _score_parties(
+    owners: DataFrame, classes: DataFrame, overlaps: DataFrame, rule: MatchRule, look_up_hubs: Callable | None
+) -> DataFrame:
     """``seeker, target, shared, linked`` and the seeker's ``depth``, for all *parties* that meet.
 
     A party is an owner, who meets others through its own part, or a class, which has a negative id
@@ -150,12 +196,18 @@ def _score_parties(owners: DataFrame, classes: DataFrame, overlaps: DataFrame, r
     met = overlaps.union(_crossings(owners, overlaps))
     for side, parties in {"a": alone.union(as_seekers), "b": alone.union(as_targets)}.items():
         met = met.join(parties.toDF(*(f"{column}_{side}" for column in parties.columns)), f"part_{side}")
+    pool_overlaps = overlaps.where("part_a < 0 OR part_b < 0")
+    if look_up_hubs:
+        met = materialize(met)
+        wanted = met.selectExpr("hub_pool_a AS part_a", "hub_pool_b AS part_b").dropna().distinct()
+        unknown = materialize(wanted.join(pool_overlaps, wanted.columns, "left_anti"))
+        pool_overlaps = materialize(pool_overlaps.union(look_up_hubs(unknown)))
     pair = ("party_a AS seeker", "party_b AS target", "depth_a AS depth")
     own_terms = met.where("party_a >= 0 AND party_b >= 0").selectExpr(*pair, "0 AS term", "shared", "linked")
     numbered = ", ".join(f"{term}, {parts}" for term, parts in enumerate(_POOL_TERMS, 1))
     pool_terms = (
         met.selectExpr(*pair, f"stack({len(_POOL_TERMS)}, {numbered}) AS (term, part_a, part_b)")
-        .join(overlaps.where("part_a < 0 OR part_b < 0"), ["part_a", "part_b"])
+        .join(pool_overlaps, ["part_a", "part_b"])
         .select(*own_terms.columns)
     )
     # Two parties can meet in more than one way, and each term must count once.
@@ -169,7 +221,13 @@ def _crossings(owners: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Empty overlaps that make two owners meet if each reaches the other's pool; no class sees both halves."""
     pools = owners.selectExpr("id AS part_a", "pool").dropna()
     reaching = overlaps.where("part_b < 0 AND NOT linked").join(pools, "part_a").select("part_a", "pool", "part_b")
-    crossing = reaching.toDF("id_a", "here", "there").join(reaching.toDF("id_b", "there", "here"), ["here", "there"])
+    reaching = materialize(reaching.withColumn("between", F.sort_array(F.array("pool", "part_b"))))
+    crowds = materialize(reaching.groupBy("between").agg(F.count("*").alias("crowd")))
+    there, back = (
+        reaching.join(crowds, "between").select(F.array(*way).alias("way"), F.col("part_a").alias("id"), "crowd")
+        for way in (("pool", "part_b"), ("part_b", "pool"))
+    )
+    crossing = join_in_strips(there, back, "way", "id")
     return materialize(crossing.selectExpr("id_a", "id_b", "0 AS shared", "false AS linked"))
 
 

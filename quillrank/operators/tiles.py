@@ -34,16 +34,16 @@ def expand_in_tiles(rows: DataFrame, left: str, right: str) -> DataFrame:
     return expand_in_place(rows.where(fits).unionByName(spread_out(tiles, *rows.columns)), left, right)
 
 
-def self_join_in_strips(rows: DataFrame, key: str, owner: str) -> DataFrame:
-    """``rows`` joined with themselves on ``key``, as columns ``*_a`` and ``*_b`` with ``owner_a <= owner_b``.
+def join_in_strips(left: DataFrame, right: DataFrame, key: str, owner: str) -> DataFrame:
+    """``left`` and ``right`` joined on ``key``, with their other columns as ``*_a`` and ``*_b``.
 
-    The column ``crowd`` says about how many rows share the key. The rows of a crowded key are split
-    into strips, and each pair of strips is a join key of its own.
+    The column ``crowd``, equal on both sides, says about how many rows share the key. The rows of a crowded
+    key are split into strips by their ``owner``, and each pair of strips is a join key of its own.
     """
     strips = F.ceil(F.col("crowd") / ROWS_PER_STRIP)
     tile = [key, "strip_a", "strip_b"]
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
         copies = rows.select(
             key,
             F.pmod(F.xxhash64(owner), strips).alias(f"strip_{own}"),
@@ -53,8 +53,12 @@ def self_join_in_strips(rows: DataFrame, key: str, owner: str) -> DataFrame:
         return spread_out(copies, *tile)
 
     # Spark's size estimate misses the copies, so it must not choose a broadcast.
-    joined = side("a", "b").join(side("b", "a").hint("merge"), tile)
-    return joined.where(f"{owner}_a <= {owner}_b").drop("strip_a", "strip_b")
+    return side(left, "a", "b").join(side(right, "b", "a").hint("merge"), tile).drop("strip_a", "strip_b")
+
+
+def self_join_in_strips(rows: DataFrame, key: str, owner: str) -> DataFrame:
+    """:func:`join_in_strips` of ``rows`` with themselves, keeping ``owner_a <= owner_b``."""
+    return join_in_strips(rows, rows, key, owner).where(f"{owner}_a <= {owner}_b")
 
 
 def spread_out(rows: DataFrame, *key: str) -> DataFrame:

@@ -95,6 +95,30 @@ def test_most_similar_sets(spark):
     assert_rows(closest_venues(circles, min_shared=2).drop("shared"), expected)
 
 
+def test_owners_with_good_matches_among_rare_items_never_search_the_hubs(spark, monkeypatch):
+    chance, hubs = random.Random(5), [f"hub{number}" for number in range(40)]
+    circles = {f"v{number}": set(chance.sample(hubs, 6)) for number in range(400)}
+    for number in range(384):
+        circles[f"v{number}"] |= {f"regular {number // 8}.{seat}" for seat in range(10)}
+    pairs_formed, search = [], matches._search_hubs
+
+    def counted_search(*arguments):
+        found = search(*arguments)
+        pairs_formed.append(found.count())
+        return found
+
+    monkeypatch.setattr(matches, "_search_hubs", counted_search)
+    monkeypatch.setattr(tiles, "ROWS_PER_STRIP", 30)
+    expected = []
+    for name, own in circles.items():
+        rivals = {other: items for other, items in circles.items() if other != name and len(own & items) >= 3}
+        similarity = {other: len(own & items) / len(own | items) for other, items in rivals.items()}
+        expected += [(name, *row) for row in leaders(similarity, 5)]
+    rows = spark.createDataFrame([(name, item) for name in circles for item in circles[name]], ["venue", "member"])
+    assert_rows(closest_venues(rows).drop("shared"), expected)
+    assert 0 < sum(pairs_formed) <= (400 - 384) * 400
+
+
 def test_near_twins(credits):
     targets = {node: linked for node, linked in grouped(LINKS).items() if len(linked) >= 3}
     scored = [(a, b, len(targets[a] & targets[b]) / len(targets[a] | targets[b])) for a, b in permutations(targets, 2)]
