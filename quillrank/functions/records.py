@@ -62,6 +62,11 @@ def venue(text: Column | str = TEXT) -> Column:
     return _first_match(text, VENUE_PATTERN, 2).alias("venue")
 
 
+def venue_element(text: Column | str = TEXT) -> Column:
+    """The venue with its tags, or an empty string. Reading venue and tag from this saves a search of the text."""
+    return F.regexp_extract(text, VENUE_PATTERN, 0).alias("venue_element")
+
+
 def venue_tag(text: Column | str = TEXT) -> Column:
     """The element that the venue was taken from."""
     return F.nullif(F.regexp_extract(text, VENUE_PATTERN, 1), F.lit("")).alias("venue_tag")

@@ -18,8 +18,8 @@ def with_repairs(publications: DataFrame) -> DataFrame:
     record refers to, and replaces each venue by its preferred spelling.
     """
     fields = (records.names(), records.tolerant_names().alias("more_names"), records.venue())
-    parsed = materialize(publications.select("record_id", *fields).distinct())
-    inherited = inherit_venues(publications).selectExpr("record_id", "venue AS inherited")
+    parsed = materialize(publications.select("record_id", records.key(), records.crossref(), *fields).distinct())
+    inherited = inherit_venues(parsed).selectExpr("record_id", "venue AS inherited")
     spellings = venue_variants(parsed).selectExpr("venue AS filled", "preferred")
     filled = parsed.join(inherited, "record_id", "left").withColumn("filled", F.coalesce("venue", "inherited"))
     before = "'before', names, venue"

@@ -28,7 +28,9 @@ def change_problem() -> Column:
 
 def base_versions(publications: DataFrame, *fields: Column | str) -> DataFrame:
     """``record_key, record_id, fields...``: each key's record with the latest mdate, then the highest id."""
-    keyed = publications.select(records.key(), records.mdate(), "record_id", *fields).dropna(subset="record_key")
+    # A filter on the key would run its pattern a second time.
+    key = F.explode(F.array_compact(F.array(records.key()))).alias("record_key")
+    keyed = publications.select(key, records.mdate(), "record_id", *fields)
     latest = first_per_group(keyed, ["record_key"], [F.desc_nulls_last("mdate"), F.desc("record_id")], 1)
     return latest.drop("mdate", "place")
 
@@ -92,9 +94,11 @@ def catalog_entries(publications: DataFrame) -> DataFrame:
     return per_key.select("latest.*", "versions")
 
 
-def inherit_venues(publications: DataFrame) -> DataFrame:
-    """For records with a crossref but no venue: the last record with that key and a venue, if any."""
-    parsed = materialize(publications.select("record_id", records.key(), records.crossref(), records.venue()))
+def inherit_venues(parsed: DataFrame) -> DataFrame:
+    """For records with a crossref but no venue: the last record with that key and a venue, if any.
+
+    ``parsed`` holds ``record_id, record_key, crossref, venue``. It is read twice, and should be stored.
+    """
     orphans = parsed.where("venue IS NULL AND crossref IS NOT NULL").select("record_id", "crossref").distinct()
     volumes = parsed.selectExpr("record_key AS crossref", "record_id AS parent_record_id", "venue").dropna()
     parents = materialize(first_per_group(volumes, ["crossref"], [F.desc("parent_record_id")], 1))

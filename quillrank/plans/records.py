@@ -29,7 +29,8 @@ def extract_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_venue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every record appeared, and which element says so."""
-    return Bibliography(spark, sf_dir).publications.select("record_id", records.venue_tag(), records.venue()).distinct()
+    elements = Bibliography(spark, sf_dir).publications.select("record_id", records.venue_element()).distinct()
+    return elements.select("record_id", records.venue_tag("venue_element"), records.venue("venue_element"))
 
 
 def record_members(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def decode_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def crossref_venue_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Venues for records that lack one, taken from the volume they refer to."""
-    return versions.inherit_venues(Bibliography(spark, sf_dir).publications)
+    fields = (records.key(), records.crossref(), records.venue())
+    return versions.inherit_venues(materialize(Bibliography(spark, sf_dir).publications.select("record_id", *fields)))
 
 
 def publication_catalog(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
