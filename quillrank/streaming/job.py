@@ -3,26 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from quillrank.sinks.merge_table import MergeTable
 from quillrank.sources.tables import SCHEMAS
-from quillrank.workspace import derived_session, materialize, shuffle_partitions, temporary_results
+from quillrank.workspace import materialize, temporary_results
 
 MAX_FILES_PER_BATCH = 10_000
 
-# The ids seen so far must be remembered without a time limit, so they are kept off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-}
-
 
 class StreamJob(ABC):
     """A stream over the files that arrive in ``inbox``.
@@ -36,8 +26,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox = inbox
         self.folder = folder
-        partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
-        self._stream_session = derived_session(spark, {**_STATE_SETTINGS, **partitions})
 
     @abstractmethod
     def source(self, reader: DataStreamReader) -> DataFrame:
@@ -53,8 +41,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a Spark trigger, such as ``processingTime="1 minute"``."""
-        reader = self._stream_session.readStream
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
         writer = self.source(reader).writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.foreachBatch(self._on_batch).trigger(**trigger).start()
 
@@ -66,25 +53,18 @@ class StreamJob(ABC):
         """The inbox read as Parquet files with the declared schema of ``table``."""
         return reader.schema(SCHEMAS[table]).parquet(self.inbox)
 
-    def first_deliveries(self, reader: DataStreamReader, *fields: Column | str) -> DataFrame:
-        """``record_id, fields...`` of arriving publications, each once however late it is repeated."""
-        parsed = self.arriving(reader, "publications").select("record_id", *fields)
-        return _thin_out_copies(parsed, "record_id").dropDuplicates(["record_id"])
+    def first_deliveries(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The records of ``batch`` whose ``record_id`` no earlier batch had, each once.
+
+        Copies merge before the shuffle, so a flood of one record stays spread over the tasks that read it.
+        """
+        delivered = MergeTable(self.spark, f"{self.folder}/delivered", "record_id bigint", lambda ids: ids)
+        repeats = delivered.read(before=batch_no, matching=batch.select("record_id").distinct())
+        fresh = materialize(batch.distinct().join(repeats, "record_id", "left_anti"))
+        delivered.upsert(batch_no, fresh.select("record_id"))
+        return fresh
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_results(self.spark):
-            # Stored once, the batch can be read many times without running its stateful steps again.
+            # Stored once, the batch can be read many times without parsing its records again.
             self.process(materialize(batch, self.spark), batch_id + 1)
-
-
-def _thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop copies that lie close together, before the shuffle.
-
-    Streaming deduplication has no map-side step, so a flood of one record would all go to one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(first_copies, rows.schema)

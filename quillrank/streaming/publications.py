@@ -33,10 +33,11 @@ class EdgeTable(StreamJob):
         self._edges = MergeTable(spark, f"{folder}/edges", schema, self._merge)
 
     def source(self, reader: DataStreamReader) -> DataFrame:
-        return self.first_deliveries(reader, "harvested_at", records.names(), records.venue())
+        fields = ("harvested_at", records.names(), records.venue())
+        return self.arriving(reader, "publications").select("record_id", *fields)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        links = record_links(credit_members(batch, self._roster))
+        links = record_links(credit_members(self.first_deliveries(batch, batch_no), self._roster))
         seen = ("1L AS records", "harvested_at AS first_seen", "harvested_at AS last_seen")
         self._edges.upsert(batch_no, links.selectExpr("src", "dst", *seen))
 
@@ -63,10 +64,11 @@ class VenueActivity(StreamJob):
 
     def source(self, reader: DataStreamReader) -> DataFrame:
         week_start = utc_week_start("harvested_at").alias("week_start")
-        return self.first_deliveries(reader, week_start, records.names(), records.venue())
+        return self.arriving(reader, "publications").select("record_id", week_start, records.names(), records.venue())
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        flagged = flag_members(batch.dropna(subset=["week_start", "venue"]), self._roster)
+        fresh = self.first_deliveries(batch.dropna(subset=["week_start", "venue"]), batch_no)
+        flagged = flag_members(fresh, self._roster)
         counts = ("1L AS records", "bigint(has_member) AS member_records")
         self._weeks.upsert(batch_no, flagged.selectExpr("week_start", "venue", *counts))
 
