@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,7 +11,13 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
-_COPY_BUFFER_BYTES = 1 << 20
+_STORE_SETTINGS = r"^(fs|dfs|hadoop\.security)\."
+
+
+def store_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's Hadoop settings for file systems: endpoints, credentials and name services."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(_STORE_SETTINGS)
+    return json.loads(spark.sparkContext._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(settings))
 
 
 class Files:
@@ -20,12 +27,19 @@ class Files:
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
         self._gateway = spark.sparkContext._gateway
         self._path = self._hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(location).getFileSystem(self._configuration)
 
     def uri(self, path: str) -> str:
         """``path`` with its scheme and authority, so that it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def physical_uri(self, path: str) -> str:
+        """As :meth:`uri`, but where a mount table sends the existing ``path``."""
+        if not self.uri(path).startswith("viewfs:"):
+            return self.uri(path)
+        return self._system.resolvePath(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -67,44 +81,24 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Move a file into the place of another, in one step wherever the file system can."""
+        if not self.exists(target):
+            self.move(source, target)
+            return
+        choice = getattr(self._hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(choice, 1)
+        options[0] = choice.OVERWRITE
+        source_path, target_path = (self._path(self.physical_uri(path)) for path in (source, target))
+        context = self._hadoop.fs.FileContext.getFileContext(target_path.toUri(), self._configuration)
+        context.rename(source_path, target_path, options)
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create or replace a small file, which appears whole or not at all."""
         with closing(self._system.create(self._path(f"{path}.pending"))) as stream:
             stream.write(bytearray(text.encode()))
-        self.move(f"{path}.pending", path)
-
-    def join_parts(self, folder: str) -> None:
-        """Turn the part files that the caller has just written into one, keeping their order.
-
-        HDFS relinks the blocks without moving data; elsewhere the bytes are copied as a stream.
-        The folder does not count as committed in between.
-        """
-        names = [name for name in self.names_in(folder) if name.startswith("part-")]
-        if len(names) < 2:
-            return
-        parts = [f"{folder}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1]))]
-        committed = self._system.delete(self._path(f"{folder}/{SUCCESS_MARKER}"), False)
-        self._concatenate(parts, f"{folder}/_joined")
-        for part in parts:
-            self._system.delete(self._path(part), False)
-        self.move(f"{folder}/_joined", parts[0])
-        if committed:
-            self.write_text(f"{folder}/{SUCCESS_MARKER}", "")
-
-    def _concatenate(self, parts: list[str], target: str) -> None:
-        filled = [part for part in parts if self._system.getFileStatus(self._path(part)).getLen()]
-        if len(filled) > 1 and self._system.getScheme() == "hdfs":
-            others = self._gateway.new_array(self._path, len(filled) - 1)
-            for position, part in enumerate(filled[1:]):
-                others[position] = self._path(part)
-            self.move(filled[0], target)
-            self._system.concat(self._path(target), others)
-            return
-        with closing(self._system.create(self._path(target))) as joined:
-            for part in filled:
-                with closing(self._system.open(self._path(part))) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, joined, _COPY_BUFFER_BYTES)
+        self.replace(f"{path}.pending", path)

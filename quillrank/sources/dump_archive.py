@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillrank.filesystem import Files
+from quillrank.filesystem import Files, store_settings
 from quillrank.sources import dump_tasks
 from quillrank.sources.dump_files import VOLUMES_SUFFIX
 from quillrank.workspace import materialize
@@ -26,13 +28,13 @@ def restore_dumps(blocks: DataFrame, folder: str, blocks_per_volume: int = BLOCK
     files = Files(blocks.sparkSession, folder)
     files.make_folder(folder)
     spanned = blocks.withColumn("span", F.floor(F.col("block_no") / blocks_per_volume))
-    volumes = _name_volumes(spanned.select("file_name", "span").distinct(), files.uri(folder))
+    volumes = _name_volumes(spanned.select("file_name", "span").distinct(), files.physical_uri(folder))
     (
         spanned.join(materialize(volumes), ["file_name", "span"])
         .repartition("file_name", "span")
         .sortWithinPartitions("file_name", "block_no")
         .select("uri", "block_bytes")
-        .mapInArrow(dump_tasks.write_volumes, "uri string")
+        .mapInArrow(partial(dump_tasks.write_volumes, settings=store_settings(blocks.sparkSession)), "uri string")
         .write.format("noop")
         .mode("append")
         .save()

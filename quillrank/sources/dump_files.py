@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quillrank.filesystem import Files
+from quillrank.filesystem import Files, store_settings
 from quillrank.settings import PUBLICATION_TAGS, RecordTags
 from quillrank.sources import dump_tasks
+from quillrank.sources.stores import open_store
 
 VOLUMES_SUFFIX = ".volumes"
 RECORD_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, tag string, record_xml string"
@@ -92,25 +93,27 @@ def find_volumes(spark: SparkSession, path: str) -> list[Volume]:
     if not matches:
         raise FileNotFoundError(f"no dump matches {path}")
     searched = commonprefix([f"{uri}/" for uri in (files.uri(path), *matches)])
-    return list_volumes(matches, below=searched.rpartition("/")[0])
+    return list_volumes(spark, matches, below=searched.rpartition("/")[0])
 
 
-def list_volumes(uris: Iterable[str], below: str) -> list[Volume]:
+def list_volumes(spark: SparkSession, uris: Iterable[str], below: str) -> list[Volume]:
     """The files at or inside ``uris``, each with its place in its dump, and named by its path ``below`` a folder.
 
     As everywhere in Spark, names that begin with a dot or an underscore are hidden.
     """
     volumes: list[Volume] = []
-    for uri, size in sorted({file for root in uris for file in _files_at(root)}):
+    files, settings = Files(spark, f"{below}/"), store_settings(spark)
+    listed = {file for root in uris for file in _files_at(root, files.physical_uri(root), settings)}
+    for uri, physical_uri, size in sorted(listed):
         if re.search("/[._]", uri.removeprefix(below)):
             continue
         match = _VOLUME_URI.fullmatch(uri)
         dump = match["folder"] if match else uri
         name = dump[len(below) + 1 :] or dump.rpartition("/")[2]
         if not match:
-            volumes.append(Volume(name, dump, None, 0, size))
+            volumes.append(Volume(name, physical_uri, None, 0, size))
             continue
-        number, origin = int(match["number"]), 0
+        dump, number, origin = physical_uri.rpartition("/")[0], int(match["number"]), 0
         if number:
             if not volumes or (volumes[-1].uri, volumes[-1].volume) != (dump, number - 1):
                 raise FileNotFoundError(f"the volume before {uri} is missing")
@@ -119,18 +122,20 @@ def list_volumes(uris: Iterable[str], below: str) -> list[Volume]:
     return volumes
 
 
-def _files_at(root: str) -> Iterator[tuple[str, int]]:
-    filesystem, path = dump_tasks.resolve(root)
+def _files_at(root: str, physical_root: str, settings: dict[str, str]) -> Iterator[tuple[str, str, int]]:
+    """Each file's URI as the caller knows it, its URI behind any mount table, and its size."""
+    filesystem, path = open_store(physical_root, settings)
     info = filesystem.get_file_info(path)
     for file in [info] if info.is_file else filesystem.get_file_info(fs.FileSelector(path, recursive=True)):
         if file.is_file:
-            yield root + file.path[len(path) :], file.size
+            yield root + file.path[len(path) :], physical_root + file.path[len(path) :], file.size
 
 
 def _scan(splits: DataFrame, tags: RecordTags, task: Callable, schema: str) -> DataFrame:
     end_tags = {start.encode(): end.encode() for start, end in zip(tags.start, tags.end)}
     batch_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return splits.mapInArrow(partial(task, end_tags=end_tags, schema=batch_schema), schema)
+    settings = store_settings(splits.sparkSession)
+    return splits.mapInArrow(partial(task, end_tags=end_tags, schema=batch_schema, settings=settings), schema)
 
 
 def _splits(spark: SparkSession, volumes: list[Volume], split_bytes: int | None) -> DataFrame:

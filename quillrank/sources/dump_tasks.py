@@ -1,31 +1,33 @@
 """What one Spark task does with its share of a dump: cut a byte range, audit it, or write a volume.
 
-The module imports nothing from the package and is pickled by value, so executors need no copy of
-the library.
+This module and :mod:`quillrank.sources.stores` are pickled by value, so executors need no copy of the
+library. ``settings`` are the session's Hadoop settings for file systems.
 """
 
 import re
 import sys
 import uuid
 from itertools import count, groupby, islice
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 
+from quillrank.sources.stores import open_store
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOLUME_NAME = "%08d"
 _LOOKAHEAD_BYTES = 1 << 18
 _RECORDS_PER_BATCH = 8192
-
-
-def resolve(uri):
-    """The Arrow file system and path for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+# File name endings of compressed formats, and the bytes that such files begin with.
+_COMPRESSED = {
+    ".gz": b"\x1f\x8b",
+    ".bz2": b"BZh",
+    ".xz": b"\xfd7zXZ",
+    ".zst": b"\x28\xb5\x2f\xfd",
+    ".lz4": b"\x04\x22\x4d\x18",
+    ".zip": b"PK\x03\x04",
+}
 
 
 def _volume_paths(filesystem, path, first):
@@ -41,7 +43,7 @@ def _volume_paths(filesystem, path, first):
 
 def _read(split, start, stop):
     """The dump's bytes from ``start`` to ``stop``, from the split's own volume and those behind it."""
-    filesystem, path = resolve(split["uri"])
+    filesystem, path = split["store"]
     origin, pieces = split["origin"], []
     for volume in _volume_paths(filesystem, path, split["volume"]):
         with filesystem.open_input_file(volume) as file:
@@ -90,14 +92,24 @@ def _rows(batches):
         yield from batch.to_pylist()
 
 
+def _opened_splits(batches, settings):
+    """The splits with their ``store``: the file system and the path in it."""
+    for split in _rows(batches):
+        split["store"] = open_store(split["uri"], settings)
+        magic = _COMPRESSED.get("." + split["file_name"].lower().rpartition(".")[2])
+        if magic and not split["start"] and _read(split, 0, len(magic)) == magic:
+            raise ValueError(f"{split['uri']} is compressed; unpack it, so that many tasks can read it")
+        yield split
+
+
 def _element(start_tag):
     return start_tag.strip(b"<> ")
 
 
-def cut_splits(batches, end_tags, schema):
+def cut_splits(batches, end_tags, schema, settings):
     """Batches of ``file_name, start_offset, end_offset, tag, record_xml`` for batches of splits."""
     elements = {tag: _element(tag).decode() for tag in end_tags}
-    for split in _rows(batches):
+    for split in _opened_splits(batches, settings):
         rows = (
             (split["file_name"], offset, offset + len(record), elements[tag], record.decode(errors="replace"))
             for offset, tag, record in records_in(split, end_tags)
@@ -107,10 +119,10 @@ def cut_splits(batches, end_tags, schema):
             yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
-def audit_splits(batches, end_tags, schema):
+def audit_splits(batches, end_tags, schema, settings):
     """One row of counts per split, in the order of the audit's columns."""
     bare_tags = [b"<" + _element(tag) + b">" for tag in end_tags]
-    for split in _rows(batches):
+    for split in _opened_splits(batches, settings):
         owned = split["stop"] - split["start"]
         data = _read(split, split["start"], split["stop"] + max(map(len, bare_tags)))
         started = [record for _, _, record in records_in(split, end_tags)]
@@ -127,10 +139,10 @@ def audit_splits(batches, end_tags, schema):
         yield pa.record_batch([[value] for value in counts], schema=schema)
 
 
-def write_volumes(batches):
+def write_volumes(batches, settings):
     """Write each run of rows with one ``uri`` to that file. Repeated task attempts do no harm."""
     for uri, blocks in groupby(_rows(batches), key=lambda block: block["uri"]):
-        filesystem, path = resolve(uri)
+        filesystem, path = open_store(uri, settings)
         folder = path.rpartition("/")[0]
         pending = f"{folder}/.pending-{uuid.uuid4().hex}"
         filesystem.create_dir(folder)

@@ -34,7 +34,7 @@ class DumpIngest(StreamJob):
             return
         # A batch holds at most MAX_FILES_PER_BATCH paths.
         dumps = [dump for row in batch.collect() if (dump := dump_starting_at(row.path))]
-        volumes = list_volumes(dumps, below=Files(self.spark, self.inbox).uri(self.inbox))
+        volumes = list_volumes(self.spark, dumps, below=Files(self.spark, self.inbox).uri(self.inbox))
         read_volumes(self.spark, volumes, self._tags).write.mode("overwrite").parquet(partition)
 
     def result(self) -> DataFrame:
