@@ -66,7 +66,7 @@ class RankSettings:
     """Everything that decides what a ranking run reads, computes and writes.
 
     With ``single_file`` off, a report stays a series of part files that are sorted end to end,
-    which saves joining them on file systems that cannot concatenate in place.
+    which saves writing all of it through one task.
     """
 
     rounds: int = DEFAULT_ROUNDS

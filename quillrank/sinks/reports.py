@@ -2,62 +2,58 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quillrank.filesystem import Files
+from quillrank.filesystem import SUCCESS_MARKER, Files
 from quillrank.settings import DEFAULT_REPORTS, DEFAULT_SETTINGS, RankSettings, ReportNames
 from quillrank.sources.text_lines import number_lines, read_lines
-from quillrank.workspace import materialize, shuffle_partitions
+from quillrank.workspace import materialize
 
 # Escaping can triple a value, and most file systems allow names of 255 bytes.
 _LONGEST_FOLDER_VALUE = 80
+_LINES_PER_BLOCK = 4096
+_PART_NAME = "part-{:05d}.txt"
 
 
 def write_reports(ranks: DataFrame, output: str, settings: RankSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Replace both report folders in ``output`` by ``report, node, rank``, and return those rows.
 
-    Sorting and formatting are range-partitioned over the cluster; only then are the finished parts
-    joined into one file. The ranks are stored first, so earlier reports stay if computing them fails.
+    Both reports are finished in a staging folder first, so a run that fails leaves the earlier pair as it
+    was. Each file then takes the place of its predecessor by a rename.
     """
     ranks = materialize(ranks)
     files = Files(ranks.sparkSession, output)
-    for name in settings.reports.both:
-        lines = ranks.where(F.col("report") == name).orderBy(F.desc("rank"), "node").select(_report_line())
-        lines.write.mode("overwrite").text(f"{output}/{name}")
-        if settings.single_file:
-            files.join_parts(f"{output}/{name}")
+    with files.temporary_folder(output) as staging:
+        numbered = ranks.withColumn("report", F.array_position(F.lit(list(settings.reports.both)), F.col("report")))
+        _sorted_text(numbered, ["report"], settings.single_file).text(f"{staging}/reports")
+        for number, name in enumerate(settings.reports.both, 1):
+            _publish(files, f"{staging}/reports/report={number}", f"{output}/{name}")
     return ranks
 
 
 def write_reports_per(
-    scope: str, ranks: DataFrame, output: str, settings: RankSettings = DEFAULT_SETTINGS
+    scopes: DataFrame, ranks: DataFrame, output: str, settings: RankSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Replace ``<output>/reports/<scope>=.../report=...`` for all values of ``scope`` with one sort.
+    """Replace ``<output>/reports/<scope>=.../report=...`` for all values of the one column of ``scopes``.
 
-    A report without any node gets no folder. A very long value is cut short and ends in its digest.
+    Every value gets both reports, even empty ones. A very long value is cut short and ends in its digest.
     """
-    ranks = materialize(ranks)
-    folder = f"{output}/reports"
-    order = [F.col(scope), F.col("report"), F.desc("rank"), F.col("node")]
-    (
-        ranks.withColumn(scope, _folder_name(F.col(scope).cast("string")))
-        .repartitionByRange(shuffle_partitions(ranks.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .select(scope, "report", _report_line())
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(scope, "report")
-        .text(folder)
-    )
-    if settings.single_file:
-        files = Files(ranks.sparkSession, output)
-        parts_per_report = Counter(part.rpartition("/")[0] for part in files.glob(f"{folder}/*/*/part-*"))
-        for report, parts in parts_per_report.items():
-            if parts > 1:
-                files.join_parts(report)
+    ranks, (scope,) = materialize(ranks), scopes.columns
+    folder, key, folder_name = f"{output}/reports", [scope, "report"], _folder_name(F.col(scope).cast("string"))
+    writer = _sorted_text(ranks.withColumn(scope, folder_name), key, settings.single_file)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+
+    # Spark writes no file for a partition without rows.
+    wanted = scopes.distinct().withColumn("report", F.explode(F.lit(list(settings.reports.both))))
+    empty = wanted.join(ranks.select(key).distinct(), key, "left_anti").withColumn(scope, folder_name)
+    files = Files(ranks.sparkSession, output)
+    catalog = ranks.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for values in empty.toLocalIterator():
+        partition = "/".join(map(catalog.getPartitionPathString, key, values))
+        files.write_text(f"{folder}/{partition}/{_PART_NAME.format(0)}", "")
     return ranks
 
 
@@ -73,6 +69,44 @@ def read_reports(spark: SparkSession, output: str, reports: ReportNames = DEFAUL
     )
 
 
+def _sorted_text(ranks: DataFrame, key: Sequence[str], single_file: bool) -> DataFrameWriter:
+    """A writer of one folder of sorted lines per ``key``.
+
+    Sorting and formatting are range-partitioned over the cluster. For a single file, the lines are then
+    packed into numbered blocks, which one task per report writes out in order.
+    """
+    lines = ranks.orderBy(*key, F.desc("rank"), "node").select(*key, _report_line())
+    if single_file:
+        in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+        lines = (
+            lines.withColumn("position", F.monotonically_increasing_id())
+            .groupBy(*key, F.expr(f"position div {_LINES_PER_BLOCK} AS block"))
+            .agg(F.array_join(in_order, "\n").alias("line"))
+            .repartition(*key)
+            .sortWithinPartitions(*key, "block")
+            .drop("block")
+        )
+    return lines.write.option("maxRecordsPerFile", 0).partitionBy(*key)
+
+
+def _publish(files: Files, staged: str, report: str) -> None:
+    """Move the staged parts into the report's folder. Parts left over from a longer report are hidden."""
+    if not files.exists(staged):
+        files.write_text(f"{staged}/{_PART_NAME.format(0)}", "")
+    parts = sorted(_parts_in(files, staged), key=lambda name: (len(name), name))
+    names = [_PART_NAME.format(number) for number in range(len(parts))]
+    files.make_folder(report)
+    for part, name in zip(parts, names):
+        files.replace(f"{staged}/{part}", f"{report}/{name}")
+    for name in set(_parts_in(files, report)).difference(names):
+        files.replace(f"{report}/{name}", f"{report}/_superseded-{name}")
+    files.write_text(f"{report}/{SUCCESS_MARKER}", "")
+
+
+def _parts_in(files: Files, folder: str) -> list[str]:
+    return [name for name in files.names_in(folder) if name.startswith("part-")]
+
+
 def _folder_name(value: Column) -> Column:
     shortened = F.concat(F.substring(value, 1, _LONGEST_FOLDER_VALUE // 2), F.lit("~"), F.md5(value))
     return F.when(F.octet_length(value) <= _LONGEST_FOLDER_VALUE, value).otherwise(shortened)

@@ -36,12 +36,12 @@ def test_rank_by_department(tables):
         expected += [(department, REPORTS[node not in roster], node, value) for node, value in rank(edges).items()]
     tables.check(rankings.rank_by_department, "department string, report string, node string, rank double", expected)
     output = tables.output_of(rankings.rank_by_department)
-    written = [
-        (*(unquote(part.partition("=")[2]) for part in folder.parts[-2:]), *line)
+    reports = {
+        tuple(unquote(part.partition("=")[2]) for part in folder.parts[-2:]): report_lines(folder)
         for folder in output.glob("reports/department=*/report=*")
-        for line in report_lines(folder)
-    ]
-    assert_same(written, expected)
+    }
+    assert reports.keys() == {(line[1], name) for line in tables.lines for name in REPORTS}
+    assert_same([(*report, *line) for report, lines in reports.items() for line in lines], expected)
 
 
 def test_top_venues(tables):
@@ -147,16 +147,26 @@ def test_rank_after_repairs(tables):
     tables.check(rankings.rank_after_repairs, "node string, rank_before double, rank_after double", expected)
 
 
-def test_rank_distinct_persons(spark, tables):
+def check_ranks_of_persons(tables):
     schema = "member string, record_id bigint, person_no int, person_records bigint"
-    persons = grouped(
-        (record_id, member if number == 1 else f"{member} #{number}")
-        for member, record_id, number, _ in tables.result_of(models.split_homonyms, schema)
-    )
-    edges = {edge for record in tables.kept for edge in edges_of(persons[record.id], record.venue)}
+    credits = tables.result_of(models.split_homonyms, schema)
+    persons = grouped((record_id, (member, number)) for member, record_id, number, _ in credits)
+    edges = {edge for record in tables.kept for edge in edges_of(persons[record.id], (record.venue, 1))}
     senders = {src for src, _ in edges}
-    expected = [(node, "person" if node in senders else "venue", value) for node, value in rank(edges).items()]
-    tables.check(rankings.rank_distinct_persons, "node string, kind string, rank double", expected)
+    expected = [
+        (*node, "person", value) if node in senders else (node[0], None, "venue", value)
+        for node, value in rank(edges).items()
+    ]
+    tables.check(rankings.rank_distinct_persons, "node string, person_no int, kind string, rank double", expected)
+    return {number for _, number, _, _ in expected}
+
+
+def test_rank_distinct_persons(tables):
+    check_ranks_of_persons(tables)
+
+
+def test_rank_distinct_persons_ranks_real_namesakes(sample):
+    assert 2 in check_ranks_of_persons(sample)
 
 
 def test_rank_all_authors(tables):

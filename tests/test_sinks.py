@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quillrank.settings import RankSettings, ReportNames
+from quillrank.sinks import reports
 from quillrank.sinks.graph_files import read_graph, write_graph
 from quillrank.sinks.merge_table import MergeTable
 from quillrank.sinks.reports import read_reports, write_reports, write_reports_per
@@ -21,7 +22,8 @@ def many_ranks(spark):
 MANY_LINES = [(f"n{number}", number / 7) for number in reversed(range(500))]
 
 
-def test_sorted_parts_become_one_file_and_an_empty_report_is_written_too(many_ranks, tmp_path):
+def test_sorted_parts_become_one_file_and_an_empty_report_is_written_too(many_ranks, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "_LINES_PER_BLOCK", 7)
     write_reports(many_ranks, str(tmp_path))
     assert report_lines(tmp_path / "ranks_faculty") == MANY_LINES
     assert report_lines(tmp_path / "ranks_venues") == []
@@ -51,11 +53,34 @@ def test_a_failing_run_leaves_the_earlier_reports(many_ranks, tmp_path):
     assert report_lines(tmp_path / "ranks_faculty") == MANY_LINES
 
 
-def test_a_large_department_gets_one_file_and_a_former_one_none(many_ranks, tmp_path):
+def test_a_failure_in_the_second_report_leaves_the_earlier_pair(many_ranks, tmp_path, monkeypatch):
+    write_reports(many_ranks, str(tmp_path))
+    fails_for_venues = F.expr("if(report = 1, node, raise_error('disk full')) AS line")
+    monkeypatch.setattr(reports, "_report_line", lambda: fails_for_venues)
+    both = many_ranks.withColumn("report", F.expr("if(rank < 9, 'ranks_venues', report)"))
+    with pytest.raises(Exception, match="disk full"):
+        write_reports(both, str(tmp_path))
+    assert (report_lines(tmp_path / "ranks_faculty"), report_lines(tmp_path / "ranks_venues")) == (MANY_LINES, [])
+
+
+def test_one_file_supersedes_the_parts_of_an_earlier_run(spark, many_ranks, tmp_path):
+    write_reports(many_ranks, str(tmp_path), RankSettings(single_file=False))
+    write_reports(many_ranks, str(tmp_path))
+    assert report_lines(tmp_path / "ranks_faculty") == MANY_LINES
+    assert read_reports(spark, str(tmp_path)).count() == len(MANY_LINES)
+
+
+def test_every_department_gets_both_reports_and_a_former_one_none(many_ranks, tmp_path):
     for department in ("former " * 50, "large"):
-        write_reports_per("department", many_ranks.withColumn("department", F.lit(department)), str(tmp_path))
-    (folder,) = tmp_path.glob("reports/department=*/report=*")
-    assert folder.parent.name == "department=large" and report_lines(folder) == MANY_LINES
+        departments = many_ranks.sparkSession.createDataFrame([(department,), ("idle",)], ["department"])
+        write_reports_per(departments, many_ranks.withColumn("department", F.lit(department)), str(tmp_path))
+    written = {"/".join(folder.parts[-2:]): report_lines(folder) for folder in tmp_path.glob("reports/*/report=*")}
+    assert written == {
+        "department=large/report=ranks_faculty": MANY_LINES,
+        "department=large/report=ranks_venues": [],
+        "department=idle/report=ranks_faculty": [],
+        "department=idle/report=ranks_venues": [],
+    }
 
 
 @pytest.mark.parametrize("names", [("same", "same"), ("", "venues"), ("..", "venues"), ("faculty", "a/b")])
