@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import logging
 import re
+import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from quillrank.jobs.rank_reports import rank_dumps
+from quillrank.jobs.journal import Journal
+from quillrank.jobs.rank_reports import rank_dumps, venueless_records
 from quillrank.jobs.resumable import ResumableRanking
 from quillrank.settings import DEFAULT_ROUNDS, DEFAULT_SETTINGS, RankSettings, RecordTags, ReportNames
 from quillrank.sources.dump_files import read_dump_records
@@ -40,11 +43,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--faculty-report", default=defaults.reports.faculty, help="default: %(default)s")
     parser.add_argument("--venue-report", default=defaults.reports.venues, help="default: %(default)s")
     parser.add_argument("--keep-parts", action="store_true", help="leave each report as sorted part files")
-    parser.add_argument("--work-folder", help="save progress here, and continue from what is saved")
+    manner = parser.add_mutually_exclusive_group()
+    manner.add_argument("--work-folder", help="save progress here, and continue from what is saved")
+    manner.add_argument("--journal", action="store_true", help="store a journal of the run beside the reports")
     parser.add_argument("--app-name", default="quillrank", help="the name of the Spark application")
     return parser
 
 
+def parse_arguments(parser: argparse.ArgumentParser, argv: Sequence[str]) -> argparse.Namespace:
+    """A third argument that only looks like an option or an argument file is the number of rounds."""
+    third = argv[2] if len(argv) > 2 and not any(text.startswith(("-", "@")) for text in argv[:2]) else ""
+    is_false_file = third.startswith("@") and not Path(third[1:]).is_file()
+    is_false_option = third.startswith("-") and third.partition("=")[0] not in re.findall(r"-[\w-]+", parser.format_help())
+    if not (is_false_file or is_false_option):
+        return parser.parse_intermixed_args(argv)
+    arguments = parser.parse_intermixed_args([*argv[:2], "0", *argv[3:]])
+    arguments.rounds = third
+    return arguments
+
+
 def parse_rounds(text: str | None) -> int:
     """The number of rounds; anything but an integer draws a warning and means the default."""
     if text is None:
@@ -86,7 +103,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace, settings: RankSettin
             ranking = ResumableRanking(spark, arguments.work_folder, settings, [arguments.input, arguments.roster])
             ranking.run(read_dump_records(spark, arguments.input, settings.tags), arguments.output, roster_lines)
         else:
-            rank_dumps(spark, arguments.input, arguments.output, roster_lines, settings)
+            journal = Journal()
+            rank_dumps(spark, arguments.input, arguments.output, roster_lines, settings, journal)
+            if arguments.journal:
+                journal.store(venueless_records(spark, arguments.output), arguments.output)
     log.info("wrote %s and %s in %s", *settings.reports.both, arguments.output)
 
 
@@ -96,7 +116,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
         logging.getLogger("quillrank").setLevel(logging.INFO)
     parser = build_parser()
-    arguments = parser.parse_intermixed_args(argv)
+    arguments = parse_arguments(parser, sys.argv[1:] if argv is None else argv)
     try:
         settings = settings_from(arguments)
     except ValueError as error:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillrank.functions import records
 from quillrank.graph.model import build_graph
+from quillrank.jobs.journal import Journal
 from quillrank.operators.credits import credit_members, without_venue
 from quillrank.operators.roster import load_roster, malformed_lines, with_report
 from quillrank.ranking.damped import rank_graph
 from quillrank.settings import DEFAULT_SETTINGS, RankSettings
-from quillrank.sinks.quarantine import set_aside
+from quillrank.sinks.quarantine import read_quarantine, set_aside
 from quillrank.sinks.reports import write_reports, write_reports_per
 from quillrank.sources.dump_files import read_dump_records
 
@@ -19,24 +21,50 @@ RECORDS_WITHOUT_VENUE = "records_without_venue"
 
 
 def rank_dumps(
-    spark: SparkSession, dumps: str, output: str, roster_lines: DataFrame, settings: RankSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    dumps: str,
+    output: str,
+    roster_lines: DataFrame,
+    settings: RankSettings = DEFAULT_SETTINGS,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Rank the records of an XML file, folder or glob; see :func:`rank_records`."""
-    return rank_records(read_dump_records(spark, dumps, settings.tags).drop("tag"), output, roster_lines, settings)
+    publications = read_dump_records(spark, dumps, settings.tags).drop("tag")
+    return rank_records(publications, output, roster_lines, settings, journal)
 
 
 def rank_records(
-    publications: DataFrame, output: str, roster_lines: DataFrame, settings: RankSettings = DEFAULT_SETTINGS
+    publications: DataFrame,
+    output: str,
+    roster_lines: DataFrame,
+    settings: RankSettings = DEFAULT_SETTINGS,
+    journal: Journal | None = None,
 ) -> DataFrame:
     """Replace both reports in ``output`` and return their rows as ``report, node, rank``.
 
     ``publications`` holds ``record_xml`` and columns that identify a record; its text is read once.
-    Malformed roster lines and members' records without a venue are listed in ``<output>/quarantine``.
+    Malformed roster lines, and members' records without a venue with their text, are kept in
+    ``<output>/quarantine``. Every stage and round is logged, and noted in ``journal`` if one is given.
     """
+    journal = journal or Journal()
+    journal.begin("loading the roster")
     roster = checked_roster(roster_lines, output, settings.strict_roster)
-    graph = build_graph(checked_credits(publications, roster, output))
-    ranks = with_report(rank_graph(graph, settings.rounds, settings.damping), roster, settings.reports)
-    return write_reports(ranks.select("report", "node", "rank"), output, settings)
+    journal.begin("crediting records to members")
+    credits = checked_credits(publications, roster, output)
+    journal.begin("building the graph")
+    graph = build_graph(credits)
+    journal.begin("ranking")
+    ranks = rank_graph(graph, settings.rounds, settings.damping, journal.finish_rounds)
+    journal.begin("writing the reports")
+    ranks = write_reports(with_report(ranks, roster, settings.reports).select("report", "node", "rank"), output, settings)
+    journal.finish_rounds(settings.rounds)
+    journal.finish_reports(ranks, settings.reports)
+    return ranks
+
+
+def venueless_records(spark: SparkSession, output: str) -> DataFrame:
+    """The members' records that the last run into ``output`` dropped for lacking a venue."""
+    return read_quarantine(spark, output, RECORDS_WITHOUT_VENUE)
 
 
 def rank_departments(
@@ -45,9 +73,9 @@ def rank_departments(
     """Rank every department by its own list alone, all in one run, and replace each one's reports."""
     scope = ["department"]
     roster = load_roster(roster_lines, scope, settings.strict_roster)
-    graph = build_graph(credit_members(_parse(publications), roster, scope), scope)
+    graph = build_graph(credit_members(_parse(publications).drop(records.TEXT), roster, scope), scope)
     ranks = with_report(rank_graph(graph, settings.rounds, settings.damping), roster, settings.reports, scope)
-    return write_reports_per("department", ranks.select("department", "report", "node", "rank"), output, settings)
+    return write_reports_per(roster_lines.select(scope), ranks.select(*scope, "report", "node", "rank"), output, settings)
 
 
 def checked_roster(roster_lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -64,4 +92,6 @@ def checked_credits(publications: DataFrame, roster: DataFrame, output: str) ->
 
 
 def _parse(publications: DataFrame) -> DataFrame:
-    return publications.select("*", records.names(), records.venue()).drop(records.TEXT)
+    """The records with their ``names`` and ``venue``. Only those without a venue keep their text."""
+    parsed = publications.select("*", records.names(), records.venue())
+    return parsed.withColumn(records.TEXT, F.when(F.col("venue").isNull(), F.col(records.TEXT)))

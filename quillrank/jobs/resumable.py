@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quillrank.filesystem import Files
 from quillrank.graph.model import build_graph
-from quillrank.jobs.rank_reports import checked_credits, checked_roster
+from quillrank.jobs.rank_reports import MALFORMED_ROSTER_LINES, RECORDS_WITHOUT_VENUE, checked_credits, checked_roster
 from quillrank.operators.roster import with_report
 from quillrank.ranking.damped import RankRounds
 from quillrank.ranking.flow import Flow
 from quillrank.settings import DEFAULT_SETTINGS, RankSettings
+from quillrank.sinks.quarantine import read_quarantine, set_aside
 from quillrank.sinks.reports import write_reports
 
 log = logging.getLogger(__name__)
@@ -75,6 +76,8 @@ class ResumableRanking:
                     self._advance(ranking, resumed_after, stop_after)
                     return Attempt(resumed_after, None)
                 ranks = ranking.finish(self._advance(ranking, resumed_after, rounds - 1))
+        for problem in (MALFORMED_ROSTER_LINES, RECORDS_WITHOUT_VENUE):
+            set_aside(read_quarantine(self._spark, self._folder, problem), output, problem)
         return Attempt(resumed_after, write_reports(ranks.select("report", "node", "rank"), output, self._settings))
 
     def last_round(self) -> int:

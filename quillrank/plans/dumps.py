@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank import cli
-from quillrank.jobs.rank_reports import rank_dumps
+from quillrank.jobs.journal import Journal
+from quillrank.jobs.rank_reports import rank_dumps, venueless_records
 from quillrank.operators.roster import draft_from_person_pages
 from quillrank.plans.bibliography import Bibliography
 from quillrank.settings import DEFAULT_SETTINGS, PERSON_PAGE_TAGS, PUBLICATION_TAGS, RankSettings, RecordTags
@@ -47,6 +48,16 @@ def dump_to_rank_reports(
     return rank_dumps(spark, tables.restored_dumps(), output, tables.roster_lines, settings)
 
 
+def rank_job_journal(
+    spark: SparkSession, sf_dir: str, output: str | None = None, settings: RankSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Run the whole job, and return its stored journal: the rounds, the reports and the records dropped."""
+    tables, journal = Bibliography(spark, sf_dir), Journal()
+    output = output or new_folder(spark, "reports")
+    rank_dumps(spark, tables.restored_dumps(), output, tables.roster_lines, settings, journal)
+    return journal.store(with_archived_names(venueless_records(spark, output)), output)
+
+
 def rank_job_command_line(
     spark: SparkSession, sf_dir: str, output: str | None = None, rounds_args: Sequence[str] = ("0", "2", "many")
 ) -> DataFrame:

@@ -7,7 +7,7 @@ nodes *vanish*. Nodes without out-edges send nothing, and ranks are not normalis
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +19,31 @@ from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
 from quillrank.workspace import materialize
 
 
-def rank_graph(graph: Graph, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
-    """``scope..., node, has_links, rank`` for every node still ranked after ``rounds``."""
-    return rank_with_dampings(graph, {"rank": damping}, rounds)
+def rank_graph(
+    graph: Graph,
+    rounds: int = DEFAULT_ROUNDS,
+    damping: float = DEFAULT_DAMPING,
+    on_progress: Callable[[int], None] = lambda done: None,
+) -> DataFrame:
+    """``scope..., node, has_links, rank`` for every node still ranked after ``rounds``.
+
+    ``on_progress`` hears from time to time how many rounds are done. The last one is left lazy.
+    """
+    return rank_with_dampings(graph, {"rank": damping}, rounds, on_progress)
 
 
-def rank_with_dampings(graph: Graph, dampings: Mapping[str, float], rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+def rank_with_dampings(
+    graph: Graph,
+    dampings: Mapping[str, float],
+    rounds: int = DEFAULT_ROUNDS,
+    on_progress: Callable[[int], None] = lambda done: None,
+) -> DataFrame:
     """Rank with several damping factors in one pass; each key of ``dampings`` becomes a rank column."""
     if rounds <= 0:
         nodes = graph.degrees().select(*graph.scope, "node", (F.col("out_degree") > 0).alias("has_links"))
         return nodes.withColumns(dict.fromkeys(dampings, F.lit(1.0)))
     with RankRounds(Flow.of(graph), dampings) as ranking:
-        return ranking.finish(ranking.advance(ranking.start(), rounds - 1))
+        return ranking.finish(ranking.advance(ranking.start(), rounds - 1, on_progress))
 
 
 def compare_rankings(credits: DataFrame, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
@@ -62,9 +75,13 @@ class RankRounds(Network):
         """The state before the first round."""
         return self._flow.nodes.where("has_links").select("id").withColumns(dict.fromkeys(self._rules, F.lit(1.0)))
 
-    def advance(self, state: DataFrame, rounds: int) -> DataFrame:
+    def advance(
+        self, state: DataFrame, rounds: int, on_progress: Callable[[int], None] = lambda done: None
+    ) -> DataFrame:
         """The stored state ``rounds`` later."""
-        return self.store(self.spread(state, [", ".join(self._rules.values())] * rounds))
+        state = self.store(self.spread(state, [", ".join(self._rules.values())] * rounds, on_checkpoint=on_progress))
+        on_progress(rounds)
+        return state
 
     def finish(self, state: DataFrame) -> DataFrame:
         """The named ranks of all nodes, one round after ``state``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -17,3 +17,8 @@ def set_aside(rows: DataFrame, output: str, problem: str) -> int:
     if count:
         log.warning("%d %s set aside in %s", count, problem.replace("_", " "), folder)
     return count
+
+
+def read_quarantine(spark: SparkSession, output: str, problem: str) -> DataFrame:
+    """The rows that were last set aside for ``problem``."""
+    return spark.read.parquet(f"{output}/quarantine/{problem}")

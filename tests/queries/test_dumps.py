@@ -52,6 +52,19 @@ def test_dump_to_rank_reports(tables):
     assert_same(written, expected)
 
 
+def test_rank_job_journal(spark, tables):
+    ranks, reports = dump_ranks(tables, 100), ("ranks_faculty", "ranks_venues")
+    expected = [("round", "ranks", number, None) for number in range(1, 101)]
+    expected += [("report", name, sum(row[0] == name for row in ranks), None) for name in reports]
+    for file_name, data in tables.dumps.items():
+        parsed = ((start, parse_record(text.decode(errors="replace"), tables.roster)) for start, *_, text in cut(data))
+        expected += [("no_venue", file_name, at, row.text) for at, row in parsed if row.members and row.venue is None]
+    tables.check(dumps.rank_job_journal, "event string, subject string, number bigint, record_xml string", expected)
+    output = tables.output_of(dumps.rank_job_journal)
+    assert_rows(spark.read.parquet(f"{output}/journal"), expected)
+    assert_same([(name, *line) for name in reports for line in report_lines(output / name)], ranks)
+
+
 def test_rank_job_command_line(tables):
     runs = {"0": 0, "2": 2, "many": 100}
     expected = [(argument, *row) for argument, rounds in runs.items() for row in dump_ranks(tables, rounds)]

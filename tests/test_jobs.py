@@ -1,6 +1,7 @@
 """The command line, resumable runs and the table of current publications, on made-up records."""
 
 import logging
+import os
 import subprocess
 import sys
 from datetime import datetime, timezone
@@ -16,6 +17,7 @@ from quillrank.operators.roster import MalformedRosterError
 from quillrank.plans.bibliography import Bibliography
 from quillrank.settings import RankSettings
 from quillrank.sources.tables import SCHEMAS
+from quillrank.workspace import derived_session
 from tests.support.awkward import article
 from tests.support.compare import assert_rows, assert_same, report_lines
 from tests.support.plain import rank
@@ -29,14 +31,36 @@ def command(tmp_path):
     return [f"{tmp_path}/dump.xml", f"{tmp_path}/out", "--roster", f"{tmp_path}/cs.txt"]
 
 
+def launch(arguments):
+    process = [sys.executable, "-m", "quillrank", *arguments]
+    options = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2 pyspark-shell"
+    project, environment = Path(quillrank.__file__).parents[1], os.environ | {"PYSPARK_SUBMIT_ARGS": options}
+    return subprocess.run(process, cwd=project, env=environment, capture_output=True, text=True, timeout=600, check=False)
+
+
 @pytest.mark.parametrize("arguments", [[], ["input"]])
 def test_too_few_arguments_end_the_process_with_an_error(arguments):
-    project = Path(quillrank.__file__).parents[1]
-    process = [sys.executable, "-m", "quillrank", *arguments]
-    finished = subprocess.run(process, cwd=project, capture_output=True, text=True, timeout=120, check=False)
+    finished = launch(arguments)
     assert finished.returncode == 2 and "required" in finished.stderr
 
 
+def test_the_command_starts_its_own_session_and_tells_its_progress(spark, tmp_path, command):
+    finished = launch([*command[:2], "2", "local", *command[2:], "--journal"])
+    assert finished.returncode == 0, finished.stderr
+    assert_same(report_lines(tmp_path / "out/ranks_faculty"), [("Ina Arvo", 0.394375), ("Joss Belk", 0.394375)])
+    stages = ["loading the roster", "building the graph", "finished round 1", "finished round 2", "published"]
+    assert sorted(stages, key=finished.stderr.index) == stages
+    assert spark.read.parquet(f"{tmp_path}/out/journal").count() == 1 + 2 + 2
+
+
+def test_the_job_reads_and_replaces_through_a_mount_table(spark, tmp_path, command):
+    mounted = derived_session(spark, {"fs.viewfs.mounttable.library.link./data": f"file://{tmp_path}"})
+    for rounds in ("0", "1"):
+        cli.main([*(text.replace(str(tmp_path), "viewfs://library/data") for text in command), rounds], mounted)
+    assert_same(report_lines(tmp_path / "out/ranks_faculty"), [("Ina Arvo", 0.575), ("Joss Belk", 0.575)])
+    assert spark.read.text(f"{tmp_path}/out/ranks_faculty").count() == 2
+
+
 @pytest.mark.parametrize("option", [["--damping", "1.5"], ["--start-tag", "<a "], ["--venue-report", "ranks_faculty"]])
 def test_unusable_settings_are_refused_before_spark_starts(option):
     with pytest.raises(SystemExit, match="2"):
@@ -45,11 +69,12 @@ def test_unusable_settings_are_refused_before_spark_starts(option):
 
 @pytest.mark.parametrize(
     ("given", "rounds", "warns"),
-    [([], 100, False), (["7"], 7, False), (["-3"], -3, False), (["many"], 100, True), (["2.5"], 100, True)],
+    [([], 100, False), (["7"], 7, False), (["-3"], -3, False), (["--keep-parts"], 100, False)]
+    + [([text], 100, True) for text in ("many", "2.5", "-x", "@many")],
 )
 def test_rounds_argument(caplog, given, rounds, warns):
     with caplog.at_level(logging.WARNING):
-        assert cli.settings_from(cli.build_parser().parse_args(["input", "output", *given])).rounds == rounds
+        assert cli.settings_from(cli.parse_arguments(cli.build_parser(), ["input", "output", *given])).rounds == rounds
     assert ("not an integer" in caplog.text) == warns
 
 
@@ -67,7 +92,8 @@ def test_settings_may_come_from_a_file(spark, tmp_path, command):
     assert report_lines(tmp_path / "out/ranks_venues") == [("Annals", 1.0)]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine/malformed_roster_lines"), [(3, "cs", "oops")])
     lost = spark.read.parquet(f"{tmp_path}/out/quarantine/records_without_venue")
-    assert_rows(lost.select("file_name", "members"), [("dump.xml", ["Ina Arvo"])])
+    expected = [("dump.xml", ["Ina Arvo"], article(["Ina Arvo"], None))]
+    assert_rows(lost.select("file_name", "members", "record_xml"), expected)
 
 
 def test_a_strict_run_stops_at_a_malformed_roster(spark, tmp_path, command):
@@ -80,6 +106,7 @@ def test_a_work_folder_refuses_other_settings_and_changed_input(spark, tmp_path,
     command += ["--work-folder", f"{tmp_path}/work"]
     cli.main([*command, "1"], spark)
     assert_same(report_lines(tmp_path / "out/ranks_faculty"), [("Ina Arvo", 0.575), ("Joss Belk", 0.575)])
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/records_without_venue").count() == 1
     for other in (["2"], ["1", "--damping", "0.5"]):
         with pytest.raises(ForeignProgressError):
             cli.main([*command, *other], spark)
