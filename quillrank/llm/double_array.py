@@ -47,7 +47,7 @@ class DoubleArrayTrie(NamedTuple):
         return trie
 
     def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """``length, starts, values`` of the keys found in ``data``, by length; none is longer than its start's ``room``."""
+        """``length, starts, values`` of the keys in ``data``, by length; none exceeds the ``room`` at its start."""
         starts, states, length = np.arange(len(data)), np.full(len(data), _ROOT), 0
         while len(starts):
             targets = self.base[states] + data[starts + length]

@@ -68,7 +68,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     id with several labels takes the highest, and copies of a text count once.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
-    chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     if max_examples <= _MAX_BROADCAST_LABELS:
         chosen = F.broadcast(chosen)
     return docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()

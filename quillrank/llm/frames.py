@@ -113,7 +113,8 @@ def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 def _bytes_in(value: Column, kind: DataType) -> Column:
     """About what a value takes in Spark's row format."""
     if isinstance(kind, ArrayType):
-        inner = F.aggregate(value, F.lit(8).cast("bigint"), lambda total, item: total + _bytes_in(item, kind.elementType))
+        header = F.lit(8).cast("bigint")
+        inner = F.aggregate(value, header, lambda total, item: total + _bytes_in(item, kind.elementType))
     elif isinstance(kind, StructType):
         inner = sum((_bytes_in(value[field.name], field.dataType) for field in kind), F.lit(8))
     else:

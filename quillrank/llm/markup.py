@@ -29,7 +29,9 @@ _CLOSED_BY = {b"li": b"li", b"dd": b"dd dt", b"dt": b"dd dt", b"td": b"td th", b
 # Elements whose content is never part of a page's text.
 _OPAQUE = {
     name: re.compile(rb"</%b\s*>" % name, re.IGNORECASE)
-    for name in b"audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    for name in (
+        b"audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    )
 }
 # Elements, and words of class names, ids and ARIA roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(b"aside dialog footer form menu nav".split())

@@ -97,7 +97,8 @@ def _neighbourhoods(sketches: DataFrame, originals: DataFrame, quorum: int, bloc
         _blocks_for(F.lit(True), block_shingles).alias("blocks"),
     )
     members = members.join(materialize(sizes.where("oldest <> newest")), "hood")
-    return materialize(members.selectExpr("hood", "doc_id", "n_shingles", "doc_id IN (oldest, shortest) AS leads", "blocks"))
+    leads = "doc_id IN (oldest, shortest) AS leads"
+    return materialize(members.selectExpr("hood", "doc_id", "n_shingles", leads, "blocks"))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:

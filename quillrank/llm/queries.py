@@ -27,8 +27,8 @@ SITE_RULES = [
     ("com", "/fr/", ALLOW),
     ("com", "/de/", BLOCK),
 ]
-# Gambling, adult, pharmacy and link-farm addresses, blocked where the site policy is silent.
-BLOCKED_PATTERNS = ["^casino^", "^free-bets^", "^adult-x^", "^porn^", "^xxx^", "^cheap-pills^", "^spam-farm^", "^ads-track^"]
+# Words of gambling, adult, pharmacy and link-farm addresses, blocked where the site policy is silent.
+BLOCKED_WORDS = ["casino", "free-bets", "adult-x", "porn", "xxx", "cheap-pills", "spam-farm", "ads-track"]
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per web page: allow or block, with the site ``rule`` or else the wildcard ``pattern`` that decides it."""
     sites = site_rules(_literal_rows(spark, SITE_RULES).toDF("host", "path", "verdict"))
-    patterns = _literal_rows(spark, [(pattern, BLOCK) for pattern in BLOCKED_PATTERNS]).toDF("pattern", "verdict")
+    patterns = _literal_rows(spark, [(f"^{word}^", BLOCK) for word in BLOCKED_WORDS]).toDF("pattern", "verdict")
     judged = judge_urls(Corpus(spark, sf_dir).table("pages"), sites.union(wildcard_rules(patterns)))
     return judged.selectExpr(
         "page_id",

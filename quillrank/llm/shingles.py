@@ -72,7 +72,7 @@ def sketch_documents(batch: pa.RecordBatch, similarity: Similarity) -> list:
 
 
 def list_holders(batch: pa.RecordBatch, similarity: Similarity) -> list:
-    """Each distinct shingle of a batch, the lowest and highest ``label`` that holds it, and its holders that are strays."""
+    """Each distinct shingle of a batch, the lowest and highest ``label`` that hold it, and the strays that do."""
     hashes, bounds = similarity.hashed_shingles(batch["text"])
     order = np.argsort(hashes)
     rows, (shingles, firsts) = row_numbers(bounds)[order], np.unique(hashes[order], return_index=True)

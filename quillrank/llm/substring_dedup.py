@@ -34,7 +34,9 @@ _MATCH_SCHEMA = f"{_KEY_SCHEMA}, starts array<int>, skip int, length int, open_w
 _RESULT_SCHEMA = "doc_id bigint, text string, n_words bigint, n_removed bigint, spans array<struct<start:int,stop:int>>"
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS
+) -> DataFrame:
     """``doc_id, text, n_words, n_removed, spans`` for every row.
 
     A word is removed if it lies in ``min_words`` consecutive words that a document with a smaller id has
@@ -132,7 +134,8 @@ def _cut_contexts(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> I
     hashes, positions, starts, stops = winnow(words, min_words, anchor_words)
     shared, led = _row_value_pairs(batch["shared"]), _row_value_pairs(batch["led"])
     found = words.text_of(positions)
-    columns = found, hashes, positions - starts, starts - words.bounds[found], words.starts[starts], words.stops[stops - 1]
+    byte_ranges = words.starts[starts], words.stops[stops - 1]
+    columns = found, hashes, positions - starts, starts - words.bounds[found], *byte_ranges
     places = defaultdict(list)
     for row, anchor, lead, start, first_byte, last_byte in zip(*(column.tolist() for column in columns)):
         if (row, anchor) in shared:

@@ -98,7 +98,8 @@ def ordinal_gradient(
     scores, edges = rows.dot(weights), np.concatenate(([-np.inf], thresholds, [np.inf]))
     below, up_to = sigmoid(edges[grades] - scores), sigmoid(edges[grades + 1] - scores)
     squeeze = 1 / np.expm1(np.minimum(np.diff(edges), 700))[grades]
-    by_edge = np.bincount(grades, below + squeeze, len(edges)) + np.bincount(grades + 1, up_to - 1 - squeeze, len(edges))
+    by_edge = np.bincount(grades, below + squeeze, len(edges))
+    by_edge += np.bincount(grades + 1, up_to - 1 - squeeze, len(edges))
     return by_edge[1:-1], np.bincount(rows.columns, rows.scaled(1 - below - up_to), len(weights))
 
 

@@ -9,7 +9,7 @@ import pytest
 from quillrank.llm.features import SparseRows, labelled_sample, sigmoid
 from quillrank.llm.quality import Ftrl, NgramFeatures, drop_low_quality, fit_quality, score_quality
 from quillrank.llm.toxicity import Examples, fit_severity, gather_examples, ordinal_gradient, score_toxicity
-from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 
 INSULTS = ["gribbler", "snotwing", "mudlump"]
 JUNK = [" | ".join, "!! ".join, lambda words: " ".join(word for word in words[:6] for _ in range(7))]
@@ -92,11 +92,12 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
 
 def test_severity_follows_held_out_grades(spark):
     chance, grades = random.Random(4), {number: max(number % 7 - 3, 0) for number in range(700)}
-    docs = {number: " ".join(prose(number, 30) + chance.choices(INSULTS, k=3**grade - 1)) for number, grade in grades.items()}
+    abuse = {number: chance.choices(INSULTS, k=3**grade - 1) for number, grade in grades.items()}
+    docs = {number: " ".join(prose(number, 30) + words) for number, words in abuse.items()}
     buried = " ".join([*prose("long", 50_000), "Gribbler!", "SNOTWING", "mudlumps"])
     frame = documents(spark, docs | dict(enumerate([buried, *ODD_TEXTS], 999)))
     known = labels(spark, list(grades.items())[:500])
-    model = fit_severity(gather_examples(frame, with_clashing_columns(known).withColumn("label", known["doc_id"] % 7 - 3)))
+    model = fit_severity(gather_examples(frame, known.withColumn("text", known["doc_id"])))
     scored = by_id(score_toxicity(frame, model), "severity", "grade", "toxic")
     assert np.mean([abs(scored[number][0] - grades[number]) for number in range(500, 700)]) < 0.1
     assert np.mean([scored[number][1] == grades[number] for number in range(500, 700)]) > 0.95

@@ -69,7 +69,7 @@ def test_a_page_on_its_own(markup, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ = ' div p article main h1 a li header script !-- &#0; class=ad x".split() + [" "])))
+@given(st.lists(st.sampled_from("<,>,</,=,',div,p,article,main,h1,a,li,header,script,!--,&#0;,class=ad, ".split(","))))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in alone("".join(pieces)).split("\n"))
 
@@ -111,4 +111,5 @@ def test_each_site_is_read_through_its_own_template(spark, monkeypatch, broadcas
 def test_tokens_that_change_places_form_no_template(spark):
     parts = ["<p>first</p>", "<p>second</p>"]
     rows = [(n, "http://shuffled.example.invalid/", f"{parts[n % 2]}{parts[1 - n % 2]}<p>{n}</p>") for n in range(8)]
-    assert extract_main_text(spark.createDataFrame(rows, ["page_id", "url", "html"])).where("by_site_template").isEmpty()
+    extracted = extract_main_text(spark.createDataFrame(rows, ["page_id", "url", "html"]))
+    assert extracted.where("by_site_template").isEmpty()

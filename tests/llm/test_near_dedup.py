@@ -38,7 +38,8 @@ def tricky_texts():
     at_threshold = [prose("edge", 34), prose("edge", 44), prose("under", 33), prose("under", 44)]
     very_long = [prose("long", 30_000), reworded(prose("long", 30_000), range(0, 30_000, 90))]
     texts = [" ".join(words) for words in around_threshold + chain + sharing_a_notice + at_threshold + very_long]
-    return [*texts, *[sentence("hot")] * 50, "A b\tC", "a B  c\n", "a b c d", "é", "É", "ho " * 9, "ho " * 5, "ho " * 4]
+    short = ["A b\tC", "a B  c\n", "a b c d", "é", "É", "ho " * 9, "ho " * 5, "ho " * 4]
+    return texts + [sentence("hot")] * 50 + short
 
 
 DOCS = numbered(tricky_texts())

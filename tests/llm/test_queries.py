@@ -26,7 +26,9 @@ COLUMNS = {
     queries.document_tokens: "doc_id bigint, token_ids array<int>, n_tokens bigint, round_trip boolean",
     queries.without_repeated_lines: "doc_id bigint, text string, n_chunks_removed bigint, n_lines_removed bigint",
     queries.repeated_passages: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
-    queries.exact_duplicate_groups: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
+    queries.exact_duplicate_groups: (
+        "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string"
+    ),
     queries.toxicity_severity: (
         "doc_id bigint, severity double, grade int, toxic_probability double, toxic boolean, held_out boolean"
     ),
@@ -50,6 +52,10 @@ def column(table, name):
     return dict(zip(rows[0].to_pylist(), rows[name].to_pylist()))
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 def run_all(spark, folder):
     """The rows of every query, after checking its columns. The queries mostly wait, so they run side by side."""
 
@@ -74,7 +80,9 @@ def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     assert not any(run_all(spark, str(tmp_path)).values())
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicate_groups, queries.near_duplicate_groups, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicate_groups, queries.near_duplicate_groups, queries.repeated_passages]
+)
 def test_a_query_equals_its_sql(results, query):
     names, rows = run_sql(sql.statement(query.__name__), sample_folder())
     assert names == [field.split()[0] for field in COLUMNS[query].split(", ")]
@@ -107,20 +115,20 @@ def test_without_repeated_lines(results):
 
 def held_out_recalls(predictions, label):
     """The share of the held-out documents labelled 0, and of those labelled 1, that are predicted so."""
-    known = {key: value for key, value in column("labels", label).items() if zlib.crc32(str(key).encode()) % 5 == 0}
+    known = {key: value for key, value in column("labels", label).items() if is_held_out(key)}
     return [np.mean([predictions[key] == value for key in known if known[key] == value]) for value in (0, 1)]
 
 
 def test_quality_scores(results):
     rows = results[queries.quality_scores]
-    assert_same([row[:2] for row in rows], [(key, zlib.crc32(str(key).encode()) % 5 == 0) for key in column("documents", "text")])
+    assert_same([row[:2] for row in rows], [(key, is_held_out(key)) for key in column("documents", "text")])
     junk, good = held_out_recalls({row[0]: row[3] for row in rows}, "quality")
     assert junk >= 0.85 and good >= 0.98
 
 
 def test_held_out_labels_are_never_learned_from(spark):
     learned_from = {doc_id for doc_id, _ in rows_of(Corpus(spark, sample_folder()).training_labels("quality"))}
-    assert learned_from == {key for key in column("labels", "quality") if zlib.crc32(str(key).encode()) % 5}
+    assert learned_from == {key for key in column("labels", "quality") if not is_held_out(key)}
 
 
 def test_toxicity_severity(results):
@@ -139,7 +147,8 @@ def test_url_verdicts(results):
 
 def test_the_pipeline_equals_its_stages_done_by_brute_force(results):
     good = {doc_id: column("documents", "text")[doc_id] for doc_id, *_, keep in results[queries.quality_scores] if keep}
-    left = {doc_id: "\n".join(lines) for doc_id, lines in brute_force.lines_left(good, Chunking().chunks).items() if lines}
+    left = brute_force.lines_left(good, Chunking().chunks)
+    left = {doc_id: "\n".join(lines) for doc_id, lines in left.items() if lines}
     distinct = {doc_id: left[doc_id] for doc_id, (_, _, kept) in brute_force.near_groups(left).items() if kept}
     leaks = brute_force.overlapping_items(distinct, column("benchmark", "text"))
     clean = {doc_id: text.split("\n") for doc_id, text in distinct.items() if not leaks[doc_id]}
@@ -154,7 +163,7 @@ def test_the_pipeline_equals_its_stages_done_by_brute_force(results):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_passes_odd_rows_and_further_columns_on(spark, name, stage):
     text = next(text for doc_id, text in column("documents", "text").items() if column("labels", "quality").get(doc_id))
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (None, text), (50, text), (50, text)]]
+    rows = [(*row, None, None, None) for row in [*enumerate(ODD_TEXTS), (None, text), (50, text), (50, text)]]
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
     result = materialize(stage(spark, docs, sample_folder()))
     assert name == "sentencepiece" or result.dtypes == docs.dtypes

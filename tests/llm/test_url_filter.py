@@ -9,10 +9,12 @@ from tests.llm.brute_force import site_verdict
 from tests.llm.samples import with_clashing_columns
 from tests.support.compare import assert_rows
 
-RULES = [*SITE_RULES, ("a.b+c.net", "/(x)\\E$", "block"), ("net", "", "block"), ("net", "", "allow"), ("例", "/", "block")]
+RULES = [*SITE_RULES, ("a.b+c.net", "/(x)\\E$", "block"), ("例", "/", "block")]
+RULES += [("net", "", "block"), ("net", "", "allow")]
 HOSTS = ["org", "example.org", "WWW.Example.ORG", "notexample.org", "example.org.evil.com", "example.org:80", "a.com"]
 HOSTS += ["a.b+c.net", "axb+c.net", "x.network", "É.例", "", "line\nbreak.org"]
-TAILS = ["", "/", "/es", "/es/1", "/ES/1", "/en/1", "/en/12?x#y", "/fr/", "/de/x", "?/de/", "#/es/", "/(x)\\E$/", "/a.org/"]
+TAILS = ["", "/", "/es", "/es/1", "/ES/1", "/en/1", "/en/12?x#y", "/fr/", "/de/x"]
+TAILS += ["?/de/", "#/es/", "/(x)\\E$/", "/a.org/"]
 URLS = [f"https://{host}{tail}" for host, tail in product(HOSTS, TAILS)]
 URLS += [None, "", "example.org/es/", "x?to=http://example.org/es/://a.com", "http://a.org/" + "long/" * 20_000]
 
@@ -37,7 +39,8 @@ def test_the_longest_fitting_site_rule_wins(spark):
 
 
 def test_wildcards_decide_where_no_site_rule_does(spark):
-    rules = patterns(spark, ("^casino^", "block"), ("/ads/*.gif", "block"), ("track", "block"), ("^casino^*/help", "allow"))
+    blocked = [(pattern, "block") for pattern in ("^casino^", "/ads/*.gif", "track")]
+    rules = patterns(spark, *blocked, ("^casino^*/help", "allow"))
     expected = {
         "http://CASINO.net": ("^casino^", "block"),
         "http://casinos.net/": (None, "allow"),
@@ -56,7 +59,8 @@ def test_wildcards_decide_where_no_site_rule_does(spark):
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     seen = spark.createDataFrame([(token,) for token in ["org"] * 5 + ["example"] * 9 + ["en"] * 7 + ["es"]], ["token"])
     rules = sites(spark, SITE_RULES[:3]).union(patterns(spark, ("track", "block"), ("x/org/y*z/", "block")))
-    expected = [("org/", "org"), ("example.org/es/", "es"), ("example.org/en/1", "org"), ("track", ""), ("x/org/y*z/", "org")]
+    expected = [("org/", "org"), ("example.org/es/", "es"), ("example.org/en/1", "org")]
+    expected += [("track", ""), ("x/org/y*z/", "org")]
     assert_rows(index_rules(rules, seen).select("rule", "token"), expected)
 
 
