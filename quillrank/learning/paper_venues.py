@@ -13,8 +13,8 @@ from quillrank.learning.votes import leading_venues, learn_votes
 # Every paper has one clue in common, through which the frequent venues fill up short lists.
 _ANY_PAPER = 0
 _ANY_PAPER_WEIGHT = 0.01
-# The words of a title are many and say much the same, so each counts for less than a name.
-_WORD_WEIGHT = 0.5
+# People publish at many venues, while a topic belongs to few, so a word counts for more than a name.
+_WORD_WEIGHT = 2.0
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,8 @@ class VenueClassifier:
         best = leading_venues(_clues(papers, "record_id"), self.votes, "record_id", places)
         in_order = F.sort_array(F.collect_list(F.struct("place", "venue")))["venue"]
         lists = best.groupBy("record_id").agg(in_order.alias("voted"))
-        return papers.join(lists, "record_id", "left").select("record_id", F.coalesce("voted", F.array()).alias("venues"))
+        venues = F.coalesce("voted", F.array()).alias("venues")
+        return papers.join(lists, "record_id", "left").select("record_id", venues)
 
 
 def _clues(papers: DataFrame, keep: str) -> DataFrame:
