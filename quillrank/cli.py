@@ -54,7 +54,8 @@ def parse_arguments(parser: argparse.ArgumentParser, argv: Sequence[str]) -> arg
     """A third argument that only looks like an option or an argument file is the number of rounds."""
     third = argv[2] if len(argv) > 2 and not any(text.startswith(("-", "@")) for text in argv[:2]) else ""
     is_false_file = third.startswith("@") and not Path(third[1:]).is_file()
-    is_false_option = third.startswith("-") and third.partition("=")[0] not in re.findall(r"-[\w-]+", parser.format_help())
+    options = re.findall(r"-[\w-]+", parser.format_help())
+    is_false_option = third.startswith("-") and third.partition("=")[0] not in options
     if not (is_false_file or is_false_option):
         return parser.parse_intermixed_args(argv)
     arguments = parser.parse_intermixed_args([*argv[:2], "0", *argv[3:]])

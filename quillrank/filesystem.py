@@ -17,7 +17,8 @@ _STORE_SETTINGS = r"^(fs|dfs|hadoop\.security)\."
 def store_settings(spark: SparkSession) -> dict[str, str]:
     """The session's Hadoop settings for file systems: endpoints, credentials and name services."""
     settings = spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(_STORE_SETTINGS)
-    return json.loads(spark.sparkContext._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(settings))
+    mapper = spark.sparkContext._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(mapper.writeValueAsString(settings))
 
 
 class Files:

@@ -42,7 +42,8 @@ class Journal:
         records, a ``round`` entry for each finished round, and a ``report`` entry with each report's size.
         """
         spark, no_text = venueless.sparkSession, "string(NULL)"
-        entries = venueless.selectExpr("'no_venue' AS event", "file_name AS subject", "start_offset AS number", records.TEXT)
+        place = ("file_name AS subject", "start_offset AS number")
+        entries = venueless.selectExpr("'no_venue' AS event", *place, records.TEXT)
         entries = entries.union(spark.range(1, self._rounds + 1, 1, 1).selectExpr("'round'", "'ranks'", "id", no_text))
         if self._report_sizes is not None:
             entries = entries.union(self._report_sizes.selectExpr("'report'", "report", "count", no_text))

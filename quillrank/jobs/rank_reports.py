@@ -56,7 +56,8 @@ def rank_records(
     journal.begin("ranking")
     ranks = rank_graph(graph, settings.rounds, settings.damping, journal.finish_rounds)
     journal.begin("writing the reports")
-    ranks = write_reports(with_report(ranks, roster, settings.reports).select("report", "node", "rank"), output, settings)
+    ranks = with_report(ranks, roster, settings.reports).select("report", "node", "rank")
+    ranks = write_reports(ranks, output, settings)
     journal.finish_rounds(settings.rounds)
     journal.finish_reports(ranks, settings.reports)
     return ranks
@@ -75,7 +76,8 @@ def rank_departments(
     roster = load_roster(roster_lines, scope, settings.strict_roster)
     graph = build_graph(credit_members(_parse(publications).drop(records.TEXT), roster, scope), scope)
     ranks = with_report(rank_graph(graph, settings.rounds, settings.damping), roster, settings.reports, scope)
-    return write_reports_per(roster_lines.select(scope), ranks.select(*scope, "report", "node", "rank"), output, settings)
+    ranks = ranks.select(*scope, "report", "node", "rank")
+    return write_reports_per(roster_lines.select(scope), ranks, output, settings)
 
 
 def checked_roster(roster_lines: DataFrame, output: str, strict: bool = False) -> DataFrame:

@@ -70,7 +70,8 @@ def predict_coauthors(
 
 def _team_pairs(teams: DataFrame, partners: int) -> DataFrame:
     """``src, dst, closeness`` up to 1. Members stand in a pseudo-random ring, and each pairs with the next few."""
-    ring = F.sort_array(F.transform("members", lambda name: F.struct(F.xxhash64("record_id", name), name.alias("name"))))
+    lots = F.transform("members", lambda name: F.struct(F.xxhash64("record_id", name), name.alias("name")))
+    ring = F.sort_array(lots)
     reach = f"least(size(ring) - 1, {partners})"
     turned = "concat(slice(ring, step + 1, size(ring)), slice(ring, 1, step))"
     return (

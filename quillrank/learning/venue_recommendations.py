@@ -36,7 +36,8 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
     weight = F.pow(0.5, (last_year - F.col("pub_year")) / _HALF_LIFE_YEARS).alias("weight")
     past = dated.where(F.col("pub_year") <= last_year).select("record_id", "members", "venue", weight)
     past = materialize(per_member(past))
-    habits = materialize(past.groupBy("member", "venue").agg(F.sum("weight").alias("weight"), F.count("*").alias("times")))
+    habits = past.groupBy("member", "venue").agg(F.sum("weight").alias("weight"), F.count("*").alias("times"))
+    habits = materialize(habits)
     used = habits.select("member", "venue")
     audiences = number_in_order(used.groupBy("venue").count(), [F.desc("count"), "venue"])
     popular = materialize(_popular_unused(used, audiences, places))
@@ -53,7 +54,7 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
 
 
 def _sightings(habits: DataFrame) -> DataFrame:
-    """``venue, clue, weight``: where each member publishes, as themselves, as a regular of their main venue, and as anyone."""
+    """``venue, clue, weight``: where members publish, as themselves, as regulars of their main venue and as anyone."""
     homes = first_per_group(habits, ["member"], [F.desc("times"), "venue"], 1).selectExpr("member", "venue AS home")
     kinds = "xxhash64('colleague', member), weight, xxhash64('venue', home), weight, xxhash64('anyone'), 1D"
     return habits.join(materialize(homes), "member").selectExpr("venue", f"stack(3, {kinds}) AS (clue, weight)")

@@ -74,7 +74,8 @@ def _read_to_depth(
     bounds = materialize(bounds.join(last_placed.selectExpr(case, "amount AS bar"), case, "left").fillna(0, "bar"))
     is_decided = F.expr("unread = 0 OR unread < bar")
 
-    contenders = heard.join(bounds.where(is_decided), case).where("lead + unread >= bar").select(case, "venue", "amount")
+    contenders = heard.join(bounds.where(is_decided), case).where("lead + unread >= bar")
+    contenders = contenders.select(case, "venue", "amount")
     looked_up = (
         contenders.join(clues.dropna(subset="tail"), case)
         .join(votes.where(F.col("position") >= depth), ["clue", "venue"])

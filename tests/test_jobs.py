@@ -35,7 +35,7 @@ def launch(arguments):
     process = [sys.executable, "-m", "quillrank", *arguments]
     options = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2 pyspark-shell"
     project, environment = Path(quillrank.__file__).parents[1], os.environ | {"PYSPARK_SUBMIT_ARGS": options}
-    return subprocess.run(process, cwd=project, env=environment, capture_output=True, text=True, timeout=600, check=False)
+    return subprocess.run(process, cwd=project, env=environment, capture_output=True, text=True, timeout=600)
 
 
 @pytest.mark.parametrize("arguments", [[], ["input"]])

@@ -54,7 +54,8 @@ def test_a_forecast_does_not_depend_on_how_a_wide_record_is_held(spark, monkeypa
 def test_the_leading_venues_are_those_of_a_full_count(spark, monkeypatch):
     monkeypatch.setattr(votes, "FIRST_DEPTH", 3)
     chance = random.Random(2)
-    sightings = [(clue, f"v{int(chance.paretovariate(0.4)) * clue % 23}", 1) for clue in range(12) for _ in range(4 * clue)]
+    drawn = [(clue, int(chance.paretovariate(0.4))) for clue in range(12) for _ in range(4 * clue)]
+    sightings = [(clue, f"v{number * clue % 23}", 1) for clue, number in drawn]
     clues = [(case, clue, 1.0) for case in range(60) for clue in chance.sample(range(14), chance.randint(1, 5))]
     excluded = {(case, f"v{chance.randrange(23)}") for case in range(60) for _ in range(4)}
     learned = votes.learn_votes(spark.createDataFrame(sightings, ["clue", "venue", "weight"]))
