@@ -20,6 +20,7 @@ from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, sta
 from quillrank.workspace import materialize
 
 _KEY = ["doc_id", "version"]
+_EXTENT = ["start", "stop", "resume", "lines"]
 _CHUNK_SCHEMA = "doc_id bigint, version bigint, hash bigint, start int, stop int, resume int, lines int"
 _MODULUS = (1 << 61) - 1
 _RADIX = 1_000_003
@@ -97,23 +98,15 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     nominated = (
         chunks.join(repeated, "hash")
         .groupBy(*_KEY)
-        .agg(F.collect_set(F.struct("start", "stop", "resume", "lines", "hash")).alias("chunks"))
-    )
-    fetched = F.transform(
-        "chunks",
-        lambda chunk: F.struct(
-            chunk.dropFields("hash").alias("chunk"),
-            chunk["hash"].alias("hash"),
-            F.substring("text", chunk["start"] + 1, chunk["stop"] - chunk["start"]).alias("content"),
-        ),
+        .agg(F.collect_set(F.struct("hash", *_EXTENT)).alias("chunks"))
     )
     suspects = texts.join(broadcast_if_small(materialize(nominated)), _KEY)
-    contents = materialize(suspects.select(*_KEY, F.inline(fetched)))
+    contents = materialize(map_texts(suspects, _fetch_chunks, f"{_CHUNK_SCHEMA}, content binary"))
 
-    place = F.struct("doc_id", "version", "chunk.start")
+    place = F.struct("doc_id", "version", "start")
     firsts = materialize(contents.groupBy("hash", "content").agg(F.min(place).alias("first")))
     later = contents.join(firsts, ["hash", "content"]).where(place != F.col("first"))
-    return later.groupBy(*_KEY).agg(F.sort_array(F.collect_set("chunk")).alias("chunks"))
+    return later.groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct(*_EXTENT))).alias("chunks"))
 
 
 def _hash_chunks(batch: pa.RecordBatch, chunking: Chunking) -> Iterable:
@@ -125,6 +118,15 @@ def _hash_chunks(batch: pa.RecordBatch, chunking: Chunking) -> Iterable:
     return zip(*rows)
 
 
+def _fetch_chunks(batch: pa.RecordBatch) -> Iterable:
+    rows = [
+        (doc_id, version, *chunk.values(), text[chunk["start"] : chunk["stop"]])
+        for doc_id, version, text, chunks in zip(*batch.to_pydict().values())
+        for chunk in chunks
+    ]
+    return zip(*rows)
+
+
 def _remaining_text() -> Column:
     """Only texts that lose a chunk go to Python, and once: Spark copies no nondeterministic call into a filter."""
     text, chunks = F.col("document.text"), F.col("finding.chunks")

@@ -19,7 +19,7 @@ def corpus():
     texts = [lines(copy, chance.randrange(6)) + licence + lines(-copy, chance.randrange(4)) for copy in range(1, 25)]
     texts += [[*lines(f"solo {copy}", 3), "One common line", *lines(f"rest {copy}", 3)] for copy in range(9)]
     texts += [["again"] * 41, ["", "a", " ", "", "b", ""], ["a", " ", "", "b"], ["single"], ["single"]]
-    texts += [lines("long", 8000) * 2]
+    texts += [lines("long", 30_000) * 2]
     return numbered(["\n".join(text) for text in texts])
 
 
