@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import inspect
 import shutil
 import tempfile
 import uuid
@@ -71,12 +72,17 @@ def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame
     """Decorates a function of a DataFrame or a graph so that it runs under :func:`keep_only_result`."""
 
     @wraps(job)
-    def run(source, *args, **kwargs) -> DataFrame:
-        return keep_only_result(source.sparkSession, lambda: job(source, *args, **kwargs))
+    def run(*args, **kwargs) -> DataFrame:
+        return keep_only_result(session_of_call(job, args, kwargs), lambda: job(*args, **kwargs))
 
     return run
 
 
+def session_of_call(job: Callable, args: tuple, kwargs: dict) -> SparkSession:
+    """The session of a call's first argument, whether that is passed by position or by name."""
+    return inspect.signature(job).bind(*args, **kwargs).args[0].sparkSession
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, which unlike a written table keeps the partitioning."""
     shared_root(frame.sparkSession)
