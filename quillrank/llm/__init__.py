@@ -4,6 +4,7 @@ Operators on documents read the columns ``doc_id`` (an integer) and ``text``. Un
 otherwise, they all treat odd input alike:
 
 * a null text counts as an empty one, and a text of any length is processed whole;
+* bytes that are not UTF-8 are read as U+FFFD;
 * every input row gives one result row, and repeated rows get the same result;
 * an empty table gives an empty result with the usual columns;
 * other columns are never read. Where they are passed on, a result column replaces one of its name.

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.llm.frames import broadcast_if_small, staged, text_or_empty
+from quillrank.llm.frames import broadcast_if_small, staged
 from quillrank.workspace import materialize
 
 _KEEPERS = {"smallest": F.min, "largest": F.max}
@@ -27,7 +27,8 @@ def exact_duplicates(
 ) -> DataFrame:
     """``doc_id, keep_id, group_size, kept`` for every row, followed by the ``carry`` columns.
 
-    Of equal texts, the one with the smallest (or largest) id is kept. Null and empty texts are equal.
+    Of equal texts, the one with the smallest (or largest) id is kept. Texts are compared as the bytes
+    they are, UTF-8 or not; null and empty texts are equal.
     Repeated rows count in ``group_size`` and are kept or dropped together. A row without an id is
     kept only if no row of its group has one.
 
@@ -36,7 +37,7 @@ def exact_duplicates(
     """
     if keep not in _KEEPERS:
         raise ValueError(f"keep must be one of {sorted(_KEEPERS)}, not {keep!r}")
-    text = text_or_empty()
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
         "doc_id",
         text.alias("text"),

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quillrank.llm.arrays import SLICE_BYTES, small_slices
-from quillrank.workspace import keep_only_result
+from quillrank.workspace import leaves_only_result, session_of_call
 
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 48
@@ -29,9 +29,9 @@ def staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """
 
     @wraps(job)
-    def run(frame: DataFrame, *args, **kwargs) -> DataFrame:
-        with _releasing_shuffles(frame.sparkSession):
-            return keep_only_result(frame.sparkSession, lambda: job(frame, *args, **kwargs))
+    def run(*args, **kwargs) -> DataFrame:
+        with _releasing_shuffles(session_of_call(job, args, kwargs)):
+            return leaves_only_result(job)(*args, **kwargs)
 
     return run
 
@@ -48,7 +48,8 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text, empty for a null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

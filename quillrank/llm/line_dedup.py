@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, staged, with_findings
+from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, staged, text_or_empty, with_findings
 from quillrank.workspace import materialize
 
 _KEY = ["doc_id", "version"]
@@ -131,7 +131,7 @@ def _remaining_text() -> Column:
     """Only texts that lose a chunk go to Python, and once: Spark copies no nondeterministic call into a filter."""
     text, chunks = F.col("document.text"), F.col("finding.chunks")
     cut = F.arrow_udf(_cut_chunks, "string").asNondeterministic()
-    return F.coalesce(cut(F.when(chunks.isNotNull(), text.cast("binary")), chunks), text)
+    return F.coalesce(cut(F.when(chunks.isNotNull(), text_or_empty("document.text").cast("binary")), chunks), text)
 
 
 def _cut_chunks(texts: pa.Array, chunk_lists: pa.Array) -> pa.Array:

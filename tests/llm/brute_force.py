@@ -13,10 +13,6 @@ def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode())
 
 
-def sha256(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
-
-
 def exact_groups(docs: dict, keep=min) -> dict:
     """``keep_id, group_size, kept`` by id."""
     groups = defaultdict(list)
@@ -62,16 +58,6 @@ def repeated_words(docs: dict, width: int = 50) -> dict:
     return removed
 
 
-def passage_digests(docs: dict) -> dict:
-    """``n_words, n_removed, kept_sha256`` by id."""
-    digests = {}
-    for doc_id, removed in repeated_words(docs).items():
-        words = words_of(docs[doc_id])
-        kept = b" ".join(word for at, word in enumerate(words) if at not in removed)
-        digests[doc_id] = len(words), len(removed), sha256(kept)
-    return digests
-
-
 def lines_left(docs: dict, chunks_of) -> dict:
     """By id, the non-blank lines outside of chunks seen before; ``chunks_of`` cuts bytes into byte ranges."""
     seen, left = set(), {}

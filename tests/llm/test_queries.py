@@ -164,7 +164,9 @@ def test_the_pipeline_equals_its_stages_done_by_brute_force(results):
 def test_a_stage_passes_odd_rows_and_further_columns_on(spark, name, stage):
     text = next(text for doc_id, text in column("documents", "text").items() if column("labels", "quality").get(doc_id))
     rows = [(*row, None, None, None) for row in [*enumerate(ODD_TEXTS), (None, text), (50, text), (50, text)]]
-    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    # Two copies of a text that is corrupted on purpose.
+    not_utf8 = spark.range(60, 62).selectExpr("id", "repeat(string(X'61FF200A62C2'), 40)", "NULL", "NULL", "NULL")
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]).union(not_utf8).coalesce(2))
     result = materialize(stage(spark, docs, sample_folder()))
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     assert_same(rows_of(result.where("doc_id IS NULL OR doc_id = 50").select("doc_id")), [(None,), (50,), (50,)])
