@@ -1,6 +1,6 @@
 """Read HTML, however broken, as a tree of roles and a list of text blocks.
 
-A *role* is an element's path from the root: the tag and first class name of each block-level ancestor.
+A *role* is an element's path from the root: the tag and the class names of each block-level ancestor.
 Unnamed containers are told apart by their position, so the same part of a layout has the same role
 on every page of a site.
 """
@@ -23,6 +23,7 @@ _CONTAINERS = frozenset(
 _HEADINGS = frozenset(b"h1 h2 h3 h4 h5 h6".split())
 _TEXT_BLOCKS = _HEADINGS | frozenset(b"address caption dd dt figcaption legend li p pre summary".split())
 _BREAKS = frozenset((b"br", b"hr"))
+_LANDMARKS = frozenset((b"article", b"main"))
 # Elements without content, and those that a start tag closes when their own end tag was left out.
 _VOID = frozenset(b"area base col embed img input link meta source track wbr".split())
 _CLOSED_BY = {b"li": b"li", b"dd": b"dd dt", b"dt": b"dd dt", b"td": b"td th", b"th": b"td th", b"tr": b"td th tr"}
@@ -41,6 +42,11 @@ _FURNITURE_WORDS = frozenset(
     b"pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe "
     b"toolbar widget".split()
 )
+# Headings that open readers' comments or a list of further pages, in English, French, German and Spanish.
+_FURNITURE_HEADING = re.compile(
+    rb"(?i)[\d\W]*(?:(?:readers?'? )?comments?|leave a (?:reply|comment)|related (?:articles|posts|stories)"
+    rb"|commentaires?|kommentare?|comentarios?)[\d\W]*"
+)
 
 _TAG = re.compile(
     rb"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -50,6 +56,9 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(rb"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(rb"\s(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 _STATE_CLASS = re.compile(rb"\b(?:has|with|no|is|tag|category)[-_]\S*")
+_PAGE_NUMBER = re.compile(rb"(?:article|entry|item|node|page|post|story)[-_]?\d+|[-_]\d{3,}")
+_HEADER_NAME = re.compile(rb"(?:^|[ _-])header(?: |$)")
+_OWN_HEADER_NAME = re.compile(rb"(?:article|entry|post|story)[-_]+header")
 _WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(rb"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -118,6 +127,7 @@ def parse_page(markup: bytes) -> Page:
 @dataclass
 class _Element:
     role: Role
+    first_block: int = 0
     unnamed_children: dict[bytes, int] = field(default_factory=dict)
 
 
@@ -168,11 +178,11 @@ class _Reader:
         roles = list(self._roles.values())
         _settle_furniture(roles)
         kept = [role for role in roles if not role.is_furniture]
-        return Page(kept, [block for block in self._blocks if not block.role.is_furniture])
+        return Page(kept, [block for block in self._blocks if block.role.chars and not block.role.is_furniture])
 
     def _push(self, tag: bytes, name: bytes, is_furniture: bool) -> None:
-        parent, step = self._open[-1], b"%b.%b" % (tag, name)
-        if not name and tag in (b"div", b"table", b"tr", b"td"):
+        parent, step = self._open[-1], tag if tag in _LANDMARKS else b"%b.%b" % (tag, name)
+        if not name and tag in (b"div", b"section", b"table", b"tr", b"td"):
             parent.unnamed_children[tag] = number = parent.unnamed_children.get(tag, 0) + 1
             step += b"%d" % number
         token = xxh3_64_intdigest(step + b"!" * is_furniture, parent.role.token) >> 1
@@ -180,7 +190,7 @@ class _Reader:
             role = Role(token, parent.role, tag, name, self._position(), is_furniture or tag in _FURNITURE_TAGS)
             self._roles[token] = role
         role.count += 1
-        self._open.append(_Element(role))
+        self._open.append(_Element(role, len(self._blocks)))
         self._open_tags[tag] += 1
 
     def _pop(self) -> bytes:
@@ -194,6 +204,8 @@ class _Reader:
         raw, role = b"".join(self._pieces), self._open[-1].role
         text = b" ".join((_decode_references(raw) if b"&" in raw else raw).split())
         if text.replace("\N{NO-BREAK SPACE}".encode(), b"").strip():
+            if role.tag in _HEADINGS and self._open[-2].first_block == len(self._blocks):
+                self._open[-2].role.is_furniture |= role.tag != b"h1" and bool(_FURNITURE_HEADING.fullmatch(text))
             token, linked = xxh3_64_intdigest(text, role.token + 1) >> 1, len(text) * self._link_chars // len(raw)
             self._blocks.append(Block(role, text, token, self._position(), len(text) - linked))
             role.chars += len(text)
@@ -217,24 +229,36 @@ def _read_attributes(attributes: bytes) -> tuple[bytes, bool]:
     labels = _STATE_CLASS.sub(b"", b" ".join(values.get(key, b"") for key in (b"class", b"id", b"role")))
     words = {word.lower() for word in _WORD.findall(labels)}
     hidden = b"hidden" in values or _INVISIBLE.search(values.get(b"style", b""))
-    name = b"-".join(_WORD.findall(labels.split()[0])).lower() if words else b""
+    name = b" ".join(_PAGE_NUMBER.sub(b"", labels.lower()).split())
     return name, bool(hidden or words & _FURNITURE_WORDS)
 
 
 def _settle_furniture(roles: list[Role]) -> None:
-    """Pass the mark down the tree. Wrappers of the main content lose it, and a header keeps only its headline."""
-    article_of: dict[Role, Role | None] = {roles[0]: None}
-    for role in roles[1:]:
-        article_of[role] = role if role.tag in (b"article", b"main") else article_of[role.parent]
-    cleared = {None}
-    for role in roles:
-        wrapper = article_of[role] if role.tag in (b"main", b"h1") else None
-        while wrapper not in cleared:
-            cleared.add(wrapper)
-            wrapper.is_furniture, wrapper = False, wrapper.parent
-    in_header = set()
+    """Pass the mark down the tree. Wrappers of the main content lose it, and an article's header keeps its headings."""
+    for wrapper in _wrappers(roles):
+        wrapper.is_furniture = False
+    in_article, in_header = set(), set()
     for role in roles[1:]:
-        if role.tag == b"header" or role.name in (b"header", b"site-header") or role.parent in in_header:
+        if role.tag in _LANDMARKS or role.parent in in_article or _OWN_HEADER_NAME.search(role.name):
+            in_article.add(role)
+        if role.tag == b"header" or role.parent in in_header or _HEADER_NAME.search(role.name):
             in_header.add(role)
-            role.is_furniture |= article_of[role] is None or (role.chars > 0 and role.tag not in _HEADINGS)
+            role.is_furniture |= role not in in_article
+            if role.tag not in _HEADINGS:
+                role.chars = role.link_chars = 0
         role.is_furniture |= role.parent.is_furniture
+
+
+def _wrappers(roles: list[Role]) -> set[Role]:
+    """The roles around the main element, or around a main heading together with its article or most of the text."""
+    wrappers, headlined, chars = {roles[0]}, set(), Counter()
+    half_the_page = sum(role.chars for role in roles) / 2
+    for role in reversed(roles[1:]):
+        chars[role] += role.chars
+        chars[role.parent] += chars[role]
+        if role.tag == b"h1" or role in headlined:
+            headlined.add(role.parent)
+        holds_the_article = role in headlined and (role.tag == b"article" or chars[role] > half_the_page)
+        if role.tag == b"main" or role in wrappers or holds_the_article:
+            wrappers.update((role, role.parent))
+    return wrappers

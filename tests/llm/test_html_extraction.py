@@ -60,6 +60,9 @@ def mirror_site(number):
         ("<article><header><h1>A</h1><p>By me</p></header><section>b</section><section>ccccc</section>", "A\nb\nccccc"),
         ("<form><div class='menu-open'><main><p>inside wrappers</p></main></div></form>", "inside wrappers"),
         ("<p>a <span class='ad'>buy <span>now</span>!</span>b<svg><text>x</text></svg></p>", "a b"),
+        ("<div class='sidebar-left'><div class='post-header'><h1>A</h1>By me</div><p>b c d</p></div>", "A\nb c d"),
+        ("<div class='col c1'><h1>A</h1><p>b c d e f</p></div><div class='col c2'><p>side</p></div>", "A\nb c d e f"),
+        ("<article><section>a</section><section><h2>3 Comments</h2><p>first!</p></section></article>", "a"),
         ("<nav>only a menu</nav><script>never closed <p>x", ""),
         ("<div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul><h1>A</h1><p>b c d</p></div>", "A\nb c d"),
     ],
