@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,6 +27,7 @@ _UNKNOWN_PENALTY = 10.0
 _SPACE = ord(" ")
 _NO_PIECE = -1
 _SLICE_BYTES = 2 << 20
+_STEPS_TOGETHER = 128
 
 
 class UnigramTokenizer(NamedTuple):
@@ -150,29 +152,51 @@ def _applied(function: Callable[[pa.Array], pa.Array], returns: str, argument: C
 def _best_path(starts: np.ndarray, stops: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
     """Viterbi: the edges, in any order, of the path from 0 to ``size`` with the highest sum of scores.
 
-    Positions that no edge passes over cut the lattice into independent stretches. All stretches advance
-    together, one byte per step. Of equally good ways into a position, the longest last edge wins.
+    Positions that no edge passes over cut the lattice into independent stretches, which all start from the
+    score of position 0. Of equally good ways into a position, the longest last edge wins.
     """
     passing = np.cumsum(np.bincount(starts + 1, minlength=size + 1) - np.bincount(stops, minlength=size + 1))
     cuts = np.flatnonzero(passing == 0)
     depth = np.concatenate(([0], ranges(np.ones(len(cuts) - 1, np.int64), np.diff(cuts))))
-    step_of = depth.astype(np.min_scalar_type(depth.max()))[stops]
+    origins = np.where(passing[starts] == 0, 0, starts)
+    way_in = _best_ways_in(origins, stops, scores, depth.astype(np.min_scalar_type(depth.max())))
+
+    path, at = [], cuts[1:]
+    for _ in range(_STEPS_TOGETHER):
+        path.append(way_in[at])
+        at = origins[path[-1]]
+        at = at[at > 0]
+    tails, way_in, origins = array("q"), memoryview(way_in), memoryview(origins)
+    for position in at.tolist():
+        while position:
+            tails.append(way_in[position])
+            position = origins[tails[-1]]
+    return np.concatenate([*path, tails])
+
+
+def _best_ways_in(origins: np.ndarray, stops: np.ndarray, scores: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """The last edge of the best path to each position, whose ``depth`` is its distance from its stretch's start.
+
+    All stretches advance together, one byte per step. The rare very long ones are then finished edge by edge.
+    """
+    step_of = depth[stops]
     order = np.argsort(step_of, kind="stable")
-    best, way_in = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int64)
+    together = bounds_of(np.bincount(step_of)[:_STEPS_TOGETHER]).tolist()
+    best, way_in = np.full(len(depth), -np.inf), np.zeros(len(depth), np.int64)
     best[0] = 0
-    origins = np.where(passing[starts] == 0, 0, starts)
-    for first, end in pairwise(bounds_of(np.bincount(step_of)).tolist()):
+    for first, end in pairwise(together):
         edges = order[first:end]
         targets, totals = stops[edges], best[origins[edges]] + scores[edges]
         np.maximum.at(best, targets, totals)
         won = totals == best[targets]
         way_in[targets[won]] = edges[won]
-    path, at = [np.zeros(0, np.int64)], cuts[1:]
-    while len(at):
-        path.append(way_in[at])
-        at = origins[path[-1]]
-        at = at[at > 0]
-    return np.concatenate(path)
+
+    origins, stops, scores, best, chosen = map(memoryview, (origins, stops, scores, best, way_in))
+    for edge in memoryview(order[together[-1] :]):
+        stop, total = stops[edge], best[origins[edge]] + scores[edge]
+        if total >= best[stop]:
+            best[stop], chosen[stop] = total, edge
+    return way_in
 
 
 def _starts_character(data: np.ndarray) -> np.ndarray:
