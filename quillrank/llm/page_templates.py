@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from quillrank.llm.markup import Page, is_container
+from quillrank.llm.markup import Block, Page, is_container
 
 _PARTS_OF_PROSE = frozenset(b"blockquote details dl figure header hgroup ol section ul".split())
 _DOMINANT_SHARE = 0.6
@@ -72,14 +72,20 @@ def nest_template(classes: list[list[Token]]) -> Template | None:
 def extract_text(page: Page, template: Template | None) -> tuple[bytes, bool]:
     """The blocks in the article's slot that the template leaves free, and whether the site's slot was used.
 
-    A page that has no template, or nothing in its slot, is a site of its own: all its roles form one class.
+    A page that has no template, or does not fit it, is a site of its own: all its roles form one class.
     """
-    if template and (text := _slot_text(page, template)):
-        return text, True
-    alone = nest_template([[token for token in page_tokens(page) if token.tag]])
-    if not alone:
-        return b"", False
-    return _slot_text(page, alone._replace(fixed=template.fixed) if template else alone), False
+    blocks = _slot_blocks(page, template) if template else []
+    fits = bool(blocks) and not _misses_headline(page, blocks, template)
+    if not fits and (alone := nest_template([[token for token in page_tokens(page) if token.tag]])):
+        blocks = _slot_blocks(page, alone._replace(fixed=template.fixed) if template else alone)
+        fits = bool(blocks and template) and alone.slot == template.slot
+    return b"\n".join(block.text for block in blocks), fits
+
+
+def _misses_headline(page: Page, blocks: list[Block], template: Template) -> bool:
+    """Whether the page's own main heading is not among ``blocks``, as when an extra box has shifted the layout."""
+    headlines = [block for block in page.blocks if block.role.tag == b"h1" and block.token not in template.fixed]
+    return bool(headlines) and not any(block.role.tag == b"h1" for block in blocks)
 
 
 def _nested_tokens(classes: list[list[Token]]) -> list[Token]:
@@ -159,7 +165,7 @@ def _inner_slot(
     return best if share(best) >= _DOMINANT_SHARE and not loses_headline else None
 
 
-def _slot_text(page: Page, template: Template) -> bytes:
+def _slot_blocks(page: Page, template: Template) -> list[Block]:
     inside, in_article, link_lists = set(), set(), set()
     for role in page.roles:
         if role.token == template.slot or role.parent in inside:
@@ -169,4 +175,4 @@ def _slot_text(page: Page, template: Template) -> bytes:
         elif role.link_chars > _LINK_SHARE * role.chars and role.tag != b"h1":
             link_lists.add(role)
     inside -= link_lists
-    return b"\n".join(block.text for block in page.blocks if block.role in inside and block.token not in template.fixed)
+    return [block for block in page.blocks if block.role in inside and block.token not in template.fixed]

@@ -101,6 +101,8 @@ def test_each_site_is_read_through_its_own_template(spark, monkeypatch, broadcas
     pages += [("http://repeated.example.invalid/", *mirror_site(0), False)] * 6
     pages += [(url, *marked_site(1), False) for url in (None, "no scheme", "http://small.example.invalid")]
     pages += [("https://BARE_SITE.example.invalid/other", ["Other layout"], "<section>Other layout</section>", False)]
+    shifted = f"<div>Sale</div><div><div>Today only</div></div><div>{as_markup(story('shifted'))}</div>"
+    pages += [("https://bare_site.example.invalid/shifted", story("shifted"), shifted, False)]
     pages += [("https://bare_site.example.invalid/null", [], None, False)]
     rows = [(number or None, url, markup) for number, (url, _, markup, _) in enumerate(pages)]
     frame = with_clashing_columns(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
