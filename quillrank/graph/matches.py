@@ -8,6 +8,7 @@ its first few owners in tie-break order can be found by others.
 
 Even so, hubs are searched last. Matches are first found through the other items and scored in full,
 which gives each owner a bar to beat. Only pools whose hubs alone could reach such a bar look further.
+If they hold few hubs, they look only at the first few pools that hold each combination of them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from quillrank.operators.tiles import join_in_strips, self_join_in_strips
 from quillrank.workspace import materialize
 
 HUB_ABOVE = 1024
+FEW_HUBS = 8
+_ROUNDING_SLACK = 1e-9
 
 # The parts of two parties that can overlap, besides their own two. Hubs are in hub pools only.
 _POOL_TERMS = ("own_a, pool_b", "pool_a, own_b", "pool_a, pool_b", "hub_pool_a, hub_pool_b")
@@ -59,10 +62,10 @@ class MatchRule:
         order = [F.desc("similarity" if self.by_similarity else "shared"), "node_b"]
         return first_per_group(scored, ["id_a"], order, self.places)
 
-    def could_place(self, offered: Column) -> Column:
-        """Whether sharing so much could displace an owner's last match, given as ``shared, similarity`` or nulls."""
-        best_case, bar = (offered / F.col("size"), "similarity") if self.by_similarity else (offered, "shared")
-        return (offered >= self.min_shared) & (best_case >= F.coalesce(bar, F.lit(0)))
+    def least_to_place(self) -> Column:
+        """How much to share with an owner of some ``size`` to rival its last match: ``shared, similarity`` or nulls."""
+        bar = F.col("similarity") * F.col("size") * (1 - _ROUNDING_SLACK) if self.by_similarity else F.col("shared")
+        return F.greatest(bar, F.lit(self.min_shared))
 
 
 def best_matches(family: SetFamily, rule: MatchRule, worth: DataFrame | None = None) -> DataFrame:
@@ -99,21 +102,54 @@ def _best_beside_hubs(
         return common.groupBy("part_a", "part_b").agg(F.sum("worth"), F.lit(False))
 
     best = materialize(rule.choose(_owner_overlaps(owners, overlaps, rule, look_up), owners))
-    offers = materialize(valued(hub_items).groupBy(F.col("part").alias("hub_pool")).agg(F.sum("worth").alias("offer")))
     bars = best.where(F.col("place") == rule.places).selectExpr("id_a AS id", "shared", "similarity")
-    hopeful = owners.join(offers, "hub_pool").join(bars, "id", "left").where(rule.could_place(F.col("offer")))
-    searching = materialize(hopeful.selectExpr("hub_pool AS part").distinct())
-    if searching.isEmpty():
+    needs = owners.join(bars, "id", "left").groupBy(F.col("hub_pool").alias("part"))
+    needs = needs.agg(
+        F.min(rule.least_to_place()).alias("bar"),
+        F.min(F.struct(*rule.tie_order)).alias("first_owner"),
+        rule.depth(F.max("size")),
+    )
+    offers = valued(hub_items).groupBy("part").agg(F.sum("worth").alias("offer"), F.count("*").alias("hubs"))
+    pools = materialize(needs.join(offers, "part"))
+    if pools.where("offer >= bar").isEmpty():
         return best
-    overlaps = overlaps.union(_search_hubs(searching, valued(hub_items)))
+    overlaps = overlaps.union(_search_hubs(materialize(valued(hub_items).join(pools, "part"))))
     return rule.choose(_owner_overlaps(owners, overlaps, rule, look_up), owners)
 
 
-def _search_hubs(searching: DataFrame, hub_items: DataFrame) -> DataFrame:
-    """``part_a, part_b, shared, linked`` from the ``searching`` hub pools to all that have a hub in common."""
-    items = hub_items.join(materialize(hub_items.groupBy("item").agg(F.count("*").alias("crowd"))), "item")
-    pairs = join_in_strips(items.join(searching, "part"), items, "item", "part").groupBy("part_a", "part_b")
-    return materialize(pairs.agg(F.sum("worth_a").alias("shared"), F.lit(False).alias("linked")))
+def _search_hubs(items: DataFrame) -> DataFrame:
+    """``part_a, part_b, shared, linked`` from the hub pools that can reach their ``bar`` to all that may be needed."""
+    items = items.join(materialize(items.groupBy("item").agg(F.count("*").alias("crowd"))), "item")
+    is_small, searches = F.col("hubs") <= FEW_HUBS, F.expr("offer >= bar")
+
+    def meetings(seeking: Column, found: Column) -> DataFrame:
+        sides = (items.where(side).select("item", "part", "worth", "crowd") for side in (seeking, found))
+        return join_in_strips(*sides, "item", "part")
+
+    met = meetings(searches & ~is_small, F.lit(True)).union(meetings(searches & is_small, ~is_small))
+    with_large = met.groupBy("part_a", "part_b").agg(F.sum("worth_a").alias("shared"))
+    return materialize(with_large.union(_among_small_pools(items.where(is_small))).withColumn("linked", F.lit(False)))
+
+
+def _among_small_pools(items: DataFrame) -> DataFrame:
+    """``part_a, part_b, shared``, without pairing up all pools that hold a hub.
+
+    Every combination of hubs has a queue of the pools that hold it, in the order of their first owners. A pool
+    that shares just this combination with a seeker loses to those ahead of it, so the head of the queue is enough.
+    """
+    pools = items.groupBy("part", "bar", "first_owner", "depth")
+    pools = pools.agg(F.sort_array(F.collect_list(F.struct("item", "worth"))).alias("held"))
+    combinations = materialize(
+        pools.withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(held)) - 1))"))
+        .withColumn("combination", F.expr("filter(held, (hub, i) -> getbit(mask, i) = 1)"))
+        .withColumn("shared", F.expr("aggregate(combination, 0L, (total, hub) -> total + hub.worth)"))
+        .select("part", "bar", "first_owner", "depth", "shared", F.col("combination.item").alias("combination"))
+    )
+    queued = combinations.select("combination", "first_owner", F.col("part").alias("part_b"))
+    queues = number_in_order(queued, ["first_owner"], ["combination"])
+    found = join_leading(combinations.where("shared >= bar").drop("first_owner"), queues, ["combination"])
+    # A pool at the head of one queue is also at the head of the queue of all that it shares with the seeker.
+    return found.groupBy("part", "part_b").agg(F.max("shared"))
 
 
 def _pool_hubs(family: SetFamily, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -40,6 +40,7 @@ def low_thresholds(monkeypatch):
     monkeypatch.setattr(model, "WIDE_ABOVE", 5)
     monkeypatch.setattr(model, "FEW_WIDE_EDGES", 0)
     monkeypatch.setattr(matches, "HUB_ABOVE", 30)
+    monkeypatch.setattr(matches, "FEW_HUBS", 2)
     monkeypatch.setattr(sets, "SHORT_PART_ITEMS", 5)
     monkeypatch.setattr(tiles, "TILE_SIDE", 3)
     monkeypatch.setattr(tiles, "ROWS_PER_STRIP", 3)
@@ -95,10 +96,13 @@ def test_most_similar_sets(spark):
     assert_rows(closest_venues(circles, min_shared=2).drop("shared"), expected)
 
 
-def test_owners_with_good_matches_among_rare_items_never_search_the_hubs(spark, monkeypatch):
+@pytest.mark.parametrize(("with_regulars", "few_hubs", "most_pairs"), [(384, 0, 16 * 400), (0, 6, 400 * 25)])
+def test_the_owners_of_forty_hubs_are_not_all_paired_up(spark, monkeypatch, with_regulars, few_hubs, most_pairs):
+    """Two in three of the 160,000 pairs share a hub. Good matches among rare items, or short queues, prune them."""
+    monkeypatch.setattr(matches, "FEW_HUBS", few_hubs)
     chance, hubs = random.Random(5), [f"hub{number}" for number in range(40)]
     circles = {f"v{number}": set(chance.sample(hubs, 6)) for number in range(400)}
-    for number in range(384):
+    for number in range(with_regulars):
         circles[f"v{number}"] |= {f"regular {number // 8}.{seat}" for seat in range(10)}
     pairs_formed, search = [], matches._search_hubs
 
@@ -116,7 +120,7 @@ def test_owners_with_good_matches_among_rare_items_never_search_the_hubs(spark,
         expected += [(name, *row) for row in leaders(similarity, 5)]
     rows = spark.createDataFrame([(name, item) for name in circles for item in circles[name]], ["venue", "member"])
     assert_rows(closest_venues(rows).drop("shared"), expected)
-    assert 0 < sum(pairs_formed) <= (400 - 384) * 400
+    assert 0 < sum(pairs_formed) <= most_pairs
 
 
 def test_near_twins(credits):
