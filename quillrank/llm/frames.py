@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from quillrank.llm.arrays import SLICE_BYTES, small_slices
+from quillrank.llm.arrays import small_slices
 from quillrank.workspace import leaves_only_result, session_of_call
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -86,22 +86,32 @@ def map_texts(rows: DataFrame, task: Callable[[pa.RecordBatch], Iterable], schem
             for part in small_slices(batch["text"]):
                 if columns := list(task(batch[part])):
                     yield pa.record_batch(columns, schema=arrow_schema)
+            del batch
+            _return_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
-def column_function(
-    function: Callable[[pa.Array], pa.Array], returns: str, slice_size: int = SLICE_BYTES
-) -> Callable[[Column | str], Column]:
-    """``function`` as a Spark column function that hands it slices of bounded size."""
+def column_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
+    """``function`` as a Spark column function. It gets slices of bounded size, and each result leaves at once."""
 
-    def run(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(column[part]) for part in small_slices(column, slice_size)])
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for part in small_slices(column):
+                yield function(column[part])
+            del column
+            _return_freed_memory()
 
     run.__name__ = getattr(function, "func", function).__name__.lstrip("_")
     return F.arrow_udf(run, returns)
 
 
+def _return_freed_memory() -> None:
+    """Python workers outlive their tasks, and their allocators would hold on to the most that any task has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """The version is computed below the join, so that texts are shuffled only if something above needs them."""
     version = f"version_{uuid.uuid4().hex}"

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.llm.arrays import bounds_of, from_binary, from_lists, ranges, to_binary, to_lists
@@ -26,7 +25,6 @@ _UNKNOWN_PENALTY = 10.0
 
 _SPACE = ord(" ")
 _NO_PIECE = -1
-_SLICE_BYTES = 2 << 20
 _STEPS_TOGETHER = 128
 
 
@@ -124,13 +122,13 @@ class UnigramTokenizer(NamedTuple):
 
 def encode_texts(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """``docs`` with ``token_ids`` and ``n_tokens``; a null or empty text has no tokens."""
-    encoded = docs.withColumn("token_ids", _applied(tokenizer.encode, "array<int>", text_or_empty()))
+    encoded = docs.withColumn("token_ids", column_function(tokenizer.encode, "array<int>")(text_or_empty()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """``rows`` with the ``text`` that their ``token_ids`` spell."""
-    return rows.withColumn("text", _applied(tokenizer.decode, "string", F.col("token_ids")))
+    return rows.withColumn("text", column_function(tokenizer.decode, "string")("token_ids"))
 
 
 def encode_and_verify(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
@@ -140,15 +138,12 @@ def encode_and_verify(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame
         ids = tokenizer.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(tokenizer.decode(ids), texts)], ["ids", "restored"])
 
-    encoded = docs.withColumn("token_ids", _applied(round_trip, "ids array<int>, restored boolean", text_or_empty()))
+    outcome = column_function(round_trip, "ids array<int>, restored boolean")
+    encoded = docs.withColumn("token_ids", outcome(text_or_empty()))
     ids, restored = F.col("token_ids")["ids"], F.col("token_ids")["restored"]
     return encoded.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "round_trip": restored})
 
 
-def _applied(function: Callable[[pa.Array], pa.Array], returns: str, argument: Column) -> Column:
-    return column_function(function, returns, _SLICE_BYTES)(argument)
-
-
 def _best_path(starts: np.ndarray, stops: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
     """Viterbi: the edges, in any order, of the path from 0 to ``size`` with the highest sum of scores.
 
