@@ -55,9 +55,9 @@ def near_duplicates(
     divided = members.where("blocks > 1")
     if not divided.isEmpty():
         undecided = _without_hopeless_strays(_with_strays(divided, components), suspects, similarity)
-        seats = materialize(_across_blocks(undecided, block_shingles))
-        if not seats.isEmpty() and not (links := materialize(_verified_links(seats, suspects, similarity))).isEmpty():
-            components = smallest_reachable(components.union(links))
+        late_links = materialize(_verified_links(_across_blocks(undecided, block_shingles), suspects, similarity))
+        if not late_links.isEmpty():
+            components = smallest_reachable(components.union(late_links))
 
     return _labelled(sketches, components).selectExpr(
         "doc_id", "n_shingles", "label AS component_id", "doc_id <=> label AS kept"
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _neighbourhoods(sketches: DataFrame, originals: DataFrame, quorum: int, block_shingles: int) -> DataFrame:
-    """``hood, doc_id, n_shingles, leads, blocks``: distinct sets that share ``quorum`` bands share a ``hood``.
+    """``hood, doc_id, n_shingles, leaders, blocks``: distinct sets that share ``quorum`` bands share a ``hood``.
 
     Two such sets also share one of the buckets that are left when each skips its ``quorum - 1`` most
     crowded ones. That thins out the buckets which common lines and passages fill. A neighbourhood is led
@@ -97,16 +97,16 @@ def _neighbourhoods(sketches: DataFrame, originals: DataFrame, quorum: int, bloc
         _blocks_for(F.lit(True), block_shingles).alias("blocks"),
     )
     members = members.join(materialize(sizes.where("oldest <> newest")), "hood")
-    leads = "doc_id IN (oldest, shortest) AS leads"
-    return materialize(members.selectExpr("hood", "doc_id", "n_shingles", leads, "blocks"))
+    leaders = F.array("oldest", "shortest").alias("leaders")
+    return materialize(members.select("hood", "doc_id", "n_shingles", leaders, "blocks"))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
     """One cell per block of a neighbourhood. Its leaders join every block, which ties near copies together."""
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = F.when(F.col("leads"), everywhere).otherwise(F.array(_block_among(F.col("blocks"))))
-    return members.withColumn("block", F.explode(blocks)).selectExpr(
-        "doc_id", "doc_id AS label", "struct(hood, block) AS cell", "true AS is_target", "true AS is_seeker"
+    with_leaders = F.explode(F.array_append("leaders", F.col("doc_id"))).alias("seated")
+    seats = members.select("hood", _block_among(F.col("blocks")).alias("block"), with_leaders).distinct()
+    return seats.selectExpr(
+        "seated AS doc_id", "seated AS label", "struct(hood, block) AS cell", "true AS is_target", "true AS is_seeker"
     )
 
 
