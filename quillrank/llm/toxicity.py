@@ -6,12 +6,14 @@ turn that into grades: ``P(grade > k) = sigmoid(score - thresholds[k])``. Grade
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,31 +24,55 @@ from quillrank.llm.words import split_terms
 from quillrank.workspace import materialize, temporary_results
 
 MAX_CUES = 20_000
-# A G statistic of this size has a chance of 1 in 1000 under independence.
-_SIGNIFICANT = 10.83
+# A cue counts half if clean texts of the same length hold it this many times on average.
+_HALF_WEIGHT_AT = 1 / 32
 _STEM_BYTES = (5, 7)
 _SCREEN_BITS = 18
 _STEPS = 400
 _SCORE_SCHEMA = "severity double, grade int, toxic_probability double"
 
 
+class Cues(NamedTuple):
+    """The sorted ``hashes`` of the words and stems worth weighing, and their ``clean_rates`` per byte of clean text."""
+
+    hashes: np.ndarray
+    clean_rates: np.ndarray
+
+    def features(self, texts: pa.Array) -> SparseRows:
+        """Rows of ``log2(1 + count)``. The likelier a clean text of that length is to hold a cue, the less it counts.
+
+        A long text thus does not turn toxic by gathering ambiguous words, while a cue that no clean text
+        uses counts in full at any length.
+        """
+        (rows, hashes), low_bits = _words_and_stems(texts), (1 << _SCREEN_BITS) - 1
+        screen = np.zeros(low_bits + 1, bool)
+        screen[self.hashes & low_bits] = True
+        at = np.flatnonzero(screen[hashes & low_bits])
+        columns = np.searchsorted(self.hashes, hashes[at])
+        known = self.hashes.take(columns, mode="clip") == hashes[at]
+        counts = SparseRows.count(rows[at[known]], columns[known], len(texts))
+        lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+        by_chance = self.clean_rates[counts.columns] * lengths[row_numbers(counts.bounds)]
+        return counts._replace(values=np.log2(1 + counts.values / (1 + by_chance / _HALF_WEIGHT_AT), dtype=np.float32))
+
+
 class Examples(NamedTuple):
-    """Graded texts as rows of ``log2(1 + count)`` over ``cues``, the sorted hashes of the words worth weighing."""
+    """Graded texts as ``rows`` of features over ``cues``."""
 
-    cues: np.ndarray
+    cues: Cues
     rows: SparseRows
     grades: np.ndarray
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    cues: np.ndarray
+    cues: Cues
     weights: np.ndarray
     thresholds: np.ndarray
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """``P(grade > k)`` for each text and ``k``. A null or empty text has the latent score 0."""
-        return sigmoid(_cue_features(texts, self.cues).dot(self.weights)[:, None] - self.thresholds)
+        return sigmoid(self.cues.features(texts).dot(self.weights)[:, None] - self.thresholds)
 
 
 def gather_examples(
@@ -59,27 +85,27 @@ def gather_examples(
     """
     with temporary_results(docs.sparkSession):
         sample = materialize(labelled_sample(docs, labels, max_examples))
-        cues = _significant_words(sample, max_cues)
+        cues = _significant_cues(sample, max_cues)
         schema = "label int, columns array<int>, values array<float>"
         table = map_texts(sample, partial(_list_features, cues=cues), schema).toArrow()
     (columns, bounds), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     return Examples(cues, SparseRows(columns, values, bounds), np.maximum(table["label"].to_numpy(), 0))
 
 
-def fit_severity(examples: Examples, l1: float = 0.5, l2: float = 0.02) -> SeverityModel:
+def fit_severity(examples: Examples, l1: float = 0.35, l2: float = 0.02) -> SeverityModel:
     """Maximise the ordinal likelihood, less an elastic-net penalty on the weights, by projected Adam steps.
 
     Weights cannot be negative, so no amount of harmless text hides an insult. One made-up featureless
     example per grade keeps the thresholds finite and apart where a grade is never seen. Without any real
     example, every text is clean.
     """
-    top = max(int(examples.grades.max(initial=0)), 1)
+    top, no_weights = max(int(examples.grades.max(initial=0)), 1), np.zeros(len(examples.cues.hashes))
     grades = np.concatenate((examples.grades, [0], np.arange(top + 1)))
     rows = examples.rows._replace(bounds=np.pad(examples.rows.bounds, (0, top + 2), "edge"))
     at_most = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     # The parameters are the first threshold, the gaps to the next ones, and the weights.
-    parameters = np.concatenate((np.diff(np.log(at_most / (1 - at_most)), prepend=0), np.zeros(len(examples.cues))))
-    floor = np.concatenate(([-np.inf], np.full(top - 1, 1e-3), np.zeros(len(examples.cues))))
+    parameters = np.concatenate((np.diff(np.log(at_most / (1 - at_most)), prepend=0), no_weights))
+    floor = np.concatenate(([-np.inf], np.full(top - 1, 1e-3), no_weights))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         by_threshold, by_weight = ordinal_gradient(rows, grades, np.cumsum(parameters[:top]), parameters[top:])
@@ -87,8 +113,9 @@ def fit_severity(examples: Examples, l1: float = 0.5, l2: float = 0.02) -> Sever
         mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
         rate = 0.3 * (1 - step / (_STEPS + 1))
         parameters = np.maximum(parameters - rate * mean / (np.sqrt(square) + 1e-8), floor)
-    weights = parameters[top:]
-    return SeverityModel(examples.cues[weights > 0], weights[weights > 0], np.cumsum(parameters[:top]))
+    used = parameters[top:] > 0
+    cues = Cues(examples.cues.hashes[used], examples.cues.clean_rates[used])
+    return SeverityModel(cues, parameters[top:][used], np.cumsum(parameters[:top]))
 
 
 def ordinal_gradient(
@@ -110,8 +137,8 @@ def grade_by_intensity(examples: Examples, toxic_grades: int = 3) -> Examples:
     cut into ``toxic_grades`` groups of equal size, from grade 1 up.
     """
     flagged = examples._replace(grades=np.minimum(examples.grades, 1))
-    model, weights = fit_severity(flagged), np.zeros(len(examples.cues))
-    weights[np.isin(examples.cues, model.cues)] = model.weights
+    model, weights = fit_severity(flagged), np.zeros(len(examples.cues.hashes))
+    weights[np.isin(examples.cues.hashes, model.cues.hashes)] = model.weights
     intensity = examples.rows.dot(weights)
     ladder = np.sort(intensity[flagged.grades > 0])
     steps_up = np.searchsorted(ladder, intensity) * toxic_grades // max(len(ladder), 1)
@@ -119,7 +146,10 @@ def grade_by_intensity(examples: Examples, toxic_grades: int = 3) -> Examples:
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``docs`` with ``severity`` (the expected grade), ``grade`` (the median), ``toxic_probability`` and ``toxic``."""
+    """``docs`` with ``severity`` (the expected grade), ``grade`` (the median), ``toxic_probability`` and ``toxic``.
+
+    A null or empty text has no cues, and so the lowest severity that the model gives.
+    """
 
     def toxicity(texts: pa.Array) -> pa.Array:
         above = model.exceedance(texts)
@@ -131,12 +161,14 @@ def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return scored.withColumns({**fields, "toxic": fields["grade"] > 0})
 
 
-def _significant_words(sample: DataFrame, max_cues: int) -> np.ndarray:
-    total, graded = sample.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+def _significant_cues(sample: DataFrame, max_cues: int) -> Cues:
+    """By the Bayesian information criterion, a word is worth a weight if its G statistic reaches ``ln(texts)``."""
+    sizes = sample.selectExpr("count(*)", "count_if(label > 0)", "sum(if(label > 0, 0, octet_length(text)))")
+    total, graded, clean_bytes = sizes.first()
     if not 0 < graded < total:
-        return np.zeros(0, np.int64)
-    counts = map_texts(sample, _count_words, "word bigint, texts bigint, graded bigint").groupBy("word")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("graded").alias("graded"))
+        return Cues(np.zeros(0, np.int64), np.zeros(0))
+    counts = map_texts(sample, _count_words, "word bigint, texts bigint, graded bigint, clean_uses bigint")
+    counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     with_word, graded_with_word = F.col("texts"), F.col("graded")
     statistic = 2 * (
         _log_likelihood(graded_with_word, with_word)
@@ -144,11 +176,12 @@ def _significant_words(sample: DataFrame, max_cues: int) -> np.ndarray:
         - _log_likelihood(F.lit(graded), F.lit(total))
     )
     strongest = (
-        counts.where((graded_with_word * total > with_word * graded) & (statistic >= _SIGNIFICANT))
+        counts.where((graded_with_word * total > with_word * graded) & (statistic >= math.log(total)))
         .orderBy(statistic.desc(), "word")
         .limit(max_cues)
     )
-    return np.sort(strongest.select("word").toArrow()["word"].to_numpy())
+    chosen = strongest.select("word", "clean_uses").toArrow().sort_by("word")
+    return Cues(chosen["word"].to_numpy(), chosen["clean_uses"].to_numpy() / max(clean_bytes, 1))
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -166,25 +199,15 @@ def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(batch: pa.RecordBatch) -> list:
-    """Each word of the batch, with the number of texts and of graded texts that hold it."""
+    """Each word of the batch, the number of texts and of graded texts that hold it, and its uses in clean texts."""
     held = pa.table(list(_words_and_stems(batch["text"])), ["row", "word"])
-    held = held.group_by(["word", "row"], use_threads=False).aggregate([])
+    held = held.group_by(["word", "row"], use_threads=False).aggregate([([], "count_all")])
     vocabulary, word_numbers = np.unique(held["word"].to_numpy(), return_inverse=True)
     graded = batch["label"].to_numpy()[held["row"].to_numpy()] > 0
-    return [vocabulary, np.bincount(word_numbers), np.bincount(word_numbers[graded], minlength=len(vocabulary))]
-
-
-def _cue_features(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    (rows, hashes), low_bits = _words_and_stems(texts), (1 << _SCREEN_BITS) - 1
-    screen = np.zeros(low_bits + 1, bool)
-    screen[cues & low_bits] = True
-    at = np.flatnonzero(screen[hashes & low_bits])
-    columns = np.searchsorted(cues, hashes[at])
-    known = cues.take(columns, mode="clip") == hashes[at]
-    counts = SparseRows.count(rows[at[known]], columns[known], len(texts))
-    return counts._replace(values=np.log2(1 + counts.values))
+    amounts = None, graded, held["count_all"].to_numpy() * ~graded
+    return [vocabulary, *(np.bincount(word_numbers, amount).astype(np.int64) for amount in amounts)]
 
 
-def _list_features(batch: pa.RecordBatch, cues: np.ndarray) -> list:
-    rows = _cue_features(batch["text"], cues)
+def _list_features(batch: pa.RecordBatch, cues: Cues) -> list:
+    rows = cues.features(batch["text"])
     return [batch["label"], to_lists(rows.columns, rows.bounds), to_lists(rows.values, rows.bounds)]

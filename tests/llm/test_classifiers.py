@@ -8,7 +8,7 @@ import pytest
 
 from quillrank.llm.features import SparseRows, labelled_sample, sigmoid
 from quillrank.llm.quality import Ftrl, NgramFeatures, drop_low_quality, fit_quality, score_quality
-from quillrank.llm.toxicity import Examples, fit_severity, gather_examples, ordinal_gradient, score_toxicity
+from quillrank.llm.toxicity import Cues, Examples, fit_severity, gather_examples, ordinal_gradient, score_toxicity
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 
 INSULTS = ["gribbler", "snotwing", "mudlump"]
@@ -86,7 +86,7 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     chance, weights, thresholds = np.random.default_rng(3), np.array([2.0, 0.7]), np.array([1.0, 2.5, 4.0])
     inputs = chance.integers(3, size=(20_000, 2)).astype(float)
     grades = np.searchsorted(thresholds, inputs @ weights + chance.logistic(size=len(inputs)))
-    model = fit_severity(Examples(np.arange(2), dense_rows(inputs), grades))
+    model = fit_severity(Examples(Cues(np.arange(2), np.zeros(2)), dense_rows(inputs), grades))
     assert (model.weights, model.thresholds) == (pytest.approx(weights, abs=0.1), pytest.approx(thresholds, abs=0.1))
 
 
@@ -104,6 +104,18 @@ def test_severity_follows_held_out_grades(spark):
     assert [scored[number][2] for number in range(999, 1000 + len(ODD_TEXTS))] == [True] + [False] * len(ODD_TEXTS)
 
 
+def test_an_ambiguous_word_counts_only_beyond_its_rate_in_clean_text(spark):
+    def text(seed, length, uses):
+        return " ".join(prose(seed, length) + ["weasel"] * uses)
+
+    clean = {number: text(number, 300, number % 5 == 0) for number in range(200)}
+    abusive = {number: text(number, 20, 3) for number in range(200, 260)}
+    frame = documents(spark, clean | abusive | {998: text("rant", 20, 3), 999: text("field guide", 30_000, 20)})
+    known = labels(spark, [(number, int(number in abusive)) for number in clean | abusive])
+    scored = by_id(score_toxicity(frame, fit_severity(gather_examples(frame, known))), "toxic")
+    assert (scored[998], scored[999]) == (True, False)
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0)]])
 def test_models_without_examples_of_both_kinds(spark, known):
     docs = documents(spark, [(1, "some text"), (1, "some text"), (None, "more")])
