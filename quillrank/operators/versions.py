@@ -14,6 +14,20 @@ from quillrank.operators.edge_lists import record_links
 from quillrank.operators.numbering import first_per_group
 from quillrank.workspace import materialize
 
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def without_repeated_deliveries(publications: DataFrame) -> DataFrame:
+    """One row per ``record_id``; rows with the same id are copies of each other.
+
+    The ids are counted first. If at most ``MAX_BROADCAST_IDS`` repeat, only their rows are shuffled; else all are.
+    """
+    repeated = materialize(publications.groupBy("record_id").count().where("count > 1").select("record_id"))
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return publications.distinct()
+    single, copies = (publications.join(F.broadcast(repeated), "record_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
 
 def change_problem() -> Column:
     """Why a change is not valid; null if it is."""
