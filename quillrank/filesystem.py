@@ -7,10 +7,12 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+SUPERSEDED = "_superseded"
 _STORE_SETTINGS = r"^(fs|dfs|hadoop\.security)\."
 
 
@@ -21,6 +23,18 @@ def store_settings(spark: SparkSession) -> dict[str, str]:
     return json.loads(mapper.writeValueAsString(settings))
 
 
+@contextmanager
+def replacement_for(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An unused path to write to, which takes the place of ``folder`` once the block has succeeded.
+
+    A failure leaves ``folder`` as it was. Its earlier content is kept, see :meth:`Files.vacate`.
+    """
+    files, (parent, _, name) = Files(spark, folder), folder.rpartition("/")
+    with files.temporary_folder(parent) as staging:
+        yield f"{staging}/{name}"
+        files.move(f"{staging}/{name}", files.vacate(folder))
+
+
 class Files:
     """The file system that holds ``location``."""
 
@@ -82,6 +96,19 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def vacate(self, folder: str) -> str:
+        """Make way for a new ``folder`` and return its path.
+
+        What stands there moves into a dated folder of ``_superseded`` beside it, which Spark's readers skip. It is
+        never deleted, so a mistaken output path loses nothing and an earlier result can be put back.
+        """
+        if self.exists(folder):
+            parent, _, name = folder.rpartition("/")
+            shelf = f"{parent}/{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+            self.make_folder(shelf)
+            self.move(folder, f"{shelf}/{name}")
+        return folder
+
     def replace(self, source: str, target: str) -> None:
         """Move a file into the place of another, in one step wherever the file system can."""
         if not self.exists(target):

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillrank.filesystem import replacement_for
 from quillrank.functions import records
 from quillrank.settings import ReportNames
 
@@ -47,5 +48,6 @@ class Journal:
         entries = entries.union(spark.range(1, self._rounds + 1, 1, 1).selectExpr("'round'", "'ranks'", "id", no_text))
         if self._report_sizes is not None:
             entries = entries.union(self._report_sizes.selectExpr("'report'", "report", "count", no_text))
-        entries.write.mode("overwrite").parquet(f"{output}/journal")
+        with replacement_for(spark, f"{output}/journal") as staged:
+            entries.write.parquet(staged)
         return spark.read.parquet(f"{output}/journal")

@@ -98,7 +98,7 @@ class ResumableRanking:
         while done < goal:
             rounds = min(self._save_every, goal - done)
             state, done = ranking.advance(state, rounds), done + rounds
-            state.write.mode("overwrite").parquet(f"{self._folder}/rounds/{done}")
+            state.write.parquet(self._files.vacate(f"{self._folder}/rounds/{done}"))
             log.info("saved round %d of %d", done, self._settings.rounds)
         return state
 
@@ -109,7 +109,7 @@ class ResumableRanking:
         flow = replace(flow, nodes=with_report(flow.nodes, roster, self._settings.reports))
         for name, table in {"shares": flow.shares, "payouts": flow.payouts, "nodes": flow.nodes}.items():
             if table is not None:
-                table.write.mode("overwrite").parquet(f"{self._folder}/graph/{name}")
+                table.write.parquet(self._files.vacate(f"{self._folder}/graph/{name}"))
 
     def _load_graph(self) -> Flow:
         paths = (f"{self._folder}/graph/{name}" for name in ("nodes", "shares", "payouts"))

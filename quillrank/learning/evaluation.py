@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillrank.filesystem import replacement_for
+
 log = logging.getLogger(__name__)
 
 
@@ -38,4 +40,5 @@ def report_hit_rates(spark: SparkSession, output: str, **results: HitRate) -> No
         fields = {"method": method, "cases": result.cases, "hits": result.hits}
         rows.append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
     report = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-    report.withColumn("rate", F.try_divide("hits", "cases")).write.mode("overwrite").json(f"{output}/evaluation")
+    with replacement_for(spark, f"{output}/evaluation") as staged:
+        report.withColumn("rate", F.try_divide("hits", "cases")).write.json(staged)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank import cli
+from quillrank.filesystem import replacement_for
 from quillrank.jobs.journal import Journal
 from quillrank.jobs.rank_reports import rank_dumps, venueless_records
 from quillrank.operators.roster import draft_from_person_pages
@@ -35,7 +36,8 @@ def roster_from_person_pages(spark: SparkSession, sf_dir: str, output: str | Non
     pages = read_dump_records(spark, Bibliography(spark, sf_dir).restored_dumps(), PERSON_PAGE_TAGS)
     draft = materialize(draft_from_person_pages(pages))
     lines = draft.orderBy("primary_name", "alias").select(F.concat_ws(" = ", "alias", "primary_name"))
-    lines.write.mode("overwrite").text(f"{output or new_folder(spark, 'roster')}/roster_draft")
+    with replacement_for(spark, f"{output or new_folder(spark, 'roster')}/roster_draft") as staged:
+        lines.write.text(staged)
     return draft
 
 

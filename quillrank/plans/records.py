@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillrank.filesystem import replacement_for
 from quillrank.functions import records
 from quillrank.jobs.current_publications import CurrentPublications, in_order_of_arrival
 from quillrank.jobs.rank_reports import RECORDS_WITHOUT_VENUE
@@ -17,8 +18,9 @@ from quillrank.workspace import materialize, new_folder
 
 def cut_text_records(spark: SparkSession, sf_dir: str, tags: RecordTags = PUBLICATION_TAGS) -> DataFrame:
     """The whole publication elements inside every delivered text; cut-off and foreign text gives none."""
-    cut = Bibliography(spark, sf_dir).publications.select("record_id", F.posexplode(records.tagged_records(tags=tags)))
-    return cut.selectExpr("record_id", "pos + 1 AS record_no", "col AS record_xml").distinct()
+    texts = versions.without_repeated_deliveries(Bibliography(spark, sf_dir).texts())
+    cut = texts.select("record_id", F.posexplode(records.tagged_records(tags=tags)))
+    return cut.selectExpr("record_id", "pos + 1 AS record_no", "col AS record_xml")
 
 
 def extract_names(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def publication_catalog(spark: SparkSession, sf_dir: str, output: str | None = N
     rejected = publications.withColumn("reason", versions.record_problem()).dropna(subset="reason").distinct()
     set_aside(rejected, output, "rejected_records")
     entries = versions.catalog_entries(publications)
-    entries.write.mode("overwrite").parquet(f"{output}/catalog")
+    with replacement_for(spark, f"{output}/catalog") as staged:
+        entries.write.parquet(staged)
     return spark.read.schema(entries.schema).parquet(f"{output}/catalog")
 
 

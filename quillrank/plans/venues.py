@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillrank.filesystem import replacement_for
 from quillrank.functions import records
 from quillrank.operators import similarity, spelling, venues
 from quillrank.plans.bibliography import Bibliography
@@ -36,7 +37,8 @@ def approx_venue_authors(spark: SparkSession, sf_dir: str, output: str | None =
     """About how many authors each venue has, per year and overall, from stored sketches that merge."""
     sketches = venues.author_sketches(Bibliography(spark, sf_dir).parsed(records.year()))
     folder = f"{output or new_folder(spark, 'sketches')}/author_sketches"
-    sketches.write.mode("overwrite").parquet(folder)
+    with replacement_for(spark, folder) as staged:
+        sketches.write.parquet(staged)
     return venues.author_counts(spark.read.schema(sketches.schema).parquet(folder))
 
 

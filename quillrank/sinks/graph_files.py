@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillrank.filesystem import replacement_for
 from quillrank.operators.numbering import endpoints, number_in_order, with_endpoint_ids
 from quillrank.workspace import materialize
 
@@ -13,14 +14,16 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 
 def write_graph(edges: DataFrame, output: str) -> None:
-    """Replace ``<output>/nodes`` and ``<output>/edges``; nodes are numbered from 0 in name order."""
+    """Replace ``<output>/nodes`` and ``<output>/edges`` once both are written; nodes count from 0 in name order."""
     edges = materialize(edges.select("src", "dst"))
     nodes = materialize(number_in_order(endpoints(edges), ["node"]).toDF("node", "id"))
-    nodes.select("id", F.col("node").alias("name")).write.options(**_CSV).csv(
-        f"{output}/nodes", mode="overwrite", quoteAll=True
-    )
-    numbered = with_endpoint_ids(edges, nodes).toDF("src_id", "dst_id")
-    numbered.write.options(**_CSV).csv(f"{output}/edges", mode="overwrite")
+    spark = edges.sparkSession
+    with (
+        replacement_for(spark, f"{output}/nodes") as node_folder,
+        replacement_for(spark, f"{output}/edges") as edge_folder,
+    ):
+        nodes.select("id", F.col("node").alias("name")).write.options(**_CSV).csv(node_folder, quoteAll=True)
+        with_endpoint_ids(edges, nodes).toDF("src_id", "dst_id").write.options(**_CSV).csv(edge_folder)
 
 
 def read_graph(spark: SparkSession, folder: str) -> DataFrame:

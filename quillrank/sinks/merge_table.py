@@ -61,8 +61,8 @@ class MergeTable:
         return self._merge(rows).select(*self._schema.names)
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        writer = self._merge(rows).to(self._schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._folder}/{name}")
+        writer, folder = self._merge(rows).to(self._schema).write, self._files.vacate(f"{self._folder}/{name}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def _unmerged(self, before: int | None = None) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(path for _, path in self._live_parts(before)))

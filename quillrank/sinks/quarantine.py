@@ -6,13 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillrank.filesystem import replacement_for
+
 log = logging.getLogger(__name__)
 
 
 def set_aside(rows: DataFrame, output: str, problem: str) -> int:
     """Replace ``<output>/quarantine/<problem>`` by ``rows``, warn if there are any, and count them."""
     folder = f"{output}/quarantine/{problem}"
-    rows.write.mode("overwrite").parquet(folder)
+    with replacement_for(rows.sparkSession, folder) as staged:
+        rows.write.parquet(staged)
     count = rows.sparkSession.read.schema(rows.schema).parquet(folder).count()
     if count:
         log.warning("%d %s set aside in %s", count, problem.replace("_", " "), folder)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quillrank.filesystem import SUCCESS_MARKER, Files
+from quillrank.filesystem import SUCCESS_MARKER, SUPERSEDED, Files, replacement_for
 from quillrank.settings import DEFAULT_REPORTS, DEFAULT_SETTINGS, RankSettings, ReportNames
 from quillrank.sources.text_lines import number_lines, read_lines
 from quillrank.workspace import materialize
@@ -40,20 +40,15 @@ def write_reports_per(
     """Replace ``<output>/reports/<scope>=.../report=...`` for all values of the one column of ``scopes``.
 
     Every value gets both reports, even empty ones. A very long value is cut short and ends in its digest.
+    All reports are finished in a staging folder and published together, so a failed run leaves the earlier ones.
     """
-    ranks, (scope,) = materialize(ranks), scopes.columns
-    folder, key, folder_name = f"{output}/reports", [scope, "report"], _folder_name(F.col(scope).cast("string"))
-    writer = _sorted_text(ranks.withColumn(scope, folder_name), key, settings.single_file)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-
-    # Spark writes no file for a partition without rows.
+    spark, ranks, (scope,) = ranks.sparkSession, materialize(ranks), scopes.columns
+    key, folder_name = [scope, "report"], _folder_name(F.col(scope).cast("string"))
     wanted = scopes.distinct().withColumn("report", F.explode(F.lit(list(settings.reports.both))))
     empty = wanted.join(ranks.select(key).distinct(), key, "left_anti").withColumn(scope, folder_name)
-    files = Files(ranks.sparkSession, output)
-    catalog = ranks.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    for values in empty.toLocalIterator():
-        partition = "/".join(map(catalog.getPartitionPathString, key, values))
-        files.write_text(f"{folder}/{partition}/{_PART_NAME.format(0)}", "")
+    with replacement_for(spark, f"{output}/reports") as staged:
+        _sorted_text(ranks.withColumn(scope, folder_name), key, settings.single_file).text(staged)
+        _write_empty_partitions(empty, staged)
     return ranks
 
 
@@ -89,6 +84,15 @@ def _sorted_text(ranks: DataFrame, key: Sequence[str], single_file: bool) -> Dat
     return lines.write.option("maxRecordsPerFile", 0).partitionBy(*key)
 
 
+def _write_empty_partitions(keys: DataFrame, folder: str) -> None:
+    """One empty file for each row of ``keys``, since Spark writes none for a partition without rows."""
+    files = Files(keys.sparkSession, folder)
+    catalog = keys.sparkSession.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for values in keys.toLocalIterator():
+        partition = "/".join(map(catalog.getPartitionPathString, keys.columns, values))
+        files.write_text(f"{folder}/{partition}/{_PART_NAME.format(0)}", "")
+
+
 def _publish(files: Files, staged: str, report: str) -> None:
     """Move the staged parts into the report's folder. Parts left over from a longer report are hidden."""
     if not files.exists(staged):
@@ -99,7 +103,7 @@ def _publish(files: Files, staged: str, report: str) -> None:
     for part, name in zip(parts, names):
         files.replace(f"{staged}/{part}", f"{report}/{name}")
     for name in set(_parts_in(files, report)).difference(names):
-        files.replace(f"{report}/{name}", f"{report}/_superseded-{name}")
+        files.replace(f"{report}/{name}", f"{report}/{SUPERSEDED}-{name}")
     files.write_text(f"{report}/{SUCCESS_MARKER}", "")
 
 

@@ -35,7 +35,7 @@ class DumpIngest(StreamJob):
         # A batch holds at most MAX_FILES_PER_BATCH paths.
         dumps = [dump for row in batch.collect() if (dump := dump_starting_at(row.path))]
         volumes = list_volumes(self.spark, dumps, below=Files(self.spark, self.inbox).uri(self.inbox))
-        read_volumes(self.spark, volumes, self._tags).write.mode("overwrite").parquet(partition)
+        read_volumes(self.spark, volumes, self._tags).write.parquet(self._files.vacate(partition))
 
     def result(self) -> DataFrame:
         """``file_name, start_offset, end_offset, tag, record_xml`` of all stored records."""

@@ -37,9 +37,10 @@ class RosterCredits(StreamJob):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Index the publications first, unless an earlier run has done so."""
-        if not Files(self.spark, self._index).is_committed(self._index):
+        files = Files(self.spark, self._index)
+        if not files.is_committed(self._index):
             mentions = self._publications.select(F.explode(records.names()).alias("alias"), "record_id").distinct()
-            mentions.sortWithinPartitions("alias").write.mode("overwrite").parquet(self._index)
+            mentions.sortWithinPartitions("alias").write.parquet(files.vacate(self._index))
         return super().start(**trigger)
 
     def source(self, reader: DataStreamReader) -> DataFrame:

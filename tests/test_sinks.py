@@ -7,6 +7,7 @@ from quillrank.settings import RankSettings, ReportNames
 from quillrank.sinks import reports
 from quillrank.sinks.graph_files import read_graph, write_graph
 from quillrank.sinks.merge_table import MergeTable
+from quillrank.sinks.quarantine import read_quarantine, set_aside
 from quillrank.sinks.reports import read_reports, write_reports, write_reports_per
 from quillrank.workspace import derived_session
 from tests.support.compare import assert_rows, report_lines
@@ -83,6 +84,26 @@ def test_every_department_gets_both_reports_and_a_former_one_none(many_ranks, tm
     }
 
 
+def test_a_failure_among_the_departments_leaves_all_earlier_reports(many_ranks, tmp_path, monkeypatch):
+    ranks = many_ranks.withColumn("department", F.lit("large"))
+    write_reports_per(ranks.select("department"), ranks, str(tmp_path))
+    monkeypatch.setattr(reports, "_report_line", lambda: F.expr("if(rank < 9, raise_error('disk full'), node) AS line"))
+    with pytest.raises(Exception, match="disk full"):
+        write_reports_per(ranks.select("department"), ranks, str(tmp_path))
+    assert report_lines(tmp_path / "reports/department=large/report=ranks_faculty") == MANY_LINES
+    assert report_lines(tmp_path / "reports/department=large/report=ranks_venues") == []
+
+
+def test_a_table_outlives_a_failed_replacement_and_is_kept_after_a_successful_one(spark, tmp_path):
+    set_aside(spark.range(1), str(tmp_path), "odd")
+    with pytest.raises(Exception, match="disk full"):
+        set_aside(spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id"), str(tmp_path), "odd")
+    set_aside(read_quarantine(spark, str(tmp_path), "odd").selectExpr("id + 7 AS id"), str(tmp_path), "odd")
+    assert_rows(read_quarantine(spark, str(tmp_path), "odd"), [(7,)])
+    (earlier,) = tmp_path.glob("quarantine/_superseded/*/odd")
+    assert_rows(spark.read.parquet(str(earlier)), [(0,)])
+
+
 @pytest.mark.parametrize("names", [("same", "same"), ("", "venues"), ("..", "venues"), ("faculty", "a/b")])
 def test_report_names_cannot_point_at_other_folders(names):
     with pytest.raises(ValueError):
