@@ -97,7 +97,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The rows of ``docs`` that overlap no benchmark item."""
-    return without_findings(docs, find_overlaps(docs, benchmark, seeds))
+    return without_findings(docs, _contaminated_texts(docs, benchmark, seeds))
 
 
 @staged
@@ -111,6 +111,26 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     Documents emit only the seeds that pass a Bloom filter of the benchmark's, so the join is about as large
     as the contamination. The filter has at most 64 MiB; a benchmark that overfills it only makes the join larger.
     """
+    found, wanted = _seeds_of_both(docs, benchmark, seeds)
+    return (
+        _verified(found.join(broadcast_if_small(wanted), "seed"), seeds)
+        .groupBy("doc_id", "version", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .selectExpr("doc_id", "version", "item_id", "start", "stop", "start - shift AS item_start")
+    )
+
+
+@staged
+def _contaminated_texts(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """``doc_id, version``. It does not matter which item is hit, so wording that recurs in the items is tried once."""
+    found, wanted = _seeds_of_both(docs, benchmark, seeds)
+    wordings = wanted.select("seed", F.least("item_words", F.lit(seeds.window)).alias("item_words"), "item_around")
+    hits = found.join(broadcast_if_small(materialize(wordings.distinct())), "seed")
+    return _verified(hits, seeds).select("doc_id", "version").distinct()
+
+
+def _seeds_of_both(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> tuple[DataFrame, DataFrame]:
+    """The documents' seeds that pass the benchmark's Bloom filter, and all of the benchmark's own."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()
     wanted = materialize(map_texts(items, partial(_list_seeds, seeds=seeds), f"item_id bigint, {_SEED_SCHEMA}"))
     screen = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted))
@@ -119,14 +139,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         partial(_list_seeds, seeds=seeds, screen=screen),
         f"doc_id bigint, version bigint, {_SEED_SCHEMA}",
     )
-    wanted = wanted.toDF("item_id", "seed", "item_position", "item_words", "item_around")
-    hits = found.drop("n_words").join(broadcast_if_small(wanted), "seed")
-    return (
-        _verified(hits, seeds)
-        .groupBy("doc_id", "version", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .selectExpr("doc_id", "version", "item_id", "start", "stop", "start - shift AS item_start")
-    )
+    return found.drop("n_words"), wanted.toDF("item_id", "seed", "item_position", "item_words", "item_around")
 
 
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
