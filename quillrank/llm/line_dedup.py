@@ -2,6 +2,8 @@
 
 A rolling hash over the last few line hashes decides where a chunk ends. Cuts thus depend on content,
 not on position: lines inserted above a repeated block shift it, but leave its inner chunks the same.
+The ends of such a block, and a block too short to hold a chunk, are cut differently in each text. They
+are found by also comparing the shortest run that starts at every line.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -20,8 +22,10 @@ from quillrank.llm.frames import broadcast_if_small, keyed_texts, map_texts, sta
 from quillrank.workspace import materialize
 
 _KEY = ["doc_id", "version"]
-_EXTENT = ["start", "stop", "resume", "lines"]
-_CHUNK_SCHEMA = "doc_id bigint, version bigint, hash bigint, start int, stop int, resume int, lines int"
+_EXTENT = ["start", "stop", "resume", "lines", "line", "is_chunk"]
+_CHUNK_SCHEMA = (
+    "doc_id bigint, version bigint, hash bigint, start int, stop int, resume int, lines int, line int, is_chunk boolean"
+)
 _MODULUS = (1 << 61) - 1
 _RADIX = 1_000_003
 
@@ -44,6 +48,13 @@ class Chunking:
 
     def chunks(self, text: bytes) -> list[tuple[int, int, int, int]]:
         """``start, stop, resume, lines`` per chunk: its bytes, where the next one starts, and its line count."""
+        return [span[:4] for span in self.spans(text) if span[-1]]
+
+    def spans(self, text: bytes) -> list[tuple[int, int, int, int, int, bool]]:
+        """``start, stop, resume, lines, line, is_chunk`` for every chunk and every run of ``min_lines`` lines.
+
+        ``line`` is the number of the first line. A run that is a chunk as well is listed once.
+        """
         starts, stops, hashes, cuts = [], [], [], [0]
         offset, rolling, oldest_weight = 0, 0, pow(_RADIX, self.window, _MODULUS)
         for line in text.split(b"\n"):
@@ -59,21 +70,26 @@ class Chunking:
         if len(hashes) - cuts[-1] < self.min_lines:
             cuts.pop()
         starts.append(len(text))
-        return [(starts[a], stops[b - 1], starts[b], b - a) for a, b in pairwise([*cuts, len(hashes)])]
+        runs = enumerate(range(self.min_lines, len(hashes) + 1))
+        spans = dict.fromkeys(pairwise([*cuts, len(hashes)]), True)
+        spans |= {run: False for run in runs if run not in spans}
+        return [(starts[a], stops[b - 1], starts[b], b - a, a, is_chunk) for (a, b), is_chunk in spans.items()]
 
 
 def remove_repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and ``n_chunks_removed, n_lines_removed``.
+    """``docs`` with repeated runs of lines cut from ``text``, and ``n_chunks_removed, n_lines_removed``.
 
-    Of chunks with equal bytes, the first in the document of smallest id stays; later ones go, also within
-    that document. A text of fewer than ``min_lines`` lines has no chunk, and a null text stays null.
+    A run of ``min_lines`` lines or more goes if its bytes stand in a document of smaller id, or wholly above
+    it in its own. ``n_lines_removed`` counts all lines that go, ``n_chunks_removed`` the chunks that repeat
+    as a whole. A text of fewer than ``min_lines`` lines has no run, and a null text stays null.
     Repeated rows are one document and do not empty each other. A row without an id is left as it is.
     """
     chunks = F.coalesce("finding.chunks", F.array())
+    lines = F.transform(chunks, lambda span: F.sequence(span["line"], span["line"] + span["lines"] - 1))
     columns = {
         "text": _remaining_text(),
-        "n_chunks_removed": F.size(chunks).cast("bigint"),
-        "n_lines_removed": F.aggregate(chunks, F.lit(0).cast("bigint"), lambda total, chunk: total + chunk["lines"]),
+        "n_chunks_removed": F.size(F.filter(chunks, lambda span: span["is_chunk"])).cast("bigint"),
+        "n_lines_removed": F.size(F.array_distinct(F.flatten(lines))).cast("bigint"),
     }
     return with_findings(docs, repeated_chunks(docs, chunking), columns)
 
@@ -88,9 +104,9 @@ def drop_repeated_lines(docs: DataFrame, chunking: Chunking = Chunking()) -> Dat
 
 @staged
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """``doc_id, version, chunks`` with the byte ranges of each document's chunks that occur earlier too.
+    """``doc_id, version, chunks`` with each document's chunks and shortest runs that occur earlier too.
 
-    Hashes only nominate chunks. The bytes of those are then fetched, grouped and compared.
+    These may overlap. Hashes only nominate them; their bytes are then fetched, grouped and compared.
     """
     texts = keyed_texts(docs).where("doc_id IS NOT NULL").withColumn("text", F.col("text").cast("binary"))
     chunks = materialize(map_texts(texts, partial(_hash_chunks, chunking=chunking), _CHUNK_SCHEMA))
@@ -103,17 +119,17 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     suspects = texts.join(broadcast_if_small(materialize(nominated)), _KEY)
     contents = materialize(map_texts(suspects, _fetch_chunks, f"{_CHUNK_SCHEMA}, content binary"))
 
-    place = F.struct("doc_id", "version", "start")
-    firsts = materialize(contents.groupBy("hash", "content").agg(F.min(place).alias("first")))
-    later = contents.join(firsts, ["hash", "content"]).where(place != F.col("first"))
+    start, stop = (F.struct(*_KEY, F.col(edge).alias("offset")) for edge in ("start", "stop"))
+    firsts = materialize(contents.groupBy("hash", "content").agg(F.min(stop).alias("first_stop")))
+    later = contents.join(firsts, ["hash", "content"]).where(start > F.col("first_stop"))
     return later.groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct(*_EXTENT))).alias("chunks"))
 
 
 def _hash_chunks(batch: pa.RecordBatch, chunking: Chunking) -> Iterable:
     rows = [
-        (doc_id, version, xxhash.xxh3_64_intdigest(text[start:stop]) >> 1, start, stop, resume, lines)
+        (doc_id, version, xxhash.xxh3_64_intdigest(text[start:stop]) >> 1, start, stop, *extent)
         for doc_id, version, text in zip(*batch.to_pydict().values())
-        for start, stop, resume, lines in chunking.chunks(text)
+        for start, stop, *extent in chunking.spans(text)
     ]
     return zip(*rows)
 
@@ -138,7 +154,8 @@ def _cut_chunks(texts: pa.Array, chunk_lists: pa.Array) -> pa.Array:
     remaining = []
     for text, chunks in zip(texts.to_pylist(), chunk_lists.to_pylist()):
         if chunks:
-            gaps = zip([0, *(chunk["resume"] for chunk in chunks)], [*(chunk["start"] for chunk in chunks), len(text)])
+            resumes = accumulate((chunk["resume"] for chunk in chunks), max, initial=0)
+            gaps = zip(resumes, [*(chunk["start"] for chunk in chunks), len(text)])
             rest = b"".join(text[start:stop] for start, stop in gaps)
             text = rest if text.endswith(b"\n") else rest.removesuffix(b"\n")
         remaining.append(text)

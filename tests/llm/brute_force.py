@@ -59,8 +59,8 @@ def repeated_words(docs: dict, width: int = 50) -> dict:
 
 
 def lines_left(docs: dict, chunks_of) -> dict:
-    """By id, the non-blank lines outside of chunks seen before; ``chunks_of`` cuts bytes into byte ranges."""
-    seen, left = set(), {}
+    """By id, the non-blank lines outside of chunks and pairs of lines seen before; ``chunks_of`` gives byte ranges."""
+    seen, first_ends, left = set(), {}, {}
     for doc_id in sorted(docs):
         text = (docs[doc_id] or "").encode()
         blanked = bytearray(text)
@@ -68,6 +68,10 @@ def lines_left(docs: dict, chunks_of) -> dict:
             if text[start:stop] in seen:
                 blanked[start:stop] = b" " * (stop - start)
             seen.add(text[start:stop])
+        filled = [line.span() for line in re.finditer(rb"[^\n]+", text) if line[0].strip()]
+        for (start, _), (_, stop) in zip(filled, filled[1:]):
+            if first_ends.setdefault(text[start:stop], (doc_id, stop)) < (doc_id, start):
+                blanked[start:stop] = b" " * (stop - start)
         left[doc_id] = filled_lines(blanked.decode())
     return left
 

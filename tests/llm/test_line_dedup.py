@@ -59,6 +59,21 @@ def test_a_shared_block_stays_once_and_a_single_line_everywhere(spark):
     assert (left.count(lines("licence", 30)[15]), left.count("One common line")) == (1, 9)
 
 
+def test_short_blocks_go_whole_whatever_surrounds_them(spark):
+    texts, expected = [], []
+    for length in range(2, 7):
+        block = lines(f"block {length}", length)
+        for copy in range(16):
+            above, below = lines(f"above {length} {copy}", copy % 4), lines(f"below {length} {copy}", copy // 4)
+            texts.append(above + block + below)
+            expected.append((above + below, length) if copy else (texts[-1], 0))
+    texts += [["a", "b", "c", "a", "b", "d"], ["thrice"] * 3, ["often"] * 7]
+    expected += [(["a", "b", "c", "d"], 2), (["thrice"] * 3, 0), (["often"] * 2, 5)]
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    results = by_id(remove_repeated_lines(docs), "text", "n_lines_removed")
+    assert results == {doc_id: ("\n".join(left), removed) for doc_id, (left, removed) in enumerate(expected)}
+
+
 def test_chunks_are_compared_by_their_bytes_when_hashes_collide(spark, monkeypatch):
     hash_chunks = line_dedup._hash_chunks
 
