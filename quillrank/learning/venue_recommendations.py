@@ -11,6 +11,7 @@ from quillrank.learning.evaluation import HitRate
 from quillrank.learning.votes import leading_venues, learn_votes
 from quillrank.operators.credits import per_member
 from quillrank.operators.numbering import first_per_group, join_leading, number_in_order
+from quillrank.operators.tiles import spread_out
 from quillrank.workspace import materialize
 
 _HALF_LIFE_YEARS = 8
@@ -28,13 +29,14 @@ class Recommendations(NamedTuple):
 def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Recommendations:
     """Recommend unused venues from the years up to ``last_year``, and test them on the years after it.
 
-    Three kinds of clue vote: the senior colleague on each of a member's records, for the venues where they
-    publish; each venue that the member has used, for those of its regulars; and popularity. Recent
+    Three kinds of clue vote: the whole team of each of a member's records, for the venues where its members
+    publish; each venue that the member has used, for those of all who publish there; and popularity. Recent
     records count most.
     """
     dated = credits.where("venue <> '' AND pub_year IS NOT NULL")
     weight = F.pow(0.5, (last_year - F.col("pub_year")) / _HALF_LIFE_YEARS).alias("weight")
-    past = dated.where(F.col("pub_year") <= last_year).select("record_id", "members", "venue", weight)
+    team = F.xxhash64(F.sort_array("members")).alias("team")
+    past = dated.where(F.col("pub_year") <= last_year).select("members", "venue", team, weight)
     past = materialize(per_member(past))
     habits = past.groupBy("member", "venue").agg(F.sum("weight").alias("weight"), F.count("*").alias("times"))
     habits = materialize(habits)
@@ -42,7 +44,7 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
     audiences = number_in_order(used.groupBy("venue").count(), [F.desc("count"), "venue"])
     popular = materialize(_popular_unused(used, audiences, places))
 
-    best = leading_venues(_clues(past), learn_votes(_sightings(habits)), "member", places, excluded=used)
+    best = leading_venues(_clues(past), learn_votes(_sightings(past, habits)), "member", places, excluded=used)
     debuts = materialize(
         per_member(dated.where(F.col("pub_year") > last_year))
         .join(used, ["member", "venue"], "left_anti")
@@ -53,21 +55,28 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
     return Recommendations(best, HitRate.of_members(best, debuts), HitRate.of_members(popular, debuts))
 
 
-def _sightings(habits: DataFrame) -> DataFrame:
-    """``venue, clue, weight``: where members publish, as themselves, as regulars of their main venue and as anyone."""
-    homes = first_per_group(habits, ["member"], [F.desc("times"), "venue"], 1).selectExpr("member", "venue AS home")
-    kinds = "xxhash64('colleague', member), weight, xxhash64('venue', home), weight, xxhash64('anyone'), 1D"
-    return habits.join(materialize(homes), "member").selectExpr("venue", f"stack(3, {kinds}) AS (clue, weight)")
+def _sightings(past: DataFrame, habits: DataFrame) -> DataFrame:
+    """``venue, clue, weight``: where members publish, as part of each team, as authors of each venue and as anyone.
+
+    All members of a team have the same say in it. In a venue, their say is its share of their records.
+    """
+    careers = habits.groupBy("member").agg(F.sum("weight").alias("total"), F.sum("times").alias("records"))
+    tastes = materialize(habits.join(materialize(careers), "member"))
+    teams = materialize(past.selectExpr("member", "xxhash64('team', team) AS clue").distinct())
+    venues = tastes.selectExpr("member", "xxhash64('venue', venue) AS clue", "times / records AS say")
+
+    def pooled(seats: DataFrame, weight: str) -> DataFrame:
+        return spread_out(seats, "clue").join(tastes, "member").selectExpr("venue", "clue", f"{weight} AS weight")
+
+    anyone = habits.selectExpr("venue", "xxhash64('anyone')", "1D")
+    return pooled(teams, "weight / total").union(pooled(venues, "weight * say")).union(anyone)
 
 
 def _clues(past: DataFrame) -> DataFrame:
-    """``member, clue, weight``. One colleague per record keeps the work linear in the size of a team."""
-    careers = materialize(past.groupBy("member").agg(F.count("*").alias("records"), F.sum("weight").alias("total")))
-    seats = materialize(past.join(careers, "member"))
-    leaders = first_per_group(seats, ["record_id"], [F.desc("records"), "member"], 2).groupBy("record_id")
-    leaders = leaders.agg(F.min_by("member", "place").alias("senior"), F.max_by("member", "place").alias("deputy"))
-    kinds = "xxhash64('colleague', if(member = senior, deputy, senior)), xxhash64('venue', venue)"
-    personal = seats.join(materialize(leaders), "record_id").selectExpr(
+    """``member, clue, weight``. Going through a team instead of its pairs keeps the work linear in its size."""
+    careers = materialize(past.groupBy("member").agg(F.sum("weight").alias("total")))
+    kinds = "xxhash64('team', team), xxhash64('venue', venue)"
+    personal = past.join(careers, "member").selectExpr(
         "member", f"explode(array({kinds})) AS clue", "weight / total AS weight"
     )
     anyone = careers.selectExpr("member", "xxhash64('anyone')", f"{_POPULARITY_WEIGHT}D")

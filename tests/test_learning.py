@@ -78,6 +78,28 @@ def test_an_author_spread_over_300_venues_still_counts(spark):
     assert_rows(classifier.predict(asked), expected)
 
 
+def recommended_to(spark, member, papers):
+    """The member's venues in order, when six others are each more popular than any venue of ``papers``."""
+    crowd = [([f"Loner {number}"], f"Popular {number % 6}") for number in range(24)]
+    rows = [(number, venue, 2020, team) for number, (team, venue) in enumerate(papers + crowd)]
+    credits = spark.createDataFrame(rows, "record_id bigint, venue string, pub_year int, members array<string>")
+    return [venue for name, _, venue, _ in sorted(rows_of(recommend_venues(credits, 2020).venues)) if name == member]
+
+
+def test_every_coauthor_votes_even_beside_a_hub(spark):
+    papers = [(["Ina", "Hub", "Joss", "Kai", "Lou"], "Shared"), *[(["Hub"], "Journal of Hub")] * 20]
+    papers += [([name], f"Journal of {name}") for name in ("Joss", "Kai", "Lou")] * 3
+    # These drown out what the shared venue says of the co-authors, so only the team's vote can place their journals.
+    papers += [(["Regular"], "Shared")] * 200
+    expected = {f"Journal of {name}" for name in ("Hub", "Joss", "Kai", "Lou")}
+    assert set(recommended_to(spark, "Ina", papers)[:4]) == expected
+
+
+def test_a_venue_votes_through_authors_who_mainly_publish_elsewhere(spark):
+    papers = [(["Ina"], "Workshop"), (["Joss"], "Workshop"), *[(["Joss"], "Journal of Joss")] * 3]
+    assert recommended_to(spark, "Ina", papers)[0] == "Journal of Joss"
+
+
 def lab_papers(lab, guest, count):
     """Papers of ``guest`` with two or three people of one laboratory; every third is a preprint."""
     chance, staff = random.Random(f"{lab} {guest}"), [f"{lab} {number}" for number in range(4)]
