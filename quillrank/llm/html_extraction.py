@@ -4,6 +4,7 @@ The method follows Arasu and Garcia-Molina, "Extracting Structured Data from Web
 A page's tokens are the roles of its elements and the texts in those roles. Tokens that occur equally
 often on every page of a host form an *equivalence class*. Large, frequent classes whose tokens keep
 their order come from the site's template; what they leave free is the pages' own content.
+Each layout of a host gets a template as well, however small its share of the host's pages.
 """
 
 from __future__ import annotations
@@ -14,17 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.llm.frames import broadcast_if_small, map_texts, staged, text_or_empty
-from quillrank.llm.markup import parse_page
-from quillrank.llm.page_templates import Template, Token, extract_text, nest_template, page_tokens
+from quillrank.llm.frames import broadcast_if_small, column_function, map_texts, staged, text_or_empty
+from quillrank.llm.markup import declared_language, parse_page
+from quillrank.llm.page_templates import Template, Token, extract_text, nest_template, page_layout, page_tokens
 from quillrank.llm.urls import url_host
 from quillrank.workspace import materialize
 
 MIN_PAGES = 4
 MIN_SHARE = 0.3
 _ORDERED_SHARE = 0.8
+_SITE = ["host", "layout", "core"]
+_WHOLE_HOST = -1
 _TOKEN_SCHEMA = (
-    "host string, page bigint, token bigint, parent bigint, tag binary, name binary, "
+    "host string, page bigint, layout bigint, core bigint, token bigint, parent bigint, tag binary, name binary, "
     "count bigint, position bigint, chars bigint"
 )
 
@@ -43,7 +46,18 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
         url_host(text_or_empty("url")).alias("host"),
         text_or_empty("html").cast("binary").alias("text"),
     )
-    fitted = rows.join(broadcast_if_small(deduce_templates(pages, min_pages, min_share)), "host", "left")
+    templates = deduce_templates(pages, min_pages, min_share).dropna(subset="slot")
+    of_hosts = templates.where(F.col("layout") == _WHOLE_HOST).drop("layout").toDF("host", "host_slot", "host_fixed")
+    fitted = (
+        rows.withColumn("layout", column_function(_layouts, "bigint")("text"))
+        .join(broadcast_if_small(templates), ["host", "layout"], "left")
+        .join(broadcast_if_small(of_hosts), "host", "left")
+        .selectExpr(
+            *("page_id", "url", "text"),
+            "coalesce(slot, host_slot) AS slot",
+            "array_union(coalesce(fixed, array()), coalesce(host_fixed, array())) AS fixed",
+        )
+    )
     schema = "page_id bigint, url string, text string, by_site_template boolean"
     return map_texts(fitted, _extract, schema).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "by_site_template"
@@ -52,10 +66,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: f
 
 @staged
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host, slot, fixed``, from the classes on at least ``min_pages`` and ``min_share`` of a host's distinct pages.
+    """``host, layout, slot, fixed``, from the classes on ``min_pages`` and ``min_share`` of a layout's distinct pages.
+
+    The layout -1 stands for all pages of a host. It serves those whose own layout has too few pages.
 
     An occurrence vector is never spelled out. It is the XOR of one hash per page and count, which Spark
-    sums map-side, so the pages of a huge host stay spread out. A task sees only a host's frequent tokens,
+    sums map-side, so the pages of a huge host stay spread out. A task sees only a layout's frequent tokens,
     of which there are at most ``1 / min_share`` times as many as on an average page.
     """
     markup = text_or_empty("html")
@@ -65,50 +81,64 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
         markup.cast("binary").alias("text"),
     )
     occurrences = materialize(map_texts(rows.where("host <> ''"), _list_tokens, _TOKEN_SCHEMA).distinct())
-    sizes = materialize(occurrences.where("parent IS NULL").groupBy("host").agg(F.count("*").alias("pages")))
-    vectors = occurrences.groupBy("host", "token", "parent", "tag", "name").agg(
+    whole_host = occurrences.withColumns(dict.fromkeys(("layout", "core"), F.lit(_WHOLE_HOST)))
+    occurrences = occurrences.union(whole_host)
+    sizes = materialize(occurrences.where("parent IS NULL").groupBy(*_SITE).agg(F.count("*").alias("pages")))
+    vectors = occurrences.groupBy(*_SITE, "token", "parent", "tag", "name").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
         F.count("*").alias("support"),
         F.min("position").alias("position"),
         *(F.sum(name).alias(name) for name in ("count", "chars")),
     )
-    frequent = vectors.where(F.col("support") >= min_pages).join(sizes, "host")
+    frequent = vectors.where(F.col("support") >= min_pages).join(sizes, _SITE)
     frequent = materialize(frequent.where(F.col("support") >= min_share * F.col("pages")))
 
     # Text that merely travels together, as in copies of an article, has no markup in its class.
     classes = (
-        frequent.groupBy("host", "vector")
+        frequent.groupBy(*_SITE, "vector")
         .agg(F.collect_list(F.struct(*Token._fields)).alias("tokens"), F.max(F.length("tag")).alias("markup"))
         .where("markup > 0")
-        .join(_ordered_classes(occurrences, frequent), ["host", "vector"], "left_semi")
+        .join(_ordered_classes(occurrences, frequent), [*_SITE, "vector"], "left_semi")
     )
     nest = F.arrow_udf(_nest, "slot bigint, fixed array<bigint>")
-    templates = classes.groupBy("host").agg(nest(F.collect_list("tokens")).alias("template"))
-    return templates.select("host", "template.*")
+    templates = classes.groupBy(*_SITE).agg(F.collect_list("tokens").alias("classes"))
+    return templates.withColumn("template", nest("classes", "core")).select("host", "layout", "template.*")
 
 
 def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``host, vector`` of the classes whose tokens first appear in the same order on nearly all their pages."""
+    """``host, layout, core, vector`` of the classes whose tokens first appear in one order on nearly all pages."""
     in_page_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
     return (
-        occurrences.join(frequent.select("host", "token", "vector"), ["host", "token"])
-        .groupBy("host", "vector", "page")
+        occurrences.join(frequent.select(*_SITE, "token", "vector"), [*_SITE, "token"])
+        .groupBy(*_SITE, "vector", "page")
         .agg(F.xxhash64(in_page_order).alias("order"))
-        .groupBy("host", "vector", "order")
+        .groupBy(*_SITE, "vector", "order")
         .count()
-        .groupBy("host", "vector")
+        .groupBy(*_SITE, "vector")
         .agg((F.max("count") / F.sum("count")).alias("agreement"))
         .where(F.col("agreement") >= _ORDERED_SHARE)
     )
 
 
 def _list_tokens(batch: pa.RecordBatch) -> Iterable:
-    rows = zip(*batch.to_pydict().values())
-    return zip(*((host, page, *token) for host, page, markup in rows for token in page_tokens(parse_page(markup))))
+    rows = []
+    for host, page_hash, markup in zip(*batch.to_pydict().values()):
+        page = parse_page(markup)
+        layout = page_layout(page, declared_language(markup))
+        rows.extend((host, page_hash, *layout, *token) for token in page_tokens(page))
+    return zip(*rows)
+
 
+def _layouts(markups: pa.Array) -> pa.Array:
+    layouts = [page_layout(parse_page(markup), declared_language(markup))[0] for markup in markups.to_pylist()]
+    return pa.array(layouts, pa.int64())
 
-def _nest(sites: pa.Array) -> pa.Array:
-    templates = (nest_template([[Token(**token) for token in tokens] for tokens in site.as_py()]) for site in sites)
+
+def _nest(sites: pa.Array, cores: pa.Array) -> pa.Array:
+    templates = (
+        nest_template([[Token(**token) for token in tokens] for tokens in site.as_py()], core.as_py())
+        for site, core in zip(sites, cores)
+    )
     rows = [(template.slot, sorted(template.fixed)) if template else (None, None) for template in templates]
     return pa.array(rows, pa.struct({"slot": pa.int64(), "fixed": pa.list_(pa.int64())}))
 

@@ -59,6 +59,7 @@ _STATE_CLASS = re.compile(rb"\b(?:has|with|no|is|tag|category)[-_]\S*")
 _PAGE_NUMBER = re.compile(rb"(?:article|entry|item|node|page|post|story)[-_]?\d+|[-_]\d{3,}")
 _HEADER_NAME = re.compile(rb"(?:^|[ _-])header(?: |$)")
 _OWN_HEADER_NAME = re.compile(rb"(?:article|entry|post|story)[-_]+header")
+_LANGUAGE = re.compile(rb"""<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(rb"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -99,6 +100,11 @@ def is_container(tag: bytes) -> bool:
     return tag in _CONTAINERS
 
 
+def declared_language(markup: bytes) -> bytes:
+    declared = _LANGUAGE.search(markup)
+    return declared[1].lower() if declared else b""
+
+
 def parse_page(markup: bytes) -> Page:
     reader, at = _Reader(), 0
     while tag := _TAG.search(markup, at):

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from quillrank.llm.markup import Block, Page, is_container
 
 _PARTS_OF_PROSE = frozenset(b"blockquote details dl figure header hgroup ol section ul".split())
@@ -50,16 +52,32 @@ def page_tokens(page: Page) -> Iterator[Token]:
             yield Token(block.token, block.role.token, b"", b"", count, block.position, count * block.chars)
 
 
-def nest_template(classes: list[list[Token]]) -> Template | None:
+def page_layout(page: Page, language: bytes) -> tuple[int, int]:
+    """A hash of the page's language and skeleton, and its *core*: the role that looks like its article's slot.
+
+    The skeleton is all containers, but for the unnamed ones inside the core, which come and go with the article.
+    """
+    alone = _own_template(page)
+    core = alone.slot if alone else page.roles[0].token
+    inside, skeleton = set(), []
+    for role in page.roles[1:]:
+        if role.parent.token == core or role.parent in inside:
+            inside.add(role)
+        if is_container(role.tag) and (role.name or role not in inside):
+            skeleton.append(b"%d" % role.token)
+    return xxh3_64_intdigest(b" ".join([language, *sorted(skeleton)]), core) >> 1, core
+
+
+def nest_template(classes: list[list[Token]], core: int | None = None) -> Template | None:
     """The template of a site's ordered, frequent classes; None if they hold no root or leave no text free.
 
     Classes nest through their roles: a token belongs to the template if the role around it does.
     The article's slot is found by walking down the nested roles for as long as one of them holds most
-    of the text that varies from page to page.
+    of the text that varies from page to page. Copies of one article in the role ``core`` are not fixed text.
     """
     tokens = _nested_tokens(classes)
     roles = {token.token: token for token in tokens if token.tag}
-    articles = {token for token, role in roles.items() if role.tag == b"article"}
+    articles = {token for token, role in roles.items() if role.tag == b"article" or token == core}
     fixed = _unless_shared_content(roles, [token for token in tokens if not token.tag], articles)
     slot = _main_slot(roles, _free_chars(roles, fixed))
     if not slot:
@@ -76,12 +94,16 @@ def extract_text(page: Page, template: Template | None) -> tuple[bytes, bool]:
     """
     blocks = _slot_blocks(page, template) if template else []
     fits = bool(blocks) and not _misses_headline(page, blocks, template)
-    if not fits and (alone := nest_template([[token for token in page_tokens(page) if token.tag]])):
+    if not fits and (alone := _own_template(page)):
         blocks = _slot_blocks(page, alone._replace(fixed=template.fixed) if template else alone)
         fits = bool(blocks and template) and alone.slot == template.slot
     return b"\n".join(block.text for block in blocks), fits
 
 
+def _own_template(page: Page) -> Template | None:
+    return nest_template([[token for token in page_tokens(page) if token.tag]])
+
+
 def _misses_headline(page: Page, blocks: list[Block], template: Template) -> bool:
     """Whether the page's own main heading is not among ``blocks``, as when an extra box has shifted the layout."""
     headlines = [block for block in page.blocks if block.role.tag == b"h1" and block.token not in template.fixed]

@@ -113,6 +113,20 @@ def test_each_site_is_read_through_its_own_template(spark, monkeypatch, broadcas
     assert_rows(extract_main_text(frame), expected)
 
 
+def test_a_rare_layout_or_language_gets_its_own_template(spark):
+    pages = [bare_site(number) for number in range(40)]
+    for number in range(5):
+        blocks = story(("blog", number))
+        pages.append((blocks, f"<div class='blog'>{as_markup(blocks)}<p>Views are the writer's own.</p></div>"))
+        blocks, markup = bare_site(40 + number)
+        pages.append((blocks, "<html lang='de'>" + markup.replace("Tell a friend about us.", "Empfehlen Sie uns.")))
+        blocks = story("reprinted")
+        pages.append((blocks, f"<div class='reprint'>{as_markup(blocks)}</div><div>{sentence(number, 3)}</div>"))
+    rows = [(number, "http://large.example.invalid/", markup) for number, (_, markup) in enumerate(pages)]
+    extracted = extract_main_text(spark.createDataFrame(rows, ["page_id", "url", "html"]))
+    assert_rows(extracted.select("page_id", "text"), [(n, "\n".join(blocks)) for n, (blocks, _) in enumerate(pages)])
+
+
 def test_tokens_that_change_places_form_no_template(spark):
     parts = ["<p>first</p>", "<p>second</p>"]
     rows = [(n, "http://shuffled.example.invalid/", f"{parts[n % 2]}{parts[1 - n % 2]}<p>{n}</p>") for n in range(8)]
