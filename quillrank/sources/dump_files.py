@@ -33,9 +33,8 @@ RECORD_SCHEMA = "file_name string, start_offset bigint, end_offset bigint, tag s
 
 _AUDIT_COUNTS = ("file_bytes", "records", "record_bytes", "bad_utf8_records", "bare_elements")
 _AUDIT_SCHEMA = f"file_name string, {' bigint, '.join(_AUDIT_COUNTS)} bigint, broken_off boolean"
-_VOLUME_SCHEMA = "file_name string, uri string, volume int, origin bigint, size bigint"
+_SPLIT_SCHEMA = "file_name string, uri string, volume int, origin bigint, size bigint, start bigint, stop bigint"
 _VOLUME_URI = re.compile(rf"(?P<folder>.*{re.escape(VOLUMES_SUFFIX)})/(?P<number>[0-9]{{8}})")
-_FILES_PER_LISTING_TASK = 5_000
 _MIN_SPLIT_BYTES = 1 << 20
 _MAX_SPLIT_BYTES = 64 << 20
 
@@ -143,14 +142,14 @@ def _splits(spark: SparkSession, volumes: list[Volume], split_bytes: int | None)
     total = sum(volume.size for volume in volumes)
     per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
     task_bytes = min(max(per_core, _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
-    step = F.lit(split_bytes or task_bytes).cast("bigint")
-    end = F.col("origin") + F.col("size")
-    # Spark takes the records to be as large as this listing. Were it a local table, of known and tiny
-    # size, Spark would broadcast the whole dump in a join.
-    listing = spark.sparkContext.parallelize(list(map(tuple, volumes)), len(volumes) // _FILES_PER_LISTING_TASK + 1)
-    return (
-        spark.createDataFrame(listing, _VOLUME_SCHEMA)
-        .withColumn("start", F.explode(F.sequence("origin", F.greatest("origin", end - 1), step)))
-        .withColumn("stop", F.least(F.col("start") + step, end))
-        .repartition(max(math.ceil(total / task_bytes), 1))
-    )
+    step, tasks = split_bytes or task_bytes, max(math.ceil(total / task_bytes), 1)
+    splits = [
+        (*volume, volume.origin + offset, volume.origin + min(offset + step, volume.size))
+        for volume in volumes
+        for offset in range(0, max(volume.size, 1), step)
+    ]
+    splits.sort(key=lambda split: split[-1] - split[-2], reverse=True)
+    # Spark takes the records to be as large as this listing. Were it a local table or the result of a shuffle,
+    # its tiny size would be known, and Spark would broadcast the whole dump in a join.
+    dealt = spark.sparkContext.parallelize([splits[task::tasks] for task in range(tasks)], tasks)
+    return spark.createDataFrame(dealt.flatMap(iter), _SPLIT_SCHEMA)
