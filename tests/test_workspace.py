@@ -1,12 +1,14 @@
 """Where intermediate results go, and when they are removed."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from quillrank.graph.components import lowest_ancestors
-from quillrank.workspace import derived_session, materialize, shared_root, temporary_results
+from quillrank.workspace import checkpoint, derived_session, materialize, shared_root, temporary_results
+from tests.support.shuffles import shuffle_files
 
 
 def session_stub(master, **settings):
@@ -45,6 +47,18 @@ def test_a_loop_leaves_only_its_result(spark):
     assert len(stored_tables() - before) == 1
 
 
+@pytest.mark.parametrize("store", [materialize, checkpoint])
+def test_a_stored_step_frees_its_shuffle_files_and_leaves_the_settings_alone(spark, store):
+    before, settings = shuffle_files(spark), spark.conf.getAll
+    stored = store(spark.range(1000).selectExpr("id % 100 AS id").distinct())
+    # Spark frees the files in the background.
+    deadline = time.monotonic() + 5
+    while (left := shuffle_files(spark).keys() - before) and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not left
+    assert stored.count() == 100 and spark.conf.getAll == settings
+
+
 def test_a_derived_session_inherits_settings_and_leaves_its_parent_alone(spark):
     parent = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "1234"})
     child = derived_session(parent, {"spark.sql.adaptive.enabled": False})
