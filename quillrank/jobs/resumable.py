@@ -55,7 +55,8 @@ class ResumableRanking:
         self._settings = settings
         self._save_every = save_every
         self._files = Files(spark, work_folder)
-        self._claim({**asdict(settings), "sources": [Files(spark, path).fingerprint(path) for path in sources]})
+        fingerprints = [Files(spark, path).fingerprint(path) for path in sources]
+        self._claim({**asdict(settings), "sources": fingerprints, "node_ids": "dense"})
 
     def run(
         self, publications: DataFrame, output: str, roster_lines: DataFrame, stop_after: int | None = None
