@@ -62,3 +62,21 @@ def keyed_joins_in_stored_steps():
         patch.setattr(workspace, "_store", guarded(workspace._store))
         patch.setattr(DataFrame, "checkpoint", guarded(DataFrame.checkpoint))
         yield
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The columns and number of rows of every step that is stored or checkpointed during the test."""
+    steps = []
+
+    def counted(store):
+        def counting_store(*args, **kwargs):
+            stored = store(*args, **kwargs)
+            steps.append((stored.columns, stored.count()))
+            return stored
+
+        return counting_store
+
+    monkeypatch.setattr(workspace, "_store", counted(workspace._store))
+    monkeypatch.setattr(DataFrame, "checkpoint", counted(DataFrame.checkpoint))
+    return steps
