@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.learning.evaluation import HitRate
-from quillrank.learning.votes import leading_venues, learn_votes
+from quillrank.learning.votes import FIRST_DEPTH, leading_venues, learn_votes
 from quillrank.operators.credits import per_member
 from quillrank.operators.numbering import first_per_group, join_leading, number_in_order
 from quillrank.operators.tiles import spread_out
 from quillrank.workspace import materialize
 
+PROLIFIC_ABOVE = 256
 _HALF_LIFE_YEARS = 8
 _POPULARITY_WEIGHT = 0.5
 
@@ -44,7 +45,9 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
     audiences = number_in_order(used.groupBy("venue").count(), [F.desc("count"), "venue"])
     popular = materialize(_popular_unused(used, audiences, places))
 
-    best = leading_venues(_clues(past), learn_votes(_sightings(past, habits)), "member", places, excluded=used)
+    seats = _seats(past, habits)
+    clues = _with_own_voices(_clues(past), seats)
+    best = leading_venues(clues, learn_votes(_sightings(seats, habits)), "member", places, excluded=used)
     debuts = materialize(
         per_member(dated.where(F.col("pub_year") > last_year))
         .join(used, ["member", "venue"], "left_anti")
@@ -55,21 +58,48 @@ def recommend_venues(credits: DataFrame, last_year: int, places: int = 5) -> Rec
     return Recommendations(best, HitRate.of_members(best, debuts), HitRate.of_members(popular, debuts))
 
 
-def _sightings(past: DataFrame, habits: DataFrame) -> DataFrame:
-    """``venue, clue, weight``: where members publish, as part of each team, as authors of each venue and as anyone.
+def _seats(past: DataFrame, habits: DataFrame) -> DataFrame:
+    """``member, clue, say, venues, part, own_voice``: who votes in each team and venue, and with what part of its vote.
 
     All members of a team have the same say in it. In a venue, their say is its share of their records.
+    Copying a prolific member's venues into each of their teams and venues would grow with the square of their
+    output. Where it is cheaper, they keep their *own voice*: one list of venues, to which the clue refers.
     """
-    careers = habits.groupBy("member").agg(F.sum("weight").alias("total"), F.sum("times").alias("records"))
-    tastes = materialize(habits.join(materialize(careers), "member"))
-    teams = materialize(past.selectExpr("member", "xxhash64('team', team) AS clue").distinct())
-    venues = tastes.selectExpr("member", "xxhash64('venue', venue) AS clue", "times / records AS say")
+    careers = habits.groupBy("member").agg(
+        F.sum("weight").alias("total"), F.sum("times").alias("records"), F.count("*").alias("venues")
+    )
+    teams = past.selectExpr("member", "xxhash64('team', team) AS clue", "bigint(NULL) AS times").distinct()
+    seats = teams.union(habits.selectExpr("member", "xxhash64('venue', venue)", "times"))
+    say = F.expr("coalesce(times / records, 1 / total)")
+    seats = materialize(seats.join(materialize(careers), "member").withColumn("say", say))
+    crowds = materialize(seats.groupBy("clue").agg(F.count("*").alias("crowd"), F.expr("sum(say * total) AS whole")))
+    own_voice = f"venues > greatest({PROLIFIC_ABOVE}, crowd * {FIRST_DEPTH}) AS own_voice"
+    seats = seats.join(crowds, "clue")
+    return materialize(seats.selectExpr("member", "clue", "say", "venues", "say * total / whole AS part", own_voice))
+
+
+def _sightings(seats: DataFrame, habits: DataFrame) -> DataFrame:
+    """``venue, clue, weight``: where members publish, pooled per team and venue, in their own voice and as anyone."""
+    pooling = seats.where("NOT own_voice")
+    work = pooling.agg(F.sum("venues")).first()[0] or 0
+    pooled = spread_out(pooling, "member", work=work).join(habits, "member")
+    own = habits.join(seats.where("own_voice").select("member").distinct(), "member", "left_semi")
+    return (
+        pooled.selectExpr("venue", "clue", "weight * say AS weight")
+        .union(own.selectExpr("venue", "xxhash64('member', member)", "weight"))
+        .union(habits.selectExpr("venue", "xxhash64('anyone')", "1D"))
+    )
 
-    def pooled(seats: DataFrame, weight: str) -> DataFrame:
-        return spread_out(seats, "clue").join(tastes, "member").selectExpr("venue", "clue", f"{weight} AS weight")
 
-    anyone = habits.selectExpr("venue", "xxhash64('anyone')", "1D")
-    return pooled(teams, "weight / total").union(pooled(venues, "weight * say")).union(anyone)
+def _with_own_voices(clues: DataFrame, seats: DataFrame) -> DataFrame:
+    """``member, clue, weight``, with the part of each weight that is due to an own voice moved to that voice."""
+    clues, voices = materialize(clues), seats.where("own_voice")
+    ceded = materialize(voices.groupBy("clue").agg(F.sum("part").alias("ceded")))
+    kept = clues.join(ceded, "clue", "left").selectExpr(
+        "member", "clue", "weight * greatest(1 - coalesce(ceded, 0), 0) AS weight"
+    )
+    referred = clues.join(voices.selectExpr("clue", "xxhash64('member', member) AS voice", "part"), "clue")
+    return kept.union(referred.groupBy("member", "voice").agg(F.expr("sum(weight * part)")))
 
 
 def _clues(past: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ key will turn into a million. These helpers cut such work into tiles of bounded
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from quillrank.workspace import shuffle_partitions
 
 TILE_SIDE = 128
 ROWS_PER_STRIP = 1024
+ROWS_PER_TASK = 1_000_000
 
 
 def expand_in_place(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -61,6 +64,9 @@ def self_join_in_strips(rows: DataFrame, key: str, owner: str) -> DataFrame:
     return join_in_strips(rows, rows, key, owner).where(f"{owner}_a <= {owner}_b")
 
 
-def spread_out(rows: DataFrame, *key: str) -> DataFrame:
-    """``rows`` over all shuffle partitions however few they are, ahead of a step that multiplies them."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+def spread_out(rows: DataFrame, *key: str, work: int = 0) -> DataFrame:
+    """``rows`` over all shuffle partitions however few they are, ahead of a step that multiplies them.
+
+    If that step is known to handle ``work`` rows, there are enough partitions to bound each task's share.
+    """
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), math.ceil(work / ROWS_PER_TASK)), *key)
