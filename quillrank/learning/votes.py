@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillrank.operators.numbering import first_per_group, number_in_order
@@ -18,6 +18,7 @@ from quillrank.operators.tiles import spread_out
 from quillrank.workspace import leaves_only_result, materialize
 
 FIRST_DEPTH = 32
+VOTES_PER_STRIP = 100_000
 _DEEPENING = 8
 # Votes are added up in whole billionths, so that the order of a sum cannot break a tie.
 _UNITS = 1e9
@@ -45,44 +46,70 @@ def leading_venues(
     ``clues`` holds distinct ``<case>, clue`` with their ``weight``; ``excluded`` holds ``<case>, venue``. The lists
     are read deeper only for the cases in which a venue not met so far could still take a place.
     """
-    clues = open_clues = materialize(clues)
-    contenders, depth = [], FIRST_DEPTH
-    while not contenders or not open_clues.isEmpty():
-        found, undecided = _read_to_depth(open_clues, votes, case, places, excluded, depth)
-        contenders.append(found)
-        open_clues, depth = materialize(clues.join(undecided, case, "left_semi")), depth * _DEEPENING
-    best = first_per_group(reduce(DataFrame.union, contenders), [case], [F.desc("amount"), "venue"], places)
-    return best.select(case, "place", "venue", (F.col("amount") / _UNITS).alias("score"))
+    clues, leaders, depth = materialize(clues), [], FIRST_DEPTH
+    while not leaders or not clues.isEmpty():
+        leaders.append(_read_to_depth(clues, votes, case, places, excluded, depth))
+        unplaced = clues.join(leaders[-1].where("place = 1"), case, "left_anti")
+        undecided = unplaced.join(votes.where(F.col("position") == depth), "clue", "left_semi")
+        clues, depth = materialize(clues.join(undecided.select(case), case, "left_semi")), depth * _DEEPENING
+    return reduce(DataFrame.union, leaders).select(case, "place", "venue", (F.col("amount") / _UNITS).alias("score"))
 
 
+@leaves_only_result
 def _read_to_depth(
     clues: DataFrame, votes: DataFrame, case: str, places: int, excluded: DataFrame | None, depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The exact ``<case>, venue, amount`` of all that can take a place, and the cases that are not decided yet."""
+) -> DataFrame:
+    """The leading ``<case>, venue, amount, place`` of the cases that the first ``depth`` votes of each clue decide.
+
+    A case's votes are shuffled once. Its task adds them up, finds the bar and keeps only the venues that can reach it.
+    """
     tails = votes.where(F.col("position") == depth).selectExpr("clue", "vote AS tail")
-    clues = materialize(clues.join(tails, "clue", "left"))
-    unread = F.coalesce(_amount("tail"), F.lit(0))
+    lists = materialize(clues.groupBy("clue").agg(F.count("*").alias("crowd")).join(tails, "clue", "left"))
+    clues = materialize(clues.join(lists, "clue"))
+    heads = materialize(votes.where(F.col("position") < depth).join(lists.drop("tail"), "clue"))
+    unread, work = F.coalesce(_amount("tail"), F.lit(0)), _total(heads, "crowd")
+    cast = _cast_votes(clues, heads, case, depth, work)
+    cast = cast.select(case, "venue", _amount("vote").alias("amount"), unread.alias("covered"))
+    if excluded is not None:
+        cast = cast.union(excluded.selectExpr(case, "venue", "NULL", "NULL"))
     heard = (
-        spread_out(clues, case, "clue")
-        .join(votes.where(F.col("position") < depth), "clue")
+        spread_out(cast, case, work=work)
         .groupBy(case, "venue")
-        .agg(F.sum(_amount("vote")).alias("amount"), F.sum(_amount("vote") - unread).alias("lead"))
+        .agg(*map(F.expr, ("sum(amount) AS amount", "sum(amount - covered) AS lead", "any(covered IS NULL) AS barred")))
+        .where("NOT barred")
+    )
+    in_order = Window.partitionBy(case).orderBy(F.desc("amount"))
+    whole_case = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = clues.groupBy(case).agg(F.sum(unread).alias("unread"), F.count("tail").alias("lookups"))
+    contenders = materialize(
+        heard.withColumn("bar", F.coalesce(F.nth_value("amount", places).over(whole_case), F.lit(0)))
+        .join(bounds, case)
+        .where("(unread = 0 OR unread < bar) AND lead + unread >= bar")
+        .select(case, "venue", "amount", "lookups")
     )
-    heard = materialize(heard if excluded is None else heard.join(excluded, [case, "venue"], "left_anti"))
-    last_placed = first_per_group(heard, [case], [F.desc("amount")], places).where(F.col("place") == places)
-    bounds = clues.groupBy(case).agg(F.sum(unread).alias("unread"))
-    bounds = materialize(bounds.join(last_placed.selectExpr(case, "amount AS bar"), case, "left").fillna(0, "bar"))
-    is_decided = F.expr("unread = 0 OR unread < bar")
-
-    contenders = heard.join(bounds.where(is_decided), case).where("lead + unread >= bar")
-    contenders = contenders.select(case, "venue", "amount")
+
+    work = _total(contenders, "lookups + 1")
+    wanted = spread_out(contenders.select(case, "venue"), case, work=work).join(clues.dropna(subset="tail"), case)
     looked_up = (
-        contenders.join(clues.dropna(subset="tail"), case)
+        spread_out(wanted, "clue", "venue", work=work)
         .join(votes.where(F.col("position") >= depth), ["clue", "venue"])
         .select(case, "venue", _amount("vote"))
     )
-    exact = contenders.union(looked_up).groupBy(case, "venue").agg(F.sum("amount").alias("amount"))
-    return exact, bounds.where(~is_decided)
+    exact = spread_out(contenders.drop("lookups").union(looked_up), case, work=work).groupBy(case, "venue")
+    return first_per_group(exact.agg(F.sum("amount").alias("amount")), [case], [F.desc("amount"), "venue"], places)
+
+
+def _cast_votes(clues: DataFrame, heads: DataFrame, case: str, depth: int, work: int) -> DataFrame:
+    """``clues`` joined with their ``heads``. The ``crowd`` of cases that share a clue is cut into strips."""
+    strips = F.ceil(F.col("crowd") / max(VOTES_PER_STRIP // depth, 1))
+    asking = clues.withColumn("strip", F.pmod(F.xxhash64(case), strips))
+    copies = heads.select("clue", "venue", "vote", F.explode(F.sequence(F.lit(0), strips - 1)).alias("strip"))
+    # Spark's size estimate misses the copies, so it must not choose a broadcast.
+    return spread_out(asking, "clue", "strip", work=work).join(copies.hint("merge"), ["clue", "strip"])
+
+
+def _total(rows: DataFrame, amount: str) -> int:
+    return rows.selectExpr(f"sum({amount})").first()[0] or 0
 
 
 def _amount(vote: str) -> Column:
