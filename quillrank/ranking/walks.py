@@ -13,6 +13,7 @@ from quillrank.ranking.flow import RESTART_POOL, Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
 from quillrank.workspace import leaves_only_result, materialize
 
+MAX_BROADCAST_SINKS = 1_000_000
 _POOL_PART_OF_ERROR = 0.1
 # Passing on a little early keeps one push from tipping over the next node, and that one the next.
 _DUE_FROM = 0.8
@@ -51,18 +52,24 @@ def estimate_absorption(
     is_due, is_overdue = (F.abs("pending") >= allowed * share for share in (_DUE_FROM, 1))
     backwards = materialize(_backward_links(flow, damping))
     direct = flow.shares.where("NOT onward").select("src", "dst", F.col("share") * damping)
-    state = direct.toDF("id", "sink", "probability").withColumn("pending", F.col("probability"))
-    while not (overdue := materialize(state.where(is_overdue).selectExpr("sink", "true AS open").distinct())).isEmpty():
+    # Most nodes never pass anything on, so only one of a row's two amounts takes up space.
+    state = direct.toDF("id", "sink", "pending").withColumn("passed", F.lit(0.0))
+    probability = F.col("passed") + F.col("pending")
+    left = F.when(is_due, 0.0).otherwise(F.col("pending")), F.when(is_due, probability).otherwise(F.col("passed"))
+    while sinks := (overdue := materialize(state.where(is_overdue).select("sink").distinct())).count():
         pushed = spread_out(state.where(is_due), "sink", "id").join(backwards, "id")
+        overdue = (F.broadcast(overdue) if sinks <= MAX_BROADCAST_SINKS else overdue).withColumn("open", F.lit(True))
         # Sinks do not affect each other, so one for which nothing is overdue is final.
-        kept = state.join(overdue, "sink", "left").where(F.col("open") | (F.col("probability") >= report_from))
+        kept = state.join(overdue, "sink", "left").where(F.col("open") | (probability >= report_from))
         state = materialize(
-            kept.select("id", "sink", "probability", F.when(is_due, 0.0).otherwise(F.col("pending")).alias("pending"))
-            .union(pushed.selectExpr("sender", "sink", "pending * share", "pending * share"))
+            pushed.selectExpr("sender AS id", "sink", "pending * share AS pending", "0D AS passed")
+            .union(kept.select("id", "sink", *left))
             .groupBy("id", "sink")
-            .agg(F.sum("probability").alias("probability"), F.sum("pending").alias("pending"))
+            .agg(F.sum("pending").alias("pending"), F.sum("passed").alias("passed"))
+            .sortWithinPartitions("sink", "id")
         )
-    likely = state.where(F.col("probability") >= report_from).withColumnsRenamed({"id": "node_id", "sink": "sink_id"})
+    likely = state.select("id", "sink", probability).toDF("node_id", "sink_id", "probability")
+    likely = likely.where(F.col("probability") >= report_from)
     return with_names(likely, flow.nodes, node_id="node", sink_id="sink").select("node", "sink", "probability")
 
 
