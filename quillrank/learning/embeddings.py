@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quillrank.operators.credits import per_member, with_venue
 from quillrank.workspace import materialize
 
+SMALL_TEAM = 8
 _VENUE_WEIGHT = 0.25
 _START_WEIGHT = 0.01
 
@@ -17,17 +18,19 @@ def embed_members(credits: DataFrame, dimensions: int = 32, rounds: int = 3) ->
 
     Vectors start at random and are averaged, round by round, over the member's teams and venues and
     scaled back to the sphere: a power iteration towards the graph's smoothest directions (Cleora,
-    Rychalska et al. 2021). Going through the team instead of its pairs keeps the work linear. Each
+    Rychalska et al. 2021). Going through a large team instead of its pairs keeps the work linear. Each
     round removes the common mean, so that hubs and giant venues cannot pull everyone to one point.
     """
     seats = _seats(with_venue(credits))
+    pooled = seats.where("pooled").select("member", "circle")
     axes = [f"x{axis}" for axis in range(dimensions)]
     start = {axis: f"xxhash64(member, {number}) / 9.3E18" for number, axis in enumerate(axes)}
     members = seats.select("member").distinct()
     vectors = _on_sphere(members.selectExpr("member", *(f"{start[axis]} AS {axis}" for axis in axes)), axes)
     for _ in range(rounds):
         mean = vectors.agg(*_averages(axes)).first()
-        centres = materialize(seats.join(vectors, "member").groupBy("circle").agg(*_averages(axes)))
+        centres = materialize(pooled.join(vectors, "member").groupBy("circle").agg(*_averages(axes)))
+        centres = centres.union(vectors.select(_own_circle("member"), *axes))
         # A trace of the start keeps a vector from becoming zero when it equals the mean.
         pulled = (
             f"sum(weight * {axis}) / sum(weight) - {mean[axis] or 0.0}D + {_START_WEIGHT} * {start[axis]} AS {axis}"
@@ -38,17 +41,29 @@ def embed_members(credits: DataFrame, dimensions: int = 32, rounds: int = 3) ->
 
 
 def _seats(credits: DataFrame) -> DataFrame:
-    """``member, circle, weight``; a circle is a distinct team or a venue.
+    """``member, circle, pooled, weight``; a ``pooled`` circle is a distinct large team or a venue.
 
     A large team gives a member more co-authors than a small one, but looser ones. The square root
     lies between counting it once and counting each of them.
+
+    Small teams outnumber their members, so they get no vector. Instead each of their members is a circle of one,
+    with an equal part of the team's weight, which comes to the same.
     """
-    circle, weight = F.xxhash64(F.sort_array("members")).alias("circle"), F.sqrt(F.size("members") - 1).alias("weight")
-    teams = credits.where(F.size("members") > 1).select("members", circle, weight)
-    in_teams = per_member(teams).select("member", "circle", "weight")
-    at_venues = per_member(credits).select("member", F.xxhash64("venue"), F.lit(_VENUE_WEIGHT))
-    collaborating = materialize(in_teams.select("member").distinct())
-    return materialize(in_teams.union(at_venues.join(collaborating, "member", "left_semi")).distinct())
+    size = F.size("members")
+    teams = materialize(credits.where(size > 1).select(F.sort_array("members").alias("members")).distinct())
+    circle, weight = F.xxhash64("members").alias("circle"), F.sqrt(size - 1).alias("weight")
+    in_teams = per_member(teams.where(size > SMALL_TEAM).select("members", circle, weight))
+    at_venues = per_member(credits).selectExpr("member", "xxhash64(venue) AS circle", f"{_VENUE_WEIGHT}D AS weight")
+    collaborating = materialize(per_member(teams).distinct())
+    pooled = in_teams.unionByName(at_venues.join(collaborating, "member", "left_semi"))
+    pairs = teams.where(size <= SMALL_TEAM).withColumn("weight", weight / size).withColumn("mate", F.explode("members"))
+    direct = per_member(pairs).groupBy("member", _own_circle("mate")).agg(F.sum("weight").alias("weight"))
+    pooled, direct = pooled.distinct().withColumn("pooled", F.lit(True)), direct.withColumn("pooled", F.lit(False))
+    return materialize(direct.unionByName(pooled))
+
+
+def _own_circle(member: str) -> Column:
+    return F.xxhash64(F.lit(0), member).alias("circle")
 
 
 def _averages(axes: list[str]) -> list[Column]:
