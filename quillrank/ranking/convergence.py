@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.graph.model import Graph
-from quillrank.graph.network import ROUNDS_PER_CHECKPOINT, Network
-from quillrank.ranking.damped import damped_sum
+from quillrank.graph.network import ROUNDS_PER_CHECKPOINT, BlockNetwork
 from quillrank.ranking.flow import Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
 
@@ -54,28 +53,20 @@ def trace_rounds(
 def _history(graph: Graph, rounds: int, damping: float) -> Iterator[tuple[range, DataFrame]]:
     """Runs of rounds, each with ``node, has_links, round_no, previous, rank``; null rank is a vanishing.
 
-    Every node mails its earlier ranks to itself along a link without a share, so a whole run of
+    Every block of nodes mails its earlier ranks to itself as packed vectors, so a whole run of
     rounds is one job, and nothing has to be stored or compared in between.
     """
     if rounds < 1:
         raise ValueError("at least one round is needed")
     flow = Flow.of(graph)
-    ids = flow.nodes.select("id")
-    keepers = ids if flow.payouts is None else ids.union(flow.payouts.select("pool").distinct())
-    links = flow.links().select("src", "dst", "share").union(keepers.selectExpr("id", "id", "NULL"))
-    state = ids.withColumn("r0", F.lit(1.0))
-    with Network(links) as network:
+    state = flow.nodes.select("id", F.lit(1.0).alias("r"))
+    with BlockNetwork(flow.links(), flow.nodes, {"r": damping}) as network:
         for done in range(0, rounds, ROUNDS_PER_CHECKPOINT):
             run = range(1, min(ROUNDS_PER_CHECKPOINT, rounds - done) + 1)
-            stored = network.store(network.spread(state, [_remembering_round(step, damping) for step in run]))
+            stored = network.history(state, len(run))
             pairs = ", ".join(f"{done + step}, r{step - 1}, r{step}" for step in run)
             steps = flow.settle(stored).selectExpr(
                 "node", "has_links", f"stack({len(run)}, {pairs}) AS (round_no, previous, rank)"
             )
             yield range(done + 1, done + len(run) + 1), steps.dropna(subset="previous")
-            state = stored.selectExpr("id", f"r{len(run)} AS r0").dropna()
-
-
-def _remembering_round(step: int, damping: float) -> str:
-    kept = [f"max(r{earlier}) FILTER (WHERE share IS NULL) AS r{earlier}" for earlier in range(step)]
-    return ", ".join([*kept, f"{damped_sum(f'r{step - 1}', damping)} AS r{step}"])
+            state = stored.selectExpr("id", f"r{len(run)} AS r").dropna()

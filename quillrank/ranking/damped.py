@@ -53,11 +53,6 @@ def compare_rankings(credits: DataFrame, rounds: int = DEFAULT_ROUNDS, damping:
     return side_by_side.toDF("node", "rank_before", "rank_after")
 
 
-def damped_sum(column: str, damping: float) -> str:
-    """The basic rule as an SQL aggregate over messages. Pools, being no nodes, get no base rank."""
-    return f"if(dst < 0, 0D, {1 - damping}D) + {damping}D * sum({column} * share)"
-
-
 class RankRounds(BlockNetwork):
     """The rounds of one ranking, for callers who want to stop in between.
 

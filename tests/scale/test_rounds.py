@@ -3,6 +3,7 @@
 import pytest
 
 from quillrank.graph import model, network
+from quillrank.ranking.convergence import trace_rounds
 from quillrank.ranking.damped import RankRounds, rank_with_dampings
 from quillrank.ranking.flow import Flow
 from quillrank.workspace import materialize
@@ -33,3 +34,21 @@ def test_ranks_do_not_depend_on_the_number_of_blocks_and_tiles(spark, monkeypatc
     ranks = rank_with_dampings(graph, {"low": 0.5, "usual": 0.85}, 4)
     assert_rows(ranks.select("node", "usual"), rank(set(LINKS), 4).items())
     assert_rows(ranks.select("node", "low"), rank(set(LINKS), 4, 0.5).items())
+
+
+def test_a_trace_does_not_send_its_history_along_every_link(spark, monkeypatch):
+    session = keeping_shuffles(spark)
+    ends = f"string(id % {NODES}) AS src", f"string(pmod(xxhash64(id), {NODES})) AS dst"
+    graph = model.Graph(materialize(session.range(20 * NODES).selectExpr(*ends, "1L AS weight").distinct()))
+    history, traffic = network.BlockNetwork.history, []
+
+    def measured(held, state, rounds):
+        states = [history(held, state, 1)]
+        traffic.append(bytes_shuffled(spark, lambda: states.append(history(held, state, rounds))))
+        return states[-1]
+
+    monkeypatch.setattr(network.BlockNetwork, "history", measured)
+    for rounds in (1, 4):
+        trace_rounds(graph, rounds)
+    short, long = traffic
+    assert long - short < 3 * NODES * 45
