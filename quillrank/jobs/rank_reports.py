@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillrank.functions import records
 from quillrank.graph.model import build_graph
 from quillrank.jobs.journal import Journal
-from quillrank.operators.credits import credit_members, without_venue
+from quillrank.operators.credits import credit_members, credit_with_texts, without_venue
 from quillrank.operators.roster import load_roster, malformed_lines, with_report
 from quillrank.ranking.damped import rank_graph
 from quillrank.settings import DEFAULT_SETTINGS, RankSettings
@@ -88,7 +88,7 @@ def checked_roster(roster_lines: DataFrame, output: str, strict: bool = False) -
 
 def checked_credits(publications: DataFrame, roster: DataFrame, output: str) -> DataFrame:
     """The members' records, after those without a venue have been reported."""
-    credits = credit_members(_parse(publications), roster)
+    credits = credit_with_texts(_parse(publications), roster)
     set_aside(without_venue(credits), output, RECORDS_WITHOUT_VENUE)
     return credits
 

@@ -24,8 +24,11 @@ def per_name(parsed: DataFrame) -> DataFrame:
 
 def _mentions(parsed: DataFrame, roster: DataFrame, scope: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """One row per entry of ``names``, with its ``position``, ``name`` and the ``member`` it stands for."""
-    lookup = roster.select(*scope, F.col("alias").alias("name"), F.col("primary_name").alias("member"))
-    return per_name(parsed).join(lookup, "name", how)
+    return per_name(parsed).join(_lookup(roster, scope), "name", how)
+
+
+def _lookup(roster: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return roster.select(*scope, F.col("alias").alias("name"), F.col("primary_name").alias("member"))
 
 
 def _other_columns(parsed: DataFrame) -> list[str]:
@@ -44,6 +47,21 @@ def credit_members(parsed: DataFrame, roster: DataFrame, scope: Sequence[str] =
     return materialize(grouped.agg(F.collect_set("member").alias("members")))
 
 
+def credit_with_texts(parsed: DataFrame, roster: DataFrame) -> DataFrame:
+    """As :func:`credit_members`, where some records still hold their ``record_xml``.
+
+    A text travels with its record's first name only. The join keeps unlisted names, so Spark cannot collect the
+    records on its driver for a broadcast, however small it takes them to be.
+    """
+    columns, text = _other_columns(parsed), F.col(records.TEXT)
+    named = per_name(parsed.withColumn("text_digest", F.unhex(F.sha2(text, 256))))
+    named = named.withColumn(records.TEXT, F.when(F.col("position") == 0, text))
+    mentions = named.join(_lookup(roster), "name", "left").where(F.col("member").isNotNull() | text.isNotNull())
+    grouped = mentions.groupBy(*(column for column in columns if column != records.TEXT), "text_digest")
+    credits = grouped.agg(F.max(text).alias(records.TEXT), F.collect_set("member").alias("members"))
+    return materialize(credits.where(F.size("members") > 0).select(*columns, "members"))
+
+
 def credit_everyone(parsed: DataFrame) -> DataFrame:
     """Credits without a roster: every non-empty name, as written, is a member."""
     members = F.array_remove(F.array_distinct("names"), "").alias("members")

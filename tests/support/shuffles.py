@@ -1,8 +1,10 @@
 """What a job shuffles, seen from the files of a local session."""
 
+import re
 from contextlib import suppress
 from pathlib import Path
 
+from quillrank import workspace
 from quillrank.workspace import derived_session
 
 
@@ -26,3 +28,17 @@ def bytes_shuffled(spark, job):
     before = shuffle_files(spark)
     job()
     return sum(size for file, size in shuffle_files(spark).items() if file not in before)
+
+
+def broadcast_columns(monkeypatch):
+    """A set that gains the columns which Spark plans to broadcast in the steps stored from now on."""
+    columns, store = set(), workspace._store
+
+    def watched_store(frame, *args):
+        plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        for listed in re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan):
+            columns.update(re.findall(r"(\w+)#", listed))
+        return store(frame, *args)
+
+    monkeypatch.setattr(workspace, "_store", watched_store)
+    return columns
