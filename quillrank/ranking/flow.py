@@ -20,6 +20,7 @@ from quillrank.operators.numbering import with_dense_ids
 from quillrank.workspace import materialize
 
 RESTART_POOL = -1
+MAX_BROADCAST_PAYOUTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,12 @@ class Flow:
         """The shares, plus those that pools send on behalf of their nodes."""
         if self.payouts is None:
             return self.shares
+        # Stored links take a tenth of the room that they need in memory, and Spark would collect them on its
+        # driver for a broadcast. So the join is chosen by counting the payouts.
+        payouts = materialize(self.payouts).withColumnRenamed("id", "src")
+        payouts = payouts.hint("broadcast" if payouts.count() <= MAX_BROADCAST_PAYOUTS else "merge")
         on_behalf = (
-            self.shares.join(self.payouts.withColumnRenamed("id", "src"), "src")
+            self.shares.join(payouts, "src")
             .groupBy(F.col("pool").alias("src"), "dst", "onward")
             .agg(F.sum(F.col("payout") * F.col("share")).alias("share"))
         )
