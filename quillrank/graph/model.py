@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillrank.graph.cohorts import Cohorts, merge_repeats
+from quillrank.graph.numbered import is_crowded, number_teams, target_lists
 from quillrank.operators.credits import with_venue
 from quillrank.operators.edge_lists import coauthor_links, venue_links
 from quillrank.operators.numbering import with_ids
@@ -72,9 +73,31 @@ class Graph:
         return rows.groupBy(*key).agg(*merge)
 
 
-def build_graph(credits: DataFrame, scope: Sequence[str] = (), weighted: bool = False) -> Graph:
-    """The graph of members and venues. If ``weighted``, an edge weighs as many records as give it."""
+@dataclass(frozen=True)
+class NumberedGraph:
+    """An unweighted graph in the form that is cheapest to rank; see :mod:`quillrank.graph.numbered`.
+
+    ``nodes`` is ``scope..., node, has_links, id``. Most nodes have their out-edges in ``lists``, as
+    ``src, targets``. Those of hubs and of the members of wide records are in ``crowded``. Both hold codes.
+    """
+
+    nodes: DataFrame
+    lists: DataFrame
+    crowded: Graph
+
+
+def build_graph(
+    credits: DataFrame, scope: Sequence[str] = (), weighted: bool = False, numbered: bool = False
+) -> Graph | NumberedGraph:
+    """The graph of members and venues. If ``weighted``, an edge weighs as many records as give it.
+
+    An unweighted graph that is only to be ranked is best built ``numbered``.
+    """
+    if weighted and numbered:
+        raise ValueError("a numbered graph has no weights")
     kept = with_venue(credits).select(*scope, "members", "venue")
+    if numbered:
+        return _numbered_graph(kept, scope)
     links, cohorts = _link_members(kept.drop("venue"), scope, weighted)
     return _assemble(links.unionByName(venue_links(kept)), cohorts, scope, weighted)
 
@@ -112,6 +135,14 @@ def graph_from_link_lists(link_lists: DataFrame) -> Graph:
     return Graph(edges, extra_nodes=link_lists.select(F.col("node_name").alias("node")))
 
 
+def _numbered_graph(credits: DataFrame, scope: Sequence[str]) -> NumberedGraph:
+    nodes, teams = number_teams(credits, scope, WIDE_ABOVE)
+    crowded = teams.where(F.exists("members", is_crowded))
+    links, cohorts = _link_members(crowded.drop("venue"), ())
+    links = links.unionByName(venue_links(crowded)).where(is_crowded(F.col("src")))
+    return NumberedGraph(nodes, target_lists(teams), _assemble(links, cohorts))
+
+
 def _split_off_wide(records: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
     """The records whose array ``column`` may be paired up in place, and the wide ones if there are enough."""
     is_wide = F.size(column) > WIDE_ABOVE

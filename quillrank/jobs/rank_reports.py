@@ -52,7 +52,7 @@ def rank_records(
     journal.begin("crediting records to members")
     credits = checked_credits(publications, roster, output)
     journal.begin("building the graph")
-    graph = build_graph(credits)
+    graph = build_graph(credits, numbered=True)
     journal.begin("ranking")
     ranks = rank_graph(graph, settings.rounds, settings.damping, journal.finish_rounds)
     journal.begin("writing the reports")
@@ -74,7 +74,7 @@ def rank_departments(
     """Rank every department by its own list alone, all in one run, and replace each one's reports."""
     scope = ["department"]
     roster = load_roster(roster_lines, scope, settings.strict_roster)
-    graph = build_graph(credit_members(_parse(publications).drop(records.TEXT), roster, scope), scope)
+    graph = build_graph(credit_members(_parse(publications).drop(records.TEXT), roster, scope), scope, numbered=True)
     ranks = with_report(rank_graph(graph, settings.rounds, settings.damping), roster, settings.reports, scope)
     ranks = ranks.select(*scope, "report", "node", "rank")
     return write_reports_per(roster_lines.select(scope), ranks, output, settings)

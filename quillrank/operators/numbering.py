@@ -30,9 +30,15 @@ def with_ids(rows: DataFrame, scrambled: bool = False) -> DataFrame:
     return materialize(rows.withColumn("id", F.monotonically_increasing_id() + offset))
 
 
-def with_dense_ids(rows: DataFrame) -> DataFrame:
-    """As :func:`with_ids`, but from 0 without gaps, so that the ids can index an array."""
-    return materialize(number_runs(rows, F.spark_partition_id()).withColumnRenamed("position", "id"))
+def with_dense_ids(rows: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+    """As :func:`with_ids`, but from 0 without gaps, so that the ids can index an array.
+
+    Rows that agree in the columns ``together`` get consecutive ids.
+    """
+    run = F.spark_partition_id()
+    if together:
+        rows, run = rows.sortWithinPartitions(*together), F.struct(*together, run.alias("partition"))
+    return materialize(number_runs(rows, run).withColumnRenamed("position", "id"))
 
 
 def with_endpoint_ids(edges: DataFrame, nodes: DataFrame) -> DataFrame:

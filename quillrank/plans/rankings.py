@@ -149,7 +149,7 @@ def rank_distinct_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rank_all_authors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every author and venue of the bibliography ranked, without a roster."""
-    ranks = rank_graph(build_graph(credit_everyone(Bibliography(spark, sf_dir).parsed())))
+    ranks = rank_graph(build_graph(credit_everyone(Bibliography(spark, sf_dir).parsed()), numbered=True))
     return ranks.selectExpr("node", "if(has_links, 'author', 'venue') AS kind", "rank")
 
 

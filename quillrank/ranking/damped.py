@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillrank.graph.model import Graph, build_graph
+from quillrank.graph.model import Graph, NumberedGraph, build_graph
 from quillrank.graph.network import BlockNetwork
 from quillrank.ranking.flow import Flow
 from quillrank.settings import DEFAULT_DAMPING, DEFAULT_ROUNDS
@@ -20,7 +20,7 @@ from quillrank.workspace import materialize
 
 
 def rank_graph(
-    graph: Graph,
+    graph: Graph | NumberedGraph,
     rounds: int = DEFAULT_ROUNDS,
     damping: float = DEFAULT_DAMPING,
     on_progress: Callable[[int], None] = lambda done: None,
@@ -33,14 +33,17 @@ def rank_graph(
 
 
 def rank_with_dampings(
-    graph: Graph,
+    graph: Graph | NumberedGraph,
     dampings: Mapping[str, float],
     rounds: int = DEFAULT_ROUNDS,
     on_progress: Callable[[int], None] = lambda done: None,
 ) -> DataFrame:
     """Rank with several damping factors in one pass; each key of ``dampings`` becomes a rank column."""
     if rounds <= 0:
-        nodes = graph.degrees().select(*graph.scope, "node", (F.col("out_degree") > 0).alias("has_links"))
+        if isinstance(graph, NumberedGraph):
+            nodes = graph.nodes.drop("id")
+        else:
+            nodes = graph.degrees().select(*graph.scope, "node", (F.col("out_degree") > 0).alias("has_links"))
         return nodes.withColumns(dict.fromkeys(dampings, F.lit(1.0)))
     with RankRounds(Flow.of(graph), dampings) as ranking:
         return ranking.finish(ranking.advance(ranking.start(), rounds - 1, on_progress))

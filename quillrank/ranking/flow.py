@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.graph.cohorts import pool_id
-from quillrank.graph.model import Graph
+from quillrank.graph.model import Graph, NumberedGraph
+from quillrank.graph.numbered import has_links, node_id
 from quillrank.operators.numbering import with_dense_ids
 from quillrank.workspace import materialize
 
@@ -30,15 +31,19 @@ class Flow:
     ``nodes``: ``scope..., node, has_links, id``; the ids have no gaps.
     ``shares``: ``src, dst, share, onward``; ``onward`` is false if ``dst`` never sends anything.
     ``payouts``: ``pool, id, payout``, or None without pools.
+    ``pooled_shares``: a part of ``shares`` that holds all those of the nodes in pools, if one is known.
     """
 
     nodes: DataFrame
     shares: DataFrame
     payouts: DataFrame | None = None
+    pooled_shares: DataFrame | None = None
 
     @classmethod
-    def of(cls, graph: Graph) -> Flow:
+    def of(cls, graph: Graph | NumberedGraph) -> Flow:
         """Every node splits its rank over its out-edges in proportion to their weight."""
+        if isinstance(graph, NumberedGraph):
+            return cls._of_numbered(graph)
         scope = graph.scope
         nodes = with_dense_ids(graph.degrees().drop("in_degree").withColumn("has_links", F.col("out_degree") > 0))
         shares = (
@@ -48,16 +53,29 @@ class Flow:
         )
         payouts = None
         if graph.cohorts:
-            seated = graph.cohorts.seats.join(nodes, [*scope, "node"])
-            meetings = seated.join(graph.cohorts.meetings, "cohort")
-            share = F.col("weight") / F.col("out_degree")
-            into_pools = meetings.select("id", pool_id("other"), share, F.lit(True))
-            # A node does not link to itself, so it takes back what its own pool will pay it.
-            taken_back = meetings.where("cohort = other").select("id", "id", -share, F.lit(True))
-            shares = shares.union(into_pools).union(taken_back)
-            payouts = seated.select(pool_id("cohort").alias("pool"), "id", F.lit(1.0).alias("payout"))
+            implied, payouts = _pools(graph.cohorts.seats.join(nodes, [*scope, "node"]), graph.cohorts.meetings)
+            shares = shares.union(implied)
         return cls(nodes.drop("out_degree"), materialize(shares), payouts)
 
+    @classmethod
+    def _of_numbered(cls, graph: NumberedGraph) -> Flow:
+        """A list knows its own length, so only the edges of crowded nodes are joined with their degree."""
+        crowded, payouts = graph.crowded, None
+        sent = crowded.edges.select("src", "weight")
+        if crowded.cohorts:
+            sent = sent.union(crowded.cohorts.degrees().select("node", "weight"))
+        degrees = materialize(sent.groupBy("src").agg(F.sum("weight").alias("out_degree")))
+        shares = _equal_shares(crowded.edges.join(degrees, "src", "left"))
+        if crowded.cohorts:
+            seated = crowded.cohorts.seats.withColumnRenamed("node", "src").join(degrees, "src")
+            seated = materialize(seated.select(node_id(F.col("src")).alias("id"), "cohort", "out_degree"))
+            implied, payouts = _pools(seated, crowded.cohorts.meetings)
+            shares = shares.union(implied)
+        shares = materialize(shares)
+        listed = graph.lists.withColumn("out_degree", F.size("targets"))
+        listed = materialize(_equal_shares(listed.select("src", "out_degree", F.explode_outer("targets").alias("dst"))))
+        return cls(graph.nodes, listed.union(shares), payouts, shares)
+
     def with_restart(self, seeds: DataFrame, damping: float) -> Flow:
         """A flow that loses nothing: whatever is not passed on goes in equal parts to the ``seeds`` ids."""
         damped = self.shares.select("src", "dst", F.col("share") * damping, F.lit(True))
@@ -79,8 +97,9 @@ class Flow:
         # driver for a broadcast. So the join is chosen by counting the payouts.
         payouts = materialize(self.payouts).withColumnRenamed("id", "src")
         payouts = payouts.hint("broadcast" if payouts.count() <= MAX_BROADCAST_PAYOUTS else "merge")
+        shares = self.shares if self.pooled_shares is None else self.pooled_shares
         on_behalf = (
-            self.shares.join(payouts, "src")
+            shares.join(payouts, "src")
             .groupBy(F.col("pool").alias("src"), "dst", "onward")
             .agg(F.sum(F.col("payout") * F.col("share")).alias("share"))
         )
@@ -94,3 +113,20 @@ class Flow:
             paid = due.select("id", *((F.col(value) * F.col("payout")).alias(value) for value in values))
             state = state.unionByName(paid).groupBy("id").agg(*(F.sum(value).alias(value) for value in values))
         return self.nodes.join(state, "id").drop("id")
+
+
+def _pools(seated: DataFrame, meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shares and payouts that stand for the implied edges of the nodes ``id, cohort, out_degree``."""
+    met = seated.join(meetings, "cohort")
+    share = F.col("weight") / F.col("out_degree")
+    into_pools = met.select("id", pool_id("other"), share, F.lit(True))
+    # A node does not link to itself, so it takes back what its own pool will pay it.
+    taken_back = met.where("cohort = other").select("id", "id", -share, F.lit(True))
+    payouts = seated.select(pool_id("cohort").alias("pool"), "id", F.lit(1.0).alias("payout"))
+    return into_pools.union(taken_back), payouts
+
+
+def _equal_shares(edges: DataFrame) -> DataFrame:
+    """The shares of coded edges ``src, dst, out_degree``."""
+    src, dst, share = F.col("src"), F.col("dst"), 1 / F.col("out_degree")
+    return edges.select(node_id(src), node_id(dst), share, has_links(dst)).toDF("src", "dst", "share", "onward")
