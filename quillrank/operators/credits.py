@@ -83,6 +83,11 @@ def per_member(credits: DataFrame) -> DataFrame:
     return credits.withColumn("member", F.explode("members")).drop("members")
 
 
+def per_side(credits: DataFrame) -> DataFrame:
+    """``members, venue, side``: one row for each of the flags ``before`` and ``after`` that a record has."""
+    return credits.unpivot(["members", "venue"], ["before", "after"], "side", "holds").where("holds").drop("holds")
+
+
 def flag_members(parsed: DataFrame, roster: DataFrame) -> DataFrame:
     """Every record once, with ``has_member`` in place of its ``names``."""
     grouped = _mentions(parsed, roster, how="left").groupBy(*_other_columns(parsed))

@@ -12,18 +12,22 @@ from quillrank.workspace import materialize
 
 
 def with_repairs(publications: DataFrame) -> DataFrame:
-    """``record_id, side, names, venue``: every record ``before`` and ``after`` its repair.
+    """``record_id, names, venue, before, after``: when each reading holds. A sound record comes once.
 
     A repair adds the names that unusual layout hides, takes a missing venue from the volume that the
     record refers to, and replaces each venue by its preferred spelling.
     """
     fields = (records.names(), records.tolerant_names().alias("more_names"), records.venue())
-    parsed = materialize(publications.select("record_id", records.key(), records.crossref(), *fields).distinct())
-    inherited = inherit_venues(parsed).selectExpr("record_id", "venue AS inherited")
+    parsed = publications.select("record_id", records.key(), records.crossref(), *fields)
+    parsed = materialize(parsed.withColumn("more_names", F.array_except("more_names", "names")).distinct())
+    inherited = inherit_venues(parsed).selectExpr("record_id", "venue AS filled")
     spellings = venue_variants(parsed).selectExpr("venue AS filled", "preferred")
-    filled = parsed.join(inherited, "record_id", "left").withColumn("filled", F.coalesce("venue", "inherited"))
-    before = "'before', names, venue"
-    after = "'after', concat(names, more_names), coalesce(preferred, filled)"
-    return filled.join(materialize(spellings), "filled", "left").selectExpr(
-        "record_id", f"stack(2, {before}, {after}) AS (side, names, venue)"
-    )
+    orphans = parsed.where("venue IS NULL").join(inherited, "record_id", "left")
+    filled = parsed.where("venue IS NOT NULL").withColumn("filled", F.col("venue")).unionByName(orphans)
+    mended = filled.join(materialize(spellings), "filled", "left")
+    mended = mended.withColumn("mended", F.coalesce("preferred", "filled"))
+    mended = mended.withColumn("sound", F.expr("mended <=> venue AND (size(more_names) > 0) IS NOT TRUE"))
+    as_written = "names, venue, true, sound"
+    repaired = "concat(names, more_names), mended, false, NOT sound"
+    readings = mended.selectExpr("record_id", f"stack(2, {as_written}, {repaired}) AS (names, venue, before, after)")
+    return readings.where("before OR after")

@@ -14,7 +14,7 @@ from quillrank.jobs.rank_reports import rank_departments, rank_records
 from quillrank.jobs.resumable import ResumableRanking
 from quillrank.learning.homonyms import credit_persons, separate_namesakes, with_person_names
 from quillrank.operators import departments, venues
-from quillrank.operators.credits import credit_everyone, credit_members
+from quillrank.operators.credits import credit_everyone, credit_members, per_side
 from quillrank.operators.edge_lists import list_edges
 from quillrank.operators.repairs import with_repairs
 from quillrank.operators.roster import with_report
@@ -120,14 +120,13 @@ def rank_after_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every node's rank before and after the change feed."""
     tables = Bibliography(spark, sf_dir)
     credits = credit_members(before_and_after(tables.publications, tables.table("record_changes")), tables.roster)
-    sides = credits.unpivot(["members", "venue"], ["before", "after"], "side", "holds")
-    return compare_rankings(sides.where("holds"))
+    return compare_rankings(per_side(credits))
 
 
 def rank_after_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every node's rank before and after mending lost names, missing venues and venue spellings."""
     tables = Bibliography(spark, sf_dir)
-    return compare_rankings(credit_members(with_repairs(tables.publications), tables.roster))
+    return compare_rankings(per_side(credit_members(with_repairs(tables.publications), tables.roster)))
 
 
 def rank_distinct_persons(spark: SparkSession, sf_dir: str) -> DataFrame:

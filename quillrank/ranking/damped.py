@@ -51,7 +51,7 @@ def rank_with_dampings(
 
 def compare_rankings(credits: DataFrame, rounds: int = DEFAULT_ROUNDS, damping: float = DEFAULT_DAMPING) -> DataFrame:
     """``node, rank_before, rank_after`` for credits whose ``side`` is one or the other, ranked in one pass."""
-    ranks = rank_graph(build_graph(credits, ["side"]), rounds, damping)
+    ranks = rank_graph(build_graph(credits, ["side"], numbered=True), rounds, damping)
     side_by_side = ranks.groupBy("node").pivot("side", ["before", "after"]).max("rank")
     return side_by_side.toDF("node", "rank_before", "rank_after")
 
