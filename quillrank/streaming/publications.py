@@ -103,7 +103,8 @@ class RankReports(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         credits = with_venue(credit_members(batch, self._roster))
         self._teams.upsert(batch_no, credits.select(F.sort_array("members").alias("members"), "venue"))
-        ranks = rank_graph(build_graph(materialize(self._teams.read())), self._settings.rounds, self._settings.damping)
+        graph = build_graph(self._teams.read(), numbered=True)
+        ranks = rank_graph(graph, self._settings.rounds, self._settings.damping)
         write_reports(with_report(ranks, self._roster, self._settings.reports), self.folder, self._settings)
 
     def result(self) -> DataFrame:

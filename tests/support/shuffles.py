@@ -42,3 +42,15 @@ def broadcast_columns(monkeypatch):
 
     monkeypatch.setattr(workspace, "_store", watched_store)
     return columns
+
+
+def stored_types(monkeypatch):
+    """A set that gains the name and type of every column stored from now on."""
+    types, store = set(), workspace._store
+
+    def watched_store(frame, *args):
+        types.update(frame.dtypes)
+        return store(frame, *args)
+
+    monkeypatch.setattr(workspace, "_store", watched_store)
+    return types
