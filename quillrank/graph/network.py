@@ -6,6 +6,7 @@ import itertools
 import math
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ MIN_LINKS_PER_BLOCK = 6_000_000
 MAX_LINKS_PER_BLOCK = 16_000_000
 MAX_NODES_PER_BLOCK = 1_000_000
 LINKS_PER_TILE = 1_000_000
+_STRIPES_PER_BLOCK = 256
 
 # The layout is chosen once from measured sizes, so planning every round anew would only cost time.
 # Without stage numbers in class names, all rounds share the same compiled code.
@@ -164,20 +166,22 @@ class NeighborNetwork(Network):
 class BlockNetwork:
     """Stored ``src, dst, share, onward`` links for rounds of damped sums, packed and cached for a ``with`` block.
 
-    The ids, those of ``nodes`` and the negative ones of pools, must have few gaps. They are dealt into blocks, and
+    The ids, those of ``nodes`` and the negative ones of pools, must have few gaps. They are cut into blocks, and
     the links between two blocks are packed into tiles. In a round every block follows its own links and sends each
     other block one vector of sums, so neither links nor ids are shuffled. A *state* is ``id`` and one column per
     entry of ``dampings``. Nodes that receive nothing drop out of it.
+
+    A block is a range of ids. Separate graphs that are numbered one after the other thus lie in separate blocks,
+    and a node hears only from the few blocks of its own graph.
     """
 
     def __init__(self, links: DataFrame, nodes: DataFrame, dampings: Mapping[str, float]) -> None:
         self._home, self._dampings = links.sparkSession, dict(dampings)
         total, lowest = links.agg(F.count("*"), F.min(F.least("src", "dst"))).first()
-        lowest = min(lowest or 0, 0)
-        ids = (nodes.agg(F.max("id")).first()[0] or 0) + 1 - lowest
+        ids = range(min(lowest or 0, 0), (nodes.agg(F.max("id")).first()[0] or 1) + 1)
         worthwhile = min(total / MIN_LINKS_PER_BLOCK, self._home.sparkContext.defaultParallelism)
-        blocks = math.ceil(max(worthwhile, total / MAX_LINKS_PER_BLOCK, ids / MAX_NODES_PER_BLOCK, 2))
-        self._layout = block_tasks.Layout(lowest, blocks, math.ceil(ids / blocks))
+        self._layout = _even_layout(links, ids, max(worthwhile, total / MAX_LINKS_PER_BLOCK, 2))
+        blocks = self._layout.blocks
         self._session = block_session(self._home, blocks)
         self._tiles = self._pack(links, total).repartitionById(blocks, "block").sortWithinPartitions("block")
 
@@ -208,9 +212,9 @@ class BlockNetwork:
         return self._store(mail, {done: [f"{name}{done}" for name in self._dampings] for done in range(rounds + 1)})
 
     def _pack(self, links: DataFrame, total: int) -> DataFrame:
-        """The stored tiles. Where two blocks have many links, these are cut into strips by their receiver."""
+        """The stored tiles. All links of a block may end in one block, so they are cut into strips by receiver."""
         layout, blocks = self._layout, self._layout.blocks
-        strips = math.ceil(max(total, 1) / blocks**2 / LINKS_PER_TILE)
+        strips = math.ceil(max(total, 1) / blocks / LINKS_PER_TILE)
         kind = F.pmod(F.xxhash64("dst"), F.lit(strips)) * 2 + F.col("onward").cast("int")
         tile = (kind * blocks + self._block("dst")) * blocks + self._block("src")
         links = in_session(links, self._session).select(tile.alias("tile"), "src", "dst", "share")
@@ -235,7 +239,13 @@ class BlockNetwork:
         return materialize(states, self._home)
 
     def _block(self, id_column: str) -> Column:
-        return ((F.col(id_column) - self._layout.lowest) % self._layout.blocks).cast("int")
+        def among(first: int, stop: int) -> str:
+            middle = (first + stop) // 2
+            if middle == first:
+                return str(first)
+            return f"if({id_column} < {self._layout.bounds[middle]}, {among(first, middle)}, {among(middle, stop)})"
+
+        return F.expr(among(0, self._layout.blocks))
 
     def _by_block(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self._layout.blocks, "block").groupBy("block")
@@ -256,6 +266,19 @@ def block_session(spark: SparkSession, partitions: int) -> SparkSession:
     return derived_session(spark, {**_LOOP_SETTINGS, **sizing})
 
 
+def _even_layout(links: DataFrame, ids: range, least_blocks: float) -> block_tasks.Layout:
+    """Ranges of ``ids`` with about equal load, from the number of links that start in each narrow stripe of ids."""
+    width = math.ceil(min(len(ids) / least_blocks, MAX_NODES_PER_BLOCK) / _STRIPES_PER_BLOCK)
+    starts = ids[::width]
+    loads = np.full(len(starts), width / MAX_NODES_PER_BLOCK)
+    for stripe, count in links.groupBy(F.expr(f"(src - ({ids.start})) div {width}")).count().collect():
+        loads[stripe] = max(loads[stripe], count / MAX_LINKS_PER_BLOCK)
+    blocks = math.ceil(max(loads.sum(), least_blocks))
+    block_of_stripe = ((loads.cumsum() - loads / 2) * blocks / loads.sum()).astype(int)
+    firsts = np.flatnonzero(np.diff(block_of_stripe, prepend=-1))
+    return block_tasks.Layout((*(starts[stripe] for stripe in firsts), ids.stop))
+
+
 def _partitions_for(spark: SparkSession, rows: int) -> int:
     """As many as keep the cores usefully busy, and enough that each fits into memory."""
     worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
