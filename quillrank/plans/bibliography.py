@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quillrank.functions import records
-from quillrank.graph.model import Graph, build_graph, graph_from_link_lists
+from quillrank.graph.model import Graph, NumberedGraph, build_graph, graph_from_link_lists
 from quillrank.operators.credits import credit_members
 from quillrank.operators.roster import affiliations, load_roster
 from quillrank.sources.dump_archive import restore_dumps
@@ -59,9 +59,9 @@ class Bibliography:
         """``record_id, venue, fields..., members`` for every record that has a member."""
         return credit_members(self.parsed(*fields), self.roster)
 
-    def graph(self) -> Graph:
+    def graph(self, numbered: bool = False) -> Graph | NumberedGraph:
         """The graph of roster members and venues."""
-        return build_graph(self.credits())
+        return build_graph(self.credits(), numbered=numbered)
 
     def link_graph(self) -> Graph:
         """The ready-made graph of who cites whom."""

@@ -33,3 +33,9 @@ def test_busy_nodes_with_neighbouring_ids_are_shared_among_blocks(spark, monkeyp
     flow = flow_of(spark, "id % 800", f"pmod(xxhash64(id), {NODES})")
     per_block = flow.shares.groupBy(RankRounds(flow, {"rank": 0.85})._block("src")).count()
     assert per_block.where(f"count > {11 * NODES}").isEmpty()
+
+
+def test_links_into_dead_ends_do_not_add_to_the_mail_of_a_round(spark, monkeypatch):
+    monkeypatch.setattr(network, "MIN_LINKS_PER_BLOCK", 5 * NODES)
+    flow = flow_of(spark, f"id % {NODES}", f"pmod(xxhash64(id), {NODES})", onward=f"id < {10 * NODES}")
+    assert bytes_per_node_and_round(spark, flow) < 22
