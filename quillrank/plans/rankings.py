@@ -111,7 +111,7 @@ def rank_damping_sweep(spark: SparkSession, sf_dir: str, percents: Sequence[int]
 def rank_by_period(spark: SparkSession, sf_dir: str, years: int = 5) -> DataFrame:
     """Each five-year period ranked on its own, beside the node's rank in the period before."""
     credits = Bibliography(spark, sf_dir).credits(period_start(records.year(), years).alias("period_start"))
-    ranks = rank_graph(build_graph(credits.dropna(subset="period_start"), ["period_start"]))
+    ranks = rank_graph(build_graph(credits.dropna(subset="period_start"), ["period_start"], numbered=True))
     period_before = Window.partitionBy("node").orderBy("period_start").rangeBetween(-years, -years)
     return ranks.select("period_start", "node", "rank", F.max("rank").over(period_before).alias("previous_rank"))
 
