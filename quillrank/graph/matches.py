collaborator_suggestions: score each pair of members once

Symptom: With a hub or wide papers in the graph, suggestions for 500,000 publications read 32.2 million rows.
Evidence: Every pair with a common co-author was stored in both directions, in two tables of 3.2 million rows that were scanned seven times, though most pairs share too little to be suggested; a search of the hubs scored them all again.
Fix: Score a pair once and in one direction, drop it before it is stored if nothing can lift it to the minimum, and reuse the scores after a search of the hubs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1661 -> 1109 s, shuffle 3.94 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 2.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 5949 -> 3715 s, shuffle 39.78 -> 21.58 GB, spill 0.00 -> 0.00 GB, read 30.69 -> 14.42 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 1523 -> 1102 s, shuffle 3.93 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 2.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -14,7 +14,7 @@ If they hold few hubs, they look only at the first few pools that hold each comb
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ _ROUNDING_SLACK = 1e-9
 
 # The parts of two parties that can overlap, besides their own two. Hubs are in hub pools only.
 _POOL_TERMS = ("own_a, pool_b", "pool_a, own_b", "pool_a, pool_b", "hub_pool_a, hub_pool_b")
+_HAS_POOL_TERM = "pool_a IS NOT NULL OR pool_b IS NOT NULL OR (hub_pool_a IS NOT NULL AND hub_pool_b IS NOT NULL)"
+_OVERLAP_COLUMNS = ("part_a", "part_b", "shared", "linked")
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,23 @@ class MatchRule:
         return F.greatest(bar, F.lit(self.min_shared))
 
 
+@dataclass(frozen=True)
+class _Scores:
+    """What is worked out before any hub is searched, and still holds after it.
+
+    ``leaders`` are each owner's best matches among the owners that it meets itself, and ``linked`` those that it
+    must not get through a class. ``with_classes`` has the scores in which a class seeks or is found.
+    ``queues`` holds the ``enrolled`` owners of each of the ``classes`` in tie-break order.
+    """
+
+    leaders: DataFrame
+    linked: DataFrame
+    with_classes: DataFrame
+    classes: DataFrame
+    enrolled: DataFrame
+    queues: DataFrame
+
+
 def best_matches(family: SetFamily, rule: MatchRule, worth: DataFrame | None = None) -> DataFrame:
     """``node_a, place, node_b, shared, similarity``.
 
@@ -81,12 +100,12 @@ def best_matches(family: SetFamily, rule: MatchRule, worth: DataFrame | None = N
     ordinary = family.items.join(hubs, "item", "left_anti").withColumn("crowd", F.lit(1))
     overlaps = _part_overlaps(valued(ordinary), family.items if rule.skip_linked else None)
     if not hubs.isEmpty():
-        best = _best_beside_hubs(family, hubs, materialize(overlaps), rule, valued)
+        best = _best_beside_hubs(family, hubs, overlaps, rule, valued)
     elif family.has_pools:
         owners = family.owners.withColumn("hub_pool", F.lit(None).cast("bigint"))
-        best = rule.choose(_owner_overlaps(owners, materialize(overlaps), rule), owners)
+        best = rule.choose(_owner_overlaps(owners, _score(owners, overlaps, rule), rule), owners)
     else:
-        best = rule.choose(overlaps, family.owners)
+        best = rule.choose(_both_ways(overlaps), family.owners)
     return best.select("node_a", "place", "node_b", "shared", "similarity")
 
 
@@ -101,7 +120,8 @@ def _best_beside_hubs(
         common = valued(SetFamily(owners, hub_items).common_items(pool_pairs))
         return common.groupBy("part_a", "part_b").agg(F.sum("worth"), F.lit(False))
 
-    best = materialize(rule.choose(_owner_overlaps(owners, overlaps, rule, look_up), owners))
+    scores = _score(owners, overlaps, rule, look_up)
+    best = materialize(rule.choose(_owner_overlaps(owners, scores, rule), owners))
     bars = best.where(F.col("place") == rule.places).selectExpr("id_a AS id", "shared", "similarity")
     needs = owners.join(bars, "id", "left").groupBy(F.col("hub_pool").alias("part"))
     needs = needs.agg(
@@ -113,8 +133,9 @@ def _best_beside_hubs(
     pools = materialize(needs.join(offers, "part"))
     if pools.where("offer >= bar").isEmpty():
         return best
-    overlaps = overlaps.union(_search_hubs(materialize(valued(hub_items).join(pools, "part"))))
-    return rule.choose(_owner_overlaps(owners, overlaps, rule, look_up), owners)
+    hub_overlaps = _search_hubs(materialize(valued(hub_items).join(pools, "part")))
+    with_classes = scores.with_classes.unionByName(_score_hub_classes(scores.classes, hub_overlaps, rule))
+    return rule.choose(_owner_overlaps(owners, replace(scores, with_classes=with_classes), rule), owners)
 
 
 def _search_hubs(items: DataFrame) -> DataFrame:
@@ -161,46 +182,62 @@ def _pool_hubs(family: SetFamily, hubs: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _part_overlaps(items: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``part_a, part_b, shared, linked`` in both directions, for parts that share an item or a link."""
+    """``part_a, part_b, shared, linked`` with ``part_a <= part_b``, for parts that share an item or a link."""
     terms = self_join_in_strips(items, "item", "part").selectExpr(
         "part_a", "part_b", "weight_a * weight_b * worth_a AS shared", "false AS linked"
     )
     if links is not None:
         terms = terms.union(links.where("part <= item").selectExpr("part", "item", "0", "true"))
-    either_part = F.explode(F.array_distinct(F.array("part_a", "part_b"))).alias("one")
-    return (
-        terms.groupBy("part_a", "part_b")
-        .agg(F.sum("shared").alias("shared"), F.bool_or("linked").alias("linked"))
-        .select("*", either_part)
-        .selectExpr("one", "part_a + part_b - one", "shared", "linked")
-        .toDF(*terms.columns)
-    )
+    return terms.groupBy("part_a", "part_b").agg(F.sum("shared").alias("shared"), F.bool_or("linked").alias("linked"))
 
 
-def _owner_overlaps(
-    owners: DataFrame, overlaps: DataFrame, rule: MatchRule, look_up_hubs: Callable | None = None
-) -> DataFrame:
-    """``seeker, target, shared, linked`` for a superset of the best matches; only the others can be undercounted.
+def _both_ways(overlaps: DataFrame) -> DataFrame:
+    """``part_a, part_b, shared, linked`` as each of the two parts sees it."""
+    either_part = overlaps.withColumn("one", F.explode(F.array_distinct(F.array("part_a", "part_b"))))
+    return either_part.selectExpr("one", "part_a + part_b - one", "shared", "linked").toDF(*_OVERLAP_COLUMNS)
 
-    ``look_up_hubs`` gives the overlaps of any pairs of hub pools.
-    """
-    classes, enrolled = _classes(owners, rule)
+
+def _score(owners: DataFrame, overlaps: DataFrame, rule: MatchRule, look_up_hubs: Callable | None = None) -> _Scores:
+    """Score all who meet in ``overlaps``. ``look_up_hubs`` gives the overlaps of any pairs of hub pools."""
+    pooled = materialize(owners.dropna("all", subset=["hub_pool", "pool"]))
+    classes, enrolled = _classes(pooled, rule)
+    overlaps = _relevant_overlaps(overlaps, pooled, rule)
     scored = _score_parties(owners, classes, overlaps, rule, look_up_hubs)
-    direct = scored.where("seeker >= 0 AND target >= 0").drop("depth")
+    both_owners = F.expr("seeker >= 0 AND target >= 0")
+    complete = overlaps.where(f"part_a >= 0 AND NOT ({_HAS_POOL_TERM})").select(*_OVERLAP_COLUMNS)
+    direct = _both_ways(complete.union(scored.where(both_owners).drop("depth")))
     leaders = rule.choose(direct, owners).selectExpr("id_a AS seeker", "id_b AS target", "shared", "false AS linked")
-    leaders = materialize(leaders)
+    queues = number_in_order(enrolled.selectExpr("party AS target", "id", "size", "node"), rule.tie_order, ["target"])
+    return _Scores(materialize(leaders), direct.where("linked"), scored.where(~both_owners), classes, enrolled, queues)
+
 
-    found_classes = scored.where("target < 0 AND NOT linked")
+def _relevant_overlaps(overlaps: DataFrame, pooled: DataFrame, rule: MatchRule) -> DataFrame:
+    """The ``overlaps`` that can bear on a match, stored with the ``hub_pool`` and ``pool`` of either side's owner.
+
+    Two owners without a pool term share no more than their own parts do, which is mostly too little. A link
+    between them matters only if one is in a class, through which they might be matched after all.
+    """
+    overlaps = overlaps.where("part_a < 0 OR part_a <> part_b")
+    for side in "ab":
+        pools = pooled.selectExpr(f"id AS part_{side}", f"hub_pool AS hub_pool_{side}", f"pool AS pool_{side}")
+        overlaps = overlaps.join(pools, f"part_{side}", "left")
+    counts_as_it_is = f"if(linked, coalesce(hub_pool_a, hub_pool_b) IS NOT NULL, shared >= {rule.min_shared})"
+    return materialize(overlaps.where(f"part_a < 0 OR {_HAS_POOL_TERM} OR {counts_as_it_is}"))
+
+
+def _owner_overlaps(owners: DataFrame, scores: _Scores, rule: MatchRule) -> DataFrame:
+    """``seeker, target, shared, linked`` for a superset of the best matches; only the others can be undercounted."""
+    leaders = scores.leaders
+    found_classes = scores.with_classes.where("target < 0 AND NOT linked")
     if not rule.by_similarity:
         bars = leaders.groupBy("seeker").agg(F.when(F.count("*") == rule.places, F.min("shared")).alias("bar"))
         found_classes = found_classes.join(bars, "seeker", "left").where("shared >= coalesce(bar, 0)")
-    queues = number_in_order(enrolled.selectExpr("party AS target", "id", "size", "node"), rule.tie_order, ["target"])
-    from_classes = join_leading(found_classes, queues, ["target"])
+    from_classes = join_leading(found_classes, scores.queues, ["target"])
     from_classes = materialize(from_classes.selectExpr("seeker", "id AS target", "shared", "linked"))
 
-    class_finds = scored.where("seeker < 0 AND target >= 0").drop("depth").union(from_classes.where("seeker < 0"))
-    inherited = _hand_down(_merge_finds(class_finds).where("NOT linked"), owners, enrolled, rule)
-    return _merge_finds(leaders.union(direct.where("linked")).union(from_classes.where("seeker >= 0")).union(inherited))
+    class_finds = scores.with_classes.where("target >= 0").drop("depth").union(from_classes.where("seeker < 0"))
+    inherited = _hand_down(_merge_finds(class_finds).where("NOT linked"), owners, scores.enrolled, rule)
+    return _merge_finds(leaders.union(scores.linked).union(from_classes.where("seeker >= 0")).union(inherited))
 
 
 def _classes(owners: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:
@@ -224,35 +261,51 @@ def _score_parties(
 
     A party is an owner, who meets others through its own part, or a class, which has a negative id
     and meets them through its pools. What two parties share is the sum over all their parts.
+
+    Two owners come once, the lower id first and without a ``depth``, and only if they have a pool term.
     """
     party, own, part = (F.col("id").alias(name) for name in ("party", "own", "part"))
     alone = owners.select(party, "hub_pool", "pool", rule.depth(F.col("own_size")), own, part)
     as_seekers = classes.selectExpr("*", "NULL", "explode(array_compact(array(hub_pool, pool)))")
     as_targets = classes.selectExpr("*", "NULL", "coalesce(pool, hub_pool)")
-    met = overlaps.union(_crossings(owners, overlaps))
+    pool_overlaps = materialize(_both_ways(overlaps.where("part_a < 0")))
+    met = pool_overlaps.union(_crossings(owners, pool_overlaps))
     for side, parties in {"a": alone.union(as_seekers), "b": alone.union(as_targets)}.items():
         met = met.join(parties.toDF(*(f"{column}_{side}" for column in parties.columns)), f"part_{side}")
-    pool_overlaps = overlaps.where("part_a < 0 OR part_b < 0")
+    pair = ("party_a AS seeker", "party_b AS target", "if(party_b < 0, depth_a, NULL) AS depth")
+    pools = ("hub_pool_a", "hub_pool_b", "pool_a", "pool_b")
+    by_pools = met.selectExpr(*pair, "own_a", "own_b", *pools, "0L AS own_shared", "false AS own_linked")
+    by_own_parts = overlaps.where(f"part_a >= 0 AND ({_HAS_POOL_TERM})")
+    by_own_parts = by_own_parts.selectExpr("part_a", "part_b", "NULL", "part_a", "part_b", *pools, "shared", "linked")
+    met = (materialize(by_pools) if look_up_hubs else by_pools).union(by_own_parts)
     if look_up_hubs:
-        met = materialize(met)
-        wanted = met.selectExpr("hub_pool_a AS part_a", "hub_pool_b AS part_b").dropna().distinct()
-        unknown = materialize(wanted.join(pool_overlaps, wanted.columns, "left_anti"))
-        pool_overlaps = materialize(pool_overlaps.union(look_up_hubs(unknown)))
-    pair = ("party_a AS seeker", "party_b AS target", "depth_a AS depth")
-    own_terms = met.where("party_a >= 0 AND party_b >= 0").selectExpr(*pair, "0 AS term", "shared", "linked")
-    numbered = ", ".join(f"{term}, {parts}" for term, parts in enumerate(_POOL_TERMS, 1))
-    pool_terms = (
-        met.selectExpr(*pair, f"stack({len(_POOL_TERMS)}, {numbered}) AS (term, part_a, part_b)")
-        .join(pool_overlaps, ["part_a", "part_b"])
-        .select(*own_terms.columns)
-    )
-    # Two parties can meet in more than one way, and each term must count once.
-    terms = (F.expr(f"max(if(term = {term}, shared, 0))") for term in range(len(_POOL_TERMS) + 1))
-    totals = own_terms.union(pool_terms).groupBy("seeker", "target", "depth")
-    scored = totals.agg(sum(terms).alias("shared"), F.bool_or("linked").alias("linked"))
+        wanted = materialize(met.selectExpr("hub_pool_a AS part_a", "hub_pool_b AS part_b").dropna().distinct())
+        pool_overlaps = pool_overlaps.union(materialize(look_up_hubs(wanted)))
+    scored = _add_pool_terms(met, pool_overlaps)
     return materialize(scored.where(F.col("linked") | (F.col("shared") >= rule.min_shared)))
 
 
+def _add_pool_terms(met: DataFrame, pool_overlaps: DataFrame) -> DataFrame:
+    """``seeker, target, depth, shared, linked``, from two parties' parts and their ``own_shared, own_linked``."""
+    pair = ("seeker", "target", "depth")
+    numbered = ", ".join(f"{term}, {parts}" for term, parts in enumerate(_POOL_TERMS))
+    each_term = f"stack({len(_POOL_TERMS)}, {numbered}) AS (term, part_a, part_b)"
+    terms = met.selectExpr(*pair, "own_shared", "own_linked", each_term).dropna(subset=["part_a", "part_b"])
+    terms = terms.join(pool_overlaps, ["part_a", "part_b"], "left").fillna({"shared": 0, "linked": False})
+    # Two parties can meet in more than one way, and each term must count once.
+    in_pools = sum(F.expr(f"max(if(term = {term}, shared, 0))") for term in range(len(_POOL_TERMS)))
+    shared, linked = F.max("own_shared") + in_pools, F.expr("bool_or(own_linked OR linked)")
+    return terms.groupBy(*pair).agg(shared.alias("shared"), linked.alias("linked"))
+
+
+def _score_hub_classes(classes: DataFrame, hub_overlaps: DataFrame, rule: MatchRule) -> DataFrame:
+    """As :func:`_score_parties`, for hub pools. A class that is found by its hubs has no other part to add."""
+    seekers = classes.selectExpr("hub_pool AS part_a", "party AS seeker", "depth")
+    targets = classes.where("pool IS NULL").selectExpr("hub_pool AS part_b", "party AS target")
+    met = hub_overlaps.where(F.col("shared") >= rule.min_shared).join(targets, "part_b").join(seekers, "part_a")
+    return materialize(met.drop("part_a", "part_b"))
+
+
 def _crossings(owners: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Empty overlaps that make two owners meet if each reaches the other's pool; no class sees both halves."""
     pools = owners.selectExpr("id AS part_a", "pool").dropna()
@@ -263,7 +316,7 @@ def _crossings(owners: DataFrame, overlaps: DataFrame) -> DataFrame:
         reaching.join(crowds, "between").select(F.array(*way).alias("way"), F.col("part_a").alias("id"), "crowd")
         for way in (("pool", "part_b"), ("part_b", "pool"))
     )
-    crossing = join_in_strips(there, back, "way", "id")
+    crossing = join_in_strips(there, back, "way", "id").where("id_a < id_b")
     return materialize(crossing.selectExpr("id_a", "id_b", "0 AS shared", "false AS linked"))
 
 
