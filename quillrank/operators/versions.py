@@ -6,7 +6,7 @@ only if it is one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillrank.functions import records
@@ -66,6 +66,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions, ["record_key"], order, 1).drop("place")
 
 
+def replacements(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``arrived`` versions that are later than those ``held``, with ``sign`` 1, and those they replace, with -1.
+
+    Either side has at most one row per key. A late or repeated change replaces nothing, and gives no row.
+    """
+    rivals = held.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
+    winner = F.max_by("sign", F.struct("changed_at", "change_id", -F.col("sign")))
+    return rivals.withColumn("winner", winner.over(Window.partitionBy("record_key"))).where("winner = 1").drop("winner")
+
+
 def before_and_after(publications: DataFrame, changes: DataFrame) -> DataFrame:
     """``record_key, names, venue, before, after``: when each version holds. An untouched one comes once."""
     fields = (records.names(), records.venue())

@@ -48,24 +48,34 @@ class MergeTable:
         """Commit ``rows`` as batch ``batch_no``. Batches must come in ascending order."""
         if self.has_batch(batch_no):
             return
-        if len(self._live_parts()) < self._batches_per_snapshot:
-            self._write(rows, f"{batch_no:010d}-batch")
-        else:
-            self._write(self._unmerged().unionByName(rows), f"{batch_no:010d}-snapshot")
+        self._write(rows, self._path(batch_no, "batch"))
+        if len(parts := self._live_parts()) > self._batches_per_snapshot:
+            self._write(self._unmerged(parts), self._path(batch_no, "snapshot"))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, or its state ``before`` a batch; ``matching`` narrows it to some keys before merging."""
-        rows = self._unmerged(before)
+        parts = self._live_parts(before)
+        rows = self._unmerged(parts)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return self._merge(rows).select(*self._schema.names)
+        # A single part was merged when it was written.
+        return (self._merge(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        writer, folder = self._merge(rows).to(self._schema).write, self._files.vacate(f"{self._folder}/{name}")
+    def read_batch(self, batch_no: int) -> DataFrame:
+        """The rows that a committed batch brought, merged to one per key."""
+        return self._unmerged([(batch_no, self._path(batch_no, "batch"))])
+
+    def _path(self, batch_no: int, kind: str) -> str:
+        return f"{self._folder}/{batch_no:010d}-{kind}"
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer, folder = self._merge(rows).to(self._schema).write, self._files.vacate(path)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _unmerged(self, before: int | None = None) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(path for _, path in self._live_parts(before)))
+    def _unmerged(self, parts: list[tuple[int, str]]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*(path for _, path in parts))
+        # Spark leaves out a join with a table that it knows to be empty, but does not see that in a lack of files.
+        return rows if parts else rows.limit(0)
 
     def _live_parts(self, before: int | None = None) -> list[tuple[int, str]]:
         """The committed folders from the newest back to the last snapshot."""

@@ -8,10 +8,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quillrank.functions import records
 from quillrank.operators.credits import credit_members, per_member
-from quillrank.operators.versions import as_unchanged, base_versions, latest_versions, valid_changes
+from quillrank.operators.versions import as_unchanged, base_versions, latest_versions, replacements, valid_changes
 from quillrank.sinks.merge_table import MergeTable
 from quillrank.streaming.job import StreamJob
-from quillrank.workspace import materialize
 
 _VERSION_SCHEMA = (
     "record_key string, changed_at timestamp, change_id bigint, deleted boolean, names array<string>, venue string"
@@ -25,6 +24,7 @@ class MemberTotals(StreamJob):
 
     A batch retracts the versions it replaces and adds those that win, so only the keys and members
     it touches are shuffled. A count of records per member and venue tells when a venue comes or goes.
+    Records without a venue are counted there under null.
     """
 
     def __init__(
@@ -49,19 +49,19 @@ class MemberTotals(StreamJob):
         return valid_changes(self.arriving(reader, "record_changes"), records.names(), records.venue())
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        held = materialize(self._versions.read(before=batch_no, matching=batch.select("record_key").distinct()))
-        winners = latest_versions(held.unionByName(batch))
         self._versions.upsert(batch_no, batch)
-        self._count(held.withColumn("sign", F.lit(-1)).unionByName(winners.withColumn("sign", F.lit(1))), batch_no)
+        arrived = self._versions.read_batch(batch_no)
+        held = self._versions.read(before=batch_no, matching=arrived.select("record_key"))
+        self._count(replacements(held, arrived), batch_no)
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
     def _count(self, signed_versions: DataFrame, batch_no: int) -> None:
         live = signed_versions.where("NOT deleted").select("record_key", "sign", "venue", "names")
-        shifts = per_member(credit_members(live, self._roster)).withColumnRenamed("sign", "records")
-        shifts = materialize(_sum_usage(shifts))
-        self._usage.upsert(batch_no, shifts.dropna(subset="venue"))
+        credited = per_member(credit_members(live, self._roster))
+        self._usage.upsert(batch_no, credited.selectExpr("member", "venue", "sign AS records"))
+        shifts = self._usage.read_batch(batch_no)
         before = self._usage.read(before=batch_no, matching=shifts.select("member", "venue"))
         paired = shifts.join(before.withColumnRenamed("records", "had"), ["member", "venue"], "left").fillna(0, "had")
         gained = "if(venue IS NULL, 0, int(had + records > 0) - int(had > 0)) AS venues"
