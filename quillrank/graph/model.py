@@ -137,7 +137,7 @@ def graph_from_link_lists(link_lists: DataFrame) -> Graph:
 
 def _numbered_graph(credits: DataFrame, scope: Sequence[str]) -> NumberedGraph:
     nodes, teams = number_teams(credits, scope, WIDE_ABOVE)
-    crowded = teams.where(F.exists("members", is_crowded))
+    crowded = materialize(teams.where(F.exists("members", is_crowded)))
     links, cohorts = _link_members(crowded.drop("venue"), ())
     links = links.unionByName(venue_links(crowded)).where(is_crowded(F.col("src")))
     return NumberedGraph(nodes, target_lists(teams), _assemble(links, cohorts))

@@ -65,7 +65,8 @@ class RankRounds(BlockNetwork):
 
     def __init__(self, flow: Flow, dampings: Mapping[str, float]) -> None:
         self._flow = flow
-        super().__init__(flow.links(), flow.nodes, dampings)
+        links, counts = flow.counted_links()
+        super().__init__(links, flow.nodes, dampings, counts)
 
     def start(self) -> DataFrame:
         """The state before the first round."""

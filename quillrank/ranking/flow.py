@@ -9,13 +9,14 @@ plus the payouts due to it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillrank.graph.cohorts import pool_id
 from quillrank.graph.model import Graph, NumberedGraph
+from quillrank.graph.network import link_counts
 from quillrank.graph.numbered import has_links, node_id
 from quillrank.operators.numbering import with_dense_ids
 from quillrank.workspace import materialize
@@ -32,12 +33,14 @@ class Flow:
     ``shares``: ``src, dst, share, onward``; ``onward`` is false if ``dst`` never sends anything.
     ``payouts``: ``pool, id, payout``, or None without pools.
     ``pooled_shares``: a part of ``shares`` that holds all those of the nodes in pools, if one is known.
+    ``lists``: the rest of ``shares`` as coded ``src, targets, out_degree, onward``, for a numbered graph.
     """
 
     nodes: DataFrame
     shares: DataFrame
     payouts: DataFrame | None = None
     pooled_shares: DataFrame | None = None
+    lists: DataFrame | None = None
 
     @classmethod
     def of(cls, graph: Graph | NumberedGraph) -> Flow:
@@ -72,9 +75,9 @@ class Flow:
             implied, payouts = _pools(seated, crowded.cohorts.meetings)
             shares = shares.union(implied)
         shares = materialize(shares)
-        listed = graph.lists.withColumn("out_degree", F.size("targets"))
-        listed = materialize(_equal_shares(listed.select("src", "out_degree", F.explode_outer("targets").alias("dst"))))
-        return cls(graph.nodes, listed.union(shares), payouts, shares)
+        counts = {"out_degree": F.size("targets"), "onward": F.size(F.filter("targets", has_links))}
+        lists = materialize(graph.lists.withColumns(counts))
+        return cls(graph.nodes, _listed_shares(lists).union(shares), payouts, shares, lists)
 
     def with_restart(self, seeds: DataFrame, damping: float) -> Flow:
         """A flow that loses nothing: whatever is not passed on goes in equal parts to the ``seeds`` ids."""
@@ -105,6 +108,15 @@ class Flow:
         )
         return self.shares.unionByName(materialize(on_behalf))
 
+    def counted_links(self) -> tuple[DataFrame, DataFrame]:
+        """The :meth:`links` and their :func:`link_counts`. A list is counted without reading its targets."""
+        if self.lists is None:
+            links = self.links()
+            return links, link_counts(links)
+        unlisted = replace(self, shares=self.pooled_shares, lists=None).links()
+        listed_counts = self.lists.select(node_id(F.col("src")), "out_degree", "onward", F.lit(0))
+        return _listed_shares(self.lists).unionByName(unlisted), link_counts(unlisted).union(listed_counts)
+
     def settle(self, state: DataFrame) -> DataFrame:
         """Pay out the pools of a stored state ``id, values...``, and add the columns of ``nodes``."""
         if self.payouts is not None:
@@ -126,6 +138,10 @@ def _pools(seated: DataFrame, meetings: DataFrame) -> tuple[DataFrame, DataFrame
     return into_pools.union(taken_back), payouts
 
 
+def _listed_shares(lists: DataFrame) -> DataFrame:
+    return _equal_shares(lists.select("src", "out_degree", F.explode_outer("targets").alias("dst")))
+
+
 def _equal_shares(edges: DataFrame) -> DataFrame:
     """The shares of coded edges ``src, dst, out_degree``."""
     src, dst, share = F.col("src"), F.col("dst"), 1 / F.col("out_degree")
